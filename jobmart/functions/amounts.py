@@ -1,0 +1,19 @@
+"""Exact sums and means of decimal amounts, which do not depend on the order of the rows."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def total(amount: str) -> Column:
+    """An aggregate: the sum of a decimal column, with all 38 digits to grow into."""
+    return F.sum(F.col(amount).cast("decimal(28,4)"))
+
+
+def mean_of(amount_total: Column, count: Column) -> Column:
+    """A total divided by a count, as a double; null for a count of zero."""
+    return F.try_divide(amount_total.cast("double"), count)
+
+
+def mean(amount: str) -> Column:
+    """An aggregate: the mean of a decimal column. ``avg`` would cut it to eight decimal places."""
+    return mean_of(total(amount), F.count(amount))

@@ -1,0 +1,127 @@
+"""Headed CSV, either as files on a file system or as whole file texts in a table.
+
+Commas separate fields. Double quotes may enclose a field, which can then hold commas, line breaks and
+doubled quotes. Backslashes are ordinary. Every file follows its own header, and all cells are text.
+"""
+
+import csv
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from jobmart.errors import MissingInputError
+from jobmart.operators.combine import union_all
+from jobmart.operators.intermediate import materialize
+from jobmart.operators.joins import lookup
+from jobmart.schemas import struct_of, text_columns
+from jobmart.sources.files import SharedPath
+
+BYTE_ORDER_MARK = "\ufeff"
+
+# A quote opens a field only at its start. A carriage return is ordinary unless a line feed follows.
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+
+
+def read_csv(spark: SparkSession, path: str, wanted: Sequence[str], multi_line: bool = True) -> DataFrame:
+    """The records of a file, folder or glob pattern, with those wanted columns that some header names.
+
+    ``_position`` is a struct that sorts records by file name and then by their place in the file. A
+    repeated header name keeps its first column, and fields beyond the header are ignored.
+
+    A file that may have line breaks inside quotes is read by one task. Pass ``multi_line=False`` for very
+    large files that have none, so that Spark can split them.
+    """
+    if not SharedPath(spark, path).matches_anything():
+        raise MissingInputError(f"there is no CSV input at {path}")
+    layouts = _files_by_header(spark, path)
+    if len(layouts) <= 1:
+        layouts = {next(iter(layouts), ""): [path]}
+    return union_all(_read_layout(spark, files, header, wanted, multi_line) for header, files in layouts.items())
+
+
+def with_source_order(records: DataFrame, name: str) -> DataFrame:
+    """Replace the ``_position`` of :func:`read_csv` by the record's number in the whole input, from 1.
+
+    Row ids are consecutive within a block of a file, so shifting each block suffices and nothing is sorted.
+    """
+    stored = materialize(records).withColumn("_block", F.col("_position").dropFields("row_id"))
+    blocks = stored.groupBy("_block").agg(F.min("_position.row_id").alias("first_id"), F.count("*").alias("size"))
+    # This window sees one row per block of a file, not one per record.
+    records_before = F.sum("size").over(Window.orderBy("_block")) - F.col("size")
+    shifts = materialize(blocks.select("_block", (records_before + 1 - F.col("first_id")).alias("_shift")))
+    shifted = lookup(stored, shifts, "_block", "inner", spread_by="_position")
+    return shifted.withColumn(name, F.col("_position.row_id") + F.col("_shift")).drop("_position", "_block", "_shift")
+
+
+def split_files(files: DataFrame, content: str = "content") -> DataFrame:
+    """One row per record of the CSV texts in a column, which works on streams too.
+
+    The text gives way to the file's ``header``, the ``record_no`` counted from 1 and the record's
+    ``fields``, however many it has. Empty lines are skipped.
+    """
+    headed = files.withColumn("_records", _records(content)).withColumn("header", _fields(F.get("_records", 0)))
+    body = F.transform(F.slice("_records", 2, F.size("_records")), _fields)
+    records = headed.select("*", F.posexplode(body).alias("record_no", "fields"))
+    return records.withColumn("record_no", F.col("record_no").cast("long") + 1).drop(content, "_records")
+
+
+def header_of(content: str = "content") -> Column:
+    """The column names of a CSV text, or null if it is empty. The rest of the text is not parsed."""
+    first_record = F.regexp_extract(content, rf"^{BYTE_ORDER_MARK}?+(?:\r?\n)*+({_RECORD})", 1)
+    return _fields(F.nullif(first_record, F.lit("")))
+
+
+def _records(content: str) -> Column:
+    text = F.when(F.col(content).startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(F.col(content))
+    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
+
+
+def _fields(record: Column) -> Column:
+    written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.transform(written, _unquoted)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The non-empty files under each header line. A header keeps the carriage return of a CRLF file.
+
+    Spark's CSV reader would apply the first file's header to all. What is collected is one path per file,
+    which Spark's own file listing holds already.
+    """
+    lines = spark.read.text(path, lineSep="\n").select("value", "_metadata.file_path", "_metadata.file_block_start")
+    filled = lines.where(F.col("value").rlike(f"[^\r{BYTE_ORDER_MARK}]"))
+    per_block = filled.groupBy("file_path", "file_block_start").agg(F.first("value").alias("line"))
+    per_file = per_block.groupBy("file_path").agg(F.min_by("line", "file_block_start").alias("header"))
+    # File metadata holds URL-encoded paths, in which a plus sign stands for itself.
+    plain_path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    layouts: dict[str, list[str]] = {}
+    for file_path, header in sorted(per_file.select(_glob_escaped(plain_path), "header").collect()):
+        layouts.setdefault(header.removeprefix(BYTE_ORDER_MARK), []).append(file_path)
+    return layouts
+
+
+def _glob_escaped(path: Column) -> Column:
+    return F.regexp_replace(path, r"[*?\[\]{}\\]", r"\\$0")
+
+
+def _read_layout(
+    spark: SparkSession, paths: list[str], header: str, wanted: Sequence[str], multi_line: bool
+) -> DataFrame:
+    names = next(csv.reader([header]))
+    slots = [f"_c{place}" for place in range(len(names) or 1)]
+    # Naming the line end stops the parser from rewriting the line breaks inside quoted fields.
+    line_end = ("\r\n" if header.endswith("\r") else "\n") if multi_line else None
+    records = spark.read.csv(
+        paths, struct_of(text_columns(*slots)), header=True, escape='"', multiLine=multi_line, lineSep=line_end
+    )
+    position = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row_id")
+    )
+    cells = [F.col(slots[names.index(name)]).alias(name) for name in wanted if name in names]
+    return records.select(position.alias("_position"), *cells)
