@@ -46,7 +46,8 @@ def skill_category_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def skills_per_job(spark: SparkSession, source: str) -> DataFrame:
     """Count the skills that each posting asks for."""
-    return with_link_counts(*_jobs_and_links(spark, source), "skill_count")
+    jobs, links = _jobs_and_links(spark, source)
+    return with_link_counts(jobs.select("job_id"), links, "skill_count")
 
 
 def top_skills_by_role(spark: SparkSession, source: str, limit: int = 5) -> DataFrame:

@@ -9,6 +9,9 @@ from jobmart.operators.intermediate import input_bytes
 
 # A key that is not among this many commonest ones holds at most half a percent of the rows.
 _MAX_HOT_KEYS = 200
+# Salts are hashed to partitions, so it takes several per partition to load the partitions evenly.
+_SALTS_PER_PARTITION = 8
+_MAX_SALTS = 8_192
 _SAMPLE_BYTES = 256 * 1024 * 1024
 _MIN_SAMPLE_FRACTION = 1e-4
 
@@ -30,7 +33,8 @@ def lookup(
     is_hot = None if min(input_bytes(dimension), input_bytes(facts)) <= limit else _hot_key_test(facts, keys)
     if is_hot is None:
         return facts.join(dimension, keys, how)
-    salts = F.when(is_hot, facts.sparkSession._jconf.numShufflePartitions()).otherwise(1)
+    hot_salts = min(_SALTS_PER_PARTITION * facts.sparkSession._jconf.numShufflePartitions(), _MAX_SALTS)
+    salts = F.when(is_hot, hot_salts).otherwise(1)
     scattered = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")

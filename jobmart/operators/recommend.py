@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators.dedup import top_per_key
@@ -28,8 +28,10 @@ _DAMPING = 0.5
 
 @dataclass(frozen=True)
 class Recommender:
-    """``shares`` has each text ``candidate`` with its ``share`` of all items. ``affinities`` has the positive
-    ``affinity`` of each ``item`` to each ``candidate`` that it was seen with.
+    """A learned model as two tables.
+
+    ``shares`` has each text ``candidate`` with its ``share`` of all items and the ``base_score`` which that
+    earns. ``affinities`` has the ``affinity`` of each ``item`` to each ``candidate`` that it was seen with.
     """
 
     shares: DataFrame
@@ -39,12 +41,14 @@ class Recommender:
     def learn(cls, baskets: DataFrame) -> "Recommender":
         """Learn from baskets of sorted, distinct ``items``, each of which counts by its ``weight``."""
         all_items = baskets.agg(F.sum(F.size("items") * F.col("weight"))).scalar()
-        singles = combination_counts(baskets, 1)
-        shares = materialize(singles.select(singles.combination[0].alias("candidate"), (singles.weight / all_items).alias("share")))
+        singles = combination_counts(baskets, 1).select(
+            F.col("combination")[0].alias("candidate"), (F.col("weight") / all_items).alias("share")
+        )
+        shares = materialize(singles.withColumn("base_score", _summable(F.log("share"))))
         pairs = combination_counts(baskets, 2).selectExpr(
             "stack(2, combination[0], combination[1], combination[1], combination[0]) AS (item, candidate)", "weight"
         )
-        affinity = _DAMPING * F.log1p(F.col("weight") / (_PRIOR_PAIRS * F.col("share")))
+        affinity = _summable(_DAMPING * F.log1p(F.col("weight") / (_PRIOR_PAIRS * F.col("share"))))
         return cls(shares, pairs.join(shares, "candidate").select("item", "candidate", affinity.alias("affinity")))
 
     def by_popularity_alone(self) -> "Recommender":
@@ -64,11 +68,11 @@ class Recommender:
         matrix = np.zeros((len(names) + 1, len(names)))
         matrix[tuple(pc.index_in(pairs[side], names).to_numpy() for side in ("item", "candidate"))] = pairs["affinity"]
         np.fill_diagonal(matrix, -np.inf)
-        model = baskets.sparkSession.sparkContext.broadcast((names, np.log(shares["share"].to_numpy()), matrix))
+        model = baskets.sparkSession.sparkContext.broadcast((names, shares["base_score"].to_numpy(), matrix))
 
         def best_of(items: pa.ListArray) -> pa.ListArray:
-            candidates, log_shares, affinities = model.value
-            scores = np.tile(log_shares, (len(items), 1))
+            candidates, base_scores, affinities = model.value
+            scores = np.tile(base_scores, (len(items), 1))
             rows = pc.index_in(items.flatten(), candidates).fill_null(len(candidates)).to_numpy()
             for basket, row in zip(pc.list_parent_indices(items).to_numpy(), rows, strict=True):
                 scores[basket] += affinities[row]
@@ -94,7 +98,12 @@ class Recommender:
         evidence = common.unionByName(related, allowMissingColumns=True).where(~F.array_contains("items", F.col("candidate")))
         summed = evidence.groupBy(key, "candidate").agg(F.sum("affinity").alias("affinity"))
         scored = lookup(summed, self.shares, "candidate", "inner", spread_by=key)
-        best = top_per_key(scored, [key], [(F.log("share") + F.col("affinity")).desc(), "candidate"], count, "place")
+        best = top_per_key(scored, [key], [(F.col("base_score") + F.col("affinity")).desc(), "candidate"], count, "place")
         in_order = F.sort_array(F.collect_list(F.struct("place", "candidate")))["candidate"]
         suggested = baskets.join(best.groupBy(key).agg(in_order.alias("suggestions")), key, "left")
         return suggested.withColumn("suggestions", F.coalesce("suggestions", F.array()))
+
+
+def _summable(score: Column) -> Column:
+    """A score with twenty binary places. Such scores add up exactly, so ties do not depend on row order."""
+    return F.rint(score * 2**20) / 2**20
