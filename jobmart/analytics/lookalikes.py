@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from jobmart.analytics.hiring import REPOST_GAP
 from jobmart.functions.periods import interval, time_slot
-from jobmart.operators.components import connected_components, with_group_summary
+from jobmart.operators.components import connected_components
 from jobmart.operators.intermediate import materialize, spread
 from jobmart.operators.itemsets import item_sets
-from jobmart.operators.joins import lookup
-from jobmart.operators.similar_sets import CORE, jaccard, spares_fit, with_cores
+from jobmart.operators.joins import lookup, rows_of_shared_keys, with_group_summary
+from jobmart.operators.similar_sets import CORE, cores_of, jaccard, spares_fit
 from jobmart.sources.warehouse import read_tables
 
 # Shorter lists of skills agree too often by chance to say anything about two employers' postings.
@@ -19,28 +19,29 @@ MIN_COMPARABLE_SKILLS = 5
 def similar_postings(spark: SparkSession, source: str) -> DataFrame:
     """For each posting, find one at another company that asks for nearly the same skills. None is missed.
 
-    Any crowd of postings is represented by two, from its least and its greatest company id: if the crowd has
-    a posting of another company than some given one, then one of these two is such a posting.
+    Any crowd of postings at a core is represented by two, from its least and its greatest company: if the
+    crowd has a posting of another company than some given one, then one of these two is such a posting.
     """
     jobs, job_skills = read_tables(spark, source, "jobs", "job_skills")
-    employed = jobs.select("job_id", "company_id").dropna()
-    postings = materialize(employed.join(_skill_sets(job_skills), "job_id").where(F.size("items") >= MIN_COMPARABLE_SKILLS))
-
-    posting = F.struct("company_id", "job_id", "items")
-    extremes = F.min("least").alias("least"), F.max("greatest").alias("greatest")
-    sets = materialize(postings.withColumns({"least": posting, "greatest": posting}).groupBy("items").agg(*extremes))
-    cores = with_cores(spread(sets))
-    at_core = cores.groupBy(*CORE, F.col("spare").alias("their_spare")).agg(*extremes)
-    met = lookup(cores.drop("least", "greatest"), at_core, CORE, "inner", spread_by="items")
-    around_set = met.where(spares_fit("their_spare")).groupBy("items").agg(*extremes)
-
-    def if_other_company(candidate: str) -> Column:
-        return F.when(F.col(candidate).company_id != F.col("company_id"), F.col(candidate))
-
-    partner = F.coalesce(if_other_company("least"), if_other_company("greatest"))
-    matched = lookup(postings, around_set, "items", "inner", spread_by="job_id").where(partner.isNotNull())
-    return matched.select(
-        "job_id", partner["job_id"].alias("similar_job_id"), jaccard("items", partner["items"]).alias("similarity")
+    employed = jobs.where("company_id IS NOT NULL").select("job_id", F.xxhash64("company_id").alias("company"))
+    comparable = employed.join(_skill_sets(job_skills), "job_id").where(F.size("items") >= MIN_COMPARABLE_SKILLS)
+    # With numbers in place of text ids, the aggregates below are hashed rather than sorted.
+    postings = materialize(comparable.withColumn("posting", F.monotonically_increasing_id()))
+
+    cores = cores_of(spread(postings), "posting", keep=["company"])
+    crowds = cores.groupBy(*CORE, F.col("spare").alias("their_spare")).agg(
+        F.min("company").alias("least_company"),
+        F.min_by("posting", "company").alias("of_least"),
+        F.max("company").alias("greatest_company"),
+        F.max_by("posting", "company").alias("of_greatest"),
+    )
+    partner = F.expr("CASE WHEN company != least_company THEN of_least WHEN company != greatest_company THEN of_greatest END")
+    met = lookup(cores, crowds, CORE, "inner", spread_by="posting").where(spares_fit("their_spare") & partner.isNotNull())
+    matched = materialize(postings.join(met.groupBy("posting").agg(F.min(partner).alias("partner")), "posting"))
+
+    partners = postings.selectExpr("posting AS partner", "job_id AS similar_job_id", "items AS their_items")
+    return lookup(matched, partners, "partner", "inner", spread_by="posting").select(
+        "job_id", "similar_job_id", jaccard("items", "their_items").alias("similarity")
     )
 
 
@@ -51,13 +52,13 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     skills, and times at most 30 days apart. A group is everything that chains of links connect.
     """
     jobs, job_skills = read_tables(spark, source, "jobs", "job_skills")
-    vacancy = F.md5(F.concat(F.md5("company_id"), F.lower("job_title")))
-    titled = jobs.select("job_id", vacancy.alias("vacancy"), F.col("job_posted_date").alias("time")).dropna()
-    reposted = titled.groupBy("vacancy").count().where("count > 1")
-    candidates = lookup(titled, reposted, "vacancy", "left_semi", spread_by="job_id")
-    postings = materialize(candidates.join(_skill_sets(job_skills), "job_id"))
+    titled = jobs.where("company_id IS NOT NULL AND job_title IS NOT NULL AND job_posted_date IS NOT NULL").selectExpr(
+        "job_id", "unhex(md5(md5(company_id) || lower(job_title))) AS vacancy", "job_posted_date AS time"
+    )
+    postings = materialize(rows_of_shared_keys(titled, ["vacancy"], "job_id").join(_skill_sets(job_skills), "job_id"))
+    cores = cores_of(spread(postings), "job_id", keep=["time"], within=["vacancy"])
 
-    components = connected_components(_links_in_time(with_cores(spread(postings), within=["vacancy"])))
+    components = connected_components(_links_in_time(materialize(rows_of_shared_keys(cores, CORE, "job_id"))))
     linked = materialize(components.withColumnRenamed("node", "job_id").join(postings.select("job_id", "time"), "job_id"))
     summary = F.min_by("job_id", F.struct("time", "job_id")).alias("original"), F.count("*").alias("size")
     return jobs.join(with_group_summary(linked, "component", "job_id", *summary), "job_id", "left").select(

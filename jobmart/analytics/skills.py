@@ -106,13 +106,13 @@ def frequent_skill_sets(spark: SparkSession, source: str) -> DataFrame:
 def search_jobs_by_skills(spark: SparkSession, source: str, wanted: Sequence[str] | None = None) -> DataFrame:
     """Find the postings that ask for every wanted skill, ignoring case; by default the two commonest."""
     jobs, job_skills, skills, companies = read_tables(spark, source, "jobs", "job_skills", "skills", "companies")
-    links = named_links(job_skills, skills.withColumn("skill", F.lower("skill"))).join(jobs, "job_id", "left_semi")
-    names = sorted({name.lower() for name in wanted}) if wanted else _commonest_skills(links, 2)
+    links = named_links(job_skills, skills.withColumn("skill", F.lower("skill")))
+    names = {name.lower() for name in wanted} if wanted else _commonest_skills(links.join(jobs, "job_id"), 2)
 
     found = links.where(F.col("skill").isin(names)).groupBy("job_id").agg(F.collect_set("skill").alias("found"))
-    matching = jobs.join(found.where(F.size("found") == len(names)), "job_id", "left_semi")
-    named = lookup(matching, companies, "company_id", spread_by="job_id")
-    return named.select("job_id", "job_title", "company_name", "salary_year_avg")
+    named = lookup(jobs, companies, "company_id", spread_by="job_id")
+    matching = named.join(found.where(F.size("found") == len(names)), "job_id", "left_semi")
+    return matching.select("job_id", "job_title", "company_name", "salary_year_avg")
 
 
 def _jobs_and_links(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
@@ -127,6 +127,6 @@ def _skill_baskets(spark: SparkSession, source: str) -> tuple[DataFrame, int]:
     return baskets, baskets.agg(F.zeroifnull(F.sum("weight"))).first()[0]
 
 
-def _commonest_skills(links: DataFrame, count: int) -> list[str]:
+def _commonest_skills(links: DataFrame, count: int) -> set[str]:
     demand = links.groupBy("skill").agg(F.count_distinct("job_id").alias("postings"))
-    return [row.skill for row in demand.orderBy(F.desc("postings"), "skill").take(count)]
+    return {row.skill for row in demand.orderBy(F.desc("postings"), "skill").take(count)}

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.keys import composite_key
 from jobmart.functions.text import strip, words
-from jobmart.operators.components import connected_components, with_group_summary
+from jobmart.operators.components import connected_components
 from jobmart.operators.intermediate import materialize
-from jobmart.operators.joins import lookup
+from jobmart.operators.joins import lookup, with_group_summary
 from jobmart.sources.warehouse import Warehouse, read_table, read_tables
 
 # Last words of a company name that state its legal form and do not tell employers apart.

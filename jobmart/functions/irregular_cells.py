@@ -11,6 +11,7 @@ from jobmart.functions.text import WHITE_SPACE
 
 _UNREADABLE = object()
 _PARSE_ERRORS = (ValueError, SyntaxError, TypeError, OverflowError, RecursionError, MemoryError)
+_dump = json.JSONEncoder(ensure_ascii=False, allow_nan=False).encode
 
 
 def as_json(text: str) -> str:
@@ -85,10 +86,6 @@ def _item_text(item: Any) -> str | None:
     return item if item is None or isinstance(item, str) else _dump(item)
 
 
-def _dump(value: Any) -> str:
-    return json.dumps(value, ensure_ascii=False, allow_nan=False)
-
-
 def _is_unicode(text: str) -> bool:
     """Escapes can spell half of a surrogate pair, which no UTF-8 column can hold."""
     return text.isascii() or text.encode(errors="replace").decode() == text

@@ -26,14 +26,10 @@ _TEXT = T.StringType()
 _LIST = T.ArrayType(_TEXT)
 _GROUPS = T.MapType(_TEXT, _LIST)
 
-# Possessive quantifiers keep Java's matcher from recursing once per item, so cells may be of any length.
 _NEEDS_ESCAPE = r'"\\\x00-\x1f'
-_PLAIN_STRING = rf'"[^{_NEEDS_ESCAPE}]*+"'
-_PLAIN_LIST = rf"\[(?:{_PLAIN_STRING}(?:, {_PLAIN_STRING})*+)?\]"
-# Spark would keep both entries of a repeated key, so a key is plain only if no later entry has it too.
-# That test is quadratic, and dictionaries of more than 32 entries are left to the Python readers.
-_PLAIN_ENTRY = rf"({_PLAIN_STRING})(?!(?:[^\]]*+\])+?, \1): {_PLAIN_LIST}"
-_PLAIN_GROUPS = rf'(?!(?:[^\]]*+\]){{33}})\{{(?:{_PLAIN_ENTRY}(?:, (?=")|(?=\}})))*+\}}'
+_JSON_STRING = rf'"[^{_NEEDS_ESCAPE}]*+"'
+_ANY_STRING = rf"(?>'[^'{_NEEDS_ESCAPE}]*+'|{_JSON_STRING})"
+_MAX_PLAIN_ENTRIES = 16
 
 
 def to_uniform_json(cell: Column) -> Column:
@@ -41,10 +37,11 @@ def to_uniform_json(cell: Column) -> Column:
 
     A blank cell gives null. Text that spells no value is returned stripped but otherwise unchanged.
     """
-    text = _content(cell)
-    quoted = _double_quoted(text)
-    is_plain = _is_whole(quoted, f"{_PLAIN_LIST}|{_PLAIN_GROUPS}")
-    return F.coalesce(_read_unless(is_plain, text, irregular_cells.as_json, _TEXT), quoted)
+    is_plain = _is_whole(cell, f"{_list_of(_ANY_STRING)}|{_groups_of(_ANY_STRING)}")
+    only_single_quotes = F.replace(cell, F.lit("'"), F.lit('"'))
+    mixed_quotes = F.regexp_replace(cell, """'([^']*+)'|"([^"]*+)\"""", '"$1$2"')
+    plain = F.when(cell.contains('"'), mixed_quotes).when(cell.rlike(r"^[\[{]"), only_single_quotes)
+    return F.coalesce(_read_unless(is_plain, _content(cell), irregular_cells.as_json, _TEXT), plain)
 
 
 def parse_list(cell: Column) -> Column:
@@ -52,23 +49,21 @@ def parse_list(cell: Column) -> Column:
 
     A blank cell gives null. Null items are dropped; empty and repeated ones stay.
     """
-    text = _content(cell)
-    quoted = _double_quoted(text)
-    irregular = _read_unless(_is_whole(quoted, _PLAIN_LIST), text, irregular_cells.as_list, _LIST)
-    return stripped_items(F.coalesce(irregular, F.from_json(quoted, _LIST)))
+    irregular = _read_unless(_is_whole(cell, _list_of(_ANY_STRING)), _content(cell), irregular_cells.as_list, _LIST)
+    return stripped_items(F.coalesce(irregular, F.from_json(F.when(cell.startswith("["), cell), _LIST)))
 
 
 def parse_groups(cell: Column) -> Column:
     """A dictionary cell as a map of its list-valued entries, with the items left as they are."""
-    text = _content(cell)
-    quoted = _double_quoted(text)
-    irregular = _read_unless(_is_whole(quoted, _PLAIN_GROUPS), text, irregular_cells.as_groups, _GROUPS)
-    return F.coalesce(irregular, F.from_json(quoted, _GROUPS))
+    is_plain = _is_whole(cell, _groups_of(_ANY_STRING))
+    irregular = _read_unless(is_plain, _content(cell), irregular_cells.as_groups, _GROUPS)
+    return F.coalesce(irregular, F.from_json(cell, _GROUPS))
 
 
 def json_groups(text: Column) -> Column:
     """A strict JSON object as a map from each key to the text items of its list."""
-    irregular = _read_unless(_is_whole(text, _PLAIN_GROUPS), text, irregular_cells.json_text_groups, _GROUPS)
+    is_plain = _is_whole(text, _groups_of(_JSON_STRING))
+    irregular = _read_unless(is_plain, text, irregular_cells.json_text_groups, _GROUPS)
     return F.coalesce(irregular, F.from_json(text, _GROUPS))
 
 
@@ -87,7 +82,7 @@ def list_to_json(items: Column) -> Column:
 
 def to_json_document(text: Column) -> Column:
     """Text that a JSON column accepts: valid JSON as it is, and anything else as one JSON string."""
-    is_plain = _is_whole(text, _PLAIN_GROUPS)
+    is_plain = _is_whole(text, _groups_of(_JSON_STRING))
     return F.coalesce(_read_unless(is_plain, text, irregular_cells.as_json_document, _TEXT), text)
 
 
@@ -95,9 +90,22 @@ def _content(cell: Column) -> Column:
     return empty_to_null(strip(cell))
 
 
-def _double_quoted(text: Column) -> Column:
-    """Swap the quote style of text that has single quotes only. Sound wherever the result is plain."""
-    return F.when(text.contains('"'), text).otherwise(F.replace(text, F.lit("'"), F.lit('"')))
+def _list_of(string: str) -> str:
+    """Possessive quantifiers keep Java's matcher from recursing per item, so a list may be of any length."""
+    return rf"\[(?:{string}(?:, {string})*+)?+\]"
+
+
+def _groups_of(string: str) -> str:
+    """A dictionary of lists whose keys all differ, since Spark would keep both entries of a repeated key.
+
+    Each entry captures its key, and the later entries refuse to start with any captured one.
+    """
+    rest = ""
+    for place in range(_MAX_PLAIN_ENTRIES, 0, -1):
+        earlier_keys = "|".join(rf"\{group}" for group in range(1, place))
+        lead = rf""", (?!.(?:{earlier_keys})['"])""" if earlier_keys else ""
+        rest = rf"""(?:{lead}(?=.([^'"]*+)){string}: {_list_of(string)}{rest})?+"""
+    return rf"\{{{rest}\}}"
 
 
 def _is_whole(text: Column, pattern: str) -> Column:

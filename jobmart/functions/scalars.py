@@ -1,5 +1,7 @@
 """Reading flags, times and amounts from text. Unreadable text gives null, whatever the ANSI setting."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,3 +54,8 @@ def parse_decimal(cell: Column, kind: T.DecimalType) -> Column:
     vanishes = F.abs(text.try_cast("double")) < 10.0 ** -(kind.scale + 1)
     number = F.when(vanishes, "0").otherwise(text)
     return F.when(text.rlike(_DECIMAL_NUMBER), number).try_cast(kind.simpleString())
+
+
+def bigint_array(numbers: Iterable[int]) -> Column:
+    """A constant array, made in one call to the JVM instead of one per number."""
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})").cast("array<bigint>")

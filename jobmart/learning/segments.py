@@ -28,7 +28,8 @@ def skill_profile_segments(spark: SparkSession, source: str, segments: int = 8)
 
     coordinates = CountVectorizer(inputCol="items", outputCol="features", binary=True)
     clustering = KMeans(k=segments, predictionCol="segment", maxIter=_MAX_ITERATIONS, seed=0)
-    segmented = Pipeline(stages=[coordinates, clustering]).fit(profiles).transform(profiles)
+    model = Pipeline(stages=[coordinates, clustering]).fit(profiles)
+    segmented = materialize(model.transform(profiles).drop("features"))
     for row in sorted(describe_segments(segmented).collect()):
         log.info("segment %d has %d jobs; its commonest skills are %s", *row)
     return segmented.select("job_id", "skill_count", "segment")

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.operators.intermediate import reads_little
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name. A column that a part lacks is null for its rows."""
@@ -18,8 +20,14 @@ def union_labelled(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def absent_rows(delivered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The delivered rows whose key is not stored. Only the key column of the stored table is read."""
-    return delivered.join(stored.select(key), key, "left_anti").select(*delivered.columns)
+    """The delivered rows whose key is not stored. Only the key column of the stored table is read.
+
+    A small delivery first narrows a large table down to its own keys, so that the table is not shuffled.
+    """
+    stored_keys = stored.select(key)
+    if reads_little(delivered) and not reads_little(stored):
+        stored_keys = stored_keys.join(delivered, key, "left_semi")
+    return delivered.join(stored_keys, key, "left_anti").select(*delivered.columns)
 
 
 def upsert(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
@@ -39,15 +47,15 @@ def upsert(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
 
 
 def differing_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """The keys whose set of whole rows is not the same in both tables, with ``left_rows`` and ``right_rows``."""
-    sides = union_labelled({"left": left, "right": right}, "_side")
-    per_row = sides.groupBy(*left.columns).agg(
+    """The keys whose rows are not the same in two tables, with their ``left_rows`` and ``right_rows``.
+
+    Neither table may hold a row twice. Only hashes are shuffled: those of a row on both sides cancel out.
+    """
+    # Hashing skips nulls, so where they are is hashed as well.
+    row_hash = F.xxhash64(*left.columns, *map(F.isnull, left.columns))
+    per_key = union_labelled({"left": left, "right": right}, "_side").groupBy(key).agg(
         F.count_if(F.col("_side") == "left").alias("left_rows"),
         F.count_if(F.col("_side") == "right").alias("right_rows"),
+        F.bit_xor(row_hash).alias("_unmatched"),
     )
-    per_key = per_row.groupBy(key).agg(
-        F.sum("left_rows").alias("left_rows"),
-        F.sum("right_rows").alias("right_rows"),
-        F.bool_or(F.least("left_rows", "right_rows") == 0).alias("_differs"),
-    )
-    return per_key.where("_differs").drop("_differs")
+    return per_key.where("_unmatched != 0").drop("_unmatched")

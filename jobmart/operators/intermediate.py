@@ -6,7 +6,7 @@ from jobmart.sources.files import checkpoint_root, scratch_folder
 
 # Less input than this is not worth a task, and more than this Spark splits well enough by itself.
 _MIN_TASK_BYTES = 256 * 1024
-_MAX_SPREAD_BYTES = 64 * 1024 * 1024
+_MAX_SPREAD_BYTES = 24 * 1024 * 1024
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,6 +31,17 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all the input of a DataFrame is within the session's broadcast limit."""
+    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size check lets it broadcast these rows in a join."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small input, which Spark would read in a task or two, among the cores before costly parsing.
 

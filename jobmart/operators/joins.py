@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.operators.intermediate import input_bytes
+from jobmart.operators.intermediate import input_bytes, reads_little, will_be_broadcast
 
 # A key that is not among this many commonest ones holds at most half a percent of the rows.
 _MAX_HOT_KEYS = 200
 # Salts are hashed to partitions, so it takes several per partition to load the partitions evenly.
 _SALTS_PER_PARTITION = 8
 _MAX_SALTS = 8_192
-_SAMPLE_BYTES = 256 * 1024 * 1024
-_MIN_SAMPLE_FRACTION = 1e-4
+_SAMPLE_BYTES = 16 * 1024 * 1024
+_MIN_SAMPLE_FRACTION = 1e-5
 
 
 def lookup(
@@ -21,7 +21,7 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has few rows per key, without sending a hot key to a single task.
 
-    If either side reads less than Spark's broadcast limit, this is a plain join. Otherwise the commonest
+    If either side is within Spark's broadcast limit, this is a plain join. Otherwise the commonest
     keys of the facts, null included, are salted: their fact rows are scattered by the hash of
     ``spread_by``, and only their dimension rows are repeated for every salt. Which keys are taken as hot
     never changes the result, and a retried task salts its rows the same way.
@@ -29,8 +29,7 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    limit = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
-    is_hot = None if min(input_bytes(dimension), input_bytes(facts)) <= limit else _hot_key_test(facts, keys)
+    is_hot = None if reads_little(facts) or will_be_broadcast(dimension) else _hot_key_test(facts, keys)
     if is_hot is None:
         return facts.join(dimension, keys, how)
     hot_salts = min(_SALTS_PER_PARTITION * facts.sparkSession._jconf.numShufflePartitions(), _MAX_SALTS)
@@ -40,6 +39,16 @@ def lookup(
     return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_summary(members: DataFrame, group: str, member_id: str, *summary: Column) -> DataFrame:
+    """Give each member aggregates of its group. Unlike a window, this never gathers a group in one task."""
+    return lookup(members, members.groupBy(group).agg(*summary), group, spread_by=member_id)
+
+
+def rows_of_shared_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The rows whose key some other row has too."""
+    return lookup(rows, rows.groupBy(*keys).count().where("count > 1"), keys, "left_semi", spread_by=row_id)
+
+
 def _hot_key_test(facts: DataFrame, keys: list[str]) -> Column | None:
     """A condition that holds for the commonest keys in a sample, or None if no key repeats in it."""
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(input_bytes(facts), 1)))

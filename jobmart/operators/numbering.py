@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.functions.scalars import bigint_array
 from jobmart.operators.intermediate import pin_partitions
 
 # Output files carry their partition's number in five digits, so more would not sort by name.
@@ -28,7 +29,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     range_number = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_number).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(ranges)), initial=start)
-    range_start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[range_number]
+    range_start = bigint_array(starts)[range_number]
     return placed.withColumn(name, range_start + F.col(name).bitwiseAND(2**_PLACE_BITS - 1))
 
 

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.functions.scalars import bigint_array
 from jobmart.operators.combine import union_all
 from jobmart.operators.intermediate import materialize
 from jobmart.operators.itemsets import combinations
@@ -30,20 +31,21 @@ _LONG_SET = (_MAX_LISTED_SPARE + 1) * (SHARED_PER_SPARE + 1)
 # thousands of signatures per set, and one shared item has to do.
 _SIGNATURE_ITEMS = 4
 _HUGE_SET = 65
+_RANKED_ITEMS = 1_000
 
 
-def with_cores(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Repeat each row for every core of its sorted, distinct, non-empty ``items``.
+def cores_of(rows: DataFrame, key: str, keep: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """One row for every core of each row's sorted, distinct, non-empty ``items``, which are bigints.
 
-    Adds the ``CORE`` columns, ``core_size``, and ``spare``, the number of items outside the core. Two rows
-    are similar exactly when they meet at some core that :func:`spares_fit`. Rows that differ in a ``within``
-    column never meet. ``rows`` is read several times and should be materialized.
+    It has ``key``, the ``keep`` and ``CORE`` columns, ``core_size``, and ``spare``, the number of items
+    outside the core. Two rows are similar exactly when they meet at some core where :func:`spares_fit`. Rows
+    that differ in a ``within`` column never meet. ``rows`` is read several times and should be materialized.
     """
     listed = [_listed_cores(rows, spare) for spare in range(1, _MAX_LISTED_SPARE + 1)]
-    cored = union_all([rows.withColumn("core", F.col("items")), *listed, _met_cores(rows, within)])
-    hashes = {name: F.xxhash64(F.lit(name), *within, "core") for name in CORE}
-    sizes = {"core_size": F.size("core"), "spare": F.size("items") - F.size("core")}
-    return cored.withColumns(hashes | sizes).drop("core")
+    cored = union_all([rows.withColumn("core", F.col("items")), *listed, _met_cores(rows, key, within)])
+    hashes = [F.xxhash64(F.lit(name), *within, "core").alias(name) for name in CORE]
+    sizes = F.size("core").alias("core_size"), (F.size("items") - F.size("core")).alias("spare")
+    return materialize(cored.select(key, *keep, *hashes, *sizes))
 
 
 def spares_fit(other_spare: str) -> Column:
@@ -72,34 +74,39 @@ def _listed_cores(rows: DataFrame, spare: int) -> DataFrame:
     return combinations(able, "items", spare).withColumn("core", core).drop("combination")
 
 
-def _met_cores(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+def _met_cores(rows: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
     """For every two different similar sets of which one is long, the rows of both with the intersection."""
     eligible = rows.where(_may_resemble(_LONG_SET))
-    signed = _signatures(eligible.select(*within, "items").distinct(), within)
-    partners = signed.withColumnRenamed("items", "other")
-    candidates = signed.where(F.size("items") >= _LONG_SET).join(partners, [*within, "signature"])
+    sets = eligible.select(*within, "items").distinct().withColumn("ranked", _rarest_first(eligible))
+    signed = union_all(
+        _signatures(sets.where(chosen), length)
+        for chosen, length in [(F.size("items") < _HUGE_SET, _SIGNATURE_ITEMS), (_may_resemble(_HUGE_SET), 1)]
+    )
+    long_sets, partners = signed.where(F.size("items") >= _LONG_SET), signed.withColumnRenamed("items", "other")
+    # Spark's size estimate overlooks how signatures multiply the rows, so it must not broadcast them.
+    candidates = lookup(long_sets, partners.hint("merge"), [*within, "signature"], "inner", spread_by="items")
 
     core = F.array_intersect("items", "other")
     spare = F.size("items") + F.size("other") - 2 * F.size(core)
-    similar = candidates.where(spare.between(1, F.size(core) / SHARED_PER_SPARE))
+    is_larger = F.expr("(size(items), items) > (size(other), other)")
+    similar = candidates.where(is_larger & (spare * SHARED_PER_SPARE <= F.size(core)))
     cores = similar.select(*within, core.alias("core"), F.explode(F.array("items", "other")).alias("items"))
-    return eligible.join(materialize(cores.distinct()), [*within, "items"])
+    return lookup(eligible, materialize(cores.distinct()), [*within, "items"], "inner", spread_by=key)
 
 
-def _signatures(sets: DataFrame, within: Sequence[str]) -> DataFrame:
+def _rarest_first(rows: DataFrame) -> Column:
+    """``items`` with the commonest ones moved to the end. Any fixed order is correct; this one is selective."""
+    counts = rows.select(F.explode("items").alias("item")).groupBy("item").count()
+    common = bigint_array(row.item for row in reversed(counts.orderBy(F.desc("count")).take(_RANKED_ITEMS)))
+    return F.concat(F.array_except("items", common), F.array_intersect(common, "items"))
+
+
+def _signatures(sets: DataFrame, length: int) -> DataFrame:
     """Combinations of each set's rarest items, of which similar sets share at least one.
 
     A set that can spare ``s`` items has the ``k`` rarest items of any core among its own ``s + k`` rarest
     (the adaptive prefix filter of Wang, Li and Feng, 2012).
     """
-    members = sets.withColumn("item", F.explode("items"))
-    counted = lookup(members, members.groupBy("item").count(), "item", "inner", spread_by="items")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
-    ranked = materialize(counted.groupBy(*within, "items").agg(rarest_first.alias("ranked")))
-
-    def signed(chosen: Column, length: int) -> DataFrame:
-        prefixes = ranked.where(chosen).withColumn("prefix", F.slice("ranked", 1, _most_spare("items") + length))
-        signature = F.xxhash64("combination").alias("signature")
-        return combinations(prefixes, "prefix", length).select(*within, "items", signature)
-
-    return signed(F.size("items") < _HUGE_SET, _SIGNATURE_ITEMS).unionByName(signed(_may_resemble(_HUGE_SET), 1))
+    rarest = sets.withColumn("ranked", F.slice("ranked", 1, _most_spare("items") + length))
+    signed = combinations(rarest, "ranked", length).withColumn("signature", F.xxhash64("combination"))
+    return signed.drop("ranked", "combination")

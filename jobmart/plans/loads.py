@@ -66,9 +66,9 @@ def sync_job_skills(spark: SparkSession, source: str, target: str | None = None)
     postings = materialize(postings.select("job_id", "job_skills"))
     stored, wanted = warehouse.read("job_skills"), model.job_skills_of(postings)
 
-    unmatched = upsert(stored, wanted, "id").where(F.col("outcome").isin("inserted", "kept"))
-    # A stored link that is not wanted goes only if its job was delivered; wanted links pass that test anyway.
-    changes = unmatched.join(postings, "job_id", "left_semi").replace("kept", "deleted", "outcome")
+    inserted = absent_rows(wanted, stored, "id")
+    deleted = absent_rows(stored.join(postings, "job_id", "left_semi"), wanted, "id")
+    changes = union_labelled({"inserted": inserted, "deleted": deleted}, "outcome")
     changes = materialize(changes.select(*stored.columns, "outcome"))
 
     staying = absent_rows(stored, changes.where("outcome = 'deleted'"), "id")

@@ -80,8 +80,8 @@ def flag_dimension(spark: SparkSession) -> DataFrame:
 
 def posting_facts(jobs: DataFrame, locations: DataFrame, dim_company: DataFrame, dim_location: DataFrame) -> DataFrame:
     """One fact per job. A dimension key is null where the job's value is missing or unknown."""
-    location_keys = model.places_by_id(locations).join(dim_location, "location_string")
-    placed = lookup(jobs, location_keys.select("location_id", "location_key"), "location_id", spread_by="job_id")
+    named = lookup(jobs, model.places_by_id(locations), "location_id", spread_by="job_id")
+    placed = lookup(named, dim_location, "location_string", spread_by="job_id")
     return lookup(placed, dim_company, "company_id", spread_by="job_id").select(
         "job_id",
         "company_key",

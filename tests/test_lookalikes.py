@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobmart.analytics.lookalikes import near_duplicate_groups, similar_postings
 from jobmart.analytics.spellings import company_name_groups
-from jobmart.operators.similar_sets import CORE, spares_fit, with_cores
+from jobmart.operators.similar_sets import CORE, cores_of, spares_fit
 from tests.brute_force import are_similar, linked_groups, skill_sets
 from tests.support import assert_same_rows, md5, rows_of, table_rows, write_tables
 
@@ -43,7 +43,8 @@ def crowded(tmp_path_factory) -> str:
 
 def test_sets_meet_at_a_core_exactly_when_they_are_similar(spark):
     sets = varied_sets(random.Random(1))
-    cores = with_cores(spark.createDataFrame(list(enumerate(map(sorted, sets))), "id int, items array<bigint>"))
+    rows = spark.createDataFrame(list(enumerate(map(sorted, sets))), "id int, items array<bigint>")
+    cores = cores_of(rows, "id", keep=[])
     others = cores.select(*CORE, F.col("id").alias("other"), F.col("spare").alias("other_spare"))
     met = cores.join(others, list(CORE)).where(spares_fit("other_spare") & (F.col("id") < F.col("other")))
     expected = [(a, b) for a, b in combinations(range(len(sets)), 2) if are_similar(sets[a], sets[b])]
