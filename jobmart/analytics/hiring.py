@@ -5,12 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions.amounts import mean
+from jobmart.functions.aggregates import commonest, mean
 from jobmart.functions.periods import day_of, month_label, month_start, quarter_label, year_label
 from jobmart.functions.text import text_map
-from jobmart.operators.joins import lookup
 from jobmart.operators.runs import event_runs
-from jobmart.plans.model import named_links, places_by_id
+from jobmart.plans.model import named_links, places_by_id, with_jobs
 from jobmart.plans.star import posting_days
 from jobmart.sources.warehouse import read_table, read_tables
 
@@ -28,7 +27,9 @@ def postings_by_dimension(spark: SparkSession, source: str) -> DataFrame:
     counts = jobs.groupBy("location_id", month_start("job_posted_date").alias("month")).agg(
         F.count("*").alias("postings"), F.count_if("job_work_from_home").alias("remote_postings")
     )
-    periods = text_map(all=F.lit(None), year=year_label("month"), quarter=quarter_label("month"), month=month_label("month"))
+    periods = text_map(
+        all=F.lit(None), year=year_label("month"), quarter=quarter_label("month"), month=month_label("month")
+    )
     places = text_map(all=F.lit(None), country=F.col("country"))
     return (
         counts.join(places_by_id(locations), "location_id", "left")
@@ -65,8 +66,8 @@ def company_hiring_profile(spark: SparkSession, source: str) -> DataFrame:
         F.max("job_posted_date").alias("last_posted"),
         mean("salary_year_avg").alias("avg_salary"),
     )
-    demand = named_links(job_skills, skills).join(jobs, "job_id").groupBy("company_id", "skill").count()
-    favourite = demand.groupBy("company_id").agg(F.min_by("skill", F.struct(-F.col("count"), "skill")).alias("top_skill"))
+    demand = with_jobs(named_links(job_skills, skills), jobs, "company_id").groupBy("company_id", "skill").count()
+    favourite = demand.groupBy("company_id").agg(commonest("skill").alias("top_skill"))
     profiles = companies.join(hiring, "company_id", "left").join(favourite, "company_id", "left")
     return profiles.fillna(0, ["postings", "remote_postings", "location_count"])
 
@@ -78,5 +79,9 @@ def repost_runs(spark: SparkSession, source: str) -> DataFrame:
     complete = jobs.where(" AND ".join(f"{name} IS NOT NULL" for name in [*vacancy, "job_posted_date"]))
     runs = event_runs(complete, vacancy, "job_posted_date", "job_id", REPOST_GAP).where("events > 1")
     return runs.selectExpr(
-        "first_id AS first_job_id", *vacancy, "events AS postings", "first_time AS first_posted", "last_time AS last_posted"
+        "first_id AS first_job_id",
+        *vacancy,
+        "events AS postings",
+        "first_time AS first_posted",
+        "last_time AS last_posted",
     )

@@ -1,6 +1,6 @@
 """Postings that ask for nearly the same skills: at least four fifths of those that either asks for."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.analytics.hiring import REPOST_GAP
@@ -17,30 +17,17 @@ MIN_COMPARABLE_SKILLS = 5
 
 
 def similar_postings(spark: SparkSession, source: str) -> DataFrame:
-    """For each posting, find one at another company that asks for nearly the same skills. None is missed.
-
-    Any crowd of postings at a core is represented by two, from its least and its greatest company: if the
-    crowd has a posting of another company than some given one, then one of these two is such a posting.
-    """
+    """For each posting, find one at another company that asks for nearly the same skills. None is missed."""
     jobs, job_skills = read_tables(spark, source, "jobs", "job_skills")
     employed = jobs.where("company_id IS NOT NULL").select("job_id", F.xxhash64("company_id").alias("company"))
     comparable = employed.join(_skill_sets(job_skills), "job_id").where(F.size("items") >= MIN_COMPARABLE_SKILLS)
-    # With numbers in place of text ids, the aggregates below are hashed rather than sorted.
+    # Numbers stand in for the text ids, so that aggregates are hashed rather than sorted. Storing fixes them.
     postings = materialize(comparable.withColumn("posting", F.monotonically_increasing_id()))
 
-    cores = cores_of(spread(postings), "posting", keep=["company"])
-    crowds = cores.groupBy(*CORE, F.col("spare").alias("their_spare")).agg(
-        F.min("company").alias("least_company"),
-        F.min_by("posting", "company").alias("of_least"),
-        F.max("company").alias("greatest_company"),
-        F.max_by("posting", "company").alias("of_greatest"),
-    )
-    partner = F.expr("CASE WHEN company != least_company THEN of_least WHEN company != greatest_company THEN of_greatest END")
-    met = lookup(cores, crowds, CORE, "inner", spread_by="posting").where(spares_fit("their_spare") & partner.isNotNull())
-    matched = materialize(postings.join(met.groupBy("posting").agg(F.min(partner).alias("partner")), "posting"))
-
-    partners = postings.selectExpr("posting AS partner", "job_id AS similar_job_id", "items AS their_items")
-    return lookup(matched, partners, "partner", "inner", spread_by="posting").select(
+    partners = _partners_elsewhere(cores_of(spread(postings), "posting", keep=["company"]))
+    matched = materialize(postings.join(partners, "posting"))
+    others = postings.selectExpr("posting AS partner", "job_id AS similar_job_id", "items AS their_items")
+    return lookup(matched, others, "partner", "inner", spread_by="posting").select(
         "job_id", "similar_job_id", jaccard("items", "their_items").alias("similarity")
     )
 
@@ -55,14 +42,18 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     titled = jobs.where("company_id IS NOT NULL AND job_title IS NOT NULL AND job_posted_date IS NOT NULL").selectExpr(
         "job_id", "unhex(md5(md5(company_id) || lower(job_title))) AS vacancy", "job_posted_date AS time"
     )
-    postings = materialize(rows_of_shared_keys(titled, ["vacancy"], "job_id").join(_skill_sets(job_skills), "job_id"))
-    cores = cores_of(spread(postings), "job_id", keep=["time"], within=["vacancy"])
+    reposted = rows_of_shared_keys(titled, ["vacancy"], "job_id")
+    postings = materialize(reposted.join(_skill_sets(job_skills), "job_id"))
 
-    components = connected_components(_links_in_time(materialize(rows_of_shared_keys(cores, CORE, "job_id"))))
-    linked = materialize(components.withColumnRenamed("node", "job_id").join(postings.select("job_id", "time"), "job_id"))
-    summary = F.min_by("job_id", F.struct("time", "job_id")).alias("original"), F.count("*").alias("size")
-    return jobs.join(with_group_summary(linked, "component", "job_id", *summary), "job_id", "left").select(
-        "job_id", F.coalesce("original", "job_id").alias("original_job_id"), F.coalesce("size", F.lit(1)).alias("group_size")
+    cores = cores_of(spread(postings), "job_id", keep=["time"], within=["vacancy"])
+    links = _links_in_time(materialize(rows_of_shared_keys(cores, CORE, "job_id")))
+    components = connected_components(links).withColumnRenamed("node", "job_id")
+
+    linked = materialize(components.join(postings.select("job_id", "time"), "job_id"))
+    earliest = F.min_by("job_id", F.struct("time", "job_id")).alias("earliest")
+    grouped = with_group_summary(linked, "component", "job_id", earliest, F.count("*").alias("size"))
+    return jobs.join(grouped, "job_id", "left").selectExpr(
+        "job_id", "ifnull(earliest, job_id) AS original_job_id", "ifnull(size, 1) AS group_size"
     )
 
 
@@ -71,6 +62,25 @@ def _skill_sets(job_skills: DataFrame) -> DataFrame:
     return item_sets(job_skills.withColumn("skill", F.xxhash64("skill_id")), "job_id", "skill")
 
 
+def _partners_elsewhere(cores: DataFrame) -> DataFrame:
+    """One similar ``partner`` at another company for each ``posting`` that has any.
+
+    Any crowd of postings at a core is represented by two, from its least and its greatest company: if the
+    crowd has a posting of another company than some given one, then one of these two is such a posting.
+    """
+    crowds = cores.groupBy(*CORE, F.col("spare").alias("their_spare")).agg(
+        F.min("company").alias("least_company"),
+        F.min_by("posting", "company").alias("of_least"),
+        F.max("company").alias("greatest_company"),
+        F.max_by("posting", "company").alias("of_greatest"),
+    )
+    partner = F.expr(
+        "CASE WHEN company != least_company THEN of_least WHEN company != greatest_company THEN of_greatest END"
+    )
+    met = lookup(cores, crowds, CORE, "inner", spread_by="posting").where(spares_fit("their_spare"))
+    return met.where(partner.isNotNull()).groupBy("posting").agg(F.min(partner).alias("partner"))
+
+
 def _links_in_time(cores: DataFrame) -> DataFrame:
     """A few edges per posting that connect the same groups as all similar pairs close in time would.
 

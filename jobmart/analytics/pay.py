@@ -5,13 +5,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.functions.amounts import mean, mean_of, total
-from jobmart.functions.periods import month_label
-from jobmart.functions.text import text_map
+from jobmart.functions.aggregates import mean, mean_of, total
+from jobmart.functions.periods import month_label, month_start
+from jobmart.operators.combine import union_labelled
 from jobmart.operators.intermediate import materialize
 from jobmart.operators.joins import lookup
 from jobmart.operators.quantiles import medians, place_of_fraction, values_at_places
-from jobmart.plans.model import places_by_id
+from jobmart.plans.model import places_by_id, with_jobs
 from jobmart.plans.star import flags_key
 from jobmart.sources.warehouse import read_table, read_tables
 
@@ -23,32 +23,28 @@ _FENCE = Decimal("1.5")
 def salary_by_dimension(spark: SparkSession, source: str) -> DataFrame:
     """Report mean, least and greatest yearly and hourly pay by company, location, country, month and flags.
 
-    Jobs are read once and summed by id, so names are joined to subtotals rather than to jobs.
+    Jobs are summed by id first, so names are joined to subtotals and a large employer is a single row.
     """
     jobs, companies, locations = read_tables(spark, source, "jobs", "companies", "locations")
-    keys = text_map(
-        company=F.col("company_id"),
-        location=F.col("location_id"),
-        month=month_label("job_posted_date"),
-        flags=flags_key(),
-    )
-    keyed = jobs.select(F.explode(keys).alias("axis", "key"), *_SALARIES.values())
-    subtotals = keyed.groupBy("axis", "key").agg(F.count("*").alias("postings"), *_pay_subtotals())
-
-    company_members = companies.select(
-        F.lit("company").alias("axis"), F.col("company_id").alias("key"), text_map(company=F.col("company_name")).alias("members")
-    )
-    place_members = places_by_id(locations).select(
-        F.lit("location"), "location_id", text_map(location=F.col("location_string"), country=F.col("country"))
-    )
-    unmatched = (
-        F.when(F.col("axis") == "company", text_map(company=F.lit(None)))
-        .when(F.col("axis") == "location", text_map(location=F.lit(None), country=F.lit(None)))
-        .otherwise(F.create_map("axis", "key"))
-    )
-    named = subtotals.join(company_members.union(place_members), ["axis", "key"], "left")
-    members = named.select("*", F.explode(F.coalesce("members", unmatched)).alias("dimension", "member"))
-    return members.groupBy("dimension", "member").agg(F.sum("postings").alias("postings"), *_pay_from_subtotals())
+    by_company = _pay_subtotals(jobs, "company_id").join(companies, "company_id", "left")
+    by_place = _pay_subtotals(jobs, "location_id").join(places_by_id(locations), "location_id", "left")
+    by_month_and_flags = _pay_subtotals(jobs, month_start("job_posted_date").alias("month"), flags_key().alias("flags"))
+    members = {
+        "company": by_company.withColumn("member", F.col("company_name")),
+        "location": by_place.withColumn("member", F.col("location_string")),
+        "country": by_place.withColumn("member", F.col("country")),
+        "month": by_month_and_flags.withColumn("member", month_label("month")),
+        "flags": by_month_and_flags.withColumn("member", F.col("flags").cast("string")),
+    }
+
+    measures = [F.sum("postings").alias("postings")]
+    for unit in _SALARIES:
+        measures += [
+            mean_of(F.sum(f"total_{unit}"), F.sum(f"count_{unit}")).alias(f"avg_{unit}"),
+            F.min(f"min_{unit}").alias(f"min_{unit}"),
+            F.max(f"max_{unit}").alias(f"max_{unit}"),
+        ]
+    return union_labelled(members, "dimension").groupBy("dimension", "member").agg(*measures)
 
 
 def remote_salary_premium(spark: SparkSession, source: str) -> DataFrame:
@@ -65,7 +61,8 @@ def remote_salary_premium(spark: SparkSession, source: str) -> DataFrame:
 def skill_salaries(spark: SparkSession, source: str) -> DataFrame:
     """Show each skill's number of postings, with the mean and the exact median of their yearly pay."""
     jobs, job_skills, skills = read_tables(spark, source, "jobs", "job_skills", "skills")
-    histogram = materialize(job_skills.join(jobs, "job_id").groupBy("skill_id", "salary_year_avg").count())
+    paid_links = with_jobs(job_skills, jobs, "salary_year_avg", skill="skill_id")
+    histogram = materialize(paid_links.groupBy("skill_id", "salary_year_avg").count())
     salary, count = F.col("salary_year_avg"), F.col("count")
 
     salaried = F.sum(F.when(salary.isNotNull(), count))
@@ -95,20 +92,13 @@ def salary_outliers(spark: SparkSession, source: str) -> DataFrame:
     return judged.where(side.isNotNull()).select("job_id", "job_title_short", salary, "q1", "q3", side.alias("side"))
 
 
-def _pay_subtotals() -> list[Column]:
-    measures = {"total": total, "count": F.count, "min": F.min, "max": F.max}
-    return [
-        measure(salary).alias(f"{name}_{unit}") for unit, salary in _SALARIES.items() for name, measure in measures.items()
-    ]
-
-
-def _pay_from_subtotals() -> list[Column]:
-    return [
-        measure
-        for unit in _SALARIES
-        for measure in (
-            mean_of(F.sum(f"total_{unit}"), F.sum(f"count_{unit}")).alias(f"avg_{unit}"),
-            F.min(f"min_{unit}").alias(f"min_{unit}"),
-            F.max(f"max_{unit}").alias(f"max_{unit}"),
-        )
-    ]
+def _pay_subtotals(jobs: DataFrame, *keys: Column | str) -> DataFrame:
+    subtotals = [F.count("*").alias("postings")]
+    for unit, salary in _SALARIES.items():
+        subtotals += [
+            total(salary).alias(f"total_{unit}"),
+            F.count(salary).alias(f"count_{unit}"),
+            F.min(salary).alias(f"min_{unit}"),
+            F.max(salary).alias(f"max_{unit}"),
+        ]
+    return jobs.groupBy(*keys).agg(*subtotals)

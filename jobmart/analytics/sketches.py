@@ -38,8 +38,12 @@ def monthly_summaries(jobs: DataFrame) -> DataFrame:
 def period_estimates(summaries: DataFrame) -> DataFrame:
     """Distinct employers and titles for each month, each year and all time, from monthly summaries alone."""
     period = F.explode(F.array(month_label("month"), year_label("month"), F.lit("all")))
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in ("companies", "titles")]
-    return summaries.withColumn("period", period).groupBy("period").agg(F.sum("postings").alias("postings"), *estimates)
+    periods = summaries.withColumn("period", period).groupBy("period")
+    return periods.agg(
+        F.sum("postings").alias("postings"),
+        F.hll_sketch_estimate(F.hll_union_agg("companies")).alias("companies_estimate"),
+        F.hll_sketch_estimate(F.hll_union_agg("titles")).alias("titles_estimate"),
+    )
 
 
 def approx_distinct_counts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -67,10 +71,11 @@ def approx_frequent_values(spark: SparkSession, source: str) -> DataFrame:
     """Find the titles, companies and locations that each fill about half a percent of staging or more."""
 
     def summary(column: str) -> Column:
-        top = F.expr(f"approx_top_k({column}, {_MOST_FREQUENT_VALUES}, {_COUNTERS}) FILTER (WHERE {column} IS NOT NULL)")
-        return F.struct(F.lit(column).alias("column_name"), F.count(column).alias("filled"), top.alias("top"))
+        top = f"approx_top_k({column}, {_MOST_FREQUENT_VALUES}, {_COUNTERS}) FILTER (WHERE {column} IS NOT NULL)"
+        return F.struct(F.lit(column).alias("column_name"), F.count(column).alias("filled"), F.expr(top).alias("top"))
 
-    summaries = read_table(spark, source, "staging_jobs").agg(F.array(*map(summary, _PROFILED_COLUMNS)).alias("columns"))
+    staging = read_table(spark, source, "staging_jobs")
+    summaries = staging.agg(F.array(*map(summary, _PROFILED_COLUMNS)).alias("columns"))
     values = summaries.select(F.inline("columns")).select("column_name", "filled", F.inline("top"))
     frequent = values.where(F.col("count") >= F.col("filled") * _FREQUENT_SHARE)
     return frequent.selectExpr("column_name", "item AS frequent_value", "count AS estimate")

@@ -13,11 +13,11 @@ from jobmart.functions.text import clean_items
 from jobmart.operators.combine import union_all
 from jobmart.operators.dedup import top_per_key
 from jobmart.operators.intermediate import materialize, spread
-from jobmart.operators.itemsets import combination_counts, frequent_combinations, weighted_baskets
+from jobmart.operators.itemsets import combination_counts, frequent_combinations, item_sets, weighted_baskets
 from jobmart.operators.joins import lookup
 from jobmart.operators.numbering import top_rows
 from jobmart.plans.ingest import posting_cells, type_postings
-from jobmart.plans.model import named_links, winning_postings, with_link_counts
+from jobmart.plans.model import named_links, winning_postings, with_jobs, with_link_counts
 from jobmart.sources.warehouse import read_table, read_tables
 
 # A set of skills is frequent if it has this share of the jobs with any skill, and this many jobs.
@@ -53,7 +53,8 @@ def skills_per_job(spark: SparkSession, source: str) -> DataFrame:
 def top_skills_by_role(spark: SparkSession, source: str, limit: int = 5) -> DataFrame:
     """Find the skills most asked for in each role, with the share of the role's postings that ask."""
     jobs, links = _jobs_and_links(spark, source)
-    demand = links.join(jobs, "job_id").groupBy("job_title_short", "skill").agg(F.count("*").alias("postings"))
+    by_role = with_jobs(links, jobs, "job_title_short").groupBy("job_title_short", "skill")
+    demand = by_role.agg(F.count("*").alias("postings"))
     top = top_per_key(demand, ["job_title_short"], [F.desc("postings"), "skill"], limit, "skill_rank")
     roles = jobs.groupBy(F.col("job_title_short").alias("role")).agg(F.count("*").alias("role_jobs"))
     return top.join(roles, F.col("job_title_short").eqNullSafe(F.col("role"))).selectExpr(
@@ -65,7 +66,7 @@ def skill_monthly_trend(spark: SparkSession, source: str) -> DataFrame:
     """Track each skill's postings, share of postings and growth from one calendar month to the next."""
     jobs, links = _jobs_and_links(spark, source)
     dated = jobs.where("job_posted_date IS NOT NULL").select("job_id", month_start("job_posted_date").alias("month"))
-    demand = links.join(dated, "job_id").groupBy("skill", "month").agg(F.count("*").alias("postings"))
+    demand = with_jobs(links, dated, "month").groupBy("skill", "month").agg(F.count("*").alias("postings"))
     months = dated.groupBy("month").agg(F.count("*").alias("month_jobs"))
 
     in_order = Window.partitionBy("skill").orderBy("month")
@@ -82,10 +83,14 @@ def skill_monthly_trend(spark: SparkSession, source: str) -> DataFrame:
 
 
 def skill_pairs(spark: SparkSession, source: str) -> DataFrame:
-    """Find which skills are asked for together, and their lift: how much more often than by chance."""
+    """Find which skills are asked for together, and their lift: how much more often than by chance.
+
+    Pairs come from within one skill list at a time, once for all jobs with that list, and are summed before
+    the shuffle. Jobs are never paired with each other.
+    """
     baskets, linked_jobs = _skill_baskets(spark, source)
-    pairs = combination_counts(baskets, 2).selectExpr("combination[0] AS skill_a", "combination[1] AS skill_b", "weight AS postings")
-    singles = combination_counts(baskets, 1).selectExpr("combination[0]", "weight")
+    pairs = combination_counts(baskets, "skill_a", "skill_b").withColumnRenamed("weight", "postings")
+    singles = combination_counts(baskets, "skill")
     pairs = pairs.join(singles.toDF("skill_a", "jobs_a"), "skill_a").join(singles.toDF("skill_b", "jobs_b"), "skill_b")
     lift = F.col("postings") * float(linked_jobs) / (F.col("jobs_a").cast("double") * F.col("jobs_b"))
     return pairs.select("skill_a", "skill_b", "postings", lift.alias("lift"))
@@ -107,7 +112,7 @@ def search_jobs_by_skills(spark: SparkSession, source: str, wanted: Sequence[str
     """Find the postings that ask for every wanted skill, ignoring case; by default the two commonest."""
     jobs, job_skills, skills, companies = read_tables(spark, source, "jobs", "job_skills", "skills", "companies")
     links = named_links(job_skills, skills.withColumn("skill", F.lower("skill")))
-    names = {name.lower() for name in wanted} if wanted else _commonest_skills(links.join(jobs, "job_id"), 2)
+    names = {name.lower() for name in wanted} if wanted else _commonest_skills(with_jobs(links, jobs), 2)
 
     found = links.where(F.col("skill").isin(names)).groupBy("job_id").agg(F.collect_set("skill").alias("found"))
     named = lookup(jobs, companies, "company_id", spread_by="job_id")
@@ -123,7 +128,7 @@ def _jobs_and_links(spark: SparkSession, source: str) -> tuple[DataFrame, DataFr
 def _skill_baskets(spark: SparkSession, source: str) -> tuple[DataFrame, int]:
     """The distinct skill sets of jobs with their weights, and the number of jobs that have any skill."""
     jobs, links = _jobs_and_links(spark, source)
-    baskets = materialize(weighted_baskets(links.join(jobs, "job_id", "left_semi"), "job_id", "skill"))
+    baskets = materialize(weighted_baskets(item_sets(links, "job_id", "skill").join(jobs, "job_id", "left_semi")))
     return baskets, baskets.agg(F.zeroifnull(F.sum("weight"))).first()[0]
 
 

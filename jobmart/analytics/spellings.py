@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.keys import composite_key
-from jobmart.functions.text import strip, words
+from jobmart.functions.text import empty_to_null, strip, words
 from jobmart.operators.components import connected_components
-from jobmart.operators.intermediate import materialize
+from jobmart.operators.intermediate import materialize, spread
 from jobmart.operators.joins import lookup, with_group_summary
 from jobmart.sources.warehouse import Warehouse, read_table, read_tables
 
@@ -50,12 +50,13 @@ def unify_skill_spellings(spark: SparkSession, source: str, target: str | None =
 
 def company_name_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group the spellings of one employer that differ in case, punctuation, legal form or by chains of typos."""
-    companies = read_table(spark, source, "companies").withColumn("form", name_form("company_name"))
-    components = connected_components(one_edit_links(companies.where(F.length("form") >= MIN_TYPO_LENGTH), "form"))
-    labelled = lookup(companies, components.withColumnRenamed("node", "form"), "form", spread_by="company_id")
-    # A name without letters or digits stands alone. No form holds a colon, so its label is its own.
-    group = F.coalesce("component", F.nullif("form", F.lit("")), F.concat(F.lit(":"), "company_id"))
-    members = materialize(labelled.select("company_id", "company_name", group.alias("group")))
+    companies = spread(read_table(spark, source, "companies")).withColumn("form", name_form("company_name"))
+    # A name without letters or digits stands alone. No form holds a colon, so its node is its own.
+    node = text_node(F.coalesce(empty_to_null("form"), F.concat(F.lit(":"), "company_id")))
+    links = one_edit_links(companies.where(F.length("form") >= MIN_TYPO_LENGTH), "form")
+    labelled = lookup(companies.withColumn("node", node), connected_components(links), "node", spread_by="company_id")
+
+    members = materialize(labelled.select("company_id", "company_name", F.coalesce("component", "node").alias("group")))
     summary = F.min("company_name").alias("group_name"), F.count("*").alias("group_size")
     return with_group_summary(members, "group", "company_id", *summary).drop("group")
 
@@ -66,20 +67,25 @@ def name_form(name: str) -> Column:
     return F.regexp_replace(spaced, rf" (?:(?:{'|'.join(LEGAL_FORMS)})\z)?", "")
 
 
+def text_node(text: Column) -> Column:
+    """A text's digest, which keeps the graph's rows short however long the text is."""
+    return F.unhex(F.md5(text))
+
+
 def one_edit_links(rows: DataFrame, column: str) -> DataFrame:
-    """Edges ``(a, b)`` that connect the texts which one inserted, deleted or replaced code point separates.
+    """Edges that connect the :func:`text_node` of texts one inserted, deleted or replaced code point apart.
 
-    Every text is filed under itself and under each text that deleting one code point leaves. Those filed
-    together are all one edit from the shorter text, if that exists, or else from each other if they lost
-    the same place. Either way each is linked to a single hub, not to all the others. A file holds at most
-    one text per place and letter of the alphabet, however large the table is.
+    Every text is put in a bucket for itself and in one for each text that deleting a code point leaves. The
+    texts in a bucket are all one edit from the shorter text, if that exists, or else from each other if they
+    lost the same place. Either way each is linked to a single hub, not to all the others. A bucket holds at
+    most one text per place and letter of the alphabet, however large the table is.
     """
-    texts = rows.select(F.col(column).alias("a")).distinct()
-    deletions = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("a"))))
-    remainder = F.when(F.col("place") == 0, F.col("a")).otherwise(F.overlay("a", F.lit(""), "place", 1))
-    filed = deletions.withColumn("file", F.unhex(F.md5(remainder)))
+    text, is_whole = F.col(column), F.col("place") == 0
+    deletions = rows.select(column).distinct().withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
+    remainder = F.when(is_whole, text).otherwise(F.overlay(text, F.lit(""), "place", 1))
+    bucketed = deletions.select(text_node(text).alias("a"), "place", text_node(remainder).alias("bucket"))
 
-    by_place = Window.partitionBy("file").orderBy("place")
-    shorter_text = F.first(F.when(F.col("place") == 0, F.col("a"))).over(by_place)
+    by_place = Window.partitionBy("bucket").orderBy("place")
+    shorter_text = F.first(F.when(is_whole, F.col("a"))).over(by_place)
     least_of_place = F.min("a").over(by_place.rangeBetween(Window.currentRow, Window.currentRow))
-    return filed.select("a", F.coalesce(shorter_text, least_of_place).alias("b")).where("a != b")
+    return bucketed.select("a", F.coalesce(shorter_text, least_of_place).alias("b")).where("a != b")

@@ -34,7 +34,7 @@ _OPTIONS = {
     "source": {"help": "folder to read tables from"},
     "target": {"help": "folder to store tables in; without it the job is a dry run"},
     "csv_path": {"help": "CSV file, folder or glob pattern"},
-    "multi_line": {"action": argparse.BooleanOptionalAction, "help": "whether quoted fields may hold line breaks"},
+    "table": {"help": "name of a table in the source folder"},
     "models": {"help": "folder that a learning job was given as its target"},
     "checks": {"type": checks_file, "help": "JSON file that lists the checks"},
     "min_rows": {"type": int, "help": "least number of rows that a table must have"},
@@ -63,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(output)
         result = result.sparkSession.read.schema(result.schema).parquet(output)
     if shown_rows:
-        result.show(shown_rows, truncate=60)
+        result.show(shown_rows, truncate=120)
     return EXIT_BAD_DATA if _found_fault(job, result) else EXIT_OK
 
 

@@ -6,6 +6,7 @@ from jobmart.plans import (
     audits,
     cells,
     database,
+    delivery_audits,
     exports,
     full_run,
     ingest,
@@ -13,8 +14,10 @@ from jobmart.plans import (
     lookups,
     marts,
     normalize,
+    repair,
     star,
     suites,
+    upkeep,
 )
 from jobmart.streaming import live_figures, loading
 
@@ -51,6 +54,8 @@ _JOBS = (
     database.database_normalize,
     exports.sorted_postings_export,
     exports.export_job_documents,
+    upkeep.list_tables,
+    upkeep.compact_table,
     lookups.lookup_dimension_keys,
     lookups.lookup_skill_keys,
     lookups.latest_posting_per_company,
@@ -64,10 +69,13 @@ _JOBS = (
     audits.check_primary_keys,
     audits.repeated_keys,
     audits.orphan_keys,
-    audits.dropped_postings_audit,
     audits.verify_job_keys,
-    audits.location_country_conflicts,
-    audits.skill_group_mismatches,
+    repair.repair_model,
+    delivery_audits.dropped_postings_audit,
+    delivery_audits.location_country_conflicts,
+    delivery_audits.skill_group_mismatches,
+    delivery_audits.salary_rate_conflicts,
+    delivery_audits.delivery_drift,
     star.build_star_schema,
     star.dim_company,
     star.dim_location,

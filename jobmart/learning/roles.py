@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,10 +46,13 @@ def train_role_model(examples: DataFrame) -> PipelineModel:
     merged = examples.groupBy(title_words().alias("words"), "job_title_short").count()
     weighted = materialize(merged.select(_terms("words"), "job_title_short", "count"))
 
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=_VOCABULARY_SIZE).fit(weighted)
-    roles = StringIndexer(inputCol="job_title_short", outputCol="label", stringOrderType="alphabetAsc").fit(weighted)
-    classifier = NaiveBayes(weightCol="count", smoothing=_SMOOTHING).fit(roles.transform(vocabulary.transform(weighted)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=roles.labels)
+    stages = [
+        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=_VOCABULARY_SIZE),
+        StringIndexer(inputCol="job_title_short", outputCol="label", stringOrderType="alphabetAsc"),
+        NaiveBayes(weightCol="count", smoothing=_SMOOTHING),
+    ]
+    vocabulary, roles, classifier = Pipeline(stages=stages).fit(weighted).stages
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=roles.labelsArray[0])
     return PipelineModel([vocabulary, classifier, naming])
 
 

@@ -8,6 +8,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart.functions.aggregates import ordered_list
 from jobmart.operators.dedup import top_per_key
 from jobmart.operators.intermediate import materialize
 from jobmart.sources.warehouse import read_tables
@@ -21,8 +22,9 @@ _REPORTED_SKILLS = 5
 def skill_profile_segments(spark: SparkSession, source: str, segments: int = 8) -> DataFrame:
     """Divide the jobs that have skills into segments by k-means; log each one's size and commonest skills."""
     jobs, job_skills = read_tables(spark, source, "jobs", "job_skills")
-    linked = job_skills.join(jobs, "job_id", "left_semi").groupBy("job_id")
-    profiles = materialize(linked.agg(F.collect_set("skill_id").alias("items"), F.count("*").alias("skill_count")))
+    per_job = job_skills.groupBy("job_id")
+    linked = per_job.agg(F.collect_set("skill_id").alias("items"), F.count("*").alias("skill_count"))
+    profiles = materialize(linked.join(jobs, "job_id", "left_semi"))
     if profiles.isEmpty():
         return profiles.select("job_id", "skill_count", F.lit(0).alias("segment"))
 
@@ -40,5 +42,4 @@ def describe_segments(segmented: DataFrame) -> DataFrame:
     sizes = segmented.groupBy("segment").agg(F.count("*").alias("jobs"))
     demand = segmented.select("segment", F.explode("items").alias("skill")).groupBy("segment", "skill").count()
     commonest = top_per_key(demand, ["segment"], [F.desc("count"), "skill"], _REPORTED_SKILLS, "place")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "skill")))["skill"]
-    return sizes.join(commonest.groupBy("segment").agg(in_order.alias("skills")), "segment")
+    return sizes.join(commonest.groupBy("segment").agg(ordered_list("skill", by="place").alias("skills")), "segment")

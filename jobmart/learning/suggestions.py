@@ -33,12 +33,14 @@ def suggest_missing_skills(spark: SparkSession, source: str, limit: int = 5) ->
 
 def hide_one_link(job_skills: DataFrame) -> DataFrame:
     """Each job's visible skills as ``items`` and, if it has enough links, the ``hidden`` one with the least id."""
-    by_link_id = F.sort_array(F.collect_list(F.struct("id", "skill_id")))["skill_id"]
-    jobs = job_skills.groupBy("job_id").agg(by_link_id.alias("skills"))
-    is_tested = F.size("skills") >= MIN_TESTED_LINKS
-    visible = F.when(is_tested, F.slice("skills", 2, F.size("skills"))).otherwise(F.col("skills"))
-    hidden = F.when(is_tested, F.col("skills")[0])
-    return jobs.select("job_id", F.sort_array(F.array_distinct(visible)).alias("items"), hidden.alias("hidden"))
+    skills = job_skills.groupBy("job_id", "skill_id").agg(F.min("id").alias("id"), F.count("*").alias("links"))
+    jobs = skills.groupBy("job_id").agg(
+        F.sort_array(F.collect_list("skill_id")).alias("items"),
+        F.when(F.sum("links") >= MIN_TESTED_LINKS, F.min(F.struct("id", "skill_id", "links"))).alias("hidden"),
+    )
+    # A skill that is linked twice stays visible through its other link.
+    visible = F.when(F.col("hidden.links") == 1, F.array_remove("items", F.col("hidden.skill_id")))
+    return jobs.select("job_id", F.coalesce(visible, "items").alias("items"), F.col("hidden.skill_id").alias("hidden"))
 
 
 def _hit_rate(suggested: DataFrame) -> float | None:

@@ -59,7 +59,9 @@ def unify_job_titles(spark: SparkSession, source: str, target: str | None = None
     named = lookup(jobs, _best_matches(jobs.select("plain").distinct(), vocabulary), "plain", spread_by="job_id")
     occupation = F.coalesce("occupation", empty_to_null(_without_rank(F.substring_index("plain", f" {_BREAK} ", 1))))
     rank = empty_to_null(F.regexp_extract("plain", rf"(?:^|\{_BREAK} )({_RANK}) \p{{L}}", 1))
-    return named.select("job_id", "job_title", F.initcap(occupation).alias("unified_title"), F.initcap(rank).alias("seniority"))
+    return named.select(
+        "job_id", "job_title", F.initcap(occupation).alias("unified_title"), F.initcap(rank).alias("seniority")
+    )
 
 
 def plain_title(title: str) -> Column:

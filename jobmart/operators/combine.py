@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.functions.aggregates import count_of
 from jobmart.operators.intermediate import reads_little
 
 
@@ -53,9 +54,10 @@ def differing_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     # Hashing skips nulls, so where they are is hashed as well.
     row_hash = F.xxhash64(*left.columns, *map(F.isnull, left.columns))
-    per_key = union_labelled({"left": left, "right": right}, "_side").groupBy(key).agg(
-        F.count_if(F.col("_side") == "left").alias("left_rows"),
-        F.count_if(F.col("_side") == "right").alias("right_rows"),
+    sides = union_labelled({"left": left, "right": right}, "_side")
+    per_key = sides.groupBy(key).agg(
+        count_of("_side", "left").alias("left_rows"),
+        count_of("_side", "right").alias("right_rows"),
         F.bit_xor(row_hash).alias("_unmatched"),
     )
     return per_key.where("_unmatched != 0").drop("_unmatched")

@@ -18,13 +18,13 @@ _BATCHES_PER_CHUNK = 100
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the edges ``(a, b)`` with a ``component``, which is one of its members.
 
-    Each pass contracts the edges within chunks of bounded size, so a hub leaves one row per chunk. A node
-    that several chunks have seen ties their roots together, and those ties are the next pass's smaller
-    graph. Passes go on until no tie is left, however long the chains are.
+    Each pass merges the edges within chunks of bounded size, so a hub leaves one row per chunk. A node that
+    several chunks have seen ties their roots together, and those ties are the next pass's smaller graph.
+    Passes go on until no tie is left, however long the chains are.
     """
     passes = []
     while not passes or not edges.isEmpty():
-        roots = _contract_chunks(edges)
+        roots = _roots_within_chunks(edges)
         roots = materialize(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
         passes.append(roots.where("root = component").select("node", "component").distinct())
         edges = roots.where("root != component").select(F.col("component").alias("a"), F.col("root").alias("b"))
@@ -37,15 +37,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract_chunks(edges: DataFrame) -> DataFrame:
+def _roots_within_chunks(edges: DataFrame) -> DataFrame:
     """Each node with the ``root`` of its component within a chunk, once for every chunk that has it."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
             ends, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel())
             # Roots are chosen in hash order, so that a chain of ascending ids shrinks as fast as any other.
             by_hash = np.argsort(pd.util.hash_array(nodes), kind="stable")
             ends, nodes = np.argsort(by_hash)[ends].reshape(-1, 2), nodes[by_hash]
+            # Hang the greater end of every edge under the lesser, flatten the trees, and repeat between trees.
             root = np.arange(len(nodes))
             while len(ends := ends[ends[:, 0] != ends[:, 1]]):
                 np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
@@ -56,4 +57,4 @@ def _contract_chunks(edges: DataFrame) -> DataFrame:
 
     # Sorting makes a retried task cut the same chunks, and so name the same roots, as the task it replaces.
     chunks = edges.select("a", "b").distinct().sortWithinPartitions("a", "b")
-    return chunks.mapInPandas(contract, chunks.schema).toDF("node", "root")
+    return chunks.mapInPandas(find_roots, chunks.schema).toDF("node", "root")

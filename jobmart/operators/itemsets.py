@@ -12,9 +12,9 @@ def item_sets(rows: DataFrame, owner: str, item: str) -> DataFrame:
     return rows.groupBy(owner).agg(F.sort_array(F.collect_set(item)).alias("items"))
 
 
-def weighted_baskets(rows: DataFrame, owner: str, item: str) -> DataFrame:
-    """Each distinct set of ``items`` once, with the number of its owners as ``weight``."""
-    return item_sets(rows, owner, item).groupBy("items").agg(F.count("*").alias("weight"))
+def weighted_baskets(sets: DataFrame) -> DataFrame:
+    """Each distinct one of some :func:`item_sets` once, with the number of its owners as ``weight``."""
+    return sets.groupBy("items").agg(F.count("*").alias("weight"))
 
 
 def combinations(rows: DataFrame, items: str, size: int) -> DataFrame:
@@ -28,9 +28,10 @@ def combinations(rows: DataFrame, items: str, size: int) -> DataFrame:
     return rows.drop("_rest")
 
 
-def combination_counts(baskets: DataFrame, size: int) -> DataFrame:
-    """The total ``weight`` of the :func:`weighted_baskets` that hold each ``combination`` of that size."""
-    return _total_weights(combinations(baskets, "items", size))
+def combination_counts(baskets: DataFrame, *columns: str) -> DataFrame:
+    """Each combination of one item per named column, with the total ``weight`` of the baskets that hold it."""
+    members = [F.col("combination")[place].alias(name) for place, name in enumerate(columns)]
+    return combinations(baskets, "items", len(columns)).groupBy(*members).agg(F.sum("weight").alias("weight"))
 
 
 def frequent_combinations(baskets: DataFrame, min_weight: int, max_size: int) -> list[DataFrame]:
@@ -45,7 +46,8 @@ def frequent_combinations(baskets: DataFrame, min_weight: int, max_size: int) ->
         if levels:
             chosen = lookup(chosen, levels[-1].select("combination"), "combination", "left_semi", spread_by="items")
         chosen = _choose_next_item(chosen)
-        levels.append(materialize(_total_weights(chosen).where(F.col("weight") >= min_weight)))
+        totals = chosen.groupBy("combination").agg(F.sum("weight").alias("weight"))
+        levels.append(materialize(totals.where(F.col("weight") >= min_weight)))
     return levels
 
 
@@ -59,7 +61,3 @@ def _choose_next_item(rows: DataFrame) -> DataFrame:
         "_rest": F.expr("slice(_rest, _place + 2, size(_rest))"),
     }
     return rows.selectExpr("*", "posexplode(_rest) AS (_place, _item)").withColumns(extended).drop("_place", "_item")
-
-
-def _total_weights(chosen: DataFrame) -> DataFrame:
-    return chosen.groupBy("combination").agg(F.sum("weight").alias("weight"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.operators.intermediate import input_bytes, reads_little, will_be_broadcast
+from jobmart.session import shuffle_partitions
 
 # A key that is not among this many commonest ones holds at most half a percent of the rows.
 _MAX_HOT_KEYS = 200
@@ -32,7 +33,7 @@ def lookup(
     is_hot = None if reads_little(facts) or will_be_broadcast(dimension) else _hot_key_test(facts, keys)
     if is_hot is None:
         return facts.join(dimension, keys, how)
-    hot_salts = min(_SALTS_PER_PARTITION * facts.sparkSession._jconf.numShufflePartitions(), _MAX_SALTS)
+    hot_salts = min(_SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession), _MAX_SALTS)
     salts = F.when(is_hot, hot_salts).otherwise(1)
     scattered = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

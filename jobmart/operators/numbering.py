@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.scalars import bigint_array
 from jobmart.operators.intermediate import pin_partitions
+from jobmart.session import shuffle_partitions
 
 # Output files carry their partition's number in five digits, so more would not sort by name.
 _MAX_RANGES = 100_000
@@ -22,7 +23,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     ``order`` should end with a unique column, which also lets a common leading value span several ranges.
     The ranges are checkpointed because their bounds come from a sample and would differ on recomputation.
     """
-    ranges = min(rows.sparkSession._jconf.numShufflePartitions(), _MAX_RANGES)
+    ranges = min(shuffle_partitions(rows.sparkSession), _MAX_RANGES)
     ordered = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     placed = pin_partitions(ordered.withColumn(name, F.monotonically_increasing_id()))
 

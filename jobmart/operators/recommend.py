@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.functions.aggregates import ordered_list
+from jobmart.functions.text import or_empty_list
+from jobmart.operators.combine import union_all
 from jobmart.operators.dedup import top_per_key
 from jobmart.operators.intermediate import materialize
 from jobmart.operators.itemsets import combination_counts
@@ -41,13 +44,11 @@ class Recommender:
     def learn(cls, baskets: DataFrame) -> "Recommender":
         """Learn from baskets of sorted, distinct ``items``, each of which counts by its ``weight``."""
         all_items = baskets.agg(F.sum(F.size("items") * F.col("weight"))).scalar()
-        singles = combination_counts(baskets, 1).select(
-            F.col("combination")[0].alias("candidate"), (F.col("weight") / all_items).alias("share")
-        )
-        shares = materialize(singles.withColumn("base_score", _summable(F.log("share"))))
-        pairs = combination_counts(baskets, 2).selectExpr(
-            "stack(2, combination[0], combination[1], combination[1], combination[0]) AS (item, candidate)", "weight"
-        )
+        singles = combination_counts(baskets, "candidate")
+        shares = singles.select("candidate", (F.col("weight") / all_items).alias("share"))
+        shares = materialize(shares.withColumn("base_score", _summable(F.log("share"))))
+        both_ways = "stack(2, a, b, b, a) AS (item, candidate)"
+        pairs = combination_counts(baskets, "a", "b").selectExpr(both_ways, "weight")
         affinity = _summable(_DAMPING * F.log1p(F.col("weight") / (_PRIOR_PAIRS * F.col("share"))))
         return cls(shares, pairs.join(shares, "candidate").select("item", "candidate", affinity.alias("affinity")))
 
@@ -90,18 +91,18 @@ class Recommender:
     def _suggest_by_joins(self, baskets: DataFrame, key: str, count: int) -> DataFrame:
         ranked = materialize(number_rows(self.shares, [F.desc("share"), "candidate"], "popularity"))
         # A candidate without affinity can win only on its share, so the commonest few stand for all of those.
-        places = baskets.withColumn("popularity", F.explode(F.sequence(F.lit(1).cast("bigint"), F.size("items") + count)))
+        depth = F.size("items").cast("bigint") + count
+        places = baskets.withColumn("popularity", F.explode(F.sequence(F.lit(1), depth)))
         common = lookup(places, ranked, "popularity", "inner", spread_by=key).withColumn("affinity", F.lit(0.0))
         held = baskets.withColumn("item", F.explode("items"))
         related = lookup(held, materialize(self.affinities), "item", "inner", spread_by=key)
 
-        evidence = common.unionByName(related, allowMissingColumns=True).where(~F.array_contains("items", F.col("candidate")))
+        evidence = union_all([common, related]).where("NOT array_contains(items, candidate)")
         summed = evidence.groupBy(key, "candidate").agg(F.sum("affinity").alias("affinity"))
         scored = lookup(summed, self.shares, "candidate", "inner", spread_by=key)
-        best = top_per_key(scored, [key], [(F.col("base_score") + F.col("affinity")).desc(), "candidate"], count, "place")
-        in_order = F.sort_array(F.collect_list(F.struct("place", "candidate")))["candidate"]
-        suggested = baskets.join(best.groupBy(key).agg(in_order.alias("suggestions")), key, "left")
-        return suggested.withColumn("suggestions", F.coalesce("suggestions", F.array()))
+        best = top_per_key(scored, [key], [F.expr("base_score + affinity").desc(), "candidate"], count, "place")
+        lists = best.groupBy(key).agg(ordered_list("candidate", by="place").alias("suggestions"))
+        return baskets.join(lists, key, "left").withColumn("suggestions", or_empty_list("suggestions"))
 
 
 def _summable(score: Column) -> Column:

@@ -49,7 +49,7 @@ def cores_of(rows: DataFrame, key: str, keep: Sequence[str], within: Sequence[st
 
 
 def spares_fit(other_spare: str) -> Column:
-    """Whether a row of :func:`with_cores` is similar to a set at its core that spares ``other_spare`` items."""
+    """Whether a row of :func:`cores_of` is similar to a set at its core that spares ``other_spare`` items."""
     return (F.col("spare") + F.col(other_spare)) * SHARED_PER_SPARE <= F.col("core_size")
 
 

@@ -1,19 +1,16 @@
-"""Listings that trace a failed check, or a loss in loading, to the rows behind it."""
+"""Listings of the stored tables that trace a failed check to the keys behind it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.keys import job_id
-from jobmart.functions.nested import flatten_groups, json_groups
-from jobmart.functions.text import clean_items
 from jobmart.operators.checks import FAIL, PASS
 from jobmart.operators.combine import union_labelled
-from jobmart.operators.dedup import first_per_key, key_counts, orphans
-from jobmart.operators.intermediate import spread
+from jobmart.operators.dedup import key_counts, orphans
 from jobmart.operators.joins import lookup
 from jobmart.operators.numbering import top_rows
-from jobmart.schemas import FOREIGN_KEYS, POSTING_COLUMNS, PRIMARY_KEYS
-from jobmart.sources.warehouse import Warehouse, read_table, read_tables
+from jobmart.schemas import FOREIGN_KEYS, PRIMARY_KEYS
+from jobmart.sources.warehouse import Warehouse, read_tables
 
 # The column that is shown beside the key when a table is previewed.
 _PREVIEW_DETAILS = {
@@ -72,26 +69,6 @@ def orphan_keys(spark: SparkSession, source: str) -> DataFrame:
     return union_labelled(missing, "relationship").toDF("relationship", "missing_key", "child_rows")
 
 
-def dropped_postings_audit(spark: SparkSession, source: str) -> DataFrame:
-    """List every staged row that deduplication drops, with its winner and the number of skills lost.
-
-    ``kind`` is ``exact`` for a true copy, ``changed`` for another version of the same posting, and
-    ``collision`` for a different title or company that merely joins to the same key text.
-    """
-    staging = read_table(spark, source, "staging_jobs")
-    rows = staging.select(job_id().alias("job_id"), "src_ord", F.struct(*POSTING_COLUMNS).alias("own"))
-    winners = first_per_key(rows, ["job_id"], ["src_ord"]).toDF("job_id", "winner_src_ord", "winner")
-    losers = lookup(rows, winners, "job_id", "inner", spread_by="src_ord").where("src_ord != winner_src_ord")
-
-    own, winner = F.col("own"), F.col("winner")
-    same_posting = own.job_title.eqNullSafe(winner.job_title) & own.company_name.eqNullSafe(winner.company_name)
-    kind = F.when(~same_posting, "collision").when(own == winner, "exact").otherwise("changed")
-    lost = F.array_except(clean_items(own.job_skills), clean_items(winner.job_skills))
-    return losers.select(
-        "src_ord", "job_id", "winner_src_ord", kind.alias("kind"), F.size(lost).cast("bigint").alias("lost_skills")
-    )
-
-
 def verify_job_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find stored jobs whose key does not follow from their values, which a load would insert again."""
     jobs, companies = read_tables(spark, source, "jobs", "companies")
@@ -103,33 +80,3 @@ def verify_job_keys(spark: SparkSession, source: str) -> DataFrame:
     problem = F.when(F.isnull("expected_job_id"), "unknown_company").otherwise("mismatch")
     wrong = verified.where("job_id IS DISTINCT FROM expected_job_id")
     return wrong.select("job_id", problem.alias("problem"), "expected_job_id")
-
-
-def location_country_conflicts(spark: SparkSession, source: str) -> DataFrame:
-    """Find location strings staged with several countries, and the rows that one stored country misplaces."""
-    staging = read_table(spark, source, "staging_jobs")
-    pairs = staging.select("job_location", "job_country").dropna().groupBy("job_location", "job_country").count()
-    per_location = pairs.groupBy("job_location").agg(
-        F.count("*").alias("country_count"),
-        F.sum("count").alias("row_count"),
-        F.min("job_country").alias("least_country"),
-        F.min_by("job_country", F.struct(-F.col("count"), "job_country")).alias("commonest_country"),
-        (F.sum("count") - F.min_by("count", "job_country")).alias("misplaced_rows"),
-    )
-    return per_location.where("country_count > 1")
-
-
-def skill_group_mismatches(spark: SparkSession, source: str) -> DataFrame:
-    """Find the skills that a staged row has only in its plain list or only in its category dictionary."""
-    staging = spread(read_table(spark, source, "staging_jobs"))
-    sets = staging.select(
-        "src_ord",
-        clean_items("job_skills").alias("list"),
-        clean_items(flatten_groups(json_groups(staging.job_type_skills))).alias("groups"),
-    )
-
-    def only_in(side: str, other: str) -> Column:
-        return F.struct(F.lit(side).alias("found_in"), F.array_except(side, other).alias("skills"))
-
-    sides = sets.select("src_ord", F.inline(F.array(only_in("list", "groups"), only_in("groups", "list"))))
-    return sides.select("src_ord", F.explode("skills").alias("skill"), "found_in")

@@ -19,7 +19,14 @@ def sorted_postings_export(spark: SparkSession, source: str, target: str | None
 def export_job_documents(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export one self-contained JSON document per job, one to a line, and return them as read back."""
     documents = reassemble(Warehouse(spark, source).read).select(
-        "job_id", "job_title", "job_posted_date", "salary_year_avg", "company_name", "location_string", "country", "skills"
+        "job_id",
+        "job_title",
+        "job_posted_date",
+        "salary_year_avg",
+        "company_name",
+        "location_string",
+        "country",
+        "skills",
     )
     warehouse = Warehouse(spark, target)
     warehouse.publish({"job_documents": warehouse.write("job_documents", documents, format="json")})

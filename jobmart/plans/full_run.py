@@ -16,14 +16,14 @@ log = logging.getLogger(__name__)
 _STAGE_CHECKS = {"load": TABLE_SIZES, "model_keys": MODEL_KEY_CHECKS, "post_load": POST_LOAD_CHECKS}
 
 
-def load_and_test(spark: SparkSession, csv_path: str, target: str | None = None, multi_line: bool = True) -> DataFrame:
+def load_and_test(spark: SparkSession, csv_path: str, target: str | None = None) -> DataFrame:
     """Load CSV into staging, rebuild the normalized tables, and report their sizes and both check suites.
 
     Every step replaces its tables whole, so a run that was stopped is simply started again.
     """
     warehouse = Warehouse(spark, target)
     log.info("stage 1 of 3: loading %s into staging", csv_path)
-    staging = replace_staging(warehouse, csv_cells(spark, csv_path, multi_line))
+    staging = replace_staging(warehouse, csv_cells(spark, csv_path))
 
     log.info("stage 2 of 3: normalizing")
     postings = replace_model(warehouse, staging)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from jobmart.errors import IntegrityError
 from jobmart.functions.nested import parse_list, to_uniform_json
 from jobmart.functions.scalars import flag_or_null, parse_decimal, parse_timestamp
-from jobmart.functions.text import is_blank, marker_to_null, quoted_name, strip
+from jobmart.functions.text import empty_to_null, is_blank, marker_to_null, quoted_name, strip, text_map
+from jobmart.operators.combine import union_all
 from jobmart.operators.intermediate import spread
 from jobmart.schemas import FLAG_COLUMNS, MONEY, POSTING_COLUMNS, RECORD_KEY, SALARY_COLUMNS
-from jobmart.sources.csv import header_of, read_csv, split_files, with_source_order
+from jobmart.sources.csv_files import read_csv, with_source_order
+from jobmart.sources.csv_text import header_of, split_files
 from jobmart.sources.warehouse import Warehouse, read_table
 
 log = logging.getLogger(__name__)
@@ -47,12 +49,9 @@ def type_postings(cells: DataFrame) -> DataFrame:
 
 def unreadable_cells(cells: DataFrame) -> DataFrame:
     """The date and salary cells that hold something which cannot be read."""
-    entries = [
-        F.struct(F.lit(name).alias("column_name"), cells[name].alias("cell_text"), read(cells[name]).isNull().alias("unread"))
-        for name, read in _STRICT_READERS.items()
-    ]
-    judged = cells.select("src_ord", F.inline(F.array(*entries)))
-    return judged.where(F.col("unread") & ~is_blank(strip("cell_text"))).drop("unread")
+    unread = {name: F.when(read(cells[name]).isNull(), cells[name]) for name, read in _STRICT_READERS.items()}
+    listed = cells.select("src_ord", F.explode(text_map(**unread)).alias("column_name", "cell_text"))
+    return listed.where(strip("cell_text") != "")
 
 
 def file_cells(records: DataFrame, extra_columns: dict[str, str] | None = None) -> DataFrame:
@@ -71,19 +70,17 @@ def overlong_records(records: DataFrame) -> DataFrame:
     return records.where(_is_overlong()).select(*RECORD_KEY, "file_name", "header", "fields")
 
 
-def ingest_csv(spark: SparkSession, csv_path: str, target: str | None = None, multi_line: bool = True) -> DataFrame:
+def ingest_csv(spark: SparkSession, csv_path: str, target: str | None = None) -> DataFrame:
     """Load headed CSV files into the typed ``staging_jobs`` table, dropping no row.
 
     ``src_ord`` is the record's position in the input, unless the files bring that column themselves.
     """
-    return replace_staging(Warehouse(spark, target), csv_cells(spark, csv_path, multi_line))
+    return replace_staging(Warehouse(spark, target), csv_cells(spark, csv_path))
 
 
-def ingest_csv_strict(
-    spark: SparkSession, csv_path: str, target: str | None = None, multi_line: bool = True
-) -> DataFrame:
+def ingest_csv_strict(spark: SparkSession, csv_path: str, target: str | None = None) -> DataFrame:
     """Load CSV files only if every date and salary is readable; return the cells that are not."""
-    return _replace_staging_if_readable(Warehouse(spark, target), csv_cells(spark, csv_path, multi_line))
+    return _replace_staging_if_readable(Warehouse(spark, target), csv_cells(spark, csv_path))
 
 
 def ingest_staging_strict(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -127,7 +124,7 @@ def quarantine_postings(spark: SparkSession, source: str, target: str | None = N
         "no_date": F.isnull("job_posted_date"),
     }
     reasons = F.concat_ws(",", *(F.when(broken, reason) for reason, broken in rules.items()))
-    judged = read_table(spark, source, "staging_jobs").withColumn("reasons", F.nullif(reasons, F.lit("")))
+    judged = read_table(spark, source, "staging_jobs").withColumn("reasons", empty_to_null(reasons))
 
     per_reason = Observation()
     counters = [F.count_if(broken).alias(reason) for reason, broken in rules.items()]
@@ -139,13 +136,13 @@ def quarantine_postings(spark: SparkSession, source: str, target: str | None = N
     warehouse.publish(warehouse.write_all(outputs))
     log.info("quarantined rows per reason: %s", per_reason.get)
 
-    verdicts = warehouse.read("accepted_postings").unionByName(warehouse.read("quarantined_postings"), True)
+    verdicts = union_all(map(warehouse.read, outputs))
     return verdicts.select("src_ord", F.isnull("reasons").alias("accepted"), "reasons")
 
 
-def csv_cells(spark: SparkSession, csv_path: str, multi_line: bool = True) -> DataFrame:
+def csv_cells(spark: SparkSession, csv_path: str) -> DataFrame:
     """``src_ord`` and the posting cells of headed CSV files."""
-    records = read_csv(spark, csv_path, ("src_ord", *POSTING_COLUMNS), multi_line)
+    records = read_csv(spark, csv_path, ("src_ord", *POSTING_COLUMNS))
     if "src_ord" not in records.columns:
         return posting_cells(with_source_order(records, "src_ord"), "src_ord")
     position = F.coalesce(F.col("src_ord").try_cast("bigint"), F.raise_error("a record has no readable src_ord"))

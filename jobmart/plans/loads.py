@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart.functions.aggregates import count_of
 from jobmart.functions.periods import month_label
 from jobmart.operators.combine import absent_rows, union_labelled, upsert
 from jobmart.operators.intermediate import materialize
@@ -51,7 +52,7 @@ def upsert_jobs(spark: SparkSession, source: str, target: str | None = None) ->
     """Merge staging into ``jobs`` so that postings seen again take their new values; tell each job's outcome."""
     postings, warehouse = _open_load(spark, source, target, "jobs")
     outcomes = Observation()
-    counters = [F.count_if(F.col("outcome") == name).alias(name) for name in ("inserted", "updated", "unchanged", "kept")]
+    counters = [count_of("outcome", name).alias(name) for name in ("inserted", "updated", "unchanged", "kept")]
     merged = upsert(warehouse.read("jobs"), model.jobs_of(postings), "job_id").observe(outcomes, *counters)
 
     written = warehouse.write("jobs", merged)
@@ -93,7 +94,7 @@ def append_jobs_by_month(spark: SparkSession, source: str, target: str | None =
     added.write.parquet(folder, mode="append", partitionBy="posted_month")
 
     states = union_labelled({"before": before, "after": warehouse.read(MONTHLY_JOBS)}, "state")
-    rows_before, rows_after = (F.count_if(F.col("state") == state) for state in ("before", "after"))
+    rows_before, rows_after = count_of("state", "before"), count_of("state", "after")
     return states.groupBy("posted_month").agg(
         rows_before.alias("rows_before"), (rows_after - rows_before).alias("rows_added"), rows_after.alias("rows_after")
     )

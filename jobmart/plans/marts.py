@@ -28,13 +28,14 @@ def mart_jobs_of(postings: DataFrame) -> DataFrame:
 
 def marts_of(postings: DataFrame) -> dict[str, DataFrame]:
     """The five marts of cleaned postings. Only the links trim skills, and only of plain spaces."""
-    listed = F.array_compact("job_skills")
+    as_listed = F.array_compact("job_skills")
+    trimmed = F.array_distinct(F.transform(as_listed, lambda item: F.trim(item)))
     return {
         "companies": model.companies_of(postings),
         "locations": model.location_countries_of(postings),
-        "skills": model.skills_of(postings, listed),
+        "skills": model.keyed_skills(postings.withColumn("skill", F.explode(as_listed))),
         "jobs": mart_jobs_of(postings),
-        "job_skills": model.job_skills_of(postings, F.array_distinct(F.transform(listed, lambda item: F.trim(item)))),
+        "job_skills": model.keyed_links(postings.withColumn("skill", F.explode(trimmed))),
     }
 
 
@@ -77,7 +78,9 @@ def reconcile_flows(spark: SparkSession, source: str) -> DataFrame:
         for name, key in PRIMARY_KEYS.items()
     }
     difference = (
-        F.when(F.col("model_rows") == 0, "only_marts").when(F.col("marts_rows") == 0, "only_model").otherwise("different")
+        F.when(F.col("model_rows") == 0, "only_marts")
+        .when(F.col("marts_rows") == 0, "only_model")
+        .otherwise("different")
     )
     return union_labelled(differences, "table_name").withColumn("difference", difference)
 

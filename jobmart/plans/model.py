@@ -50,10 +50,24 @@ def location_countries_of(postings: DataFrame) -> DataFrame:
     return _places(postings).distinct().select(F.md5("location_string").alias("location_id"), "*")
 
 
-def skills_of(postings: DataFrame, items: Column | None = None) -> DataFrame:
-    """Each skill once, with its key. ``items`` defaults to the cleaned ``job_skills``."""
-    names = _listed_skills(postings, items).select("skill").distinct()
-    return names.select(F.md5("skill").alias("skill_id"), "skill")
+def listed_skills(postings: DataFrame) -> DataFrame:
+    """One row per posting and cleaned item of its skill list: ``job_id`` and ``skill``."""
+    return postings.select("job_id", F.explode(clean_items("job_skills")).alias("skill"))
+
+
+def keyed_skills(listed: DataFrame) -> DataFrame:
+    """Each listed ``skill`` once, with its key."""
+    return listed.select("skill").distinct().select(F.md5("skill").alias("skill_id"), "skill")
+
+
+def keyed_links(listed: DataFrame) -> DataFrame:
+    """Each pair of ``job_id`` and ``skill`` as a row of the links table."""
+    return listed.select(composite_key("job_id", "skill").alias("id"), "job_id", F.md5("skill").alias("skill_id"))
+
+
+def skills_of(postings: DataFrame) -> DataFrame:
+    """Each stripped, non-empty skill once, with its key."""
+    return keyed_skills(listed_skills(postings))
 
 
 def jobs_of(postings: DataFrame) -> DataFrame:
@@ -62,11 +76,9 @@ def jobs_of(postings: DataFrame) -> DataFrame:
     return postings.withColumns(references).select(*JOB_COLUMNS)
 
 
-def job_skills_of(postings: DataFrame, items: Column | None = None) -> DataFrame:
-    """One link per posting and item. ``items`` defaults to the cleaned ``job_skills``."""
-    return _listed_skills(postings, items).select(
-        composite_key("job_id", "skill").alias("id"), "job_id", F.md5("skill").alias("skill_id")
-    )
+def job_skills_of(postings: DataFrame) -> DataFrame:
+    """One link per posting and distinct skill."""
+    return keyed_links(listed_skills(postings))
 
 
 def normalize(postings: DataFrame) -> dict[str, DataFrame]:
@@ -85,6 +97,11 @@ def named_links(job_skills: DataFrame, skills: DataFrame) -> DataFrame:
     return lookup(job_skills, skills, "skill_id", "inner", spread_by="job_id").select("job_id", "skill")
 
 
+def with_jobs(links: DataFrame, jobs: DataFrame, *columns: Column | str, skill: str = "skill") -> DataFrame:
+    """The links whose job is stored, with some of its columns. ``skill`` names the links' other end."""
+    return lookup(links, jobs.select("job_id", *columns), "job_id", "inner", spread_by=skill)
+
+
 def places_by_id(locations: DataFrame) -> DataFrame:
     """One row per ``location_id`` with its least string and country, since stored ids may repeat."""
     return locations.groupBy("location_id").agg(
@@ -119,7 +136,3 @@ def reassemble(read: Callable[[str], DataFrame]) -> DataFrame:
 def _places(postings: DataFrame) -> DataFrame:
     located = postings.where("job_location IS NOT NULL")
     return located.selectExpr("job_location AS location_string", "job_country AS country")
-
-
-def _listed_skills(postings: DataFrame, items: Column | None) -> DataFrame:
-    return postings.select("job_id", F.explode(clean_items("job_skills") if items is None else items).alias("skill"))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.operators.intermediate import materialize
+from jobmart.operators.intermediate import materialize, spread
 from jobmart.plans import model
 from jobmart.plans.suites import publish_if_keys_hold
 from jobmart.schemas import FOREIGN_KEYS, PRIMARY_KEYS
@@ -41,8 +41,8 @@ def normalize_keep_copies(spark: SparkSession, source: str, target: str | None =
 
     Returns each posting key with its number of copies and of places, and the skills of all its copies.
     """
-    tables = model.normalize(model.with_job_id(read_table(spark, source, "staging_jobs")))
-    tables["job_skills"] = tables["job_skills"].distinct()
+    postings = model.with_job_id(spread(read_table(spark, source, "staging_jobs")))
+    tables = model.normalize(postings) | {"job_skills": model.keyed_links(model.listed_skills(postings).distinct())}
     warehouse = Warehouse(spark, target)
     warehouse.publish(warehouse.write_all(tables))
 
@@ -53,8 +53,9 @@ def normalize_keep_copies(spark: SparkSession, source: str, target: str | None =
 
 def stg_jobs(spark: SparkSession, source: str) -> DataFrame:
     """Key and deduplicate staging, default its flags, and offer the result as the session view ``stg_jobs``."""
-    model.clean_postings(read_table(spark, source, "staging_jobs")).createOrReplaceTempView("stg_jobs")
-    return spark.table("stg_jobs")
+    postings = model.clean_postings(read_table(spark, source, "staging_jobs"))
+    postings.createOrReplaceTempView("stg_jobs")
+    return postings
 
 
 def model_companies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

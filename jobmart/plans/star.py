@@ -4,6 +4,8 @@ Dimension keys number the members in name order. They shift when members are add
 as a whole; :func:`extend_dim_company` is the way to add members without that.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from jobmart.plans import model
 from jobmart.plans.suites import publish_if_keys_hold
 from jobmart.schemas import FLAG_COLUMNS, MODEL_TABLES, SALARY_COLUMNS, ForeignKey
 from jobmart.session import run_each
-from jobmart.sources.warehouse import Warehouse, read_table, read_tables
+from jobmart.sources.warehouse import Files, Warehouse, read_table, read_tables
 
 FACT = "fact_job_postings"
 BRIDGE = "bridge_job_skills"
@@ -95,7 +97,7 @@ def posting_facts(jobs: DataFrame, locations: DataFrame, dim_company: DataFrame,
 def skill_bridge(job_skills: DataFrame, jobs: DataFrame, dim_skill: DataFrame) -> DataFrame:
     """The ``job_id`` and ``skill_key`` of every link whose job and skill both exist."""
     keyed = lookup(job_skills, dim_skill, "skill_id", "inner", spread_by="job_id")
-    return keyed.select("job_id", "skill_key").join(jobs, "job_id", "left_semi")
+    return model.with_jobs(keyed.select("job_id", "skill_key"), jobs, skill="skill_key")
 
 
 def build_star_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -109,7 +111,7 @@ def build_star_schema(spark: SparkSession, source: str, target: str | None = Non
         "dim_date": lambda: date_dimension(jobs),
         "dim_job_flags": lambda: flag_dimension(spark),
     }
-    written = run_each(spark, lambda name: warehouse.write(name, builders[name]()), builders)
+    written = _build_and_write(warehouse, builders)
     dimensions = {name: warehouse.load(files) for name, files in written.items()}
     facts = posting_facts(jobs, locations, dimensions["dim_company"], dimensions["dim_location"])
     written |= warehouse.write_all({FACT: facts, BRIDGE: skill_bridge(job_skills, jobs, dimensions["dim_skill"])})
@@ -151,8 +153,11 @@ def fact_job_postings(spark: SparkSession, source: str, target: str | None = Non
     """Rebuild the posting fact, together with the company and location dimensions whose keys it holds."""
     jobs, companies, locations = read_tables(spark, source, "jobs", "companies", "locations")
     warehouse = Warehouse(spark, target)
-    builders = {"dim_company": lambda: company_dimension(companies), "dim_location": lambda: location_dimension(locations)}
-    written = run_each(spark, lambda name: warehouse.write(name, builders[name]()), builders)
+    builders = {
+        "dim_company": lambda: company_dimension(companies),
+        "dim_location": lambda: location_dimension(locations),
+    }
+    written = _build_and_write(warehouse, builders)
     facts = posting_facts(jobs, locations, *map(warehouse.load, written.values()))
     warehouse.publish(written | {FACT: warehouse.write(FACT, facts)})
     return warehouse.read(FACT)
@@ -190,6 +195,11 @@ def extend_dim_company(spark: SparkSession, source: str, target: str | None = No
     return warehouse.read("dim_company").select("company_name", "company_key", previous_key, is_new.alias("is_new"))
 
 
+def _build_and_write(warehouse: Warehouse, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Files]:
+    """Numbering a dimension runs Spark jobs of its own, so the dimensions are also built side by side."""
+    return run_each(warehouse.spark, lambda name: warehouse.write(name, builders[name]()), builders)
+
+
 def _postings_through_dimensions(warehouse: Warehouse) -> DataFrame:
     postings = warehouse.read(FACT)
     for key in FACT_REFERENCES:

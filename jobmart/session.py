@@ -13,18 +13,27 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 12
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+_SETTINGS = {
+    # Recording the Python call site of every expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams remember every posting key, which would outgrow the default store on the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to ``spark-submit`` or to ``settings``."""
-    builder = (
-        SparkSession.builder.appName("jobmart")
-        # Recording the Python call site of every expression takes longer than planning the query.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("jobmart").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether every task runs inside the session's own JVM."""
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Hadoop can reach, and scratch space on the shared one."""
 
+import re
 import tempfile
 import uuid
 
@@ -66,6 +67,11 @@ class SharedPath:
         return folder
 
 
+def glob_escaped(path: str) -> str:
+    """A path that Spark's readers take literally rather than as a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that all executors share, after making sure that ``DataFrame.checkpoint`` can use it.
 

@@ -70,6 +70,10 @@ class Warehouse:
         """Whether the warehouse holds a table of this name."""
         return name in self._manifest["tables"] or (self.root / f"{name}.parquet").exists()
 
+    def published(self) -> list[str]:
+        """The names of the tables that jobs have published here."""
+        return sorted(self._manifest["tables"])
+
     def files(self, name: str) -> Files:
         """The files that currently make up a table."""
         entry = self._manifest["tables"].get(name)

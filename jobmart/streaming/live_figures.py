@@ -4,6 +4,7 @@ Postings can be years late and must still count, so there is no watermark and no
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,25 +13,23 @@ from jobmart.functions.keys import job_id
 from jobmart.functions.periods import day_of
 from jobmart.functions.text import clean_items, is_blank
 from jobmart.operators.checks import FAIL, PASS
+from jobmart.operators.dedup import first_per_key
 from jobmart.sources.warehouse import Batch, Warehouse, read_table
 from jobmart.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
 
-# Makes a table's next content from the changed rows of a stream and its present content, if it has any.
-Merge = Callable[[DataFrame, DataFrame | None], DataFrame]
 
-
-def stream_daily_postings(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_daily_postings(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep ``daily_postings``: scraped rows and distinct postings per posting day and country."""
     rows = read_arrivals(spark, source, "staging_jobs", pace).withColumn("posted_day", day_of("job_posted_date"))
-    groups, counters = ["posted_day", "job_country"], {"scraped_rows": F.count("*")}
-
-    def merge(changes: DataFrame, stored: DataFrame | None) -> DataFrame:
-        return _group_totals(changes, stored, groups, counters)
+    tally = PostingTally(["posted_day", "job_country"], {"scraped_rows": F.count("*")})
+    return _keep_current(Warehouse(spark, target), "daily_postings", tally.changes(rows), tally.totals, pace)
 
-    return _keep_current(Warehouse(spark, target), "daily_postings", _tallies(rows, groups, counters), merge, pace)
 
-
-def stream_quality_monitor(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_quality_monitor(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep ``board_quality``: blank titles, undated rows and repeated postings per job board."""
     rows = read_arrivals(spark, source, "staging_jobs", pace)
     counters = {
@@ -38,84 +37,77 @@ def stream_quality_monitor(spark: SparkSession, source: str, target: str | None
         "blank_titles": F.count_if(is_blank("job_title")),
         "undated_rows": F.count_if(F.isnull("job_posted_date")),
     }
+    tally = PostingTally(["job_via"], counters)
 
-    def merge(changes: DataFrame, stored: DataFrame | None) -> DataFrame:
+    def judged(changes: DataFrame) -> DataFrame:
         duplicates = F.col("scraped_rows") - F.col("postings")
-        verdict = {"duplicate_rows": duplicates, "status": F.when(duplicates > 0, FAIL).otherwise(PASS)}
-        return _group_totals(changes, stored, ["job_via"], counters).withColumns(verdict)
+        status = F.when(duplicates > 0, FAIL).otherwise(PASS)
+        return tally.totals(changes).withColumns({"duplicate_rows": duplicates, "status": status})
 
-    tallies = _tallies(rows, ["job_via"], counters)
-    return _keep_current(Warehouse(spark, target), "board_quality", tallies, merge, pace).drop("postings")
+    return _keep_current(Warehouse(spark, target), "board_quality", tally.changes(rows), judged, pace).drop("postings")
 
 
-def stream_skill_demand(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_skill_demand(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep ``skill_demand``: rows and time span per skill, and whether ``skills`` has yet to learn of it."""
-    rows = read_arrivals(spark, source, "staging_jobs", pace)
-    figures = (
-        rows.withColumn("skill", F.explode(clean_items("job_skills")))
-        .groupBy("skill")
-        .agg(
-            F.count("*").alias("scraped_rows"),
-            F.min("job_posted_date").alias("first_posted"),
-            F.max("job_posted_date").alias("last_posted"),
-        )
+    rows = read_arrivals(spark, source, "staging_jobs", pace).withColumn("skill", F.explode(clean_items("job_skills")))
+    figures = rows.groupBy("skill").agg(
+        F.count("*").alias("scraped_rows"),
+        F.min("job_posted_date").alias("first_posted"),
+        F.max("job_posted_date").alias("last_posted"),
     )
 
-    def merge(changes: DataFrame, stored: DataFrame | None) -> DataFrame:
-        latest = (
-            _with_stored(changes, stored)
-            .groupBy("skill")
-            .agg(
-                F.max("scraped_rows").alias("scraped_rows"),
-                F.min("first_posted").alias("first_posted"),
-                F.max("last_posted").alias("last_posted"),
-            )
-        )
+    def marked(changes: DataFrame) -> DataFrame:
+        latest = first_per_key(changes, ["skill"], [F.desc("scraped_rows")])
         # Read anew for each batch, so that a skill stops being new once a load has stored it.
         known = read_table(spark, source, "skills").select("skill", F.lit(False).alias("is_new")).distinct()
         return latest.join(known, "skill", "left").fillna(True, "is_new")
 
-    return _keep_current(Warehouse(spark, target), "skill_demand", figures, merge, pace)
+    return _keep_current(Warehouse(spark, target), "skill_demand", figures, marked, pace)
 
 
-def _tallies(rows: DataFrame, groups: Sequence[str], counters: Mapping[str, Column]) -> DataFrame:
-    """A stream of running counters per group, and of the postings that are new to their group.
+@dataclass(frozen=True)
+class PostingTally:
+    """Running ``counters`` for each group of rows, with the exact number of its distinct ``postings``.
 
-    State is kept for each posting of a group, and under a null posting for the group as a whole. This is an
-    aggregation rather than ``dropDuplicates`` because an aggregation merges the copies of a posting before
-    the shuffle. All rows of a batch have the same current time, which tells first sightings from later ones.
+    A stream cannot count distinct values itself. ``dropDuplicates`` would send all copies of a posting to one
+    task, so an aggregation, which merges them before the shuffle, keeps state for each posting of a group and,
+    under a null posting, for the group as a whole.
     """
-    doubled = rows.withColumn("posting", F.explode(F.array(F.unhex(job_id()), F.lit(None))))
-    is_first_sighting = F.isnotnull("posting") & (F.min("batch_time") == F.max("batch_time"))
-    return (
-        doubled.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*groups, "posting")
-        .agg(*(counter.alias(name) for name, counter in counters.items()), is_first_sighting.cast("bigint").alias("postings"))
-        .drop("posting")
-    )
 
+    groups: Sequence[str]
+    counters: Mapping[str, Column]
 
-def _group_totals(
-    tallies: DataFrame, stored: DataFrame | None, groups: Sequence[str], counters: Mapping[str, Column]
-) -> DataFrame:
-    """Fold a batch of :func:`_tallies` into stored totals. Counters only grow, so the greatest is current."""
-    latest = [F.max(name).alias(name) for name in counters]
-    return _with_stored(tallies, stored).groupBy(*groups).agg(*latest, F.sum("postings").alias("postings"))
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """A stream of the counters' new values, in which ``postings`` is 1 for each posting new to its group."""
+        postings = F.explode(F.array(F.unhex(job_id()), F.lit(None)))
+        # All rows of a batch have the same current time, also on a replay, so it tells batches apart.
+        timed = rows.withColumn("posting", postings).withColumn("batch_time", F.current_timestamp())
+        is_new = F.isnotnull("posting") & (F.min("batch_time") == F.max("batch_time"))
+        running = [counter.alias(name) for name, counter in self.counters.items()]
+        states = timed.groupBy(*self.groups, "posting")
+        return states.agg(*running, is_new.cast("bigint").alias("postings")).drop("posting")
 
+    def totals(self, changes: DataFrame) -> DataFrame:
+        """One row per group from changes and earlier totals. Counters only grow, so the greatest is current."""
+        latest = [F.max(name).alias(name) for name in self.counters]
+        return changes.groupBy(*self.groups).agg(*latest, F.sum("postings").alias("postings"))
 
-def _with_stored(changes: DataFrame, stored: DataFrame | None) -> DataFrame:
-    return changes if stored is None else changes.unionByName(stored.select(*changes.columns))
 
+def _keep_current(
+    warehouse: Warehouse, table: str, changes: DataFrame, fold: Callable[[DataFrame], DataFrame], pace: Pace
+) -> DataFrame:
+    """After each batch, replace a table by what ``fold`` makes of its rows together with the changed ones."""
+    if not warehouse.has(table):
+        warehouse.create_if_absent({table: fold(warehouse.spark.createDataFrame([], changes.schema)).schema})
 
-def _keep_current(warehouse: Warehouse, table: str, changes: DataFrame, merge: Merge, pace: Pace) -> DataFrame:
     def store(changed: DataFrame, batch: Batch) -> None:
         if warehouse.has_published(batch):
             # The table has this batch already, but the stream's state advances only if it is computed.
             changed.write.format("noop").mode("append").save()
         else:
-            warehouse.replace(table, merge(changed, warehouse.read(table) if warehouse.has(table) else None), batch)
+            warehouse.replace(table, fold(changed.unionByName(warehouse.read(table).select(*changed.columns))), batch)
 
     run_stream(changes, warehouse, table, pace, store)
-    if not warehouse.has(table):
-        warehouse.replace(table, merge(warehouse.spark.createDataFrame([], changes.schema), None))
     return warehouse.read(table)

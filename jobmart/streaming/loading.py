@@ -8,7 +8,7 @@ from jobmart.plans import model
 from jobmart.plans.ingest import file_cells, overlong_records, type_postings
 from jobmart.plans.loads import insert_absent
 from jobmart.schemas import MODEL_TABLES, TABLE_SCHEMAS
-from jobmart.sources.csv import split_files
+from jobmart.sources.csv_text import split_files
 from jobmart.sources.warehouse import Batch, Warehouse
 from jobmart.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
 
@@ -16,7 +16,9 @@ STAGED_RECORDS = "staged_records"
 _NEW_POSTINGS = "latest_new_postings"
 
 
-def stream_ingest_staging(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_ingest_staging(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Append the typed records of each arriving CSV file to the staging table ``staged_records``.
 
     Records with too many fields go to ``overlong_records`` in the same step.
@@ -27,14 +29,19 @@ def stream_ingest_staging(spark: SparkSession, source: str, target: str | None =
     def store(arrived: DataFrame, batch: Batch) -> None:
         if not warehouse.has_published(batch):
             records = split_files(spread(arrived))
-            additions = {STAGED_RECORDS: type_postings(file_cells(records)), "overlong_records": overlong_records(records)}
+            additions = {
+                STAGED_RECORDS: type_postings(file_cells(records)),
+                "overlong_records": overlong_records(records),
+            }
             warehouse.append(warehouse.write_all(additions), batch)
 
     run_stream(files, warehouse, STAGED_RECORDS, pace, store)
     return warehouse.read(STAGED_RECORDS)
 
 
-def stream_load_3nf(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_load_3nf(
+    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the five normalized tables up to date from staged postings that arrive in source order.
 
     The stored jobs are the memory of what has been seen, so a copy adds nothing however late it comes.

@@ -16,9 +16,11 @@ from tests.support import md5
 # U+FF5E sorts before U+1F680 by code point, but after it in UTF-16.
 TEXTS = [None, "", " ", "a", "A", "a ", "\xa0a", "é", "e\u0301", "\uff5e", "\U0001f680", 'q"r', "s\\", "t,u", "v\r\nw"]
 TITLES = [*TEXTS, "Engineer", "engineer", "ENGINEER", "Engineer||Acme", "12", "N/A", "long " * 8_000]
-COMPANIES = [*TEXTS, "Acme", "Acme||", "Acme, Inc.", "ACME", "Inc", "Longname Works", "Longnam Works Ltd", "Longna Works"]
+COMPANIES = [*TEXTS, "Acme", "Acme||", "Acme, Inc.", "ACME", "Inc"]
+COMPANIES += ["Longname Works", "Longnam Works Ltd", "Longna Works"]
 SKILLS = [*TEXTS, "\tsql\u3000", "sql", "SQL", "\x1fsql", *(f"tool {number}" for number in range(25))]
-AMOUNTS = [None, None, *map(Decimal, ["0", "-1", "0.0001", "50000", "50000", "50000.5", "61000", "99999999999999.9999"])]
+AMOUNTS = [None, None, *map(Decimal, ["0", "-1", "0.0001", "50000", "50000", "50000.5", "61000"])]
+AMOUNTS += [Decimal("99999999999999.9999")]
 # Samoa skipped 30 December 2011, and moved its clocks forward on 24 September of that year.
 TIMES = [
     None,
@@ -47,7 +49,8 @@ NESTED_CELLS = [
     *(None, "", " \n", "None", " None", " null", " NaN ", "[]", "{}", "()", "42", "1,2", "1e999", "'a'", "a", "a, b,,"),
     *("['Python', 'SQL']", '["A","B"]', '["A", "it\'s"]', "['it\"s', \"it's\"]", "[' a ', '', None, 'a']", "['a',]"),
     *("('a', 'b')", "['a, b']", "[1, True, 2.50]", "[['a'], {'b': None}]", "['a'] junk", "['a', 'b", "{'a', 'b'}"),
-    *(r"['\xe9', '\\', '\n', '\x1f']", r'["\u00e9", "\ud83d\ude80"]', r'["\ud800"]', r"['\q']", "['a\tb']", "['a]', '[b']"),
+    *(r"['\xe9', '\\', '\n', '\x1f']", r'["\u00e9", "\ud83d\ude80"]', r'["\ud800"]', r"['\q']"),
+    *("['a\tb']", "['a]', '[b']"),
     *("{'x': ['a'], 'n': 3, 'y': ('b',)}", "{'x': ['a'], 'y': [], 'x': ['b']}", "{'x]': ['a]'], 'x]': ['b']}"),
     *("{'x': ['a'], 'x': 1}", "{1: ['a'], '': [None, 12]}", "{'x': ['a', 'b'], 'X': [' c ']}", "[b'a']", "[" * 300),
     "__import__('os').getcwd()",
@@ -109,9 +112,9 @@ def _stored_model(chance: random.Random, postings: list[dict]) -> dict[str, list
     jobs, links = {}, {}
     for posting in postings:
         key = posting_key(posting) if chance.random() < 0.9 else md5(str(chance.random()))
-        references = {"company_id": reference(posting["company_name"]), "location_id": reference(posting["job_location"])}
+        company, location = reference(posting["company_name"]), reference(posting["job_location"])
         if chance.random() < 0.95:
-            jobs[key] = {**posting, **references, "job_id": key}
+            jobs[key] = {**posting, "job_id": key, "company_id": company, "location_id": location}
         for skill in posting["job_skills"] or []:
             if skill is not None:
                 links[key, skill] = {"id": md5(f"{key}||{skill}"), "job_id": key, "skill_id": md5(skill)}

@@ -74,7 +74,7 @@ def stored_rows(spark: SparkSession, root: str, names: Iterable[str]) -> dict[st
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
-    """Rows sorted by their exact values; floats are left out of the order, as engines round differently."""
+    """Rows sorted by their exact values; floats are left out of the order, as their last digits may differ."""
     return sorted(map(tuple, rows), key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
 
 

@@ -55,8 +55,8 @@ def test_checks_on_one_table_share_a_scan(spark, tables):
 
 
 def test_broken_checks_are_logged_and_spare_the_others_on_their_table(spark, tables, caplog):
-    aggregates = {"fine": "count(*)", "syntax": "count(", "column": "count(nope)", "running": "max(raise_error('boom'))"}
-    outcomes = evaluate(spark, tables.get, [Check(name, "child", Measure(sql), at_least=1) for name, sql in aggregates.items()])
+    aggregates = ["count(*)", "count(", "count(nope)", "max(raise_error('boom'))"]
+    outcomes = evaluate(spark, tables.get, [Check("any", "child", Measure(sql), at_least=1) for sql in aggregates])
     assert [outcome[2:] for outcome in outcomes] == [(9, "PASS"), *[(None, "ERROR")] * 3]
     assert "nope" in caplog.text and "boom" in caplog.text
 

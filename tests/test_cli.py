@@ -52,5 +52,6 @@ def test_a_missing_input_exits_with_1(tmp_path, target, caplog):
 @pytest.mark.parametrize(("table", "code"), [("jobs", 0), ("absent", 2)])
 def test_checks_can_be_declared_in_a_file(sample, tmp_path, table, code):
     path = tmp_path / "checks.json"
-    path.write_text(json.dumps([{"name": "filled", "table": table, "measure": {"aggregate": "count(*)"}, "at_least": 1}]))
+    check = {"name": "filled", "table": table, "measure": {"aggregate": "count(*)"}, "at_least": 1}
+    path.write_text(json.dumps([check]))
     assert main(["run_checks", "--source", sample, "--checks", str(path)]) == code

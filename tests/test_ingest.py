@@ -9,6 +9,7 @@ from jobmart.analytics.skills import top_skills
 from jobmart.errors import IntegrityError, MissingInputError
 from jobmart.plans import ingest
 from jobmart.schemas import POSTING_COLUMNS, TABLE_SCHEMAS
+from jobmart.sources.csv_files import read_csv, with_source_order
 from jobmart.sources.warehouse import Warehouse, read_table
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, table_rows, write_csv, write_tables
@@ -31,14 +32,28 @@ def test_each_file_follows_its_own_header_and_files_count_in_name_order(spark, t
     for name, text in files.items():
         (tmp_path / name).write_text(text, encoding="utf-8", newline="")
     staging = ingest.ingest_csv(spark, str(tmp_path)).select("src_ord", "job_title", "company_name")
-    assert rows_of(staging) == [(1, "first", "Acme"), (2, "short", None), (3, "two\r\nlines", "Birch"), (4, "last\\", None)]
+    expected = [(1, "first", "Acme"), (2, "short", None), (3, "two\r\nlines", "Birch"), (4, "last\\", None)]
+    assert rows_of(staging) == expected
 
 
-def test_positions_hold_when_a_file_is_split_among_tasks(spark, configure, as_if_large, tmp_path):
-    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
-    path = write_csv(tmp_path / "long.csv", [{"job_title": place} for place in range(1, 501)], ["job_title"])
-    staging = ingest.ingest_csv(spark, path, multi_line=False)
-    assert_same_rows(staging.select("src_ord", "job_title"), [(place, str(place)) for place in range(1, 501)])
+def test_a_large_file_is_read_in_blocks_to_the_same_records(spark, awkward, configure, as_if_large, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+    spanning_blocks = {"job_title": 'a "quoted" line,\n\n' * 500, "job_via": "\n"}
+    raw = [*table_rows(awkward, "raw_postings")[:40], spanning_blocks]
+    for name in ("a.csv", "b.csv"):
+        write_csv(tmp_path / name, raw, POSTING_COLUMNS)
+
+    records = with_source_order(read_csv(spark, str(tmp_path), POSTING_COLUMNS, max_whole_file_bytes=0), "src_ord")
+    cells = [[brute_force.present(row.get(name)) for name in POSTING_COLUMNS] for row in raw * 2]
+    assert records.select("_position.block").distinct().count() > 4
+    assert_same_rows(ingest.posting_cells(records, "src_ord"), [(place, *row) for place, row in enumerate(cells, 1)])
+
+
+def test_a_stray_quote_in_a_large_file_stops_the_load_instead_of_merging_records(spark, tmp_path):
+    # Made-up records whose quoting is deliberately broken.
+    (tmp_path / "stray.csv").write_text('job_title\n27" screens\nplain\n32" screens\n')
+    with pytest.raises(Exception, match="stray quote in .*stray.csv"):
+        read_csv(spark, str(tmp_path), POSTING_COLUMNS, max_whole_file_bytes=0).collect()
 
 
 def test_positions_that_the_files_bring_are_kept(spark, tmp_path):

@@ -42,7 +42,8 @@ def test_roles_beat_the_commonest_role_and_the_stored_model_labels_a_delivery(sp
     commonest = jobs.job_title_short[jobs.subset == "train"].mode()[0]
     staged = pd.read_parquet(f"{sample}/staging_jobs.parquet").merge(label_delivery(spark, sample, target).toPandas())
     for unseen in (jobs[jobs.subset == "test"], staged[staged.job_title_short.notna()]):
-        assert (unseen.predicted_role != unseen.job_title_short).sum() <= 0.3 * (unseen.job_title_short != commonest).sum()
+        truth = unseen.job_title_short
+        assert (truth != unseen.predicted_role).sum() <= 0.3 * (truth != commonest).sum()
 
 
 def test_every_job_gets_a_positive_finite_salary(spark, source):
@@ -81,7 +82,8 @@ def test_segments_cover_the_linked_jobs_and_explain_their_skills(spark, source):
     sets = {job: skills for job, skills in skill_sets(table_rows(source, "job_skills")).items() if job in known}
     found = rows_of(skill_profile_segments(spark, source))
     assert [(job, count) for job, count, _ in found] == sorted((job, len(skills)) for job, skills in sets.items())
-    assert len({(frozenset(sets[job]), segment) for job, _, segment in found}) == len(set(map(frozenset, sets.values())))
+    distinct_sets = set(map(frozenset, sets.values()))
+    assert len({(frozenset(sets[job]), segment) for job, _, segment in found}) == len(distinct_sets)
     if found:
         points = pd.DataFrame([dict.fromkeys(sets[job], 1.0) for job, *_ in found]).fillna(0)
         segments = np.array([segment for *_, segment in found])
@@ -134,9 +136,12 @@ def test_titles_shed_decorations_abbreviations_and_their_language(spark, tmp_pat
         "#42": (None, None),
         None: (None, None),
     }
-    titles = [*usual] * 3 + [*expected]
-    jobs = [{"job_id": md5(str(n)), "job_title": title, "job_title_short": usual.get(title)} for n, title in enumerate(titles)]
-    unified = {title: tuple(rest) for _, title, *rest in rows_of(unify_job_titles(spark, write_tables(tmp_path, jobs=jobs)))}
+    jobs = [
+        {"job_id": md5(str(number)), "job_title": title, "job_title_short": usual.get(title)}
+        for number, title in enumerate([*usual] * 3 + [*expected])
+    ]
+    found = rows_of(unify_job_titles(spark, write_tables(tmp_path, jobs=jobs)))
+    unified = {title: (occupation, seniority) for _, title, occupation, seniority in found}
     assert {title: unified[title] for title in expected} == expected
 
 

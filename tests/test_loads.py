@@ -4,12 +4,12 @@ import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from jobmart.analytics.spellings import unify_skill_spellings
 from jobmart.cross_checks import cross_check_sql
-from jobmart.plans import exports, loads, marts, normalize, suites
+from jobmart.plans import audits, exports, loads, marts, normalize, suites
 from jobmart.plans.full_run import load_and_test
+from jobmart.plans.repair import repair_model
 from jobmart.schemas import JOB_COLUMNS, MODEL_TABLES, POSTING_COLUMNS
 from jobmart.sources.warehouse import Warehouse, read_table
 from tests import brute_force
@@ -45,7 +45,7 @@ def test_normalizing_replaces_all_five_tables_or_none(spark, awkward, empty, tar
         assert_matches_sql(read_table(spark, target, name), empty, SQL[f"model_{name}"])
 
 
-def test_the_full_run_reports_on_its_own_tables_also_after_a_stop(spark, source, tmp_path, target, stopped_before_commit):
+def test_a_restarted_full_run_reports_on_its_own_tables(spark, source, tmp_path, target, stopped_before_commit):
     raw = table_rows(source, "raw_postings")
     path = write_csv(tmp_path / "postings.csv", raw, POSTING_COLUMNS)
     with stopped_before_commit(2):
@@ -62,14 +62,15 @@ def test_the_full_run_reports_on_its_own_tables_also_after_a_stop(spark, source,
     assert_same_rows(load_and_test(spark, path, target), expected)
 
 
-def test_a_load_stopped_between_tables_is_completed_and_then_adds_nothing(spark, awkward, tmp_path, target, stopped_before_commit):
+def test_a_load_stopped_between_tables_is_completed_once(spark, awkward, tmp_path, target, stopped_before_commit):
     undisturbed = str(tmp_path / "undisturbed")
     loads.load_3nf_if_absent(spark, awkward, undisturbed)
     expected, before = stored_rows(spark, undisturbed, MODEL_TABLES), stored_rows(spark, awkward, MODEL_TABLES)
 
     with stopped_before_commit(5):
         loads.load_3nf_if_absent(spark, awkward, target)
-    assert stored_rows(spark, target, MODEL_TABLES) == expected | {name: before[name] for name in ("jobs", "job_skills")}
+    children_not_reached = {name: before[name] for name in ("jobs", "job_skills")}
+    assert stored_rows(spark, target, MODEL_TABLES) == expected | children_not_reached
 
     loads.load_3nf_if_absent(spark, awkward, target)
     assert loads.load_3nf_if_absent(spark, awkward, target).where("is_new").isEmpty()
@@ -77,20 +78,22 @@ def test_a_load_stopped_between_tables_is_completed_and_then_adds_nothing(spark,
     assert stored_rows(spark, awkward, MODEL_TABLES) == before
 
 
-def test_an_upsert_is_whole_or_absent_and_changes_nothing_the_second_time(spark, awkward, target, stopped_before_commit):
+def test_an_upsert_is_whole_or_absent_and_can_be_repeated(spark, awkward, target, stopped_before_commit):
     with stopped_before_commit(2):
         loads.upsert_jobs(spark, awkward, target)
     assert stored_rows(spark, target, ["jobs"]) == stored_rows(spark, awkward, ["jobs"])
 
     merged = rows_of(loads.upsert_jobs(spark, awkward, target).select(*JOB_COLUMNS))
-    assert rows_of(loads.upsert_jobs(spark, awkward, target).select("outcome").distinct()) == [("kept",), ("unchanged",)]
+    outcomes = loads.upsert_jobs(spark, awkward, target).select("outcome").distinct()
+    assert rows_of(outcomes) == [("kept",), ("unchanged",)]
     assert rows_of(read_table(spark, target, "jobs")) == merged
 
 
 def test_synced_links_are_stored_and_stay_put(spark, awkward, target):
     changed = set(rows_of(loads.sync_job_skills(spark, awkward, target).drop("outcome")))
     assert loads.sync_job_skills(spark, awkward, target).isEmpty()
-    assert_same_rows(read_table(spark, target, "job_skills"), changed ^ set(rows_of(read_table(spark, awkward, "job_skills"))))
+    before = set(rows_of(read_table(spark, awkward, "job_skills")))
+    assert_same_rows(read_table(spark, target, "job_skills"), before ^ changed)
 
 
 def test_only_months_that_gain_jobs_get_files(spark, awkward, tmp_path, target):
@@ -106,6 +109,13 @@ def test_only_months_that_gain_jobs_get_files(spark, awkward, tmp_path, target):
     assert loads.append_jobs_by_month(spark, undated, target).where("rows_added > 0").isEmpty()
 
 
+def test_a_repaired_model_keeps_every_job_and_has_no_orphans(spark, awkward, target):
+    repair_model(spark, awkward, target)
+    before, after = (read_table(spark, root, "jobs").drop("company_id", "location_id") for root in (awkward, target))
+    assert rows_of(after) == rows_of(before)
+    assert audits.orphan_keys(spark, target).isEmpty() and not audits.orphan_keys(spark, awkward).isEmpty()
+
+
 def test_marts_are_readable_by_name_and_a_rerun_replaces_them(spark, sample, awkward, target):
     for source in (sample, awkward):
         marts.publish_marts(spark, source, target)
@@ -138,5 +148,6 @@ def test_unified_skills_are_stored_with_one_link_per_job(spark, tmp_path):
     )
     unify_skill_spellings(spark, root, root)
     assert rows_of(read_table(spark, root, "skills")) == [(md5("sql"), "sql")]
-    assert_same_rows(read_table(spark, root, "job_skills"), [(md5(f"{job}||sql"), job, md5("sql")) for job in ("j1", "j2")])
+    relinked = [(md5(f"{job}||sql"), job, md5("sql")) for job in ("j1", "j2")]
+    assert_same_rows(read_table(spark, root, "job_skills"), relinked)
     assert suites.suite_model_keys(spark, root).where("status != 'PASS'").isEmpty()

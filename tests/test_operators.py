@@ -67,7 +67,8 @@ def test_medians_are_exact_for_crowded_negative_and_far_apart_values(spark):
         "far apart": [-(10**15), 10**15 + 2],
         "single": [7],
     }
-    rows = spark.createDataFrame([(name, value) for name in groups for value in groups[name]], "name string, value bigint")
+    values = [(name, value) for name in groups for value in groups[name]]
+    rows = spark.createDataFrame(values, "name string, value bigint")
     expected = [(name, float(statistics.median(values))) for name, values in groups.items()]
     assert_same_rows(medians(rows.groupBy("name", "value").count(), "name", "value"), expected)
 
@@ -75,7 +76,8 @@ def test_medians_are_exact_for_crowded_negative_and_far_apart_values(spark):
 def test_a_run_survives_a_pause_of_exactly_the_allowed_gap(spark):
     gap, start = timedelta(days=30), datetime(1969, 11, 20)
     times = [start, start, start + gap, start + 2 * gap, start + 3 * gap + timedelta(microseconds=1)]
-    events = spark.createDataFrame([("k", 9 - n, time) for n, time in enumerate(times)], "key string, id int, time timestamp_ntz")
+    rows = [("k", 9 - place, time) for place, time in enumerate(times)]
+    events = spark.createDataFrame(rows, "key string, id int, time timestamp_ntz")
     expected = [("k", 8, 4, start, times[3]), ("k", 5, 1, times[4], times[4])]
     assert_same_rows(event_runs(events, ["key"], "time", "id", gap), expected)
 

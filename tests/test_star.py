@@ -25,7 +25,8 @@ def test_dimensions_have_each_member_once_under_a_dense_key(spark, source):
 def test_keys_do_not_depend_on_row_order_or_partitions(spark, sample, configure, tmp_path):
     expected = rows_of(star.dim_company(spark, sample))
     configure({"spark.sql.shuffle.partitions": "3"})
-    assert rows_of(star.dim_company(spark, write_tables(tmp_path, companies=table_rows(sample, "companies")[::-1]))) == expected
+    backwards = write_tables(tmp_path, companies=table_rows(sample, "companies")[::-1])
+    assert rows_of(star.dim_company(spark, backwards)) == expected
 
 
 def test_fact_keys_lead_back_to_the_jobs_own_values(spark, source, target):
@@ -34,7 +35,8 @@ def test_fact_keys_lead_back_to_the_jobs_own_values(spark, source, target):
         facts = facts.join(read_table(spark, target, f"dim_{name}"), f"{name}_key", "left")
     shared = ["job_id", "company_name", "location_string", "flags_key", "salary_year_avg", "salary_hour_avg"]
     day = "strftime(job_posted_date, '%Y%m%d')::INTEGER AS date_key"
-    assert_matches_sql(facts.select(*shared, "date_key"), source, f"SELECT {', '.join(shared)}, {day} FROM ({SQL['named_jobs']})")
+    sql = f"SELECT {', '.join(shared)}, {day} FROM ({SQL['named_jobs']})"
+    assert_matches_sql(facts.select(*shared, "date_key"), source, sql)
 
 
 def test_the_bridge_has_every_valid_link(spark, source, target):
@@ -64,4 +66,5 @@ def test_extending_keeps_old_keys_and_numbers_new_names_once(spark, source, targ
     }
     assert {name: previous for name, _, previous, is_new in extended if is_new} == dict.fromkeys(new)
     assert sorted(row[1] for row in extended) == list(range(1, len(old) + len(new) + 1))
-    assert rows_of(star.extend_dim_company(spark, source, target)) == [(name, key, key, False) for name, key, *_ in extended]
+    again = rows_of(star.extend_dim_company(spark, source, target))
+    assert again == [(name, key, key, False) for name, key, *_ in extended]

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from jobmart.errors import ConcurrentWriteError, ConfigurationError, IntegrityError, MissingInputError
+from jobmart.plans.upkeep import compact_table, list_tables
 from jobmart.sources.files import checkpoint_root, scratch_folder
 from jobmart.sources.warehouse import Batch, Warehouse, read_table
 from tests.support import rows_of
@@ -35,6 +36,16 @@ def test_appending_needs_the_same_columns(spark, target):
     assert rows_of(read_table(spark, target, "numbers")) == [(0,), (5,)]
 
 
+def test_compacting_keeps_the_rows_and_leaves_one_folder(spark, target):
+    warehouse = Warehouse(spark, target)
+    for number in range(3):
+        warehouse.append({"numbers": warehouse.write("numbers", spark.range(number, number + 1))})
+    assert list_tables(spark, target).count() == 3
+    assert rows_of(compact_table(spark, target, "numbers")) == [(0,), (1,), (2,)]
+    (listed,) = list_tables(spark, target).collect()
+    assert spark.read.parquet(listed.folder).count() == 3
+
+
 def test_two_jobs_may_publish_different_tables_but_not_the_same_one(spark, target):
     first, second = Warehouse(spark, target), Warehouse(spark, target)
     first.replace("a", spark.range(1))
