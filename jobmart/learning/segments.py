@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.aggregates import ordered_list
 from jobmart.operators.dedup import top_per_key
 from jobmart.operators.intermediate import materialize
+from jobmart.operators.itemsets import weighted_baskets
 from jobmart.sources.warehouse import read_tables
 
 log = logging.getLogger(__name__)
@@ -22,15 +23,19 @@ _REPORTED_SKILLS = 5
 def skill_profile_segments(spark: SparkSession, source: str, segments: int = 8) -> DataFrame:
     """Divide the jobs that have skills into segments by k-means; log each one's size and commonest skills."""
     jobs, job_skills = read_tables(spark, source, "jobs", "job_skills")
-    per_job = job_skills.groupBy("job_id")
-    linked = per_job.agg(F.collect_set("skill_id").alias("items"), F.count("*").alias("skill_count"))
+    skill_set = F.sort_array(F.collect_set("skill_id"))
+    linked = job_skills.groupBy("job_id").agg(skill_set.alias("items"), F.count("*").alias("skill_count"))
     profiles = materialize(linked.join(jobs, "job_id", "left_semi"))
     if profiles.isEmpty():
         return profiles.select("job_id", "skill_count", F.lit(0).alias("segment"))
 
     coordinates = CountVectorizer(inputCol="items", outputCol="features", binary=True)
-    clustering = KMeans(k=segments, predictionCol="segment", maxIter=_MAX_ITERATIONS, seed=0)
-    model = Pipeline(stages=[coordinates, clustering]).fit(profiles)
+    # Seeds are drawn at random from the distinct sets. Seeding by distance would pick the few very long lists,
+    # which then stay alone in their segments.
+    clustering = KMeans(
+        k=segments, initMode="random", weightCol="weight", predictionCol="segment", maxIter=_MAX_ITERATIONS, seed=0
+    )
+    model = Pipeline(stages=[coordinates, clustering]).fit(materialize(weighted_baskets(profiles)))
     segmented = materialize(model.transform(profiles).drop("features"))
     for row in sorted(describe_segments(segmented).collect()):
         log.info("segment %d has %d jobs; its commonest skills are %s", *row)

@@ -40,7 +40,7 @@ MIN_OCCUPATION_POSTINGS = 3
 MAX_OCCUPATION_WORDS = 5
 
 # What sets a decoration off from the rest of a title: anything but letters, spaces and marks inside words.
-_SEPARATOR = r"(?:[^\p{L}\p{Zs}.'&+/-]|\p{Zs}[/-]\p{Zs})+"
+_SEPARATOR = r"(?:[^\p{L}\p{M}\p{Zs}.'&+/-]|\p{Zs}[/-]\p{Zs})++"
 _BREAK = "|"
 _RANK = f"(?:{'|'.join(RANKS)})"
 _FOREIGN = rf"[\p{{L}}&&[^a-z]]|\b(?:{'|'.join(FOREIGN_LINKING_WORDS)})\b"
@@ -67,8 +67,9 @@ def unify_job_titles(spark: SparkSession, source: str, target: str | None = None
 def plain_title(title: str) -> Column:
     """A title as case-folded words with abbreviations written out, and a bar between its parts."""
     # Passing through upper case folds letters that have two lower-case forms, such as the German sharp s.
-    folded = F.regexp_replace(F.lower(F.upper(title)), r"\p{M}", "")
-    tokens = F.regexp_extract_all(F.regexp_replace(folded, _SEPARATOR, _BREAK), F.lit(rf"\p{{L}}+\+*|\{_BREAK}"), 0)
+    parts = F.regexp_replace(F.upper(title), _SEPARATOR, _BREAK)
+    folded = F.regexp_replace(F.lower(parts), r"\p{M}", "")
+    tokens = F.regexp_extract_all(folded, F.lit(rf"\p{{L}}+\+*|\{_BREAK}"), 0)
     long_forms = F.str_to_map(F.lit(",".join(f"{short}:{long}" for short, long in ABBREVIATIONS.items())))
     text = F.array_join(F.transform(tokens, lambda token: F.coalesce(F.try_element_at(long_forms, token), token)), " ")
     return F.btrim(text, F.lit(f" {_BREAK}"))

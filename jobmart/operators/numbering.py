@@ -23,13 +23,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     ``order`` should end with a unique column, which also lets a common leading value span several ranges.
     The ranges are checkpointed because their bounds come from a sample and would differ on recomputation.
     """
-    ranges = min(shuffle_partitions(rows.sparkSession), _MAX_RANGES)
-    ordered = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
-    placed = pin_partitions(ordered.withColumn(name, F.monotonically_increasing_id()))
+    too_many = shuffle_partitions(rows.sparkSession) > _MAX_RANGES
+    ranges = rows.repartitionByRange(_MAX_RANGES, *order) if too_many else rows.repartitionByRange(*order)
+    placed = pin_partitions(ranges.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id()))
 
     range_number = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(placed.groupBy(range_number).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(ranges)), initial=start)
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
     range_start = bigint_array(starts)[range_number]
     return placed.withColumn(name, range_start + F.col(name).bitwiseAND(2**_PLACE_BITS - 1))
 

@@ -124,7 +124,7 @@ def test_marts_are_readable_by_name_and_a_rerun_replaces_them(spark, sample, awk
     assert spark.catalog.getTable("staging.stg_jobs").tableType == "VIEW"
 
 
-def test_export_files_follow_the_row_numbers_by_name(spark, sample, awkward, target):
+def test_export_files_follow_the_row_numbers_by_name(spark, sample, awkward, as_if_large, target):
     for source in (sample, awkward):
         exports.sorted_postings_export(spark, source, target)
     parts = [pq.read_table(file) for file in data_files(spark, target, "sorted_postings")]
