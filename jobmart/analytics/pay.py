@@ -61,7 +61,7 @@ def remote_salary_premium(spark: SparkSession, source: str) -> DataFrame:
 def skill_salaries(spark: SparkSession, source: str) -> DataFrame:
     """Show each skill's number of postings, with the mean and the exact median of their yearly pay."""
     jobs, job_skills, skills = read_tables(spark, source, "jobs", "job_skills", "skills")
-    paid_links = with_jobs(job_skills, jobs, "salary_year_avg", skill="skill_id")
+    paid_links = with_jobs(job_skills, jobs, "salary_year_avg")
     histogram = materialize(paid_links.groupBy("skill_id", "salary_year_avg").count())
     salary, count = F.col("salary_year_avg"), F.col("count")
 

@@ -8,6 +8,7 @@ from jobmart.functions.text import empty_to_null, strip, words
 from jobmart.operators.components import connected_components
 from jobmart.operators.intermediate import materialize, spread
 from jobmart.operators.joins import lookup, with_group_summary
+from jobmart.plans.model import named_links
 from jobmart.sources.warehouse import Warehouse, read_table, read_tables
 
 # Last words of a company name that state its legal form and do not tell employers apart.
@@ -31,8 +32,7 @@ def unify_skill_spellings(spark: SparkSession, source: str, target: str | None =
         )
     )
 
-    relinked = lookup(job_skills, mapping, "skill_id", "inner", spread_by="job_id")
-    links = relinked.select("job_id", "canonical_id", "canonical_skill").distinct()
+    links = named_links(job_skills, mapping).select("job_id", "canonical_id", "canonical_skill").distinct()
     unified = {
         "skills": mapping.where("skill_id = canonical_id").select("skill_id", "skill"),
         "job_skills": links.select(

@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from typing import NoReturn
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,13 @@ _OPTIONS = {
 }
 
 
+class _Parser(argparse.ArgumentParser):
+    """Keeps a wrong command line, for which argparse exits with 2, from looking like a failed check."""
+
+    def error(self, message: str) -> NoReturn:
+        self.exit(EXIT_CANNOT_RUN, f"{self.format_usage()}{self.prog}: error: {message}\n")
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit code is 2 if data was refused or failed a check, and 1 if the job could not run."""
     options = vars(_parser().parse_args(arguments))
@@ -74,7 +82,7 @@ def _found_fault(job: Callable, result: DataFrame) -> bool:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="jobmart", description="Load, check and analyse scraped job postings.")
+    parser = _Parser(prog="jobmart", description="Load, check and analyse scraped job postings.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")

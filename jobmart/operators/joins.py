@@ -22,10 +22,10 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has few rows per key, without sending a hot key to a single task.
 
-    If either side is within Spark's broadcast limit, this is a plain join. Otherwise the commonest
-    keys of the facts, null included, are salted: their fact rows are scattered by the hash of
-    ``spread_by``, and only their dimension rows are repeated for every salt. Which keys are taken as hot
-    never changes the result, and a retried task salts its rows the same way.
+    If either side is within Spark's broadcast limit, or no key is hot, this is a plain join. Otherwise the
+    hot keys, null included, are salted: their fact rows are scattered by the hash of ``spread_by``, a column
+    that tells those rows apart, and only their dimension rows are repeated for every salt. Which keys are
+    taken as hot never changes the result, and a retried task salts its rows the same way.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
@@ -51,9 +51,12 @@ def rows_of_shared_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> Da
 
 
 def _hot_key_test(facts: DataFrame, keys: list[str]) -> Column | None:
-    """A condition that holds for the commonest keys in a sample, or None if no key repeats in it."""
+    """A condition for the keys that would each fill half a partition or more, going by a sample; else None."""
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(input_bytes(facts), 1)))
     key_hash = F.xxhash64(*keys)
-    counts = facts.select(key_hash.alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
-    commonest = counts.where("count > 1").orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return key_hash.isin([row.key_hash for row in commonest]) if commonest else None
+    counts = facts.select(key_hash.alias("key_hash")).sample(fraction, seed=0).rollup("key_hash").count()
+    commonest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    # A hash is never null, so the row without one is the rollup's total.
+    half_partition = commonest.pop(None, 0) / (2 * shuffle_partitions(facts.sparkSession))
+    hot = [value for value, count in commonest.items() if count > max(half_partition, 1)]
+    return key_hash.isin(hot) if hot else None

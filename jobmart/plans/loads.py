@@ -1,8 +1,8 @@
 """Merging a staged delivery into tables that earlier loads have left.
 
 Each job changes the tables of ``target``. A table that is not there yet starts as a copy of the one in
-``source``, which shares its files, so the stored rows are neither moved nor altered. Pass the same folder
-twice to load in place. Every job can be repeated, also after a stop, without adding anything twice.
+``source``, sharing its files, or else empty. Pass the same folder twice to load in place. Every job can be
+repeated, also after a stop, without adding anything twice.
 """
 
 import logging
@@ -16,34 +16,34 @@ from jobmart.functions.periods import month_label
 from jobmart.operators.combine import absent_rows, union_labelled, upsert
 from jobmart.operators.intermediate import materialize
 from jobmart.plans import model
-from jobmart.schemas import MODEL_TABLES, PRIMARY_KEYS
-from jobmart.sources.warehouse import Warehouse
+from jobmart.schemas import MODEL_TABLES, PRIMARY_KEYS, TABLE_SCHEMAS
+from jobmart.session import run_each
+from jobmart.sources.warehouse import Files, Warehouse
 
 log = logging.getLogger(__name__)
 
 MONTHLY_JOBS = "jobs_by_month"
 
 
-def insert_absent(warehouse: Warehouse, delivered: Mapping[str, DataFrame]) -> None:
-    """Add to the five tables the delivered rows whose key they lack, parents before children."""
-    absent = {
-        name: absent_rows(rows, warehouse.read(name), PRIMARY_KEYS[name]) if warehouse.has(name) else rows
-        for name, rows in delivered.items()
-    }
-    written = warehouse.write_all(absent)
+def insert_absent(warehouse: Warehouse, delivered: Mapping[str, DataFrame]) -> dict[str, Files]:
+    """Add to the five tables the delivered rows whose key they lack, parents before children; return those."""
+    absent = {name: absent_rows(delivered[name], warehouse.read(name), key) for name, key in PRIMARY_KEYS.items()}
+    inserted = warehouse.write_all(absent)
     for name in MODEL_TABLES:
-        warehouse.append({name: written[name]})
+        warehouse.append({name: inserted[name]})
+    return inserted
 
 
 def load_3nf_if_absent(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge staging into the five tables, inserting only absent keys; describe every job afterwards."""
     postings, warehouse = _open_load(spark, source, target, *MODEL_TABLES)
-    known = warehouse.read("jobs").select("job_id", F.lit(False).alias("is_new"))
-    insert_absent(warehouse, model.normalize(materialize(postings.drop("job_type_skills"))))
+    old_jobs = warehouse.read("jobs").withColumn("is_new", F.lit(False))
+    inserted = insert_absent(warehouse, model.normalize(materialize(postings.drop("job_type_skills"))))
+    new_jobs = warehouse.load(inserted["jobs"]).withColumn("is_new", F.lit(True))
 
-    companies, locations, skills, jobs, job_skills = map(warehouse.read, MODEL_TABLES)
-    named = model.with_names(jobs, companies, locations).join(known, "job_id", "left").fillna(True, "is_new")
-    return model.with_link_counts(named, model.named_links(job_skills, skills), "skill_links").select(
+    named = model.with_names(old_jobs.unionByName(new_jobs), warehouse.read("companies"), warehouse.read("locations"))
+    links = model.named_links(warehouse.read("job_skills"), warehouse.read("skills"))
+    return model.with_link_counts(named, links, "skill_links").select(
         "job_id", "is_new", "job_via", "salary_year_avg", "company_name", "location_string", "skill_links"
     )
 
@@ -67,14 +67,16 @@ def sync_job_skills(spark: SparkSession, source: str, target: str | None = None)
     postings = materialize(postings.select("job_id", "job_skills"))
     stored, wanted = warehouse.read("job_skills"), model.job_skills_of(postings)
 
-    inserted = absent_rows(wanted, stored, "id")
-    deleted = absent_rows(stored.join(postings, "job_id", "left_semi"), wanted, "id")
-    changes = union_labelled({"inserted": inserted, "deleted": deleted}, "outcome")
-    changes = materialize(changes.select(*stored.columns, "outcome"))
+    changes = {
+        "inserted": absent_rows(wanted, stored, "id"),
+        "deleted": absent_rows(model.with_jobs(stored, postings), wanted, "id"),
+    }
+    written = run_each(spark, lambda outcome: warehouse.write("job_skills", changes[outcome]), changes)
+    staying = warehouse.write("job_skills", absent_rows(stored, warehouse.load(written["deleted"]), "id"))
+    warehouse.publish({"job_skills": staying.followed_by(written["inserted"])})
 
-    staying = absent_rows(stored, changes.where("outcome = 'deleted'"), "id")
-    warehouse.replace("job_skills", staying.unionByName(changes.where("outcome = 'inserted'").drop("outcome")))
-    return changes
+    changed = union_labelled({outcome: warehouse.load(files) for outcome, files in written.items()}, "outcome")
+    return changed.select(*stored.columns, "outcome")
 
 
 def append_jobs_by_month(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -105,6 +107,7 @@ def _open_load(spark: SparkSession, source: str, target: str | None, *tables: st
     origin, warehouse = Warehouse(spark, source), Warehouse(spark, target)
     postings = model.clean_postings(origin.read("staging_jobs"))
     warehouse.adopt(origin, tables)
+    warehouse.create_if_absent({name: TABLE_SCHEMAS[name] for name in tables})
     return postings, warehouse
 
 

@@ -4,11 +4,11 @@ Unlike the normalized model they keep every country of a location, never have a
 padded and empty skills. Their keys are therefore not all valid; :func:`reconcile_flows` shows where.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.keys import JOB_ID_SQL
-from jobmart.functions.text import quoted_name
+from jobmart.functions.text import clean_items, quoted_name
 from jobmart.operators.combine import differing_keys, union_all, union_labelled
 from jobmart.operators.intermediate import materialize
 from jobmart.plans import model
@@ -26,16 +26,19 @@ def mart_jobs_of(postings: DataFrame) -> DataFrame:
     return model.jobs_of(postings.fillna("", ["company_name", "job_location"]))
 
 
+def mart_job_skills_of(postings: DataFrame) -> DataFrame:
+    """One link per posting and distinct skill, where skills are trimmed of plain spaces only and may be empty."""
+    return model.keyed_links(postings.withColumn("skill", F.explode(_linked_skills())))
+
+
 def marts_of(postings: DataFrame) -> dict[str, DataFrame]:
-    """The five marts of cleaned postings. Only the links trim skills, and only of plain spaces."""
-    as_listed = F.array_compact("job_skills")
-    trimmed = F.array_distinct(F.transform(as_listed, lambda item: F.trim(item)))
+    """The five marts of cleaned postings. The skills mart has the skills exactly as they were listed."""
     return {
         "companies": model.companies_of(postings),
         "locations": model.location_countries_of(postings),
-        "skills": model.keyed_skills(postings.withColumn("skill", F.explode(as_listed))),
+        "skills": model.keyed_skills(postings.withColumn("skill", F.explode(F.array_compact("job_skills")))),
         "jobs": mart_jobs_of(postings),
-        "job_skills": model.keyed_links(postings.withColumn("skill", F.explode(trimmed))),
+        "job_skills": mart_job_skills_of(postings),
     }
 
 
@@ -73,6 +76,11 @@ def reconcile_flows(spark: SparkSession, source: str) -> DataFrame:
     """List the keys on which the marts and the normalized tables, made from the same staging, disagree."""
     postings = materialize(model.clean_postings(read_table(spark, source, "staging_jobs")).drop("job_type_skills"))
     marts, normalized = marts_of(postings), model.normalize(postings)
+    # Links follow from their own posting alone, so most of the largest table need not be built or compared.
+    cleaned_differently = postings.where(_linked_skills() != clean_items("job_skills"))
+    marts["job_skills"] = mart_job_skills_of(cleaned_differently)
+    normalized["job_skills"] = model.job_skills_of(cleaned_differently)
+
     differences = {
         name: differing_keys(marts[name], normalized[name], key).toDF("row_key", "marts_rows", "model_rows")
         for name, key in PRIMARY_KEYS.items()
@@ -85,6 +93,10 @@ def reconcile_flows(spark: SparkSession, source: str) -> DataFrame:
     return union_labelled(differences, "table_name").withColumn("difference", difference)
 
 
+def _linked_skills() -> Column:
+    return F.array_distinct(F.transform(F.array_compact("job_skills"), lambda item: F.trim(item)))
+
+
 def _clean_postings_sql(staging: str) -> str:
     """:func:`jobmart.plans.model.clean_postings` as SQL, the only form in which a catalog keeps a view."""
     columns = [f"ifnull({name}, false) AS {name}" if name in FLAG_COLUMNS else name for name in POSTING_COLUMNS]

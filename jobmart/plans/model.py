@@ -93,13 +93,13 @@ def normalize(postings: DataFrame) -> dict[str, DataFrame]:
 
 
 def named_links(job_skills: DataFrame, skills: DataFrame) -> DataFrame:
-    """The ``job_id`` and ``skill`` name of every link whose skill is stored."""
-    return lookup(job_skills, skills, "skill_id", "inner", spread_by="job_id").select("job_id", "skill")
+    """The links whose skill is stored, with that skill's columns."""
+    return lookup(job_skills, skills, "skill_id", "inner", spread_by="id")
 
 
-def with_jobs(links: DataFrame, jobs: DataFrame, *columns: Column | str, skill: str = "skill") -> DataFrame:
-    """The links whose job is stored, with some of its columns. ``skill`` names the links' other end."""
-    return lookup(links, jobs.select("job_id", *columns), "job_id", "inner", spread_by=skill)
+def with_jobs(links: DataFrame, jobs: DataFrame, *columns: Column | str) -> DataFrame:
+    """The links whose job is stored, with some of its columns."""
+    return lookup(links, jobs.select("job_id", *columns), "job_id", "inner", spread_by="id")
 
 
 def places_by_id(locations: DataFrame) -> DataFrame:

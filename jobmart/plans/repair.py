@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobmart.functions.aggregates import count_of
 from jobmart.operators.combine import union_labelled
 from jobmart.operators.joins import lookup
-from jobmart.plans.model import places_by_id, with_jobs
+from jobmart.plans.model import named_links, places_by_id, with_jobs
 from jobmart.plans.suites import publish_if_keys_hold
 from jobmart.schemas import FOREIGN_KEYS, MODEL_TABLES, PRIMARY_KEYS
 from jobmart.sources.warehouse import Warehouse
@@ -24,11 +24,10 @@ def repair_model(spark: SparkSession, source: str, target: str | None = None) ->
     origin, warehouse = Warehouse(spark, source), Warehouse(spark, target)
     companies, locations, skills, jobs, job_skills = map(origin.read, MODEL_TABLES)
     places = places_by_id(locations)
-    of_known_skills = lookup(job_skills, skills, "skill_id", "left_semi", spread_by="job_id")
     repaired = {
         "locations": places,
         "jobs": _without_dangling(_without_dangling(jobs, places, "location_id"), companies, "company_id"),
-        "job_skills": with_jobs(of_known_skills, jobs, skill="skill_id").select(*job_skills.columns),
+        "job_skills": with_jobs(named_links(job_skills, skills), jobs).select(*job_skills.columns),
     }
     written = {name: origin.files(name) for name in MODEL_TABLES} | warehouse.write_all(repaired)
     publish_if_keys_hold(warehouse, written, PRIMARY_KEYS, FOREIGN_KEYS)

@@ -96,8 +96,7 @@ def posting_facts(jobs: DataFrame, locations: DataFrame, dim_company: DataFrame,
 
 def skill_bridge(job_skills: DataFrame, jobs: DataFrame, dim_skill: DataFrame) -> DataFrame:
     """The ``job_id`` and ``skill_key`` of every link whose job and skill both exist."""
-    keyed = lookup(job_skills, dim_skill, "skill_id", "inner", spread_by="job_id")
-    return model.with_jobs(keyed.select("job_id", "skill_key"), jobs, skill="skill_key")
+    return model.with_jobs(model.named_links(job_skills, dim_skill), jobs).select("job_id", "skill_key")
 
 
 def build_star_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

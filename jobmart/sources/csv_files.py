@@ -66,9 +66,10 @@ def with_source_order(rows: DataFrame, name: str) -> DataFrame:
 
 def _files_by_layout(spark: SparkSession, path: str, max_whole_file_bytes: int) -> dict[_Layout, list[str]]:
     """The non-empty files of each layout. This collects one path per file, as Spark's own file listing does."""
-    lines = spark.read.text(path, lineSep="\n").select("value", "_metadata.*").where(_has_content("value"))
-    blocks = lines.groupBy("file_path", "file_size", "file_block_start").agg(F.first("value").alias("line"))
-    files = blocks.groupBy("file_path", "file_size").agg(F.min_by("line", "file_block_start"))
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    lines = spark.read.text(path, lineSep="\n").select("value", row_id, "_metadata.*")
+    opening_lines = lines.where((F.col("file_block_start") == 0) & _has_content("value"))
+    files = opening_lines.groupBy("file_path", "file_size").agg(F.min_by("value", "row_id"))
     layouts = defaultdict(list)
     for url, size, header in sorted(files.collect()):
         layout = _Layout(header.removeprefix(BYTE_ORDER_MARK), size > max_whole_file_bytes)

@@ -37,7 +37,7 @@ class SharedPath:
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
-        found = self._fs.globStatus(self._path_class(self._path, pattern))
+        found = self._fs.globStatus(self._path_class(glob_escaped(self._uri), pattern))
         # Hadoop returns the matches sorted by name.
         return found[len(found) - 1].getPath().getName() if found else None
 

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from jobmart.errors import ConcurrentWriteError, IntegrityError, MissingInputError
 from jobmart.schemas import TABLE_SCHEMAS
 from jobmart.session import run_each
-from jobmart.sources.files import SharedPath, scratch_folder
+from jobmart.sources.files import SharedPath, glob_escaped, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +43,11 @@ class Files:
     format: str = "parquet"
     rows: int | None = None
 
+    def followed_by(self, more: "Files") -> "Files":
+        """These files together with further written ones that have the same columns."""
+        rows = None if self.rows is None else self.rows + more.rows
+        return replace(self, folders=self.folders + more.folders, rows=rows) if more.rows else self
+
     def without_column(self, name: str) -> "Files":
         """The same files, read without one of their columns."""
         return replace(self, schema=T.StructType([field for field in self.schema if field.name != name]))
@@ -96,7 +101,7 @@ class Warehouse:
     def load(self, files: Files) -> DataFrame:
         """The rows of some files, published or not."""
         options = _FORMAT_OPTIONS.get(files.format, {})
-        return self.spark.read.load(list(files.folders), files.format, files.schema, **options)
+        return self.spark.read.load(list(map(glob_escaped, files.folders)), files.format, files.schema, **options)
 
     def new_folder(self, name: str) -> str:
         """An unused path for the next version of a table or model."""
@@ -150,7 +155,7 @@ class Warehouse:
         schema = stored.schema or self.load(stored).schema
         if _column_types(schema) != _column_types(added.schema):
             raise IntegrityError(f"the rows to add to {name} do not have its columns")
-        return replace(stored, folders=stored.folders + added.folders) if added.rows else stored
+        return stored.followed_by(added)
 
     def _commit(self, tables: Mapping[str, Files], batch: Batch | None) -> None:
         """Add a manifest on top of the latest, unless another job has changed one of the same tables."""

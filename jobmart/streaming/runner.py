@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.errors import MissingInputError
 from jobmart.schemas import TABLE_SCHEMAS
-from jobmart.sources.files import SharedPath
+from jobmart.sources.files import SharedPath, glob_escaped
 from jobmart.sources.warehouse import Batch, Warehouse
 
 
@@ -32,7 +32,8 @@ def read_arrivals(spark: SparkSession, source: str, table: str, pace: Pace) -> D
         raise MissingInputError(f"there is no landing folder {table}.parquet in {source}")
     limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
     # Written as a glob pattern, the path may be a single file as well as a folder.
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).options(**limit).parquet(f"{source}/{{{table}.parquet}}")
+    pattern = f"{glob_escaped(source)}/{{{table}.parquet}}"
+    return spark.readStream.schema(TABLE_SCHEMAS[table]).options(**limit).parquet(pattern)
 
 
 def run_stream(

@@ -44,6 +44,11 @@ def test_a_refused_delivery_exits_with_2(tmp_path, date, code):
     assert main(["ingest_csv_strict", "--csv-path", path]) == code
 
 
+def test_a_wrong_command_line_exits_with_1():
+    with pytest.raises(SystemExit, match="1"):
+        main(["suite_basic"])
+
+
 def test_a_missing_input_exits_with_1(tmp_path, target, caplog):
     assert main(["ingest_csv", "--csv-path", str(tmp_path / "absent.csv"), "--target", target]) == 1
     assert "absent.csv" in caplog.text and not list(tmp_path.iterdir())

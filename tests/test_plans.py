@@ -72,6 +72,12 @@ def test_typing_takes_no_shuffle_and_one_trip_to_python(spark, sample, plan_of):
     assert "Exchange" not in plan and plan.count("EvalPython") == plan.count("ArrowEvalPython") == 1
 
 
+def test_only_a_join_with_a_hot_key_is_salted(spark, sample, as_if_large, plan_of):
+    job_skills, jobs, skills = (read_table(spark, sample, name) for name in ("job_skills", "jobs", "skills"))
+    assert "_salt" in plan_of(model.named_links(job_skills, skills))
+    assert "_salt" not in plan_of(model.with_jobs(job_skills, jobs))
+
+
 def test_a_small_delivery_does_not_shuffle_the_stored_table(spark, sample, awkward, configure, plan_of):
     configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
     delivered, stored = (read_table(spark, folder, "job_skills") for folder in (awkward, sample))

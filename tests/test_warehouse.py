@@ -27,6 +27,12 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, target):
     assert (rows_of(old), rows_of(new)) == ([(0,)], [(1,)])
 
 
+def test_a_folder_name_is_not_read_as_a_pattern(spark, tmp_path):
+    root = str(tmp_path / "run [1] of {2}")
+    Warehouse(spark, root).replace("numbers", spark.range(2))
+    assert read_table(spark, root, "numbers").count() == 2
+
+
 def test_appending_needs_the_same_columns(spark, target):
     warehouse = Warehouse(spark, target)
     for start in (0, 5):
