@@ -44,8 +44,8 @@ def rolling_postings(spark: SparkSession, source: str) -> DataFrame:
     """Give each role a gap-free daily series of postings with trailing 7-day and 28-day totals."""
     dated = read_table(spark, source, "jobs").where("job_posted_date IS NOT NULL")
     daily = dated.groupBy("job_title_short", day_of("job_posted_date").alias("posted_day")).count()
-    roles = dated.select("job_title_short").distinct().withColumn("days", dated.agg(posting_days()).scalar())
-    calendar = roles.select("job_title_short", F.explode("days").alias("posted_day"), F.lit(0).alias("count"))
+    every_day = F.explode(dated.agg(posting_days()).scalar()).alias("posted_day")
+    calendar = dated.select("job_title_short").distinct().select("*", every_day, F.lit(0).alias("count"))
     series = daily.unionByName(calendar).groupBy("job_title_short", "posted_day").agg(F.sum("count").alias("postings"))
 
     # A role has one row per calendar day, so the window does not grow with the number of jobs.

@@ -1,12 +1,18 @@
-"""Estimates from one pass over a table, with summaries of fixed size in place of a shuffle of its values."""
+"""Estimates from one pass over a table, with summaries of fixed size in place of a shuffle of its values.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Every input partition yields a summary, and a very large table has too many for one task to merge. So they
+are merged in two steps, first within shards of the partitions and then across the shards.
+"""
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.periods import month_label, month_start, year_label
 from jobmart.schemas import MONEY
 from jobmart.sources.warehouse import Warehouse, read_table
 
+_PARTITIONS_PER_SHARD = 1_000
+
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
 
@@ -16,7 +22,7 @@ _KLL_SIZE = 2_000
 
 _PROFILED_COLUMNS = ("job_title", "company_name", "job_location")
 # Counts are too high by at most 0.025% of the rows with this many counters. Cutting halfway between 0.4%
-# and 0.5% therefore reports every value above the one and none below the other.
+# and 0.5% therefore reports every value above the one and none below the other, which are at most 250.
 _COUNTERS = 10_000
 _FREQUENT_SHARE = 0.0045
 _MOST_FREQUENT_VALUES = 250
@@ -29,20 +35,21 @@ def monthly_summaries(jobs: DataFrame) -> DataFrame:
         # The sketch would skip empty text, so it is fed hashes.
         return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _HLL_LOG_REGISTERS)
 
-    months = jobs.where("job_posted_date IS NOT NULL").groupBy(month_start("job_posted_date").alias("month"))
-    return months.agg(
+    dated = jobs.where("job_posted_date IS NOT NULL").withColumn("month", month_start("job_posted_date"))
+    shards = _by_shard(dated, "month").agg(
         F.count("*").alias("postings"), sketch("company_id").alias("companies"), sketch("job_title").alias("titles")
     )
+    return _merged_summaries(shards, "month")
 
 
 def period_estimates(summaries: DataFrame) -> DataFrame:
     """Distinct employers and titles for each month, each year and all time, from monthly summaries alone."""
     period = F.explode(F.array(month_label("month"), year_label("month"), F.lit("all")))
-    periods = summaries.withColumn("period", period).groupBy("period")
-    return periods.agg(
-        F.sum("postings").alias("postings"),
-        F.hll_sketch_estimate(F.hll_union_agg("companies")).alias("companies_estimate"),
-        F.hll_sketch_estimate(F.hll_union_agg("titles")).alias("titles_estimate"),
+    return _merged_summaries(summaries.withColumn("period", period), "period").select(
+        "period",
+        "postings",
+        F.hll_sketch_estimate("companies").alias("companies_estimate"),
+        F.hll_sketch_estimate("titles").alias("titles_estimate"),
     )
 
 
@@ -57,25 +64,38 @@ def approx_salary_quantiles(spark: SparkSession, source: str) -> DataFrame:
     # Sketching whole numbers of the smallest unit keeps all 18 digits, which a double would not.
     units_per_whole = 10**MONEY.scale
     units = (F.col("salary_year_avg") * units_per_whole).cast("bigint")
-    paid = read_table(spark, source, "jobs").where("salary_year_avg IS NOT NULL")
-    groups = paid.groupBy("job_title_short", "search_location").agg(
+    group = ["job_title_short", "search_location"]
+    shards = _by_shard(read_table(spark, source, "jobs").where("salary_year_avg IS NOT NULL"), *group).agg(
         F.count("*").alias("salaried"), F.kll_sketch_agg_bigint(units, _KLL_SIZE).alias("sketch")
     )
+    groups = shards.groupBy(*group).agg(
+        F.sum("salaried").alias("salaried"), F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch")
+    )
+
     quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in PERCENTILES]))
     bands = groups.select("*", F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), quantiles)).alias("pct", "units"))
     estimate = (F.col("units").cast("decimal(18,0)") / units_per_whole).cast(MONEY)
-    return bands.select("job_title_short", "search_location", "pct", "salaried", estimate.alias("estimate"))
+    return bands.select(*group, "pct", "salaried", estimate.alias("estimate"))
 
 
 def approx_frequent_values(spark: SparkSession, source: str) -> DataFrame:
     """Find the titles, companies and locations that each fill about half a percent of staging or more."""
-
-    def summary(column: str) -> Column:
-        top = f"approx_top_k({column}, {_MOST_FREQUENT_VALUES}, {_COUNTERS}) FILTER (WHERE {column} IS NOT NULL)"
-        return F.struct(F.lit(column).alias("column_name"), F.count(column).alias("filled"), F.expr(top).alias("top"))
-
-    staging = read_table(spark, source, "staging_jobs")
-    summaries = staging.agg(F.array(*map(summary, _PROFILED_COLUMNS)).alias("columns"))
-    values = summaries.select(F.inline("columns")).select("column_name", "filled", F.inline("top"))
+    cells = read_table(spark, source, "staging_jobs").unpivot([], _PROFILED_COLUMNS, "column_name", "value")
+    shards = _by_shard(cells.where("value IS NOT NULL"), "column_name").agg(
+        F.count("*").alias("filled"), F.expr(f"approx_top_k_accumulate(value, {_COUNTERS})").alias("sketch")
+    )
+    columns = shards.groupBy("column_name").agg(
+        F.sum("filled").alias("filled"), F.expr(f"approx_top_k_combine(sketch, {_COUNTERS})").alias("sketch")
+    )
+    values = columns.selectExpr("*", f"inline(approx_top_k_estimate(sketch, {_MOST_FREQUENT_VALUES}))")
     frequent = values.where(F.col("count") >= F.col("filled") * _FREQUENT_SHARE)
     return frequent.selectExpr("column_name", "item AS frequent_value", "count AS estimate")
+
+
+def _by_shard(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("shard", F.floor(F.spark_partition_id() / _PARTITIONS_PER_SHARD)).groupBy("shard", *keys)
+
+
+def _merged_summaries(summaries: DataFrame, key: str) -> DataFrame:
+    sketches = [F.hll_union_agg(name).alias(name) for name in ("companies", "titles")]
+    return summaries.groupBy(key).agg(F.sum("postings").alias("postings"), *sketches)

@@ -7,7 +7,6 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobmart.errors import IntegrityError, JobmartError
 from jobmart.operators.dedup import key_counts, orphans
+from jobmart.operators.intermediate import small_table
 from jobmart.session import run_each
 
 log = logging.getLogger(__name__)
@@ -24,10 +24,6 @@ TableReader = Callable[[str], DataFrame]
 PASS, FAIL, INFO, ERROR = "PASS", "FAIL", "INFO", "ERROR"
 FAILING_STATUSES = (FAIL, ERROR)
 
-_REPORT_SCHEMA = pa.schema(
-    {"check_name": pa.string(), "table_name": pa.string(), "observed": pa.int64(), "status": pa.string()}
-)
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -126,13 +122,13 @@ def evaluate(spark: SparkSession, read: TableReader, checks: Sequence[Check]) ->
     outcomes = [Outcome(check.name, check.table, observed[check], check.status(observed[check])) for check in checks]
     for outcome in outcomes:
         level = logging.WARNING if outcome.status in FAILING_STATUSES else logging.INFO
-        log.log(level, "%s %s: observed %s", outcome.status, outcome.check_name, outcome.observed)
+        log.log(level, "check %s observed %s: %s", outcome.check_name, outcome.observed, outcome.status)
     return outcomes
 
 
 def report(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
-    """Outcomes as a DataFrame of ``check_name``, ``table_name``, ``observed`` and ``status``."""
-    return spark.createDataFrame(pa.Table.from_pylist([outcome._asdict() for outcome in outcomes], _REPORT_SCHEMA))
+    """Outcomes as a DataFrame."""
+    return small_table(spark, outcomes, "check_name string, table_name string, observed bigint, status string")
 
 
 def require(spark: SparkSession, read: TableReader, checks: Sequence[Check]) -> None:

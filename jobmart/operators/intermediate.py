@@ -1,6 +1,11 @@
 """Sizing and storing intermediate results."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from jobmart.sources.files import checkpoint_root, scratch_folder
 
@@ -25,6 +30,13 @@ def pin_partitions(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """A few local rows as a DataFrame. Made through Arrow, it has a known size and needs no tasks to read."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the inputs that a DataFrame reads. An input of unknown size counts as huge."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -11,7 +11,7 @@ from jobmart.functions.nested import parse_list, to_uniform_json
 from jobmart.functions.scalars import flag_or_null, parse_decimal, parse_timestamp
 from jobmart.functions.text import empty_to_null, is_blank, marker_to_null, quoted_name, strip, text_map
 from jobmart.operators.combine import union_all
-from jobmart.operators.intermediate import spread
+from jobmart.operators.intermediate import small_table, spread
 from jobmart.schemas import FLAG_COLUMNS, MONEY, POSTING_COLUMNS, RECORD_KEY, SALARY_COLUMNS
 from jobmart.sources.csv_files import read_csv, with_source_order
 from jobmart.sources.csv_text import header_of, split_files
@@ -194,7 +194,7 @@ def _describe_columns(staging: DataFrame, columns: dict[str, str], file_counts:
     per_column = per_value.groupBy("place").agg(F.sum("count").alias("non_null"), F.count("*").alias("different"))
 
     headers = [(place, name, file_counts[name]) for place, name in enumerate(columns)]
-    described = staging.sparkSession.createDataFrame(headers, "place int, column_name string, file_count bigint")
+    described = small_table(staging.sparkSession, headers, "place int, column_name string, file_count bigint")
     return described.join(per_column, "place", "left").select(
         "column_name",
         "file_count",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmart.operators.intermediate import small_table
 from jobmart.sources.warehouse import Warehouse
 
 
@@ -10,7 +11,7 @@ def list_tables(spark: SparkSession, source: str) -> DataFrame:
     warehouse = Warehouse(spark, source)
     tables = {name: warehouse.files(name) for name in warehouse.published()}
     rows = [(name, files.format, folder) for name, files in tables.items() for folder in files.folders]
-    return spark.createDataFrame(rows, "table_name string, format string, folder string")
+    return small_table(spark, rows, "table_name string, format string, folder string")
 
 
 def compact_table(spark: SparkSession, source: str, table: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from jobmart.errors import MissingInputError
 from jobmart.functions.aggregates import ordered_list
 from jobmart.operators.combine import union_all
-from jobmart.operators.intermediate import materialize
+from jobmart.operators.intermediate import materialize, small_table
 from jobmart.operators.joins import lookup
 from jobmart.operators.numbering import number_rows
 from jobmart.schemas import struct_of, text_columns
@@ -54,13 +54,17 @@ def with_source_order(rows: DataFrame, name: str) -> DataFrame:
     """Add each row's number in the order of its ``_position``, from 1.
 
     Row ids are consecutive within a block of a file, so shifting each block suffices and nothing is sorted.
+    Only one row per block is collected.
     """
-    stored = materialize(rows).withColumn("_block", F.col("_position.block"))
-    blocks = stored.groupBy("_block").agg(F.min("_position.row_id").alias("first_id"), F.count("*").alias("size"))
-    # This window sees one row per block of a file, not one per record.
-    rows_before = F.sum("size").over(Window.orderBy("_block")) - F.col("size")
-    shifts = materialize(blocks.select("_block", (rows_before + 1 - F.col("first_id")).alias("_shift")))
-    shifted = lookup(stored, shifts, "_block", "inner", spread_by="_position")
+    stored = materialize(rows).withColumn("_block", F.xxhash64("_position.block"))
+    blocks = stored.groupBy("_position.block", "_block").agg(F.min("_position.row_id"), F.count("*"))
+    shifts, next_number = {}, 1
+    for _, block, first_id, size in sorted(blocks.collect()):
+        shifts[block] = next_number - first_id
+        next_number += size
+
+    table = small_table(rows.sparkSession, shifts.items(), "_block bigint, _shift bigint")
+    shifted = lookup(stored, table, "_block", "inner", spread_by="_position")
     return shifted.withColumn(name, F.col("_position.row_id") + F.col("_shift")).drop("_block", "_shift")
 
 
@@ -82,16 +86,18 @@ def _read_layout(spark: SparkSession, paths: list[str], layout: _Layout, wanted:
     if layout.is_large:
         records = _read_in_blocks(spark, paths)
     else:
-        records = _read_whole(spark, paths, len(names) or 1, "\r\n" if layout.header.endswith("\r") else "\n")
+        records = _read_whole(spark, paths, names, "\r\n" if layout.header.endswith("\r") else "\n")
     cells = [F.get("fields", names.index(name)).alias(name) for name in wanted if name in names]
     return records.select("_position", *cells)
 
 
-def _read_whole(spark: SparkSession, paths: list[str], width: int, line_end: str) -> DataFrame:
-    """Naming the line end stops Spark's parser from rewriting the line breaks inside quoted fields."""
-    schema = struct_of(text_columns(*(f"_c{place}" for place in range(width))))
+def _read_whole(spark: SparkSession, paths: list[str], names: list[str], line_end: str) -> DataFrame:
+    """Read each file in one task. Naming the line end keeps Spark from rewriting line breaks inside quotes."""
+    suit_a_schema = names and all(map(str.isidentifier, names)) and len(set(map(str.lower, names))) == len(names)
+    columns = names if suit_a_schema else [f"_c{place}" for place in range(len(names) or 1)]
+    schema = struct_of(text_columns(*columns))
     records = spark.read.csv(paths, schema, header=True, escape='"', multiLine=True, lineSep=line_end)
-    return records.select(_position(), F.array(schema.names).alias("fields"))
+    return records.select(_position(), F.array(columns).alias("fields"))
 
 
 def _read_in_blocks(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -12,11 +12,11 @@ A table that no manifest lists is looked for at ``root/<name>.parquet``, so a fo
 is a warehouse too.
 """
 
+import dataclasses
 import json
 import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 _FORMAT_OPTIONS = {"json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Files:
     """Where the content of a table lies. ``rows`` is known for files that this run has written."""
 
@@ -46,11 +46,12 @@ class Files:
     def followed_by(self, more: "Files") -> "Files":
         """These files together with further written ones that have the same columns."""
         rows = None if self.rows is None else self.rows + more.rows
-        return replace(self, folders=self.folders + more.folders, rows=rows) if more.rows else self
+        return dataclasses.replace(self, folders=self.folders + more.folders, rows=rows) if more.rows else self
 
     def without_column(self, name: str) -> "Files":
         """The same files, read without one of their columns."""
-        return replace(self, schema=T.StructType([field for field in self.schema if field.name != name]))
+        kept = T.StructType([field for field in self.schema if field.name != name])
+        return dataclasses.replace(self, schema=kept)
 
 
 class Batch(NamedTuple):
@@ -96,7 +97,7 @@ class Warehouse:
     def read_as_found(self, name: str) -> DataFrame:
         """A table with the columns that its files really have, so that a missing one is noticed."""
         files = self.files(name)
-        return self.load(files if name in self._manifest["tables"] else replace(files, schema=None))
+        return self.load(files if name in self._manifest["tables"] else dataclasses.replace(files, schema=None))
 
     def load(self, files: Files) -> DataFrame:
         """The rows of some files, published or not."""

@@ -3,12 +3,13 @@
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
 from jobmart.analytics import sketches
 from jobmart.sources.warehouse import read_table
-from tests.support import rows_of, table_rows, write_tables
+from tests.support import rows_of, table_rows, write_parquet
 
 
 @pytest.fixture(scope="module")
@@ -27,11 +28,16 @@ def varied(tmp_path_factory) -> str:
         }
         for number, title in enumerate(titles)
     ]
-    return write_tables(tmp_path_factory.mktemp("varied"), jobs=rows, staging_jobs=rows)
+    folder = tmp_path_factory.mktemp("varied")
+    for table, part in product(("jobs", "staging_jobs"), range(5)):
+        write_parquet(folder / f"{table}.parquet" / f"{part}.parquet", table, rows[part::5])
+    return str(folder)
 
 
 @pytest.fixture(params=["sample", "awkward", "empty", "varied"])
-def source(request) -> str:
+def source(request, monkeypatch) -> str:
+    """Each data set in turn, with shards so small that five files make several."""
+    monkeypatch.setattr(sketches, "_PARTITIONS_PER_SHARD", 2)
     return request.getfixturevalue(request.param)
 
 
