@@ -28,3 +28,9 @@ JOB_ID_SQL = composite_key_sql("job_title", "company_name", "job_posted_date")
 def job_id() -> Column:
     """The key of the posting in the current row."""
     return F.expr(JOB_ID_SQL)
+
+
+def row_hash(*columns: Column | str) -> Column:
+    """A 64-bit stand-in for plain values, to compare rows without shuffling them. Null equals only null."""
+    # Hashing skips nulls, so where they are is hashed as well.
+    return F.xxhash64(*columns, *map(F.isnull, columns))

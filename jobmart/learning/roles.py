@@ -53,7 +53,7 @@ def train_role_model(examples: DataFrame) -> PipelineModel:
     ]
     vocabulary, roles, classifier = Pipeline(stages=stages).fit(weighted).stages
     naming = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=roles.labelsArray[0])
-    return PipelineModel([vocabulary, classifier, naming])
+    return PipelineModel([vocabulary, classifier.setRawPredictionCol("").setProbabilityCol(""), naming])
 
 
 def with_predicted_role(postings: DataFrame, model: PipelineModel) -> DataFrame:

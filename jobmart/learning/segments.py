@@ -3,7 +3,7 @@
 import logging
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,12 @@ from jobmart.sources.warehouse import read_tables
 
 log = logging.getLogger(__name__)
 
-_MAX_ITERATIONS = 12
+_ITERATIONS_PER_SPLIT = 5
 _REPORTED_SKILLS = 5
 
 
 def skill_profile_segments(spark: SparkSession, source: str, segments: int = 8) -> DataFrame:
-    """Divide the jobs that have skills into segments by k-means; log each one's size and commonest skills."""
+    """Divide the jobs that have skills into segments by bisecting k-means; log their sizes and commonest skills."""
     jobs, job_skills = read_tables(spark, source, "jobs", "job_skills")
     skill_set = F.sort_array(F.collect_set("skill_id"))
     linked = job_skills.groupBy("job_id").agg(skill_set.alias("items"), F.count("*").alias("skill_count"))
@@ -30,10 +30,9 @@ def skill_profile_segments(spark: SparkSession, source: str, segments: int = 8)
         return profiles.select("job_id", "skill_count", F.lit(0).alias("segment"))
 
     coordinates = CountVectorizer(inputCol="items", outputCol="features", binary=True)
-    # Seeds are drawn at random from the distinct sets. Seeding by distance would pick the few very long lists,
-    # which then stay alone in their segments.
-    clustering = KMeans(
-        k=segments, initMode="random", weightCol="weight", predictionCol="segment", maxIter=_MAX_ITERATIONS, seed=0
+    # Plain k-means starts from single jobs, and so leaves segments empty or holding one very long list.
+    clustering = BisectingKMeans(
+        k=segments, weightCol="weight", predictionCol="segment", maxIter=_ITERATIONS_PER_SPLIT, seed=0
     )
     model = Pipeline(stages=[coordinates, clustering]).fit(materialize(weighted_baskets(profiles)))
     segmented = materialize(model.transform(profiles).drop("features"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions.aggregates import count_of
+from jobmart.functions.keys import row_hash
 from jobmart.operators.intermediate import reads_little
 
 
@@ -52,12 +53,10 @@ def differing_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     Neither table may hold a row twice. Only hashes are shuffled: those of a row on both sides cancel out.
     """
-    # Hashing skips nulls, so where they are is hashed as well.
-    row_hash = F.xxhash64(*left.columns, *map(F.isnull, left.columns))
     sides = union_labelled({"left": left, "right": right}, "_side")
     per_key = sides.groupBy(key).agg(
         count_of("_side", "left").alias("left_rows"),
         count_of("_side", "right").alias("right_rows"),
-        F.bit_xor(row_hash).alias("_unmatched"),
+        F.bit_xor(row_hash(*left.columns)).alias("_unmatched"),
     )
     return per_key.where("_unmatched != 0").drop("_unmatched")

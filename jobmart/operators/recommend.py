@@ -77,8 +77,12 @@ class Recommender:
             rows = pc.index_in(items.flatten(), candidates).fill_null(len(candidates)).to_numpy()
             for basket, row in zip(pc.list_parent_indices(items).to_numpy(), rows, strict=True):
                 scores[basket] += affinities[row]
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-            allowed = np.isfinite(np.take_along_axis(scores, best, axis=1))
+            best, each = np.empty((len(items), count), int), np.arange(len(items))
+            for place in range(count):
+                top = scores.argmax(axis=1)
+                best[:, place] = np.where(np.isfinite(scores[each, top]), top, -1)
+                scores[each, top] = -np.inf
+            allowed = best >= 0
             return pa.ListArray.from_arrays(np.append(0, allowed.sum(axis=1).cumsum()), candidates.take(best[allowed]))
 
         @F.arrow_udf("array<string>")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.aggregates import commonest, count_of
-from jobmart.functions.keys import job_id
+from jobmart.functions.keys import job_id, row_hash
 from jobmart.functions.nested import flatten_groups, json_groups
 from jobmart.functions.text import clean_items
 from jobmart.operators.combine import union_labelled
@@ -24,15 +24,21 @@ def dropped_postings_audit(spark: SparkSession, source: str) -> DataFrame:
     ``kind`` is ``exact`` for a true copy, ``changed`` for another version of the same posting, and
     ``collision`` for a different title or company that merely joins to the same key text.
     """
-    staging = read_table(spark, source, "staging_jobs")
-    rows = staging.select(job_id().alias("job_id"), "src_ord", F.struct(*POSTING_COLUMNS).alias("own"))
+    content = [F.to_json(name) if name == "job_skills" else name for name in POSTING_COLUMNS]
+    compared = F.struct(
+        row_hash("job_title", "company_name").alias("names"), row_hash(*content).alias("content"), "job_skills"
+    )
+    rows = read_table(spark, source, "staging_jobs").select(job_id().alias("job_id"), "src_ord", compared.alias("own"))
     winners = first_per_key(rows, ["job_id"], ["src_ord"]).toDF("job_id", "winner_src_ord", "winner")
     losers = lookup(rows, winners, "job_id", "inner", spread_by="src_ord").where("src_ord != winner_src_ord")
 
     own, winner = F.col("own"), F.col("winner")
-    same_posting = own.job_title.eqNullSafe(winner.job_title) & own.company_name.eqNullSafe(winner.company_name)
-    kind = F.when(~same_posting, "collision").when(own == winner, "exact").otherwise("changed")
-    lost = F.array_except(clean_items(own.job_skills), clean_items(winner.job_skills))
+    kind = (
+        F.when(own["names"] != winner["names"], "collision")
+        .when(own["content"] == winner["content"], "exact")
+        .otherwise("changed")
+    )
+    lost = F.array_except(clean_items(own["job_skills"]), clean_items(winner["job_skills"]))
     return losers.select(
         "src_ord", "job_id", "winner_src_ord", kind.alias("kind"), F.size(lost).cast("bigint").alias("lost_skills")
     )
