@@ -23,7 +23,7 @@ SALARY_MODEL = "salary_model"
 
 _CATEGORIES = ("job_title_short", "search_location", "job_schedule_type", *FLAG_COLUMNS)
 # With this few terms the regression is solved exactly from one pass over the jobs, without iterating.
-_VOCABULARY_SIZE = 2_000
+_VOCABULARY_SIZE = 1_000
 # Each term's effect is shrunk as if this many further jobs had shown it to have none.
 _PRIOR_JOBS = 4.0
 # Pay beyond these shares of the jobs is mostly mistyped, and is pulled in before learning.
@@ -32,7 +32,7 @@ _LOG_PAY_RANGE = (math.log(10.0**-MONEY.scale), math.log(10.0 ** (MONEY.precisio
 
 
 def salary_estimates(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Learn yearly pay from role, title, country, terms and skills, store the model, and estimate every job's."""
+    """Learn yearly pay from role, title, country, flags and skills, store the model, and estimate every job's."""
     described = _with_terms(*read_tables(spark, source, "jobs", "job_skills"))
     salary = F.col("salary_year_avg").cast("double")
     jobs = materialize(described.select("job_id", "terms", salary.alias("salary"), subset(salary > 0).alias("subset")))
