@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from jobmart.analytics.hiring import REPOST_GAP
 from jobmart.functions.periods import interval, time_slot
 from jobmart.operators.components import connected_components
-from jobmart.operators.intermediate import materialize, spread
+from jobmart.operators.intermediate import materialize
 from jobmart.operators.itemsets import item_sets
 from jobmart.operators.joins import lookup, rows_of_shared_keys, with_group_summary
-from jobmart.operators.similar_sets import CORE, cores_of, jaccard, spares_fit
+from jobmart.operators.similar_sets import HUB, costs_fit, hubs_of, jaccard
 from jobmart.sources.warehouse import read_tables
 
 # Shorter lists of skills agree too often by chance to say anything about two employers' postings.
@@ -24,7 +24,7 @@ def similar_postings(spark: SparkSession, source: str) -> DataFrame:
     # Numbers stand in for the text ids, so that aggregates are hashed rather than sorted. Storing fixes them.
     postings = materialize(comparable.withColumn("posting", F.monotonically_increasing_id()))
 
-    partners = _partners_elsewhere(cores_of(spread(postings), "posting", keep=["company"]))
+    partners = _partners_elsewhere(hubs_of(postings, "posting", keep=["company"]))
     matched = materialize(postings.join(partners, "posting"))
     others = postings.selectExpr("posting AS partner", "job_id AS similar_job_id", "items AS their_items")
     return lookup(matched, others, "partner", "inner", spread_by="posting").select(
@@ -45,8 +45,8 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     reposted = rows_of_shared_keys(titled, ["vacancy"], "job_id")
     postings = materialize(reposted.join(_skill_sets(job_skills), "job_id"))
 
-    cores = cores_of(spread(postings), "job_id", keep=["time"], within=["vacancy"])
-    links = _links_in_time(materialize(rows_of_shared_keys(cores, CORE, "job_id")))
+    hubs = hubs_of(postings, "job_id", keep=["time"], within=["vacancy"])
+    links = _links_in_time(materialize(rows_of_shared_keys(hubs, HUB, "job_id")))
     components = connected_components(links).withColumnRenamed("node", "job_id")
 
     linked = materialize(components.join(postings.select("job_id", "time"), "job_id"))
@@ -62,13 +62,13 @@ def _skill_sets(job_skills: DataFrame) -> DataFrame:
     return item_sets(job_skills.withColumn("skill", F.xxhash64("skill_id")), "job_id", "skill")
 
 
-def _partners_elsewhere(cores: DataFrame) -> DataFrame:
+def _partners_elsewhere(hubs: DataFrame) -> DataFrame:
     """One similar ``partner`` at another company for each ``posting`` that has any.
 
-    Any crowd of postings at a core is represented by two, from its least and its greatest company: if the
+    Any crowd of postings at a hub is represented by two, from its least and its greatest company: if the
     crowd has a posting of another company than some given one, then one of these two is such a posting.
     """
-    crowds = cores.groupBy(*CORE, F.col("spare").alias("their_spare")).agg(
+    crowds = hubs.groupBy(*HUB, F.col("cost").alias("their_cost")).agg(
         F.min("company").alias("least_company"),
         F.min_by("posting", "company").alias("of_least"),
         F.max("company").alias("greatest_company"),
@@ -77,22 +77,22 @@ def _partners_elsewhere(cores: DataFrame) -> DataFrame:
     partner = F.expr(
         "CASE WHEN company != least_company THEN of_least WHEN company != greatest_company THEN of_greatest END"
     )
-    met = lookup(cores, crowds, CORE, "inner", spread_by="posting").where(spares_fit("their_spare"))
+    met = lookup(hubs, crowds, HUB, "inner", spread_by="posting").where(costs_fit("their_cost"))
     return met.where(partner.isNotNull()).groupBy("posting").agg(F.min(partner).alias("partner"))
 
 
-def _links_in_time(cores: DataFrame) -> DataFrame:
+def _links_in_time(hubs: DataFrame) -> DataFrame:
     """A few edges per posting that connect the same groups as all similar pairs close in time would.
 
-    Time is cut into slots as long as the allowed gap. Among its matches at a core, a posting links to the
+    Time is cut into slots as long as the allowed gap. Among its matches at a hub, a posting links to the
     first of its own slot and, if near enough, to the last of the slot before and the first of the slot after.
     """
-    slotted = cores.withColumn("slot", time_slot("time", REPOST_GAP))
+    slotted = hubs.withColumn("slot", time_slot("time", REPOST_GAP))
     posting = F.struct("time", "job_id")
-    ends = slotted.groupBy(*CORE, "spare", "slot").agg(F.min(posting).alias("first"), F.max(posting).alias("last"))
+    ends = slotted.groupBy(*HUB, "cost", "slot").agg(F.min(posting).alias("first"), F.max(posting).alias("last"))
     anchors = ends.selectExpr(
-        *CORE, "spare AS their_spare", "stack(3, slot, first, slot - 1, first, slot + 1, last) AS (slot, anchor)"
+        *HUB, "cost AS their_cost", "stack(3, slot, first, slot - 1, first, slot + 1, last) AS (slot, anchor)"
     )
-    met = lookup(slotted, anchors, [*CORE, "slot"], "inner", spread_by="job_id")
+    met = lookup(slotted, anchors, [*HUB, "slot"], "inner", spread_by="job_id")
     near = F.abs(F.col("time") - F.col("anchor.time")) <= interval(REPOST_GAP)
-    return met.where(spares_fit("their_spare") & near).selectExpr("job_id AS a", "anchor.job_id AS b").where("a != b")
+    return met.where(costs_fit("their_cost") & near).selectExpr("job_id AS a", "anchor.job_id AS b").where("a != b")

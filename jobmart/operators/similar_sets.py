@@ -1,11 +1,17 @@
 """An exact index of sets that share at least four fifths of the items that either has.
 
-Two sets are that similar exactly when they have a common subset, a *core*, that is at least four times as
-large as what the two have to spare beyond it. Grouping by core therefore finds similar sets with
-aggregates alone: any number of sets can meet at one core without being paired up.
-
-A short set can spare at most two items, so all its cores are listed. A long set has too many cores for
-that, and gets only those at which it really meets another set.
+Sets meet at *hubs*. A hub is any set of items, and a set's *cost* there is 4 for each item that it has beyond
+the hub plus 5 for each that it lacks. Two sets whose costs add up to no more than the hub's size are similar.
+Grouping by hub therefore finds similar sets with aggregates alone, however many meet at one hub.
+
+It remains to send every two similar sets to some hub at which they fit:
+
+- They always fit at their intersection. A short set is at most two items larger than that, so it simply goes
+  to all such subsets of itself.
+- A long set has too many subsets. It is compared with the few sets that share a *signature* of rare items with
+  it, and goes to its intersection with each similar one.
+- A signature is crowded when some set has a great many near copies. Those are not compared: one is picked as
+  a pivot, and the others go to all hubs between themselves and the pivot.
 """
 
 from collections.abc import Sequence
@@ -20,37 +26,42 @@ from jobmart.operators.intermediate import materialize
 from jobmart.operators.itemsets import combinations
 from jobmart.operators.joins import lookup
 
-SHARED_PER_SPARE = 4
-# A core is identified by two independent 64-bit hashes, which sort and shuffle faster than its items.
-CORE = ("core_hash_1", "core_hash_2")
+# A hub is identified by two independent 64-bit hashes, which sort and shuffle faster than its items.
+HUB = ("hub_hash_1", "hub_hash_2")
 
-_MAX_LISTED_SPARE = 2
-# The least size at which a set can spare more items than are listed.
-_LONG_SET = (_MAX_LISTED_SPARE + 1) * (SHARED_PER_SPARE + 1)
-# Long sets are compared only if they share this many rare items. From _HUGE_SET on that would take
-# thousands of signatures per set, and one shared item has to do.
+_EXTRA_COST, _MISSING_COST = 4, 5
+_MAX_SHORT_SPARE = 2
+# The least size at which a set can be more than _MAX_SHORT_SPARE items larger than an intersection.
+_LONG_SET = (_MAX_SHORT_SPARE + 1) * _MISSING_COST
+# From _HUGE_SET on, signatures of several items would run into thousands per set, and one item has to do.
 _SIGNATURE_ITEMS = 4
 _HUGE_SET = 65
 _RANKED_ITEMS = 1_000
+_CROWDED_SIGNATURE_SETS = 200
+# A near copy differs from its pivot in at most this many items, and so has at most 256 hubs on the way to it.
+_MAX_COPY_CHANGES = 8
 
 
-def cores_of(rows: DataFrame, key: str, keep: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """One row for every core of each row's sorted, distinct, non-empty ``items``, which are bigints.
+def hubs_of(rows: DataFrame, key: str, keep: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """One row for every hub of each row's ``items``, a sorted, distinct, non-empty list of bigints.
 
-    It has ``key``, the ``keep`` and ``CORE`` columns, ``core_size``, and ``spare``, the number of items
-    outside the core. Two rows are similar exactly when they meet at some core where :func:`spares_fit`. Rows
-    that differ in a ``within`` column never meet. ``rows`` is read several times and should be materialized.
+    It has ``key``, the ``keep`` and ``HUB`` columns, ``hub_size`` and ``cost``. Two rows are similar exactly
+    when they meet at some hub where :func:`costs_fit`. Rows that differ in a ``within`` column never meet.
+    ``rows`` is read several times and should be materialized.
     """
-    listed = [_listed_cores(rows, spare) for spare in range(1, _MAX_LISTED_SPARE + 1)]
-    cored = union_all([rows.withColumn("core", F.col("items")), *listed, _met_cores(rows, key, within)])
-    hashes = [F.xxhash64(F.lit(name), *within, "core").alias(name) for name in CORE]
-    sizes = F.size("core").alias("core_size"), (F.size("items") - F.size("core")).alias("spare")
-    return materialize(cored.select(key, *keep, *hashes, *sizes))
+    visits = [
+        rows.withColumn("hub", F.col("items")),
+        *(_subset_hubs(rows, spare) for spare in range(1, _MAX_SHORT_SPARE + 1)),
+    ]
+    subsets = union_all(visits).withColumn("cost", _EXTRA_COST * (F.size("items") - F.size("hub")))
+    hashes = [F.xxhash64(F.lit(name), *within, "hub").alias(name) for name in HUB]
+    hubs = union_all([subsets, _long_set_hubs(rows, key, within)])
+    return materialize(hubs.select(key, *keep, *hashes, F.size("hub").alias("hub_size"), "cost"))
 
 
-def spares_fit(other_spare: str) -> Column:
-    """Whether a row of :func:`cores_of` is similar to a set at its core that spares ``other_spare`` items."""
-    return (F.col("spare") + F.col(other_spare)) * SHARED_PER_SPARE <= F.col("core_size")
+def costs_fit(other_cost: str) -> Column:
+    """Whether a row of :func:`hubs_of` is similar to the sets that have ``other_cost`` at its hub."""
+    return F.col("cost") + F.col(other_cost) <= F.col("hub_size")
 
 
 def jaccard(left: Column | str, right: Column | str) -> Column:
@@ -58,40 +69,52 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
 
 
-def _most_spare(items: str) -> Column:
-    return F.floor(F.size(items) / (SHARED_PER_SPARE + 1)).cast("int")
+def _most_spare() -> Column:
+    """How many of its ``items`` a set can have that a similar set lacks."""
+    return F.floor(F.size("items") / _MISSING_COST).cast("int")
 
 
 def _may_resemble(size: int) -> Column:
     """Whether ``items`` is large enough to be similar to a set of the given size."""
-    return F.size("items") * (SHARED_PER_SPARE + 1) >= size * SHARED_PER_SPARE
+    return F.size("items") * _MISSING_COST >= size * _EXTRA_COST
 
 
-def _listed_cores(rows: DataFrame, spare: int) -> DataFrame:
+def _subset_hubs(rows: DataFrame, spare: int) -> DataFrame:
     """Each short set that can spare so many items, less every choice of them."""
-    able = rows.where(_most_spare("items").between(spare, _MAX_LISTED_SPARE))
-    core = reduce(F.array_remove, (F.col("combination")[place] for place in range(spare)), F.col("items"))
-    return combinations(able, "items", spare).withColumn("core", core).drop("combination")
+    able = rows.where(_most_spare().between(spare, _MAX_SHORT_SPARE))
+    hub = reduce(F.array_remove, (F.col("combination")[place] for place in range(spare)), F.col("items"))
+    return combinations(able, "items", spare).withColumn("hub", hub).drop("combination")
 
 
-def _met_cores(rows: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
-    """For every two different similar sets of which one is long, the rows of both with the intersection."""
+def _long_set_hubs(rows: DataFrame, key: str, within: Sequence[str]) -> DataFrame:
+    """The hubs at which a long set meets the sets similar to it. They are worked out once per distinct set."""
     eligible = rows.where(_may_resemble(_LONG_SET))
-    sets = eligible.select(*within, "items").distinct().withColumn("ranked", _rarest_first(eligible))
-    signed = union_all(
-        _signatures(sets.where(chosen), length)
-        for chosen, length in [(F.size("items") < _HUGE_SET, _SIGNATURE_ITEMS), (_may_resemble(_HUGE_SET), 1)]
-    )
-    long_sets, partners = signed.where(F.size("items") >= _LONG_SET), signed.withColumnRenamed("items", "other")
-    # Spark's size estimate overlooks how signatures multiply the rows, so it must not broadcast them.
-    candidates = lookup(long_sets, partners.hint("merge"), [*within, "signature"], "inner", spread_by="items")
-
-    core = F.array_intersect("items", "other")
-    spare = F.size("items") + F.size("other") - 2 * F.size(core)
-    is_larger = F.expr("(size(items), items) > (size(other), other)")
-    similar = candidates.where(is_larger & (spare * SHARED_PER_SPARE <= F.size(core)))
-    cores = similar.select(*within, core.alias("core"), F.explode(F.array("items", "other")).alias("items"))
-    return lookup(eligible, materialize(cores.distinct()), [*within, "items"], "inner", spread_by=key)
+    signed, bucket = materialize(_signed_sets(eligible, within)), [*within, "signature"]
+
+    # Chosen by hash, the pivot most likely belongs to the largest family of near copies under its signature.
+    pivot = F.min_by("items", F.xxhash64("items")).alias("pivot")
+    sizes = signed.groupBy(*bucket).agg(F.count("*").alias("sets"), pivot)
+    pivots = sizes.where(F.col("sets") >= _CROWDED_SIGNATURE_SETS)
+    if pivots.isEmpty():
+        visits = _hubs_of_compared_sets(signed.withColumn("is_copy", F.lit(False)), within)
+    else:
+        members = lookup(signed, pivots, bucket, spread_by="items").withColumn("changes", _toggled("items", "pivot"))
+        is_copy = F.isnotnull("pivot") & (F.size("changes") <= _MAX_COPY_CHANGES)
+        members = materialize(members.select(*bucket, "items", "changes", is_copy.alias("is_copy")))
+        visits = union_all([_hubs_of_compared_sets(members, within), _hubs_towards_pivots(members, within)])
+
+    extra, missing = F.size(F.array_except("items", "hub")), F.size(F.array_except("hub", "items"))
+    costed = visits.distinct().withColumn("cost", _EXTRA_COST * extra + _MISSING_COST * missing)
+    return lookup(eligible, costed, [*within, "items"], "inner", spread_by=key)
+
+
+def _signed_sets(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each distinct set, once for every ``signature`` that it has."""
+    # The sets are few enough for Spark to put in one task, but their signatures are not.
+    sets = rows.select(*within, "items").distinct().repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    sets = sets.withColumn("ranked", _rarest_first(rows))
+    ordinary, huge = sets.where(F.size("items") < _HUGE_SET), sets.where(_may_resemble(_HUGE_SET))
+    return union_all([_signatures(ordinary, _SIGNATURE_ITEMS), _signatures(huge, 1)])
 
 
 def _rarest_first(rows: DataFrame) -> Column:
@@ -104,9 +127,38 @@ def _rarest_first(rows: DataFrame) -> Column:
 def _signatures(sets: DataFrame, length: int) -> DataFrame:
     """Combinations of each set's rarest items, of which similar sets share at least one.
 
-    A set that can spare ``s`` items has the ``k`` rarest items of any core among its own ``s + k`` rarest
-    (the adaptive prefix filter of Wang, Li and Feng, 2012).
+    A set that can spare ``s`` items has the ``k`` rarest items of such an intersection among its own ``s + k``
+    rarest (the adaptive prefix filter of Wang, Li and Feng, 2012).
     """
-    rarest = sets.withColumn("ranked", F.slice("ranked", 1, _most_spare("items") + length))
+    rarest = sets.withColumn("ranked", F.slice("ranked", 1, _most_spare() + length))
     signed = combinations(rarest, "ranked", length).withColumn("signature", F.xxhash64("combination"))
     return signed.drop("ranked", "combination")
+
+
+def _hubs_of_compared_sets(members: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The intersection of a long set and each similar set under its signature, unless both are near copies."""
+    long_sets = members.where(F.size("items") >= _LONG_SET)
+    # A near copy is offered only to the sets that are not; any other set is offered to both kinds.
+    offered_to = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("is_copy")))).alias("is_copy")
+    others = members.select(*within, "signature", offered_to, F.col("items").alias("other"))
+    # A set that repeats under each signature compresses so well that Spark would misjudge it fit to broadcast.
+    pairs = lookup(long_sets, others.hint("merge"), [*within, "signature", "is_copy"], "inner", spread_by="items")
+
+    hub = F.array_intersect("items", "other")
+    is_larger = F.expr("(size(items), items) > (size(other), other)")
+    is_similar = _EXTRA_COST * (F.size("items") + F.size("other")) <= (_EXTRA_COST + _MISSING_COST) * F.size(hub)
+    both = F.explode(F.array("items", "other")).alias("items")
+    return pairs.where(is_larger & is_similar).select(*within, both, hub.alias("hub"))
+
+
+def _hubs_towards_pivots(members: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each near copy with any of its changes undone. Two similar ones fit where only their shared changes stay."""
+    copies = members.where("is_copy").select(*within, "items", "changes").distinct()
+    choices = copies.withColumn("choice", F.expr("explode(sequence(0, shiftleft(1, size(changes)) - 1))"))
+    undone = F.filter("changes", lambda _, place: F.bit_get("choice", place) == 1)
+    return choices.select(*within, "items", _toggled("items", undone).alias("hub"))
+
+
+def _toggled(items: Column | str, others: Column | str) -> Column:
+    """The sorted items that are in exactly one of two sets."""
+    return F.sort_array(F.concat(F.array_except(items, others), F.array_except(others, items)))

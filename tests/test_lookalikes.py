@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobmart.analytics.lookalikes import near_duplicate_groups, similar_postings
 from jobmart.analytics.spellings import company_name_groups
-from jobmart.operators.similar_sets import CORE, cores_of, spares_fit
+from jobmart.operators.similar_sets import HUB, costs_fit, hubs_of
 from tests.brute_force import are_similar, linked_groups, skill_sets
 from tests.support import assert_same_rows, md5, rows_of, table_rows, write_tables
 
@@ -41,12 +41,14 @@ def crowded(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("crowded"), jobs=jobs, job_skills=links)
 
 
-def test_sets_meet_at_a_core_exactly_when_they_are_similar(spark):
+@pytest.mark.parametrize("crowded_from", [2, 5, 1_000])
+def test_sets_meet_at_a_hub_exactly_when_they_are_similar(spark, monkeypatch, crowded_from):
+    monkeypatch.setattr("jobmart.operators.similar_sets._CROWDED_SIGNATURE_SETS", crowded_from)
     sets = varied_sets(random.Random(1))
     rows = spark.createDataFrame(list(enumerate(map(sorted, sets))), "id int, items array<bigint>")
-    cores = cores_of(rows, "id", keep=[])
-    others = cores.select(*CORE, F.col("id").alias("other"), F.col("spare").alias("other_spare"))
-    met = cores.join(others, list(CORE)).where(spares_fit("other_spare") & (F.col("id") < F.col("other")))
+    hubs = hubs_of(rows, "id", keep=[])
+    others = hubs.select(*HUB, F.col("id").alias("other"), F.col("cost").alias("other_cost"))
+    met = hubs.join(others, list(HUB)).where(costs_fit("other_cost") & (F.col("id") < F.col("other")))
     expected = [(a, b) for a, b in combinations(range(len(sets)), 2) if are_similar(sets[a], sets[b])]
     assert_same_rows(met.select("id", "other").distinct(), expected)
 
@@ -122,6 +124,18 @@ def test_near_duplicate_groups_of_one_crowded_vacancy(spark, crowded):
     assert_duplicates_grouped(spark, crowded)
 
 
+def test_thousands_of_different_near_copies_of_a_long_list_are_not_paired_up(spark, tmp_path):
+    """Comparing them under each signature that they share would take billions of steps."""
+    jobs, links = [], []
+    for number in range(6_000):
+        job = f"{number:04d}"
+        jobs.append({"job_id": job, "company_id": "a", "job_title": "T", "job_posted_date": datetime(2024, 1, 1)})
+        skills = {*map(str, range(30)), f"own {number}"} - {str(number % 30)}
+        links += [{"id": f"{job}/{skill}", "job_id": job, "skill_id": skill} for skill in skills]
+    groups = near_duplicate_groups(spark, write_tables(tmp_path, jobs=jobs, job_skills=links))
+    assert_same_rows(groups, [(job["job_id"], "0000", len(jobs)) for job in jobs])
+
+
 def test_company_name_groups(spark, source):
     assert_names_grouped(spark, source)
 

@@ -1,6 +1,8 @@
 """Streams give the batch answer however they are cut, stopped and resumed."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ import pytest
 from jobmart.cross_checks import cross_check_sql
 from jobmart.errors import MissingInputError
 from jobmart.plans.suites import suite_integrity, suite_model_keys
-from jobmart.sources.warehouse import Warehouse, read_table
+from jobmart.sources.warehouse import Batch, Warehouse, read_table
 from jobmart.streaming.live_figures import stream_daily_postings, stream_quality_monitor, stream_skill_demand
 from jobmart.streaming.loading import stream_ingest_staging, stream_load_3nf
 from jobmart.streaming.runner import Pace
@@ -31,9 +33,10 @@ class Landing:
 
     def deliver(self, *parts: int) -> None:
         for part in parts:
-            path, size = self._folder / f"{part}.parquet", len(self._rows)
+            path, size = self._folder.parent / f"{part}.parquet", len(self._rows)
             write_parquet(path, self._table, self._rows[part * size // 3 : (part + 1) * size // 3])
             os.utime(path, (path.stat().st_mtime + part,) * 2)
+            path.rename(self._folder / path.name)
 
 
 def forget_last_batch(target: str) -> None:
@@ -83,6 +86,24 @@ def test_each_arriving_file_is_staged_once(spark, source, tmp_path, target, stop
     assert read_table(spark, target, "overlong_records").count() == len(records) - len(staged)
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward, tmp_path, target):
+    landing = Landing(tmp_path / "landing", awkward, "staging_jobs")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_skill_demand, spark, landing.source, target, Pace(every="100 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for part in range(3):
+                landing.deliver(part)
+                while not (Warehouse(spark, target).has_published(Batch("skill_demand", part)) or running.done()):
+                    time.sleep(0.1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), awkward, SQL["stream_skill_demand"])
+
+
 def test_a_missing_landing_folder_is_reported(spark, tmp_path, target):
     with pytest.raises(MissingInputError):
         stream_load_3nf(spark, str(tmp_path), target)
