@@ -36,6 +36,7 @@ _LONG_SET = (_MAX_SHORT_SPARE + 1) * _MISSING_COST
 # From _HUGE_SET on, signatures of several items would run into thousands per set, and one item has to do.
 _SIGNATURE_ITEMS = 4
 _HUGE_SET = 65
+# Items beyond this many commonest ones all count as equally rare.
 _RANKED_ITEMS = 1_000
 _CROWDED_SIGNATURE_SETS = 200
 # A near copy differs from its pivot in at most this many items, and so has at most 256 hubs on the way to it.

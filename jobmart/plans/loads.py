@@ -6,6 +6,7 @@ repeated, also after a stop, without adding anything twice.
 """
 
 import logging
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -93,7 +94,9 @@ def append_jobs_by_month(spark: SparkSession, source: str, target: str | None =
     before = warehouse.read(MONTHLY_JOBS)
     (folder,) = warehouse.files(MONTHLY_JOBS).folders
     added = _by_month(absent_rows(model.jobs_of(postings), before, "job_id"))
-    added.write.parquet(folder, mode="append", partitionBy="posted_month")
+    # Under the default attempt number, Spark would also commit the task output that a killed run has left.
+    writer = added.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+    writer.parquet(folder, mode="append", partitionBy="posted_month")
 
     states = union_labelled({"before": before, "after": warehouse.read(MONTHLY_JOBS)}, "state")
     rows_before, rows_after = count_of("state", "before"), count_of("state", "after")

@@ -109,6 +109,16 @@ def test_only_months_that_gain_jobs_get_files(spark, awkward, tmp_path, target):
     assert loads.append_jobs_by_month(spark, undated, target).where("rows_added > 0").isEmpty()
 
 
+def test_task_output_left_by_a_killed_append_is_not_committed_by_the_next(spark, awkward, tmp_path, target):
+    loads.append_jobs_by_month(spark, write_tables(tmp_path / "first", jobs=table_rows(awkward, "jobs")), target)
+    file = data_files(spark, target, loads.MONTHLY_JOBS)[0]
+    # Made-up remains of a run that was killed after one of its tasks had finished.
+    remains = file.parents[1] / "_temporary/0/task_1_0000_m_000000" / file.parent.name / "part-killed.parquet"
+    remains.parent.mkdir(parents=True)
+    remains.write_bytes(file.read_bytes())
+    assert_matches_sql(loads.append_jobs_by_month(spark, awkward, target), awkward, SQL["append_jobs_by_month"])
+
+
 def test_a_repaired_model_keeps_every_job_and_has_no_orphans(spark, awkward, target):
     repair_model(spark, awkward, target)
     before, after = (read_table(spark, root, "jobs").drop("company_id", "location_id") for root in (awkward, target))
