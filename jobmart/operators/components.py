@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from jobmart.operators.intermediate import materialize
 from jobmart.operators.joins import lookup
 
-# Arrow batches hold 10,000 rows by default, so a task contracts a million edges at a time.
-_BATCHES_PER_CHUNK = 100
+# Arrow batches hold 10,000 rows by default, so a task contracts at most 400,000 edges at a time.
+_BATCHES_PER_CHUNK = 40
+# A pass over many small partitions contracts next to nothing, so a small graph gets few.
+_EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,8 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Passes go on until no tie is left, however long the chains are.
     """
     passes = []
-    while not passes or not edges.isEmpty():
-        roots = _roots_within_chunks(edges)
+    edges = materialize(edges.select("a", "b"))
+    while (n_edges := edges.count()) or not passes:
+        roots = _roots_within_chunks(edges, tasks=1 + n_edges // _EDGES_PER_TASK)
         roots = materialize(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
         passes.append(roots.where("root = component").select("node", "component").distinct())
         edges = roots.where("root != component").select(F.col("component").alias("a"), F.col("root").alias("b"))
@@ -37,7 +40,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _roots_within_chunks(edges: DataFrame) -> DataFrame:
+def union_find(size: int, ends: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size - 1``, the least one that the edges in the rows of ``ends`` connect it to."""
+    # Hang the greater end of every edge under the lesser, flatten the trees, and repeat between trees.
+    root = np.arange(size)
+    while len(ends := ends[ends[:, 0] != ends[:, 1]]):
+        np.minimum.at(root, np.maximum(*ends.T), np.minimum(*ends.T))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    return root
+
+
+def _roots_within_chunks(edges: DataFrame, tasks: int) -> DataFrame:
     """Each node with the ``root`` of its component within a chunk, once for every chunk that has it."""
 
     def find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -46,15 +61,8 @@ def _roots_within_chunks(edges: DataFrame) -> DataFrame:
             # Roots are chosen in hash order, so that a chain of ascending ids shrinks as fast as any other.
             by_hash = np.argsort(pd.util.hash_array(nodes), kind="stable")
             ends, nodes = np.argsort(by_hash)[ends].reshape(-1, 2), nodes[by_hash]
-            # Hang the greater end of every edge under the lesser, flatten the trees, and repeat between trees.
-            root = np.arange(len(nodes))
-            while len(ends := ends[ends[:, 0] != ends[:, 1]]):
-                np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-                while (root[root] != root).any():
-                    root = root[root]
-                ends = root[ends]
-            yield pd.DataFrame({"a": nodes, "b": nodes[root]})
+            yield pd.DataFrame({"a": nodes, "b": nodes[union_find(len(nodes), ends)]})
 
     # Sorting makes a retried task cut the same chunks, and so name the same roots, as the task it replaces.
-    chunks = edges.select("a", "b").distinct().sortWithinPartitions("a", "b")
+    chunks = edges.distinct().coalesce(tasks).sortWithinPartitions("a", "b")
     return chunks.mapInPandas(find_roots, chunks.schema).toDF("node", "root")
