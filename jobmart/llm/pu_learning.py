@@ -19,18 +19,17 @@ class LinearModel(NamedTuple):
     weights: np.ndarray
     bias: float
 
-    def margins(self, examples: Ragged) -> np.ndarray:
-        """The log-odds of examples that are given as the indices of their features."""
-        return examples.with_values(self.weights[examples.values]).reduce() + self.bias
+    def predict(self, examples: Ragged) -> np.ndarray:
+        """A score from 0 to 1 for examples that are given as the indices of their features."""
+        return sigmoid(examples.with_values(self.weights[examples.values]).reduce() + self.bias)
 
 
-def risk_slopes(margins: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The direction of descent by each margin, under the logistic loss. Both samples' weights sum to one."""
-    as_negative = unlabelled - prior * positive
-    negative_slopes = as_negative * sigmoid(margins)
-    if as_negative @ np.logaddexp(0, margins) < 0:
-        return -negative_slopes
-    return negative_slopes - prior * positive * sigmoid(-margins)
+def risk_slopes(scores: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+    """The slope to descend, by each example's margin, under the sigmoid loss. Each sample's weights sum to one."""
+    as_negative, steepness = unlabelled - prior * positive, scores * (1 - scores)
+    if as_negative @ scores < 0:
+        return -as_negative * steepness
+    return (as_negative - prior * positive) * steepness
 
 
 def fit_positive_unlabelled(
@@ -38,24 +37,24 @@ def fit_positive_unlabelled(
     positive: np.ndarray,
     unlabelled: np.ndarray,
     prior: float,
-    n_features: int,
-    steps: int = 400,
+    penalties: np.ndarray,
+    steps: int = 300,
     learning_rate: float = 0.2,
-    sparsity: float = 0.3,
 ) -> LinearModel:
-    """Minimise the non-negative risk with Adam. The samples say how often each of them holds each example.
+    """Minimise the non-negative risk with Adam. The two samples say how often each of them holds each example.
 
-    Features are evidence for the positive class, so weights stay at or above zero. Each unit of weight costs as
-    much as ``sparsity`` units of loss on a single unlabelled example, which keeps coincidences out.
+    Features are evidence for the positive class, so weights stay at or above zero. Each feature has a ridge
+    penalty, on the scale of the loss on a single unlabelled example.
     """
-    penalty = np.append(np.full(n_features, sparsity / unlabelled.sum()), 0)
-    positive, unlabelled = positive / positive.sum(), unlabelled / unlabelled.sum()
-    owners = examples.owners()
-    parameters = np.append(np.zeros(n_features), np.log(prior / (1 - prior)))
-    mean, square = np.zeros((2, n_features + 1))
+    decay = np.append(penalties / unlabelled.sum(), 0)
+    positive, unlabelled, owners = positive / positive.sum(), unlabelled / unlabelled.sum(), examples.owners()
+    parameters = np.append(np.zeros(len(penalties)), np.log(prior / (1 - prior)))
+    mean, square = np.zeros((2, len(parameters)))
     for step in range(1, steps + 1):
-        slopes = risk_slopes(LinearModel(parameters[:-1], parameters[-1]).margins(examples), positive, unlabelled, prior)
-        gradient = np.append(np.bincount(examples.values, slopes[owners], n_features), slopes.sum()) + penalty
+        scores = LinearModel(parameters[:-1], parameters[-1]).predict(examples)
+        slopes = risk_slopes(scores, positive, unlabelled, prior)
+        gradient = np.append(np.bincount(examples.values, slopes[owners], len(penalties)), slopes.sum())
+        gradient += decay * parameters
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)

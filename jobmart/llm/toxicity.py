@@ -9,30 +9,33 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.llm.arrays import ALPHANUMERIC, Ragged, find_words, sigmoid
+from jobmart.llm.arrays import ALPHANUMERIC, Ragged, find_words, hash_spans, mix
 from jobmart.llm.corpus import map_texts, sample_by_id, text_score, with_texts, without_wide_punctuation
 from jobmart.llm.pu_learning import LinearModel, fit_positive_unlabelled
 from jobmart.operators.intermediate import materialize
 
-# A word is a feature if positives have it more often than unlabelled texts by this many standard errors.
-_MIN_EXCESS = 3.0
+# The beginning of a word stands for its inflected and misspelt forms, most of which no sample has.
+_STEM_BYTES = 5
+# A term becomes a feature if the log-likelihood ratio for its being commoner in positives reaches this.
+_MIN_EVIDENCE = 4.0
+# A feature's ridge penalty is this divided by its evidence, so that coincidences stay light.
+_RIDGE = 0.1
 _LEAST_SHARE = 1e-4
+_SAMPLES = ("positive", "unlabelled")
 
 
 class ToxicityModel(NamedTuple):
-    """Weights of the words whose hashes are in ``words``.
+    """Weights of the words and stems whose hashes are in ``terms``.
 
-    A word counts once, whatever the length of the text, so that harmless text around an insult does not hide it.
+    A term counts once, whatever the length of the text, so that harmless text around an insult does not hide it.
     """
 
-    words: pd.Index
+    terms: pd.Index
     linear: LinearModel
 
     def predict(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic. An empty text gets the lowest that there is."""
-        words = _word_sets(texts)
-        features = self.words.get_indexer(words.values.view(np.int64))
-        return sigmoid(self.linear.margins(words.with_values(features).where(features >= 0)))
+        """A score from 0 to 1 for each text, above one half if it is toxic. An empty text gets the lowest there is."""
+        return self.linear.predict(_features(texts, self.terms))
 
     def score(self, column: str = "text") -> Column:
         """``predict`` for a text column. It needs no shuffle."""
@@ -45,48 +48,59 @@ def fit_toxicity(
     prior: float,
     max_positives: int = 20_000,
     max_unlabelled: int = 60_000,
-    max_words: int = 20_000,
+    max_terms: int = 10_000,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is ``confirmed`` as toxic, and from all of them taken unlabelled.
 
     ``prior`` is the share of toxic documents in ``docs``. The two samples hold at most ``max_positives`` and
-    ``max_unlabelled`` ids. Spark tests all their words, and the ``max_words`` that are most clearly commoner in the
+    ``max_unlabelled`` ids. Spark tests all their terms, and the ``max_terms`` that are most clearly commoner in the
     positives become the model's features. Equal texts count once, so that one much-copied text teaches no more
     than another. With no positive document, every text gets the prior.
     """
     prior = min(max(prior, _LEAST_SHARE), 1 - _LEAST_SHARE)
     positives = sample_by_id(confirmed.select("doc_id").distinct(), max_positives).withColumn("positive", F.lit(1))
     others = sample_by_id(docs.select("doc_id").distinct(), max_unlabelled).withColumn("unlabelled", F.lit(1))
-    membership = [F.zeroifnull(F.max(name)).alias(name) for name in ("positive", "unlabelled")]
-    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("positive", "unlabelled")]
+    membership, counts = ([F.zeroifnull(merge(name)).alias(name) for name in _SAMPLES] for merge in (F.max, F.sum))
 
     ids = positives.unionByName(others, allowMissingColumns=True).groupBy("doc_id").agg(*membership)
-    sets = map_texts(with_texts(ids, docs), lambda texts: [_word_sets(texts).to_arrow()], "words array<long>")
-    sample = materialize(sets.groupBy(F.xxhash64("words").alias("set")).agg(F.first("words").alias("words"), *membership))
-    n_positive, n_unlabelled = sample.agg(*counts).first()
-    if not (n_positive and n_unlabelled):
+    sample = materialize(with_texts(ids, docs).groupBy("text").agg(*membership))
+    sizes = sample.agg(*counts).first()
+    if not all(sizes):
         return ToxicityModel(pd.Index([], np.int64), LinearModel(np.empty(0), np.log(prior / (1 - prior))))
 
-    occurrences = sample.select("set", "positive", "unlabelled", F.explode("words").alias("word"))
-    pooled = (F.col("positive") + F.col("unlabelled")) / (n_positive + n_unlabelled + 1)
-    standard_error = F.sqrt(pooled * (1 - pooled) * (1 / n_positive + 1 / n_unlabelled))
-    excess = (F.col("positive") / n_positive - F.col("unlabelled") / n_unlabelled) / standard_error
-    telling = occurrences.groupBy("word").agg(*counts).where(excess >= _MIN_EXCESS).orderBy(excess.desc(), "word")
-    words = pd.Index(telling.limit(max_words).toArrow()["word"].to_numpy())
-
-    @F.arrow_udf("array<int>")
-    def feature_indices(word_sets: pa.Array) -> pa.Array:
-        hashes = Ragged.of_lists(word_sets)
-        features = words.get_indexer(hashes.values).astype(np.int32)
-        return hashes.with_values(features).where(features >= 0).to_arrow()
+    held = map_texts(sample, lambda texts: [_terms(texts).to_arrow()], "terms array<long>")
+    frequencies = held.withColumn("term", F.explode("terms")).groupBy("term").agg(*counts)
+    telling = frequencies.withColumn("evidence", _evidence(*sizes)).where(F.col("evidence") >= _MIN_EVIDENCE)
+    chosen = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+    terms = pd.Index(chosen["term"].to_numpy())
 
     # Most texts have no feature or the same few, so examples are collected by pattern.
-    patterns = sample.withColumn("features", feature_indices("words")).groupBy("features").agg(*counts)
-    table = patterns.withColumn("order", F.xxhash64("features")).toArrow().sort_by("order")
+    described = map_texts(sample, lambda texts: [_features(texts, terms).to_arrow()], "features array<int>")
+    patterns = described.groupBy("features").agg(*counts).withColumn("order", F.xxhash64("features"))
+    table = patterns.toArrow().sort_by("order")
     examples = Ragged.of_lists(table["features"].combine_chunks())
-    samples = table["positive"].to_numpy(), table["unlabelled"].to_numpy()
-    return ToxicityModel(words, fit_positive_unlabelled(examples, *samples, prior, len(words)))
+    times, penalties = (table[name].to_numpy() for name in _SAMPLES), _RIDGE / chosen["evidence"].to_numpy()
+    return ToxicityModel(terms, fit_positive_unlabelled(examples, *times, prior, penalties))
+
+
+def _terms(texts: pa.Array) -> Ragged:
+    words = find_words(pc.utf8_lower(without_wide_punctuation(texts)), ALPHANUMERIC)
+    stems = hash_spans(words.text.values, words.starts, np.minimum(words.ends, words.starts + _STEM_BYTES))
+    return Ragged(np.column_stack([words.hashes().values, mix(stems)]).ravel(), 2 * words.offsets).distinct()
+
+
+def _features(texts: pa.Array, terms: pd.Index) -> Ragged:
+    held = _terms(texts)
+    features = terms.get_indexer(held.values.view(np.int64))
+    return held.with_values(features).where(features >= 0)
+
+
+def _evidence(n_positive: int, n_unlabelled: int) -> Column:
+    """The log-likelihood ratio of a term's counts against an even spread; null unless positives have it more."""
 
+    def part(count: Column, size: int) -> Column:
+        expected = (F.col("positive") + F.col("unlabelled")) * size / (n_positive + n_unlabelled)
+        return count * F.log(F.greatest(count, F.lit(1)) / expected)
 
-def _word_sets(texts: pa.Array) -> Ragged:
-    return find_words(pc.utf8_lower(without_wide_punctuation(texts)), ALPHANUMERIC).hashes().distinct()
+    is_commoner = F.col("positive") * n_unlabelled > F.col("unlabelled") * n_positive
+    return F.when(is_commoner, part(F.col("positive"), n_positive) + part(F.col("unlabelled"), n_unlabelled))
