@@ -18,10 +18,12 @@ MAX_REPEAT_PERCENT = 50
 _SPACES = r"\x20\x09-\x0D"
 # Weights are whole ten-thousandths of a nat, so their sums are exact and no verdict hangs on rounding.
 _UNITS_PER_NAT = 10_000
+# Added to both sides of a bucket's ratio, so that one too rare to tell anything weighs next to nothing.
+_PSEUDO_COUNT = 16
 
 
 def apply_quality_rules(
-    docs: DataFrame, trusted: DataFrame, min_log_ratio: float = -0.08, buckets: int = 1 << 16
+    docs: DataFrame, trusted: DataFrame, min_log_ratio: float = -0.07, buckets: int = 1 << 16
 ) -> DataFrame:
     """Judge every document by fixed rules and by its resemblance to the ``text`` of ``trusted``.
 
@@ -36,14 +38,14 @@ def apply_quality_rules(
 
     The raw distribution counts every n-gram of every document. Only bucket counts are shuffled and collected.
     """
-    weights = _bucket_weights(docs, trusted, buckets)
+    weighted, weights = _hashed(docs).withColumn("weights", _bucket_weights(docs, trusted, buckets)), F.col("weights")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_SPACES}]"))
     units = F.aggregate(_ngrams(), F.lit(0).cast("long"), lambda total, gram: total + weights[_bucket(gram, buckets)])
     triples = _hashed_with_later("pairs", 2)
     numbered = F.arrays_zip(triples.alias("triple"), F.sequence(F.lit(0), F.size("words")).alias("start"))
 
     # Each step names the arrays that the next one uses several times, so that Spark computes them once.
-    measured = _hashed(docs).select(
+    measured = weighted.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.regexp_replace("text", f"[{_SPACES}]+", "")).cast("long").alias("word_chars"),
@@ -53,14 +55,14 @@ def apply_quality_rules(
         (units / (F.greatest(2 * F.size("words") - 1, F.lit(1)) * float(_UNITS_PER_NAT))).alias("log_ratio"),
     )
     repeats = measured.withColumn("starts", F.filter("triples", _equals_a_neighbour)["start"])
-    covered = F.flatten(F.transform("starts", lambda start: F.array(start, start + 1, start + 2)))
+    covered = F.array_distinct(F.flatten(F.transform("starts", lambda start: F.array(start, start + 1, start + 2))))
     counted = repeats.select(
         "doc_id",
         "n_words",
         "word_chars",
         "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.when(F.size("starts") > 0, F.size(F.array_distinct(covered))).otherwise(0).cast("long").alias("n_repeat_words"),
+        F.size(covered).cast("long").alias("n_repeat_words"),
         "log_ratio",
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
@@ -97,8 +99,8 @@ def _equals_a_neighbour(entry: Column, index: Column) -> Column:
 def _bucket_weights(raw: DataFrame, trusted: DataFrame, buckets: int) -> Column:
     """A constant array with each bucket's log ratio.
 
-    The trusted distribution is smoothed towards the raw one, as if it had four more raw n-grams per bucket, so
-    a bucket that is merely too rare to have been seen among the trusted texts is not held against a document.
+    The n-gram being judged is itself part of the raw corpus. It is left out of the raw count, since otherwise every
+    rare word would be held against the one document that has it.
     """
 
     def count(texts: DataFrame) -> dict[int, int]:
@@ -106,13 +108,12 @@ def _bucket_weights(raw: DataFrame, trusted: DataFrame, buckets: int) -> Column:
         return dict(grams.groupBy(_bucket(F.col("gram"), buckets)).count().collect())
 
     counts = run_each(raw.sparkSession, count, [raw, trusted])
-    raw_total, trusted_total = sum(counts[raw].values()) + buckets, sum(counts[trusted].values())
-    smoothing = 4 * buckets
+    scale = sum(counts[trusted].values()) / max(sum(counts[raw].values()), 1)
 
     def weight(bucket: int) -> int:
-        raw_share = (counts[raw].get(bucket, 0) + 1) / raw_total
-        trusted_share = (counts[trusted].get(bucket, 0) + smoothing * raw_share) / (trusted_total + smoothing)
-        return round(_UNITS_PER_NAT * math.log(trusted_share / raw_share))
+        expected = scale * (counts[raw].get(bucket, 1) - 1)
+        ratio = (counts[trusted].get(bucket, 0) + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT)
+        return round(_UNITS_PER_NAT * math.log(ratio))
 
     # Spark folds this into one literal, whereas an array of as many literals takes minutes to plan.
     return F.split(F.lit(",".join(str(weight(bucket)) for bucket in range(buckets))), ",").cast("array<int>")
