@@ -1,19 +1,22 @@
 """Joining many rows to few, when one key may hold a large share of the many."""
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.functions.text import quoted_name
 from jobmart.operators.intermediate import input_bytes, reads_little, will_be_broadcast
 from jobmart.session import shuffle_partitions
 
-# A key that is not among this many commonest ones holds at most half a percent of the rows.
-_MAX_HOT_KEYS = 200
+Keys = str | tuple[str, ...]
+
 # Salts are hashed to partitions, so it takes several per partition to load the partitions evenly.
-_SALTS_PER_PARTITION = 8
-_MAX_SALTS = 8_192
-_SAMPLE_BYTES = 16 * 1024 * 1024
+_SALTS_PER_PARTITION = 16
+_MIN_SAMPLE_BYTES = 16 * 1024 * 1024
+_SAMPLE_BYTES_PER_PARTITION = 32 * 1024
 _MIN_SAMPLE_FRACTION = 1e-5
 
 
@@ -29,15 +32,23 @@ def lookup(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    is_hot = None if reads_little(facts) or will_be_broadcast(dimension) else _hot_key_test(facts, keys)
-    if is_hot is None:
-        return facts.join(dimension, keys, how)
-    hot_salts = min(_SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession), _MAX_SALTS)
-    salts = F.when(is_hot, hot_salts).otherwise(1)
-    scattered = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return lookup_each(facts, {on if isinstance(on, str) else tuple(on): dimension}, how, spread_by=spread_by)
+
+
+def lookup_each(
+    facts: DataFrame, dimensions: Mapping[Keys, DataFrame], how: str = "left", *, spread_by: str
+) -> DataFrame:
+    """:func:`lookup` in several dimensions, each under its key. One scan of the facts finds all their hot keys."""
+    shuffled = [] if reads_little(facts) else [on for on, rows in dimensions.items() if not will_be_broadcast(rows)]
+    salts = _salts_of_hot_keys(facts, shuffled) if shuffled else {}
+    for on, dimension in dimensions.items():
+        if on in salts:
+            scattered = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts[on]).cast("int"))
+            repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts[on] - 1)))
+            facts = scattered.join(repeated, [*_names(on), "_salt"], how).drop("_salt")
+        else:
+            facts = facts.join(dimension, _names(on), how)
+    return facts
 
 
 def with_group_summary(members: DataFrame, group: str, member_id: str, *summary: Column) -> DataFrame:
@@ -50,13 +61,33 @@ def rows_of_shared_keys(rows: DataFrame, keys: Sequence[str], row_id: str) -> Da
     return lookup(rows, rows.groupBy(*keys).count().where("count > 1"), keys, "left_semi", spread_by=row_id)
 
 
-def _hot_key_test(facts: DataFrame, keys: list[str]) -> Column | None:
-    """A condition for the keys that would each fill half a partition or more, going by a sample; else None."""
-    fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / max(input_bytes(facts), 1)))
-    key_hash = F.xxhash64(*keys)
-    counts = facts.select(key_hash.alias("key_hash")).sample(fraction, seed=0).rollup("key_hash").count()
-    commonest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    # A hash is never null, so the row without one is the rollup's total.
-    half_partition = commonest.pop(None, 0) / (2 * shuffle_partitions(facts.sparkSession))
-    hot = [value for value, count in commonest.items() if count > max(half_partition, 1)]
-    return key_hash.isin(hot) if hot else None
+def _salts_of_hot_keys(facts: DataFrame, joins: Sequence[Keys]) -> dict[Keys, Column]:
+    """For each join that has hot keys, a row's number of salts, which is in proportion to its key's share.
+
+    A key is hot if, going by a sample, it would fill half a partition. No join can have more than two of those
+    per partition, which bounds what is collected.
+    """
+    partitions = shuffle_partitions(facts.sparkSession)
+    sample_bytes = max(_MIN_SAMPLE_BYTES, _SAMPLE_BYTES_PER_PARTITION * partitions)
+    fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, sample_bytes / max(input_bytes(facts), 1)))
+    hashes = [f"xxhash64({', '.join(map(quoted_name, _names(on)))})" for on in joins]
+    sample = facts.selectExpr(f"array({', '.join(hashes)}) AS hashes").sample(fraction, seed=0)
+    keys = sample.select(F.posexplode("hashes").alias("join_no", "key_hash"))
+    counts = keys.groupingSets([keys.columns, []], *keys.columns).count().orderBy(F.desc("count"))
+    commonest = {(join_no, key): count for join_no, key, count in counts.take(2 * partitions * len(joins) + 1)}
+
+    partition_rows = commonest.pop((None, None), 0) / (len(joins) * partitions)
+    tiers = defaultdict(lambda: defaultdict(list))
+    for (join_no, key), count in commonest.items():
+        if count > max(partition_rows / 2, 1):
+            tiers[join_no][2 ** math.ceil(math.log2(_SALTS_PER_PARTITION * count / partition_rows))].append(f"{key}L")
+
+    def by_tier(join_no: int) -> Column:
+        cases = (f"WHEN {hashes[join_no]} IN ({', '.join(hot)}) THEN {salts}" for salts, hot in tiers[join_no].items())
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+    return {joins[join_no]: by_tier(join_no) for join_no in tiers}
+
+
+def _names(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)

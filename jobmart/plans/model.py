@@ -13,7 +13,7 @@ from jobmart.functions.keys import composite_key, job_id
 from jobmart.functions.scalars import or_false
 from jobmart.functions.text import clean_items, or_empty_list
 from jobmart.operators.dedup import first_per_key
-from jobmart.operators.joins import lookup
+from jobmart.operators.joins import lookup, lookup_each
 from jobmart.schemas import FLAG_COLUMNS, JOB_COLUMNS, POSTING_COLUMNS
 
 
@@ -98,8 +98,8 @@ def named_links(job_skills: DataFrame, skills: DataFrame) -> DataFrame:
 
 
 def with_jobs(links: DataFrame, jobs: DataFrame, *columns: Column | str) -> DataFrame:
-    """The links whose job is stored, with some of its columns."""
-    return lookup(links, jobs.select("job_id", *columns), "job_id", "inner", spread_by="id")
+    """The links whose job is stored, with some of its columns. With a link per skill at most, no job is hot."""
+    return links.join(jobs.select("job_id", *columns), "job_id")
 
 
 def places_by_id(locations: DataFrame) -> DataFrame:
@@ -111,8 +111,7 @@ def places_by_id(locations: DataFrame) -> DataFrame:
 
 def with_names(jobs: DataFrame, companies: DataFrame, locations: DataFrame) -> DataFrame:
     """Jobs with ``company_name``, ``location_string`` and ``country``, null where nothing matches."""
-    placed = lookup(jobs, places_by_id(locations), "location_id", spread_by="job_id")
-    return lookup(placed, companies, "company_id", spread_by="job_id")
+    return lookup_each(jobs, {"location_id": places_by_id(locations), "company_id": companies}, spread_by="job_id")
 
 
 def with_skill_lists(jobs: DataFrame, links: DataFrame) -> DataFrame:

@@ -41,6 +41,13 @@ def test_lookup_spreads_hot_and_null_keys(spark, skewed):
     assert largest_partition_share(lookup(skewed, dimension, "key", spread_by="id")) < 0.2
 
 
+def test_every_key_that_would_fill_a_partition_is_salted_however_many_there_are(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1000", "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    facts, dimension = spark.range(30_000).selectExpr("id", "id % 300 AS key"), spark.range(300).toDF("key")
+    plan = lookup(facts, dimension, "key", spread_by="id")._jdf.queryExecution().analyzed().toString()
+    assert all(str(key_hash) in plan for (key_hash,) in dimension.select(F.xxhash64("key")).collect())
+
+
 def test_rows_are_numbered_without_gaps_and_without_one_large_task(skewed):
     numbered = number_rows(skewed, [F.asc_nulls_last("key"), F.desc("id")], "place", start=10)
     in_order = sorted(rows_of(skewed), key=lambda row: (row[1] is None, row[1], -row[0]))

@@ -8,7 +8,7 @@ from jobmart.jobs import JOBS
 from jobmart.operators.combine import absent_rows
 from jobmart.plans import model
 from jobmart.plans.ingest import posting_cells, type_postings
-from jobmart.sources.warehouse import read_table
+from jobmart.sources.warehouse import Warehouse, read_table
 
 # Jobs that store nothing on the way, so that the plan of their result is all of their work.
 SINGLE_PLAN_JOBS = [
@@ -78,6 +78,18 @@ def test_only_a_join_with_a_hot_key_is_salted(spark, sample, as_if_large, plan_o
     assert "_salt" not in plan_of(model.with_jobs(job_skills, jobs))
 
 
+def test_putting_the_model_together_samples_each_large_table_once(spark, sample, as_if_large, monkeypatch):
+    sampled, frame = [], type(spark.range(0))
+
+    def record(rows, *arguments, take_sample=frame.sample, **options):
+        sampled.append([path.rpartition("/")[2] for path in rows.inputFiles()])
+        return take_sample(rows, *arguments, **options)
+
+    monkeypatch.setattr(frame, "sample", record)
+    model.reassemble(Warehouse(spark, sample).read)
+    assert sampled == [["jobs.parquet"], ["job_skills.parquet"]]
+
+
 def test_a_small_delivery_does_not_shuffle_the_stored_table(spark, sample, awkward, configure, plan_of):
     configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
     delivered, stored = (read_table(spark, folder, "job_skills") for folder in (awkward, sample))
