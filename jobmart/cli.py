@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 from typing import NoReturn
 
@@ -35,7 +36,9 @@ _OPTIONS = {
     "source": {"help": "folder to read tables from"},
     "target": {"help": "folder to store tables in; without it the job is a dry run"},
     "csv_path": {"help": "CSV file, folder or glob pattern"},
-    "table": {"help": "name of a table in the source folder"},
+    "archive": {"help": "folder to store archived rows in"},
+    "cutoff": {"type": datetime.fromisoformat, "help": "time before which postings are old, such as 2023-07-01"},
+    "max_points": {"type": int, "help": "percentage points by which a share may change"},
     "models": {"help": "folder that a learning job was given as its target"},
     "checks": {"type": checks_file, "help": "JSON file that lists the checks"},
     "min_rows": {"type": int, "help": "least number of rows that a table must have"},
@@ -61,8 +64,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("jobmart").setLevel(logging.INFO)
+    # Published names must outlast the command, so a job that stores anything uses the metastore. A dry run does not.
+    catalog = {"spark.sql.catalogImplementation": "hive"} if options.get("target") else {}
     try:
-        result = job(build_session(), **options)
+        result = job(build_session(settings=catalog), **options)
     except JobmartError as error:
         log.error("%s", error)
         return EXIT_CANNOT_RUN

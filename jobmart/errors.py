@@ -15,7 +15,3 @@ class ConfigurationError(JobmartError):
 
 class IntegrityError(JobmartError):
     """Data breaks a rule of the table it was meant for, and was therefore not published."""
-
-
-class ConcurrentWriteError(JobmartError):
-    """Another job changed a table while this one was working on it. Running again is safe."""

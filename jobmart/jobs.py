@@ -3,6 +3,7 @@
 from jobmart.analytics import hiring, lookalikes, pay, sketches, skills, spellings
 from jobmart.learning import roles, salaries, segments, suggestions, titles
 from jobmart.plans import (
+    archive,
     audits,
     cells,
     database,
@@ -19,10 +20,11 @@ from jobmart.plans import (
     suites,
     upkeep,
 )
-from jobmart.streaming import live_figures, loading
+from jobmart.streaming import chain, live_figures, loading
 
 _JOBS = (
     full_run.load_and_test,
+    full_run.normalize_csv_folder,
     ingest.ingest_csv,
     ingest.ingest_csv_strict,
     ingest.ingest_staging_strict,
@@ -43,6 +45,7 @@ _JOBS = (
     normalize.model_jobs,
     normalize.model_job_skills,
     marts.publish_marts,
+    marts.reload_under_marts,
     marts.location_country_pairs,
     marts.jobs_hashed_fk,
     marts.reconcile_flows,
@@ -52,10 +55,11 @@ _JOBS = (
     loads.append_jobs_by_month,
     database.database_bulk_load,
     database.database_normalize,
+    database.database_checks,
     exports.sorted_postings_export,
     exports.export_job_documents,
     upkeep.list_tables,
-    upkeep.compact_table,
+    archive.archive_old_jobs,
     lookups.lookup_dimension_keys,
     lookups.lookup_skill_keys,
     lookups.latest_posting_per_company,
@@ -71,12 +75,14 @@ _JOBS = (
     audits.orphan_keys,
     audits.verify_job_keys,
     repair.repair_model,
+    repair.rekey_jobs,
     delivery_audits.dropped_postings_audit,
     delivery_audits.location_country_conflicts,
     delivery_audits.skill_group_mismatches,
     delivery_audits.salary_rate_conflicts,
     delivery_audits.delivery_drift,
     star.build_star_schema,
+    star.refresh_star_schema,
     star.dim_company,
     star.dim_location,
     star.dim_skill,
@@ -110,6 +116,7 @@ _JOBS = (
     lookalikes.near_duplicate_groups,
     loading.stream_ingest_staging,
     loading.stream_load_3nf,
+    chain.stream_files_to_model,
     live_figures.stream_daily_postings,
     live_figures.stream_skill_demand,
     live_figures.stream_quality_monitor,

@@ -71,7 +71,11 @@ def orphan_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def verify_job_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find stored jobs whose key does not follow from their values, which a load would insert again."""
-    jobs, companies = read_tables(spark, source, "jobs", "companies")
+    return wrong_job_keys(*read_tables(spark, source, "jobs", "companies"))
+
+
+def wrong_job_keys(jobs: DataFrame, companies: DataFrame) -> DataFrame:
+    """The jobs whose key is not their ``expected_job_id``, which is null if their company is unknown."""
     named = lookup(jobs, companies, "company_id", spread_by="job_id")
     has_no_company = F.isnull("company_id") | (F.col("company_id") == F.md5(F.lit("")))
     named = named.withColumn("company_name", F.when(has_no_company, "").otherwise(F.col("company_name")))

@@ -7,6 +7,7 @@ from jobmart.functions.aggregates import commonest, count_of
 from jobmart.functions.keys import job_id, row_hash
 from jobmart.functions.nested import flatten_groups, json_groups
 from jobmart.functions.text import clean_items
+from jobmart.operators.checks import FAIL, INFO, PASS
 from jobmart.operators.combine import union_labelled
 from jobmart.operators.dedup import first_per_key
 from jobmart.operators.intermediate import materialize, spread
@@ -75,22 +76,27 @@ def skill_group_mismatches(spark: SparkSession, source: str) -> DataFrame:
 
 
 def salary_rate_conflicts(spark: SparkSession, source: str) -> DataFrame:
-    """Find staged rows whose ``salary_rate`` disagrees with the salaries that they state."""
+    """Find staged rows whose ``salary_rate`` disagrees with the salaries that they state.
+
+    Amounts are per year or per hour, so any other rate that comes with one is in an ``other_unit``.
+    """
     rate, (yearly, hourly) = F.col("salary_rate"), map(F.col, SALARY_COLUMNS)
     has_amount = F.coalesce(yearly, hourly).isNotNull()
     problem = (
         F.when(rate.isNotNull() & ~has_amount, "no_amount")
         .when(rate.isNull() & has_amount, "no_rate")
-        .when(((rate == "year") & yearly.isNull()) | ((rate == "hour") & hourly.isNull()), "other_unit")
+        .when(has_amount & F.when(rate == "year", yearly).when(rate == "hour", hourly).isNull(), "other_unit")
     )
     doubtful = read_table(spark, source, "staging_jobs").where(problem.isNotNull())
     return doubtful.select("src_ord", rate, yearly, hourly, problem.alias("problem"))
 
 
-def delivery_drift(spark: SparkSession, source: str) -> DataFrame:
+def delivery_drift(spark: SparkSession, source: str, max_points: int = 10) -> DataFrame:
     """Compare a delivery's mix of roles, boards and countries with the stored one, to catch a broken scraper.
 
-    ``share_change`` is a value's share of the delivered postings minus its share of the stored ones.
+    ``share_change`` is a value's share of the delivered postings minus its share of the stored ones. A value
+    fails if that is more than ``max_points`` percentage points either way, as the common ones do for an empty
+    delivery. With nothing stored there is nothing to compare, and the status is ``INFO``.
     """
     staging, jobs = read_tables(spark, source, "staging_jobs", "jobs")
     sides = {"stored": jobs, "delivered": winning_postings(staging)}
@@ -101,4 +107,6 @@ def delivery_drift(spark: SparkSession, source: str) -> DataFrame:
     totals = [F.sum(f"{side}_postings").alias(f"{side}_total") for side in sides]
     stored_share, delivered_share = (F.try_divide(f"{side}_postings", f"{side}_total") for side in sides)
     summed = with_group_summary(counts, "column_name", "value", *totals)
-    return summed.select(*counts.columns, (delivered_share - stored_share).alias("share_change"))
+    change = F.zeroifnull(delivered_share) - stored_share
+    status = F.when(change.isNull(), INFO).when(F.round(100 * F.abs(change), 9) > max_points, FAIL).otherwise(PASS)
+    return summed.select(*counts.columns, change.alias("share_change"), status.alias("status"))

@@ -1,4 +1,8 @@
-"""Files for consumers outside Spark. A rerun replaces an export whole, by publishing a new folder."""
+"""Files for consumers outside Spark.
+
+The one line of ``<target>/<export>/CURRENT`` names the folder beside it that holds the export. A rerun writes a new
+folder and then changes that line, so a consumer never finds a half-written export, or loses the one it is reading.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +16,7 @@ def sorted_postings_export(spark: SparkSession, source: str, target: str | None
     """Export all of staging by company, newest first, as files whose names follow that order."""
     order = [F.asc_nulls_last("company_name"), F.desc_nulls_last("job_posted_date"), F.asc("src_ord")]
     numbered = number_rows(read_table(spark, source, "staging_jobs"), order, "row_no")
-    exported = Warehouse(spark, target).replace("sorted_postings", numbered)
+    exported = _export(Warehouse(spark, target), "sorted_postings", numbered, "parquet")
     return exported.select("src_ord", "row_no", "company_name", "job_posted_date")
 
 
@@ -28,6 +32,11 @@ def export_job_documents(spark: SparkSession, source: str, target: str | None =
         "country",
         "skills",
     )
-    warehouse = Warehouse(spark, target)
-    warehouse.publish({"job_documents": warehouse.write("job_documents", documents, format="json")})
-    return warehouse.read("job_documents")
+    return _export(Warehouse(spark, target), "job_documents", documents, "json")
+
+
+def _export(warehouse: Warehouse, name: str, rows: DataFrame, format: str) -> DataFrame:
+    files = warehouse.write(name, rows, format)
+    warehouse.publish({name: files})
+    (warehouse.root / f"{name}/CURRENT").write_text(files.folders[0].rpartition("/")[2] + "\n")
+    return warehouse.load(files)

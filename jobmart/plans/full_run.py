@@ -1,14 +1,16 @@
-"""The whole flow in one command."""
+"""Whole flows from CSV files to the normalized tables, each in one command."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-
-from jobmart.operators.checks import evaluate, report
-from jobmart.operators.combine import union_labelled
-from jobmart.plans.ingest import csv_cells, replace_staging
-from jobmart.plans.normalize import replace_model
-from jobmart.plans.suites import MODEL_KEY_CHECKS, POST_LOAD_CHECKS, TABLE_SIZES
+from pyspark.sql import functions as F
+
+from jobmart.plans.ingest import STAGING, csv_records, publish_staging, stage_all_columns, traced_staging, write_records
+from jobmart.plans.model import with_job_id
+from jobmart.plans.normalize import replace_model, stored_postings
+from jobmart.plans.suites import MODEL_KEY_CHECKS, POST_LOAD_CHECKS, TABLE_SIZES, run_suites
+from jobmart.schemas import RECORD_KEY
+from jobmart.sources.csv_files import read_csv
 from jobmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,14 +25,25 @@ def load_and_test(spark: SparkSession, csv_path: str, target: str | None = None)
     """
     warehouse = Warehouse(spark, target)
     log.info("stage 1 of 3: loading %s into staging", csv_path)
-    staging = replace_staging(warehouse, csv_cells(spark, csv_path))
+    staging = publish_staging(warehouse, write_records(warehouse, csv_records(spark, csv_path)))
 
     log.info("stage 2 of 3: normalizing")
     postings = replace_model(warehouse, staging)
 
     log.info("stage 3 of 3: checking")
-    checks = [check for suite in _STAGE_CHECKS.values() for check in suite]
-    results = evaluate(spark, lambda name: postings if name == "stg_jobs" else warehouse.read(name), checks)
-    outcomes = dict(zip(checks, results, strict=True))
-    reports = {stage: report(spark, map(outcomes.get, suite)) for stage, suite in _STAGE_CHECKS.items()}
-    return union_labelled(reports, "stage").selectExpr("stage", "check_name AS item", "observed", "status")
+    results = run_suites(spark, lambda name: postings if name == "stg_jobs" else warehouse.read(name), _STAGE_CHECKS)
+    return results.selectExpr("suite AS stage", "item", "observed", "status")
+
+
+def normalize_csv_folder(spark: SparkSession, csv_path: str, target: str | None = None) -> DataFrame:
+    """Load CSV files into a staging table that keeps all their columns, and rebuild the normalized tables from it.
+
+    Returns every job with the file and record that it came from, and its number of staged records.
+    """
+    warehouse = Warehouse(spark, target)
+    stage_all_columns(warehouse, *read_csv(spark, csv_path))
+    replace_model(warehouse, warehouse.read(STAGING))
+
+    first_record = [F.min_by(name, "src_ord").alias(name) for name in RECORD_KEY]
+    copies = with_job_id(traced_staging(warehouse)).groupBy("job_id")
+    return copies.agg(*first_record, F.count("*").alias("staged_records")).join(stored_postings(warehouse), "job_id")

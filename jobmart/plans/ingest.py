@@ -1,26 +1,37 @@
 """From scraped CSV to the typed staging table."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.errors import IntegrityError
 from jobmart.functions.nested import parse_list, to_uniform_json
 from jobmart.functions.scalars import flag_or_null, parse_decimal, parse_timestamp
 from jobmart.functions.text import empty_to_null, is_blank, marker_to_null, quoted_name, strip, text_map
 from jobmart.operators.combine import union_all
-from jobmart.operators.intermediate import small_table, spread
-from jobmart.schemas import FLAG_COLUMNS, MONEY, POSTING_COLUMNS, RECORD_KEY, SALARY_COLUMNS
-from jobmart.sources.csv_files import read_csv, with_source_order
+from jobmart.operators.intermediate import materialize, small_table, spread
+from jobmart.operators.numbering import number_rows
+from jobmart.schemas import (
+    FLAG_COLUMNS,
+    MONEY,
+    POSTING_COLUMNS,
+    RECORD_KEY,
+    SALARY_COLUMNS,
+    TABLE_SCHEMAS,
+    TRACED_STAGING,
+)
+from jobmart.sources.catalog import follow_staging
+from jobmart.sources.csv_files import read_csv
 from jobmart.sources.csv_text import header_of, split_files
-from jobmart.sources.warehouse import Warehouse, read_table
+from jobmart.sources.warehouse import Files, Warehouse, read_table
 
 log = logging.getLogger(__name__)
 
-# More header names than this means that some files lack a header, rather than that the table is so wide.
-MAX_OPEN_COLUMNS = 2_000
+STAGING, OVERLONG = "staging_jobs", "overlong_records"
+# A file that fits into a text value has fewer records than this.
+POSITIONS_PER_FILE = 2**31
+_PLACE_COLUMNS = ("src_ord", *RECORD_KEY)
 
 # The columns whose unreadable cells make the strict load refuse a delivery, each with its reader.
 _STRICT_READERS = {
@@ -54,63 +65,46 @@ def unreadable_cells(cells: DataFrame) -> DataFrame:
     return listed.where(strip("cell_text") != "")
 
 
-def file_cells(records: DataFrame, extra_columns: dict[str, str] | None = None) -> DataFrame:
-    """Split CSV records as posting cells, leaving out those with more fields than their header.
-
-    ``extra_columns`` maps further header names to the columns that they are to be kept in.
-    """
-    columns = {name: name for name in POSTING_COLUMNS} | (extra_columns or {})
-    fitting = records.where(~_is_overlong()).withColumn("fields", F.transform("fields", marker_to_null))
-    cells = [F.get("fields", F.array_position("header", name) - 1).alias(column) for name, column in columns.items()]
-    return fitting.select(*RECORD_KEY, *cells)
-
-
-def overlong_records(records: DataFrame) -> DataFrame:
-    """The split CSV records that have more fields than their header, so that their cells cannot be placed."""
-    return records.where(_is_overlong()).select(*RECORD_KEY, "file_name", "header", "fields")
-
-
 def ingest_csv(spark: SparkSession, csv_path: str, target: str | None = None) -> DataFrame:
-    """Load headed CSV files into the typed ``staging_jobs`` table, dropping no row.
+    """Load headed CSV files into the typed ``staging_jobs`` table.
 
-    ``src_ord`` is the record's position in the input, unless the files bring that column themselves.
+    ``src_ord`` is the record's position in the input, unless the files bring that column themselves. No record is
+    lost: one with more fields than its header, whose cells cannot be placed, goes to ``overlong_records``.
     """
-    return replace_staging(Warehouse(spark, target), csv_cells(spark, csv_path))
+    warehouse = Warehouse(spark, target)
+    return publish_staging(warehouse, write_records(warehouse, csv_records(spark, csv_path)))
 
 
 def ingest_csv_strict(spark: SparkSession, csv_path: str, target: str | None = None) -> DataFrame:
     """Load CSV files only if every date and salary is readable; return the cells that are not."""
-    return _replace_staging_if_readable(Warehouse(spark, target), csv_cells(spark, csv_path))
+    warehouse, records = Warehouse(spark, target), csv_records(spark, csv_path)
+    cells = _with_cells(records.where(~_is_overlong()), {}, "src_ord")
+    return _load_if_readable(warehouse, cells, lambda: write_records(warehouse, records))
 
 
 def ingest_staging_strict(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load ``raw_postings`` only if every date and salary is readable; return the cells that are not."""
-    cells = posting_cells(read_table(spark, source, "raw_postings"), "src_ord")
-    return _replace_staging_if_readable(Warehouse(spark, target), cells)
+    warehouse, cells = Warehouse(spark, target), posting_cells(read_table(spark, source, "raw_postings"), "src_ord")
+    return _load_if_readable(warehouse, cells, lambda: {STAGING: warehouse.write(STAGING, type_postings(cells))})
 
 
 def read_csv_files(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Read ``posting_files`` into text columns, keeping the file and number of each record.
+    """Read ``posting_files`` into the text columns of ``posting_cells``, keeping the file and number of each record.
 
     Records with too many fields are set aside in the table ``overlong_records``.
     """
-    records = split_files(spread(read_table(spark, source, "posting_files")))
-    Warehouse(spark, target).replace("overlong_records", overlong_records(records))
-    return file_cells(records)
+    warehouse, records = Warehouse(spark, target), split_files(spread(read_table(spark, source, "posting_files")))
+    warehouse.publish(write_records(warehouse, records, table="posting_cells", convert=lambda cells: cells))
+    return warehouse.read("posting_cells")
 
 
 def ingest_open_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load ``posting_files`` into a staging table that keeps every column of every header, and describe it."""
-    files = read_table(spark, source, "posting_files")
+    warehouse, files = Warehouse(spark, target), read_table(spark, source, "posting_files")
     names = files.select(F.explode(F.array_distinct(header_of())).alias("name"))
-    file_counts = dict(names.groupBy("name").count().take(MAX_OPEN_COLUMNS + 1))
-    if len(file_counts) > MAX_OPEN_COLUMNS:
-        raise IntegrityError(f"the headers name more than {MAX_OPEN_COLUMNS} columns")
-
-    columns = _column_names(file_counts)
-    cells = file_cells(split_files(spread(files)), columns).drop(*(set(POSTING_COLUMNS) - set(columns)))
-    staging = replace_staging(Warehouse(spark, target), cells)
-    return _describe_columns(staging, columns, file_counts)
+    file_counts = dict(names.groupBy("name").count().collect())
+    columns = stage_all_columns(warehouse, ordered_records(files), file_counts)
+    return _describe_columns(warehouse.read_as_found(STAGING), columns, file_counts)
 
 
 def quarantine_postings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -140,40 +134,98 @@ def quarantine_postings(spark: SparkSession, source: str, target: str | None = N
     return verdicts.select("src_ord", F.isnull("reasons").alias("accepted"), "reasons")
 
 
-def csv_cells(spark: SparkSession, csv_path: str) -> DataFrame:
-    """``src_ord`` and the posting cells of headed CSV files."""
-    records = read_csv(spark, csv_path, ("src_ord", *POSTING_COLUMNS))
-    if "src_ord" not in records.columns:
-        return posting_cells(with_source_order(records, "src_ord"), "src_ord")
-    position = F.coalesce(F.col("src_ord").try_cast("bigint"), F.raise_error("a record has no readable src_ord"))
-    return posting_cells(records.withColumn("src_ord", position), "src_ord")
+def csv_records(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The split records of headed CSV files. If any header names ``src_ord``, every record must bring its own."""
+    records, names = read_csv(spark, csv_path)
+    position = F.coalesce(_field("src_ord").try_cast("bigint"), F.raise_error("a record has no readable src_ord"))
+    return records.withColumn("src_ord", F.when(~_is_overlong(), position)) if "src_ord" in names else records
+
 
+def ordered_records(files: DataFrame, earlier_files: int = 0) -> DataFrame:
+    """The split records of ``posting_files`` rows, with a ``src_ord`` that follows ``file_id`` and ``record_no``."""
+    ranks = number_rows(files.select("file_id").distinct(), ["file_id"], "rank", earlier_files)
+    records = split_files(spread(files).join(materialize(ranks), "file_id", "left"))
+    return records.withColumn("src_ord", F.col("rank") * POSITIONS_PER_FILE + F.col("record_no"))
 
-def replace_staging(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
-    """Type posting cells, make them the ``staging_jobs`` table and return it as stored."""
-    read = Observation()
-    files = warehouse.write("staging_jobs", type_postings(cells.observe(read, F.count("*").alias("rows"))))
-    warehouse.publish({"staging_jobs": files})
-    log.info("read %d rows and stored %d", read.get["rows"], files.rows)
-    return warehouse.load(files)
 
+def write_records(
+    warehouse: Warehouse,
+    records: DataFrame,
+    extra_columns: Mapping[str, str] | None = None,
+    table: str = STAGING,
+    convert: Callable[[DataFrame], DataFrame] = type_postings,
+) -> dict[str, Files]:
+    """Write split CSV records as a table of postings, and those with too many fields as ``overlong_records``.
 
-def _replace_staging_if_readable(warehouse: Warehouse, cells: DataFrame) -> DataFrame:
+    ``extra_columns`` maps further header names to the columns that they are to be kept in. One write sends the two
+    kinds of record to a folder each, so the input is parsed once.
+    """
+    places = [name for name in _PLACE_COLUMNS if name in records.columns]
+    whole = F.when(_is_overlong(), F.struct("file_name", "header", "fields")).alias("_overlong")
+    rows = _with_cells(records, extra_columns or {}, *places, whole).withColumn("_fits", F.isnull("_overlong"))
+    misfits = Observation()
+    counted = convert(rows).observe(misfits, F.count("_overlong").alias("rows"))
+    both = warehouse.write(table, counted, partition_by=["_fits"]).without_columns("_fits")
+
+    def part(fits: str, size: int) -> Files:
+        return Files((f"{both.folders[0]}/_fits={fits}",) if size else (), both.schema, rows=size)
+
+    n_overlong = misfits.get["rows"]
+    stored, overlong = part("true", both.rows - n_overlong), Files((), TABLE_SCHEMAS[OVERLONG], rows=0)
+    if n_overlong:
+        set_aside = warehouse.load(part("false", n_overlong))
+        overlong = warehouse.write(OVERLONG, set_aside.select(*RECORD_KEY, "_overlong.*"))
+    level = logging.WARNING if n_overlong else logging.INFO
+    log.log(level, "read %d rows and stored %d; set aside %d with too many fields", both.rows, stored.rows, n_overlong)
+    return {table: stored.without_columns("_overlong"), OVERLONG: overlong}
+
+
+def stage_all_columns(warehouse: Warehouse, records: DataFrame, header_names: Iterable[str]) -> dict[str, str]:
+    """Replace staging by split records, with a column for each header name and no other; return those columns."""
+    columns = _column_names(header_names)
+    written = write_records(warehouse, records, columns)
+    publish_staging(warehouse, written | {STAGING: written[STAGING].without_columns(*POSTING_COLUMNS - columns.keys())})
+    return columns
+
+
+def publish_staging(warehouse: Warehouse, written: Mapping[str, Files]) -> DataFrame:
+    """Publish a load that replaces ``staging_jobs``, show it in the catalog's views, and return it as stored."""
+    warehouse.publish(written)
+    follow_staging(warehouse)
+    return warehouse.read(STAGING)
+
+
+def traced_staging(warehouse: Warehouse) -> DataFrame:
+    """Staging with each row's ``file_id`` and ``record_no``, which are null if it did not come from a file."""
+    return warehouse.load(Files(warehouse.files(STAGING).folders, TRACED_STAGING))
+
+
+def _load_if_readable(warehouse: Warehouse, cells: DataFrame, write: Callable[[], dict[str, Files]]) -> DataFrame:
     offending = unreadable_cells(cells)
     if not offending.isEmpty():
         log.error("the delivery has unreadable cells and was not loaded")
         return offending
-    replace_staging(warehouse, cells)
+    publish_staging(warehouse, write())
     return offending.limit(0)
 
 
+def _with_cells(records: DataFrame, extra_columns: Mapping[str, str], *keep: Column | str) -> DataFrame:
+    columns = {**{name: name for name in POSTING_COLUMNS}, **extra_columns}
+    marked = records.withColumn("cells", F.transform("fields", marker_to_null))
+    return marked.select(*keep, *(_field(name, "cells").alias(column) for name, column in columns.items()))
+
+
+def _field(header_name: str, fields: str = "fields") -> Column:
+    return F.get(fields, F.array_position("header", header_name) - 1)
+
+
 def _is_overlong() -> Column:
     return F.size("fields") > F.size("header")
 
 
 def _column_names(header_names: Iterable[str]) -> dict[str, str]:
     """A column for each header name. Parquet ignores case, so a clashing name gains trailing underscores."""
-    taken = {"", *RECORD_KEY, *POSTING_COLUMNS}
+    taken = {"", "_fits", "_overlong", *_PLACE_COLUMNS, *POSTING_COLUMNS}
     columns = {}
     for name in sorted(header_names):
         column = name

@@ -1,13 +1,15 @@
 """Merging a staged delivery into tables that earlier loads have left.
 
 Each job changes the tables of ``target``. A table that is not there yet starts as a copy of the one in
-``source``, sharing its files, or else empty. Pass the same folder twice to load in place. Every job can be
-repeated, also after a stop, without adding anything twice.
+``source``, or else empty. Pass the same folder twice to load in place. Every job can be repeated, also after
+a stop, without adding anything twice.
 """
 
 import logging
 import secrets
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,19 +30,28 @@ MONTHLY_JOBS = "jobs_by_month"
 
 def insert_absent(warehouse: Warehouse, delivered: Mapping[str, DataFrame]) -> dict[str, Files]:
     """Add to the five tables the delivered rows whose key they lack, parents before children; return those."""
-    absent = {name: absent_rows(delivered[name], warehouse.read(name), key) for name, key in PRIMARY_KEYS.items()}
-    inserted = warehouse.write_all(absent)
-    for name in MODEL_TABLES:
-        warehouse.append({name: inserted[name]})
-    return inserted
+    return _append_in_order(warehouse, warehouse.write_all(_absent(delivered, warehouse.read)))
+
+
+def load_absent(origin: Warehouse, warehouse: Warehouse) -> dict[str, Files]:
+    """Insert the absent keys of the staging of ``origin``. Tables to be copied from there are written meanwhile."""
+
+    def write_absent() -> dict[str, Files]:
+        postings = materialize(model.clean_postings(staging).drop("job_type_skills"))
+        return warehouse.write_all(_absent(model.normalize(postings), stored.get))
+
+    staging = origin.read("staging_jobs")
+    stored = {name: warehouse.read_or_start_from(origin, name) for name in MODEL_TABLES}
+    done = run_each(warehouse.spark, call, [partial(warehouse.adopt, origin, MODEL_TABLES), write_absent])
+    warehouse.create_if_absent({name: TABLE_SCHEMAS[name] for name in MODEL_TABLES})
+    return _append_in_order(warehouse, done[write_absent])
 
 
 def load_3nf_if_absent(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge staging into the five tables, inserting only absent keys; describe every job afterwards."""
-    postings, warehouse = _open_load(spark, source, target, *MODEL_TABLES)
-    old_jobs = warehouse.read("jobs").withColumn("is_new", F.lit(False))
-    inserted = insert_absent(warehouse, model.normalize(materialize(postings.drop("job_type_skills"))))
-    new_jobs = warehouse.load(inserted["jobs"]).withColumn("is_new", F.lit(True))
+    origin, warehouse = Warehouse(spark, source), Warehouse(spark, target)
+    old_jobs = warehouse.read_or_start_from(origin, "jobs").withColumn("is_new", F.lit(False))
+    new_jobs = warehouse.load(load_absent(origin, warehouse)["jobs"]).withColumn("is_new", F.lit(True))
 
     named = model.with_names(old_jobs.unionByName(new_jobs), warehouse.read("companies"), warehouse.read("locations"))
     links = model.named_links(warehouse.read("job_skills"), warehouse.read("skills"))
@@ -51,22 +62,22 @@ def load_3nf_if_absent(spark: SparkSession, source: str, target: str | None = No
 
 def upsert_jobs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Merge staging into ``jobs`` so that postings seen again take their new values; tell each job's outcome."""
-    postings, warehouse = _open_load(spark, source, target, "jobs")
+    postings, origin, warehouse = _open_load(spark, source, target)
     outcomes = Observation()
     counters = [count_of("outcome", name).alias(name) for name in ("inserted", "updated", "unchanged", "kept")]
-    merged = upsert(warehouse.read("jobs"), model.jobs_of(postings), "job_id").observe(outcomes, *counters)
+    merged = upsert(warehouse.read_or_start_from(origin, "jobs"), model.jobs_of(postings), "job_id")
 
-    written = warehouse.write("jobs", merged)
-    warehouse.publish({"jobs": written.without_column("outcome")})
+    written = warehouse.write("jobs", merged.observe(outcomes, *counters))
+    warehouse.publish({"jobs": written.without_columns("outcome")})
     log.info("jobs per outcome: %s", outcomes.get)
     return warehouse.load(written)
 
 
 def sync_job_skills(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Make the stored links of delivered postings match their new skill lists; return the links changed."""
-    postings, warehouse = _open_load(spark, source, target, "job_skills")
+    postings, origin, warehouse = _open_load(spark, source, target)
     postings = materialize(postings.select("job_id", "job_skills"))
-    stored, wanted = warehouse.read("job_skills"), model.job_skills_of(postings)
+    stored, wanted = warehouse.read_or_start_from(origin, "job_skills"), model.job_skills_of(postings)
 
     changes = {
         "inserted": absent_rows(wanted, stored, "id"),
@@ -85,9 +96,9 @@ def append_jobs_by_month(spark: SparkSession, source: str, target: str | None =
 
     The first run lays the table out from ``jobs``. Only months that gain rows get new files.
     """
-    postings, warehouse = _open_load(spark, source, target)
+    postings, origin, warehouse = _open_load(spark, source, target)
     if not warehouse.has(MONTHLY_JOBS):
-        jobs = _by_month(Warehouse(spark, source).read("jobs"))
+        jobs = _by_month(origin.read("jobs"))
         warehouse.publish({MONTHLY_JOBS: warehouse.write(MONTHLY_JOBS, jobs, partition_by=["posted_month"])})
 
     # A DataFrame lists its files when it is made, so this one goes on seeing the table as it is now.
@@ -105,13 +116,20 @@ def append_jobs_by_month(spark: SparkSession, source: str, target: str | None =
     )
 
 
-def _open_load(spark: SparkSession, source: str, target: str | None, *tables: str) -> tuple[DataFrame, Warehouse]:
-    """The delivery's cleaned postings, and the target with the named tables in place."""
-    origin, warehouse = Warehouse(spark, source), Warehouse(spark, target)
-    postings = model.clean_postings(origin.read("staging_jobs"))
-    warehouse.adopt(origin, tables)
-    warehouse.create_if_absent({name: TABLE_SCHEMAS[name] for name in tables})
-    return postings, warehouse
+def _open_load(spark: SparkSession, source: str, target: str | None) -> tuple[DataFrame, Warehouse, Warehouse]:
+    """The delivery's cleaned postings, the source and the target."""
+    origin = Warehouse(spark, source)
+    return model.clean_postings(origin.read("staging_jobs")), origin, Warehouse(spark, target)
+
+
+def _absent(delivered: Mapping[str, DataFrame], stored: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    return {name: absent_rows(delivered[name], stored(name), key) for name, key in PRIMARY_KEYS.items()}
+
+
+def _append_in_order(warehouse: Warehouse, inserted: dict[str, Files]) -> dict[str, Files]:
+    for name in MODEL_TABLES:
+        warehouse.append({name: inserted[name]})
+    return inserted
 
 
 def _by_month(jobs: DataFrame) -> DataFrame:

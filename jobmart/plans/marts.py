@@ -7,18 +7,23 @@ padded and empty skills. Their keys are therefore not all valid; :func:`reconcil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart.functions.aggregates import count_of
 from jobmart.functions.keys import JOB_ID_SQL
-from jobmart.functions.text import clean_items, quoted_name
-from jobmart.operators.combine import differing_keys, union_all, union_labelled
-from jobmart.operators.intermediate import materialize
+from jobmart.functions.text import clean_items
+from jobmart.operators.combine import differing_keys, union_labelled
+from jobmart.operators.intermediate import materialize, small_table
 from jobmart.plans import model
+from jobmart.plans.ingest import STAGING, ingest_csv, publish_staging
 from jobmart.schemas import FLAG_COLUMNS, POSTING_COLUMNS, PRIMARY_KEYS
 from jobmart.sources import catalog
 from jobmart.sources.warehouse import Warehouse, read_table
 
-STAGING_NAMESPACE = "staging"
 MARTS_NAMESPACE = "marts"
-_POSTINGS_VIEW = f"{STAGING_NAMESPACE}.stg_jobs"
+_POSTINGS_VIEW = f"{catalog.STAGING_NAMESPACE}.stg_jobs"
+_OBJECTS = [
+    (catalog.STAGING_NAMESPACE, "stg_jobs", "view"),
+    *((MARTS_NAMESPACE, name, "table") for name in PRIMARY_KEYS),
+]
 
 
 def mart_jobs_of(postings: DataFrame) -> DataFrame:
@@ -42,22 +47,49 @@ def marts_of(postings: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def publish_postings_view(origin: Warehouse, target: Warehouse) -> None:
+    """Publish ``staging.stg_jobs``, which shows the cleaned postings of whatever ``origin`` has staged at the time."""
+    catalog.create_namespace(target, catalog.STAGING_NAMESPACE)
+    catalog.register_staging(origin)
+    catalog.register_view(origin.spark, _POSTINGS_VIEW, _clean_postings_sql(catalog.STAGING_TABLE))
+
+
 def publish_marts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the view ``staging.stg_jobs`` and the five ``marts`` tables made from it; list what is there."""
-    warehouse = Warehouse(spark, target)
-    staging_path = catalog.single_folder(Warehouse(spark, source), "staging_jobs", warehouse)
-    for namespace in (STAGING_NAMESPACE, MARTS_NAMESPACE):
-        catalog.create_namespace(warehouse, namespace)
-    catalog.register_view(spark, _POSTINGS_VIEW, _clean_postings_sql(f"parquet.{quoted_name(staging_path)}"))
+    postings = _publish(Warehouse(spark, source), Warehouse(spark, target))
+    sizes = _published_keys(postings).groupBy("object_name").agg(
+        F.count("*").alias("row_count"), F.count_distinct("row_key").alias("distinct_keys")
+    )
+    objects = small_table(spark, _OBJECTS, "namespace string, object_name string, kind string")
+    return objects.join(sizes, "object_name", "left").fillna(0).select(*objects.columns, *sizes.columns[1:])
 
-    postings = materialize(spark.table(_POSTINGS_VIEW).drop("job_type_skills"))
-    marts = {f"{MARTS_NAMESPACE}.{name}": rows for name, rows in marts_of(postings).items()}
-    warehouse.publish(warehouse.write_all(marts))
-    for name in marts:
-        catalog.register_table(warehouse, name)
 
-    tables = [_describe(spark, MARTS_NAMESPACE, name, "table", key) for name, key in PRIMARY_KEYS.items()]
-    return union_all([_describe(spark, STAGING_NAMESPACE, "stg_jobs", "view", "job_id"), *tables])
+def reload_under_marts(spark: SparkSession, source: str, csv_path: str, target: str | None = None) -> DataFrame:
+    """Publish a copy of staging, reload it from CSV and publish again; describe every object after each phase.
+
+    This shows what SQL users will see of a delivery: the view has it at once, and the marts once they are rebuilt.
+    ``new_keys`` are those that an object lacked in the first phase.
+    """
+    warehouse = Warehouse(spark, target)
+    publish_staging(warehouse, warehouse.write_all({STAGING: read_table(spark, source, STAGING)}))
+    _publish(warehouse, warehouse)
+    # Names are resolved when a DataFrame is made and no file is ever replaced, so each phase stays as it was.
+    phases = {"published": _published_keys(spark.table(_POSTINGS_VIEW))}
+    ingest_csv(spark, csv_path, str(warehouse.root))
+    phases["reloaded"] = _published_keys(spark.table(_POSTINGS_VIEW))
+    _publish(Warehouse(spark, str(warehouse.root)), warehouse)
+    phases["rebuilt"] = _published_keys(spark.table(_POSTINGS_VIEW))
+
+    keys = union_labelled(phases, "phase").groupBy("object_name", "row_key")
+    rows = keys.agg(*(count_of("phase", phase).alias(phase) for phase in phases))
+    marked = rows.withColumn("is_new", F.col("published") == 0)
+    present = marked.unpivot(["object_name", "is_new"], list(phases), "phase", "n")
+    sizes = present.where("n > 0").groupBy("phase", "object_name").agg(
+        F.sum("n").alias("row_count"), F.count("*").alias("distinct_keys"), F.count_if("is_new").alias("new_keys")
+    )
+    listed = [(phase, name) for phase in phases for _, name, _ in _OBJECTS]
+    objects = small_table(spark, listed, "phase string, object_name string")
+    return objects.join(sizes, objects.columns, "left").fillna(0)
 
 
 def location_country_pairs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -109,11 +141,22 @@ def _clean_postings_sql(staging: str) -> str:
     """
 
 
-def _describe(spark: SparkSession, namespace: str, name: str, kind: str, key: str) -> DataFrame:
-    return spark.table(f"{namespace}.{name}").agg(
-        F.lit(namespace).alias("namespace"),
-        F.lit(name).alias("object_name"),
-        F.lit(kind).alias("kind"),
-        F.count("*").alias("row_count"),
-        F.count_distinct(key).alias("distinct_keys"),
-    )
+def _publish(origin: Warehouse, target: Warehouse) -> DataFrame:
+    """Publish the view and then the marts, and return the view's rows that these were made from."""
+    publish_postings_view(origin, target)
+    postings = materialize(origin.spark.table(_POSTINGS_VIEW).drop("job_type_skills"))
+    marts = {f"{MARTS_NAMESPACE}.{name}": rows for name, rows in marts_of(postings).items()}
+    target.publish(target.write_all(marts))
+    catalog.create_namespace(target, MARTS_NAMESPACE)
+    for name in marts:
+        catalog.register_table(target, name)
+    return postings
+
+
+def _published_keys(postings: DataFrame) -> DataFrame:
+    """The ``object_name`` and ``row_key`` of the view's rows, and of every row of the marts as read by name."""
+    keys = {
+        name: postings.sparkSession.table(f"{MARTS_NAMESPACE}.{name}").selectExpr(f"{key} AS row_key")
+        for name, key in PRIMARY_KEYS.items()
+    }
+    return union_labelled({"stg_jobs": postings.selectExpr("job_id AS row_key"), **keys}, "object_name")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.intermediate import materialize, spread
 from jobmart.plans import model
+from jobmart.plans.marts import publish_postings_view
 from jobmart.plans.suites import publish_if_keys_hold
 from jobmart.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from jobmart.sources.warehouse import Warehouse, read_table
@@ -23,6 +24,11 @@ def normalize_3nf(spark: SparkSession, source: str, target: str | None = None) -
     """Rebuild all five normalized tables from staging, and return them put together into postings again."""
     warehouse = Warehouse(spark, target)
     replace_model(warehouse, read_table(spark, source, "staging_jobs"))
+    return stored_postings(warehouse)
+
+
+def stored_postings(warehouse: Warehouse) -> DataFrame:
+    """Every stored job with its keys, the names that they lead to, and its skills."""
     return model.reassemble(warehouse.read).select(
         "job_id",
         "job_title",
@@ -51,11 +57,11 @@ def normalize_keep_copies(spark: SparkSession, source: str, target: str | None =
     return model.with_skill_lists(jobs, model.named_links(warehouse.read("job_skills"), warehouse.read("skills")))
 
 
-def stg_jobs(spark: SparkSession, source: str) -> DataFrame:
-    """Key and deduplicate staging, default its flags, and offer the result as the session view ``stg_jobs``."""
-    postings = model.clean_postings(read_table(spark, source, "staging_jobs"))
-    postings.createOrReplaceTempView("stg_jobs")
-    return postings
+def stg_jobs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Key and deduplicate staging, default its flags, and publish the result as the view ``staging.stg_jobs``."""
+    origin = Warehouse(spark, source)
+    publish_postings_view(origin, Warehouse(spark, target))
+    return model.clean_postings(origin.read("staging_jobs"))
 
 
 def model_companies(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -1,16 +1,27 @@
 """Mending a stored model that earlier, looser loads have left with broken keys."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.aggregates import count_of
+from jobmart.functions.keys import composite_key
+from jobmart.functions.text import or_empty_list
 from jobmart.operators.combine import union_labelled
-from jobmart.operators.joins import lookup
+from jobmart.operators.dedup import first_per_key
+from jobmart.operators.intermediate import materialize
+from jobmart.operators.joins import lookup, lookup_each
+from jobmart.plans.audits import wrong_job_keys
 from jobmart.plans.model import named_links, places_by_id, with_jobs
 from jobmart.plans.suites import publish_if_keys_hold
 from jobmart.schemas import FOREIGN_KEYS, MODEL_TABLES, PRIMARY_KEYS
 from jobmart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+KEY_CHANGES = "job_key_changes"
+
 # The columns whose number of filled values shows how much each repair has taken away.
 _AFFECTED = (("locations", "location_id"), ("jobs", "company_id"), ("jobs", "location_id"), ("job_skills", "id"))
 
@@ -25,12 +36,13 @@ def repair_model(spark: SparkSession, source: str, target: str | None = None) ->
     companies, locations, skills, jobs, job_skills = map(origin.read, MODEL_TABLES)
     places = places_by_id(locations)
     repaired = {
+        "companies": companies,
         "locations": places,
-        "jobs": _without_dangling(_without_dangling(jobs, places, "location_id"), companies, "company_id"),
+        "skills": skills,
+        "jobs": _without_dangling(jobs, {"location_id": places, "company_id": companies}),
         "job_skills": with_jobs(named_links(job_skills, skills), jobs).select(*job_skills.columns),
     }
-    written = {name: origin.files(name) for name in MODEL_TABLES} | warehouse.write_all(repaired)
-    publish_if_keys_hold(warehouse, written, PRIMARY_KEYS, FOREIGN_KEYS)
+    publish_if_keys_hold(warehouse, warehouse.write_all(repaired), PRIMARY_KEYS, FOREIGN_KEYS)
 
     def filled(table: str, column: str) -> DataFrame:
         states = union_labelled({"before": origin.read(table), "after": warehouse.read(table)}, "state")
@@ -41,6 +53,52 @@ def repair_model(spark: SparkSession, source: str, target: str | None = None) ->
     return union_labelled({f"{table}.{column}": filled(table, column) for table, column in _AFFECTED}, "column_name")
 
 
-def _without_dangling(jobs: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    matched = lookup(jobs, parent.select(key, F.col(key).alias("found")), key, spread_by="job_id")
-    return matched.withColumn(key, F.col("found")).select(*jobs.columns)
+def rekey_jobs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Give wrongly keyed jobs the keys that follow from their values, move their links, and merge what coincides.
+
+    Of jobs that come to share a key, the one that had it survives, or else that with the least old key. A job of an
+    unknown company keeps its key. Jobs, links and the log ``job_key_changes`` are published in one step. Returns
+    every job with its old key, the number of jobs that became it, and its links.
+    """
+    origin, warehouse = Warehouse(spark, source), Warehouse(spark, target)
+    companies, skills, jobs, job_skills = map(origin.read, ("companies", "skills", "jobs", "job_skills"))
+    problems = Observation()
+    counters = [count_of("problem", name).alias(name) for name in ("mismatch", "unknown_company")]
+    wrong = materialize(wrong_job_keys(jobs, companies).observe(problems, *counters))
+    changes = wrong.dropna().selectExpr("job_id AS old_job_id", "expected_job_id AS new_job_id")
+
+    rekeyed = _with_new_keys(jobs, changes)
+    survivors = first_per_key(rekeyed, ["job_id"], ["is_moved", "old_job_id"]).select(*jobs.columns, "old_job_id")
+    links = _with_new_keys(lookup(job_skills, skills, "skill_id", spread_by="id"), changes)
+    link_id = F.when(F.col("is_moved") & F.isnotnull("skill"), composite_key("job_id", "skill")).otherwise(F.col("id"))
+    links = first_per_key(links.withColumn("id", link_id), ["job_id", "skill_id"], ["is_moved", "id"])
+    history = changes.union(warehouse.read(KEY_CHANGES)).distinct() if warehouse.has(KEY_CHANGES) else changes
+
+    warehouse.adopt(origin, ("companies", "locations", "skills"))
+    tables = {"jobs": survivors, "job_skills": links.select(job_skills.columns), KEY_CHANGES: history}
+    written = warehouse.write_all(tables)
+    warehouse.publish(written | {"jobs": written["jobs"].without_columns("old_job_id")})
+    figures = problems.get | {"merged": jobs.count() - written["jobs"].rows}
+    log.info("rekeyed %(mismatch)d jobs, merged %(merged)d, and left %(unknown_company)d of unknown companies", figures)
+    return _describe_rekeyed(warehouse.load(written["jobs"]), warehouse.read("job_skills"), changes)
+
+
+def _without_dangling(jobs: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    known = {key: parent.select(key, F.col(key).alias(f"known_{key}")) for key, parent in parents.items()}
+    matched = lookup_each(jobs, known, spread_by="job_id")
+    return matched.withColumns({key: F.col(f"known_{key}") for key in parents}).select(*jobs.columns)
+
+
+def _with_new_keys(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    matched = rows.withColumnRenamed("job_id", "old_job_id").join(changes, "old_job_id", "left")
+    return matched.selectExpr("*", "ifnull(new_job_id, old_job_id) AS job_id", "isnotnull(new_job_id) AS is_moved")
+
+
+def _describe_rekeyed(jobs: DataFrame, job_skills: DataFrame, changes: DataFrame) -> DataFrame:
+    arrivals = changes.groupBy(F.col("new_job_id").alias("job_id")).agg(F.count("*").alias("arrivals"))
+    link_ids = job_skills.groupBy("job_id").agg(F.sort_array(F.collect_list("id")).alias("link_ids"))
+    source_jobs = F.zeroifnull("arrivals") + (F.col("job_id") == F.col("old_job_id")).cast("bigint")
+    described = jobs.join(arrivals, "job_id", "left").join(link_ids, "job_id", "left")
+    return described.select(
+        "job_id", "old_job_id", "job_via", source_jobs.alias("source_jobs"), or_empty_list("link_ids").alias("link_ids")
+    )

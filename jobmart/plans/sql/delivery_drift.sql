@@ -14,6 +14,7 @@ WITH
     )
 SELECT
     *,
-    delivered_postings / (SELECT nullif(count(*), 0) FROM postings WHERE is_delivered)
-        - stored_postings / (SELECT nullif(count(*), 0) FROM jobs) AS share_change
+    delivered_postings / (SELECT greatest(count(*), 1) FROM postings WHERE is_delivered)
+        - stored_postings / (SELECT nullif(count(*), 0) FROM jobs) AS share_change,
+    CASE WHEN share_change IS NULL THEN 'INFO' WHEN abs(share_change) > 0.1 + 1e-11 THEN 'FAIL' ELSE 'PASS' END AS status
 FROM counts

@@ -1,24 +1,28 @@
 """The star schema: five dimensions, the posting fact, and the bridge from postings to skills.
 
-Dimension keys number the members in name order. They shift when members are added, so the star is rebuilt
-as a whole; :func:`extend_dim_company` is the way to add members without that.
+A rebuilt dimension numbers its members in name order, and is published only together with the table that holds its
+keys. Every other job keeps the keys that are stored, and numbers new members after them.
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.errors import IntegrityError
 from jobmart.functions.periods import date_key, day_of
-from jobmart.operators.combine import absent_rows
-from jobmart.operators.joins import lookup
+from jobmart.operators.checks import TableReader
+from jobmart.operators.combine import absent_rows, union_all
+from jobmart.operators.joins import lookup, lookup_each
 from jobmart.operators.numbering import with_surrogate_key
 from jobmart.plans import model
+from jobmart.plans.loads import load_absent
 from jobmart.plans.suites import publish_if_keys_hold
-from jobmart.schemas import FLAG_COLUMNS, MODEL_TABLES, SALARY_COLUMNS, ForeignKey
+from jobmart.schemas import FLAG_COLUMNS, SALARY_COLUMNS, ForeignKey
 from jobmart.session import run_each
-from jobmart.sources.warehouse import Files, Warehouse, read_table, read_tables
+from jobmart.sources.warehouse import Files, Warehouse, read_table
 
 FACT = "fact_job_postings"
 BRIDGE = "bridge_job_skills"
@@ -35,6 +39,59 @@ FACT_REFERENCES = (
 BRIDGE_REFERENCES = (ForeignKey(BRIDGE, "job_id", FACT), ForeignKey(BRIDGE, "skill_key", "dim_skill"))
 
 
+@dataclass(frozen=True)
+class Dimension:
+    """A dimension with an integer ``key``, which the table ``holder`` refers to.
+
+    ``members`` reads them from the model. They are numbered in ``order``, whose last column identifies them.
+    """
+
+    name: str
+    key: str
+    order: tuple[str, ...]
+    holder: str
+    members: Callable[[TableReader], DataFrame]
+
+    @property
+    def identity(self) -> str:
+        """The column that identifies a member whatever its key."""
+        return self.order[-1]
+
+    def numbered(self, members: DataFrame, after: int = 0) -> DataFrame:
+        """Members with keys that count on from ``after``."""
+        return with_surrogate_key(members, self.order, self.key, after + 1)
+
+    def last_key(self, stored: DataFrame) -> int:
+        """The highest key in use, or 0."""
+        return stored.agg(F.zeroifnull(F.max(self.key))).first()[0]
+
+    def keys(self, dimension: DataFrame) -> DataFrame:
+        """Exactly one key for each identity, so that joining them multiplies no row."""
+        return dimension.groupBy(self.identity).agg(F.min(self.key).alias(self.key))
+
+    def rebuilt(self, read: TableReader) -> DataFrame:
+        """The model's members, numbered anew."""
+        return self.numbered(self.members(read))
+
+    def extended(self, read: TableReader, warehouse: Warehouse) -> DataFrame:
+        """The stored dimension with the model's current values and new members. No member goes or changes its key."""
+        if not warehouse.has(self.name):
+            return self.rebuilt(read)
+        stored, members = warehouse.read(self.name), self.members(read)
+        known = stored.select(self.key, self.identity).join(members, self.identity)
+        new = self.numbered(absent_rows(members, stored, self.identity), self.last_key(stored))
+        return union_all([absent_rows(stored, members, self.identity), known, new])
+
+
+def _places(read: TableReader) -> DataFrame:
+    return read("locations").groupBy("location_string").agg(F.min("country").alias("country"))
+
+
+COMPANY = Dimension("dim_company", "company_key", ("company_name", "company_id"), FACT, lambda read: read("companies"))
+LOCATION = Dimension("dim_location", "location_key", ("location_string",), FACT, _places)
+SKILL = Dimension("dim_skill", "skill_key", ("skill", "skill_id"), BRIDGE, lambda read: read("skills"))
+
+
 def flags_key() -> Column:
     """A job's three flags as one number from 0 to 7, with null as false."""
     weights = zip(FLAG_COLUMNS, FLAG_WEIGHTS.values(), strict=True)
@@ -46,22 +103,6 @@ def posting_days() -> Column:
     return F.sequence(F.min(day_of("job_posted_date")), F.max(day_of("job_posted_date")))
 
 
-def company_dimension(companies: DataFrame, start: int = 1) -> DataFrame:
-    """Companies with a ``company_key``, counted from ``start``."""
-    return with_surrogate_key(companies, ["company_name", "company_id"], "company_key", start)
-
-
-def location_dimension(locations: DataFrame) -> DataFrame:
-    """Each location string with a ``location_key`` and its least country."""
-    places = locations.groupBy("location_string").agg(F.min("country").alias("country"))
-    return with_surrogate_key(places, ["location_string"], "location_key")
-
-
-def skill_dimension(skills: DataFrame) -> DataFrame:
-    """Skills with a ``skill_key``."""
-    return with_surrogate_key(skills, ["skill", "skill_id"], "skill_key")
-
-
 def date_dimension(jobs: DataFrame) -> DataFrame:
     """Every calendar day in the span of the postings. Weeks run from Monday, 1, to Sunday, 7."""
     return jobs.agg(F.explode(posting_days()).alias("day")).select(
@@ -82,9 +123,9 @@ def flag_dimension(spark: SparkSession) -> DataFrame:
 
 def posting_facts(jobs: DataFrame, locations: DataFrame, dim_company: DataFrame, dim_location: DataFrame) -> DataFrame:
     """One fact per job. A dimension key is null where the job's value is missing or unknown."""
-    named = lookup(jobs, model.places_by_id(locations), "location_id", spread_by="job_id")
-    placed = lookup(named, dim_location, "location_string", spread_by="job_id")
-    return lookup(placed, dim_company, "company_id", spread_by="job_id").select(
+    places = model.places_by_id(locations).join(dim_location, "location_string")
+    keys = {"location_id": places.select("location_id", "location_key"), "company_id": COMPANY.keys(dim_company)}
+    return lookup_each(jobs, keys, spread_by="job_id").select(
         "job_id",
         "company_key",
         "location_key",
@@ -101,39 +142,59 @@ def skill_bridge(job_skills: DataFrame, jobs: DataFrame, dim_skill: DataFrame) -
 
 def build_star_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Rebuild all seven star tables together, and return every posting as seen through its dimensions."""
-    companies, locations, skills, jobs, job_skills = read_tables(spark, source, *MODEL_TABLES)
     warehouse = Warehouse(spark, target)
-    builders = {
-        "dim_company": lambda: company_dimension(companies),
-        "dim_location": lambda: location_dimension(locations),
-        "dim_skill": lambda: skill_dimension(skills),
-        "dim_date": lambda: date_dimension(jobs),
-        "dim_job_flags": lambda: flag_dimension(spark),
-    }
-    written = _build_and_write(warehouse, builders)
-    dimensions = {name: warehouse.load(files) for name, files in written.items()}
-    facts = posting_facts(jobs, locations, dimensions["dim_company"], dimensions["dim_location"])
-    written |= warehouse.write_all({FACT: facts, BRIDGE: skill_bridge(job_skills, jobs, dimensions["dim_skill"])})
-
-    if written[FACT].rows != jobs.count():
-        raise IntegrityError("the fact table does not have one row per job")
-    publish_if_keys_hold(warehouse, written, {FACT: "job_id"}, FACT_REFERENCES + BRIDGE_REFERENCES)
+    _store_star(Warehouse(spark, source).read, warehouse, Dimension.rebuilt)
     return _postings_through_dimensions(warehouse)
 
 
+def refresh_star_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Load staging into the target's model and bring its star up to date, keeping every key that is in use.
+
+    A target without a star first gets that of the model as it was. Returns every fact as seen through its
+    dimensions, with the keys that it had before.
+    """
+    origin, warehouse = Warehouse(spark, source), Warehouse(spark, target)
+    extended = partial(Dimension.extended, warehouse=warehouse)
+    if not warehouse.has(FACT):
+        _store_star(partial(warehouse.read_or_start_from, origin), warehouse, extended)
+    before = warehouse.read(FACT).selectExpr(
+        "job_id", "false AS is_new", "company_key AS previous_company_key", "location_key AS previous_location_key"
+    )
+    load_absent(origin, warehouse)
+    _store_star(warehouse.read, warehouse, extended)
+
+    dimensions = {dimension.key: warehouse.read(dimension.name) for dimension in (COMPANY, LOCATION)}
+    named = lookup_each(warehouse.read(FACT), dimensions, spread_by="job_id")
+    facts = model.with_skill_lists(named, _named_bridge(warehouse)).join(before, "job_id", "left")
+    return facts.fillna(True, "is_new").select(
+        "job_id",
+        "is_new",
+        "company_name",
+        "location_string",
+        "country",
+        "date_key",
+        "flags_key",
+        "skills",
+        "company_key",
+        "previous_company_key",
+        "location_key",
+        "previous_location_key",
+    )
+
+
 def dim_company(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the company dimension."""
-    return Warehouse(spark, target).replace("dim_company", company_dimension(read_table(spark, source, "companies")))
+    """Rebuild the company dimension. A stored fact gets the new keys in the same step."""
+    return _renumber(COMPANY, Warehouse(spark, source).read, Warehouse(spark, target))
 
 
 def dim_location(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the location dimension, with one row per location string."""
-    return Warehouse(spark, target).replace("dim_location", location_dimension(read_table(spark, source, "locations")))
+    """Rebuild the location dimension, with one row per location string. A stored fact gets the new keys too."""
+    return _renumber(LOCATION, Warehouse(spark, source).read, Warehouse(spark, target))
 
 
 def dim_skill(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the skill dimension."""
-    return Warehouse(spark, target).replace("dim_skill", skill_dimension(read_table(spark, source, "skills")))
+    """Rebuild the skill dimension. A stored bridge gets the new keys in the same step."""
+    return _renumber(SKILL, Warehouse(spark, source).read, Warehouse(spark, target))
 
 
 def dim_date(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -149,29 +210,22 @@ def dim_job_flags(spark: SparkSession, source: str, target: str | None = None) -
 
 
 def fact_job_postings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the posting fact, together with the company and location dimensions whose keys it holds."""
-    jobs, companies, locations = read_tables(spark, source, "jobs", "companies", "locations")
-    warehouse = Warehouse(spark, target)
-    builders = {
-        "dim_company": lambda: company_dimension(companies),
-        "dim_location": lambda: location_dimension(locations),
-    }
+    """Rebuild the posting fact on the stored company and location dimensions, which gain the members they lack."""
+    read, warehouse = Warehouse(spark, source).read, Warehouse(spark, target)
+    builders = {dimension.name: partial(dimension.extended, read, warehouse) for dimension in (COMPANY, LOCATION)}
     written = _build_and_write(warehouse, builders)
-    facts = posting_facts(jobs, locations, *map(warehouse.load, written.values()))
+    facts = posting_facts(read("jobs"), read("locations"), *map(warehouse.load, written.values()))
     warehouse.publish(written | {FACT: warehouse.write(FACT, facts)})
     return warehouse.read(FACT)
 
 
 def bridge_job_skills(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rebuild the skill bridge together with the skill dimension, and return it with the skills' names."""
-    job_skills, jobs, skills = read_tables(spark, source, "job_skills", "jobs", "skills")
-    warehouse = Warehouse(spark, target)
-    skill_files = warehouse.write("dim_skill", skill_dimension(skills))
-    dimension = warehouse.load(skill_files)
-    bridge_files = warehouse.write(BRIDGE, skill_bridge(job_skills, jobs, dimension))
-    warehouse.publish({"dim_skill": skill_files, BRIDGE: bridge_files})
-    named = lookup(warehouse.read(BRIDGE), dimension, "skill_key", "inner", spread_by="job_id")
-    return named.select("job_id", "skill_key", "skill")
+    """Rebuild the bridge on the stored skill dimension, which gains the members it lacks; return it with names."""
+    read, warehouse = Warehouse(spark, source).read, Warehouse(spark, target)
+    skills = warehouse.write(SKILL.name, SKILL.extended(read, warehouse))
+    bridge = warehouse.write(BRIDGE, skill_bridge(read("job_skills"), read("jobs"), warehouse.load(skills)))
+    warehouse.publish({SKILL.name: skills, BRIDGE: bridge})
+    return _named_bridge(warehouse).select("job_id", "skill_key", "skill")
 
 
 def extend_dim_company(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -182,11 +236,11 @@ def extend_dim_company(spark: SparkSession, source: str, target: str | None = No
     origin, warehouse = Warehouse(spark, source), Warehouse(spark, target)
     delivered = model.companies_of(origin.read("staging_jobs"))
     if not warehouse.has("dim_company"):
-        warehouse.replace("dim_company", company_dimension(origin.read("companies")))
+        warehouse.replace("dim_company", COMPANY.rebuilt(origin.read))
 
     stored = warehouse.read("dim_company")
-    last_key = stored.agg(F.zeroifnull(F.max("company_key"))).first()[0]
-    members = company_dimension(absent_rows(delivered, stored, "company_name"), start=last_key + 1)
+    last_key = COMPANY.last_key(stored)
+    members = COMPANY.numbered(absent_rows(delivered, stored, "company_name"), last_key)
     warehouse.append({"dim_company": warehouse.write("dim_company", members)})
 
     is_new = F.col("company_key") > last_key
@@ -194,15 +248,49 @@ def extend_dim_company(spark: SparkSession, source: str, target: str | None = No
     return warehouse.read("dim_company").select("company_name", "company_key", previous_key, is_new.alias("is_new"))
 
 
+def _store_star(read: TableReader, warehouse: Warehouse, number: Callable[[Dimension, TableReader], DataFrame]) -> None:
+    """Publish all seven tables together, once their keys hold. ``number`` makes the dimensions that have members."""
+    jobs = read("jobs")
+    builders = {dimension.name: partial(number, dimension, read) for dimension in (COMPANY, LOCATION, SKILL)}
+    builders |= {"dim_date": partial(date_dimension, jobs), "dim_job_flags": partial(flag_dimension, warehouse.spark)}
+    written = _build_and_write(warehouse, builders)
+    companies, locations, skills = (warehouse.load(written[dimension.name]) for dimension in (COMPANY, LOCATION, SKILL))
+    facts = posting_facts(jobs, read("locations"), companies, locations)
+    written |= warehouse.write_all({FACT: facts, BRIDGE: skill_bridge(read("job_skills"), jobs, skills)})
+
+    if written[FACT].rows != jobs.count():
+        raise IntegrityError("the fact table does not have one row per job")
+    publish_if_keys_hold(warehouse, written, {FACT: "job_id"}, FACT_REFERENCES + BRIDGE_REFERENCES)
+
+
+def _renumber(dimension: Dimension, read: TableReader, warehouse: Warehouse) -> DataFrame:
+    """Rebuild a dimension and translate the keys that refer to it. A member that is still referred to stays."""
+    name, key = dimension.name, dimension.key
+    if not warehouse.has(dimension.holder):
+        return warehouse.replace(name, dimension.rebuilt(read))
+    old, holder, members = warehouse.read(name), warehouse.read(dimension.holder), dimension.members(read)
+    departed = absent_rows(old, members, dimension.identity).join(holder.select(key).distinct(), key, "left_semi")
+    files = warehouse.write(name, dimension.numbered(members.unionByName(departed.drop(key))))
+
+    new_keys = dimension.keys(warehouse.load(files)).withColumnRenamed(key, "new_key")
+    translated = lookup(holder, old.join(new_keys, dimension.identity).select(key, "new_key"), key, spread_by="job_id")
+    rekeyed = translated.withColumn(key, F.col("new_key")).select(holder.columns)
+    warehouse.publish({name: files, dimension.holder: warehouse.write(dimension.holder, rekeyed)})
+    return warehouse.read(name)
+
+
+def _named_bridge(warehouse: Warehouse) -> DataFrame:
+    return lookup(warehouse.read(BRIDGE), warehouse.read(SKILL.name), SKILL.key, "inner", spread_by="job_id")
+
+
 def _build_and_write(warehouse: Warehouse, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Files]:
     """Numbering a dimension runs Spark jobs of its own, so the dimensions are also built side by side."""
     return run_each(warehouse.spark, lambda name: warehouse.write(name, builders[name]()), builders)
 
 
 def _postings_through_dimensions(warehouse: Warehouse) -> DataFrame:
-    postings = warehouse.read(FACT)
-    for key in FACT_REFERENCES:
-        postings = lookup(postings, warehouse.read(key.parent), key.column, spread_by="job_id")
+    dimensions = {key.column: warehouse.read(key.parent) for key in FACT_REFERENCES}
+    postings = lookup_each(warehouse.read(FACT), dimensions, spread_by="job_id")
     return model.with_link_counts(postings, warehouse.read(BRIDGE), "skill_count").select(
         "job_id",
         "company_name",

@@ -12,10 +12,3 @@ def list_tables(spark: SparkSession, source: str) -> DataFrame:
     tables = {name: warehouse.files(name) for name in warehouse.published()}
     rows = [(name, files.format, folder) for name, files in tables.items() for folder in files.folders]
     return small_table(spark, rows, "table_name string, format string, folder string")
-
-
-def compact_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Rewrite as one folder a table that many small loads have spread over many."""
-    warehouse = Warehouse(spark, source)
-    rows = warehouse.read(table)
-    return warehouse.replace(table, rows) if len(warehouse.files(table).folders) > 1 else rows

@@ -100,7 +100,6 @@ TABLE_SCHEMAS = {
     "raw_postings": struct_of({"src_ord": T.LongType(), **text_columns(*POSTING_COLUMNS)}),
     "posting_files": struct_of({"file_id": T.LongType(), **text_columns("file_name", "content")}),
     "staging_jobs": struct_of({"src_ord": T.LongType(), **POSTING_TYPES}),
-    "staged_records": struct_of({**RECORD_KEY_TYPES, **POSTING_TYPES}),
     "overlong_records": struct_of({**RECORD_KEY_TYPES, "file_name": TEXT, "header": TEXT_LIST, "fields": TEXT_LIST}),
     "companies": struct_of(text_columns("company_id", "company_name")),
     "locations": struct_of(text_columns("location_id", "location_string", "country")),
@@ -108,3 +107,5 @@ TABLE_SCHEMAS = {
     "jobs": struct_of({name: POSTING_TYPES.get(name, TEXT) for name in JOB_COLUMNS}),
     "job_skills": struct_of(text_columns("id", "job_id", "skill_id")),
 }
+# Staging that was loaded from files also tells where each row came from.
+TRACED_STAGING = struct_of({"src_ord": T.LongType(), **RECORD_KEY_TYPES, **POSTING_TYPES})

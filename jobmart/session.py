@@ -13,14 +13,10 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 12
 
-_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The streams remember every posting key, which would outgrow the default store on the heap.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -1,9 +1,17 @@
-"""Making warehouse tables and SQL views readable by name through the session's catalog."""
+"""Making warehouse tables and SQL views readable by name through the session's catalog.
+
+The names outlast the session only if its catalog does, which takes a metastore.
+"""
 
 from pyspark.sql import SparkSession
 
+from jobmart.functions.text import quoted_name
+from jobmart.schemas import TABLE_SCHEMAS
 from jobmart.sources.warehouse import Warehouse
 
+STAGING_NAMESPACE = "staging"
+STAGING_TABLE = f"{STAGING_NAMESPACE}.staging_jobs"
+
 
 def create_namespace(warehouse: Warehouse, namespace: str) -> None:
     """Create a namespace unless it exists."""
@@ -11,28 +19,44 @@ def create_namespace(warehouse: Warehouse, namespace: str) -> None:
     warehouse.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
 
 
-def register_view(spark: SparkSession, name: str, query: str) -> None:
+def register_view(spark: SparkSession, name: str, query: str, comment: str = "") -> None:
     """Create or replace a lasting view."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_sql_text(comment)} AS {query}")
 
 
 def register_table(warehouse: Warehouse, name: str) -> None:
-    """Point the catalog table ``namespace.table`` at the warehouse table of that name.
+    """Point the catalog table ``namespace.table`` at the warehouse table of that name, which has one folder.
 
     An existing table is repointed rather than dropped, so readers never find it missing.
     """
-    files = warehouse.files(name)
-    location = _sql_text(single_folder(warehouse, name, warehouse))
-    warehouse.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({files.schema.toDDL()}) USING parquet LOCATION {location}")
-    warehouse.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-
-
-def single_folder(source: Warehouse, name: str, target: Warehouse) -> str:
-    """One path that holds a whole table, as SQL needs. A table in several folders is copied to ``target``."""
-    files = source.files(name)
-    if len(files.folders) > 1:
-        files = target.write(name, source.read(name))
-    return files.folders[0]
+    spark, files = warehouse.spark, warehouse.files(name)
+    (location,) = map(_sql_text, files.folders)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+    else:
+        spark.sql(f"CREATE TABLE {name} ({files.schema.toDDL()}) USING parquet LOCATION {location}")
+
+
+def register_staging(warehouse: Warehouse) -> None:
+    """Point ``staging.staging_jobs`` at a warehouse's staging. Views over that name follow its later loads."""
+    files, schema = warehouse.files("staging_jobs"), TABLE_SCHEMAS["staging_jobs"]
+    values = (
+        f"CAST({field.name if files.folders else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in schema
+    )
+    rows = f"FROM parquet.{quoted_name(files.pattern())}" if files.folders else "WHERE false"
+    register_view(warehouse.spark, STAGING_TABLE, f"SELECT {', '.join(values)} {rows}", _origin(warehouse))
+
+
+def follow_staging(warehouse: Warehouse) -> None:
+    """Show a new load under ``staging.staging_jobs``, if that name stands for this warehouse's staging."""
+    catalog = warehouse.spark.catalog
+    if catalog.tableExists(STAGING_TABLE) and catalog.getTable(STAGING_TABLE).description == _origin(warehouse):
+        register_staging(warehouse)
+
+
+def _origin(warehouse: Warehouse) -> str:
+    return f"The current staging_jobs of {warehouse.root}"
 
 
 def _sql_text(text: str) -> str:

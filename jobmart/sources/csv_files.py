@@ -1,146 +1,203 @@
-"""Headed CSV files on a file system, in the dialect of :mod:`jobmart.sources.csv_text`.
+"""Headed CSV files on a file system, in the dialect of :mod:`jobmart.sources.csv_text`, whatever their size.
 
-Spark's reader applies the first file's header to all files, knows no record numbers, and gives a whole file
-to one task if its fields may hold line breaks. This module works around all three.
+Spark's CSV reader applies one header and one line end to everything, knows no record numbers, and gives a whole
+file to one task if its fields may hold line breaks. So files are read as lines, which Spark splits into blocks.
+A task cannot tell whether its block begins within quotes. A first pass therefore counts each block's records for
+both cases, and chaining these counts tells the second pass where each block stands. Nothing is stored or shuffled,
+and what is collected is a row or two per block, which is the size of Spark's own list of tasks.
 """
 
-import csv
-from collections import defaultdict
-from collections.abc import Sequence
+import json
+import logging
+import re
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from jobmart.errors import MissingInputError
-from jobmart.functions.aggregates import ordered_list
-from jobmart.operators.combine import union_all
-from jobmart.operators.intermediate import materialize, small_table
-from jobmart.operators.joins import lookup
-from jobmart.operators.numbering import number_rows
-from jobmart.schemas import struct_of, text_columns
-from jobmart.sources.csv_text import BYTE_ORDER_MARK, ends_inside_quotes, split_record
-from jobmart.sources.files import SharedPath, glob_escaped
+from jobmart.operators.intermediate import small_table
+from jobmart.sources.csv_blocks import RecordJoiner, blocks_of
+from jobmart.sources.csv_text import split_record
+from jobmart.sources.files import SharedPath
 
-# A file larger than this is read by many tasks, at the price of storing and shuffling its lines once.
-MAX_WHOLE_FILE_BYTES = 512 * 1024 * 1024
+log = logging.getLogger(__name__)
 
+# A text that may turn out not to be needed is collected up to this size. A longer one is fetched if it is.
+_SPECULATIVE_BYTES = 2_048
+_SURVEY = """block long, begins_inside boolean, path string, start long, records long, ends_inside boolean,
+    first binary, unfinished binary"""
+_RECORDS = "file_id long, file_name string, header_no long, record_no long, src_ord long, record binary"
 
-class _Layout(NamedTuple):
-    """Files that can be read together. ``header`` keeps the carriage return of a CRLF file."""
 
-    header: str
-    is_large: bool
+class CsvFiles(NamedTuple):
+    """The ``records`` of some files, and for each name in any header the number of files that have it."""
 
+    records: DataFrame
+    file_counts: Mapping[str, int]
 
-def read_csv(
-    spark: SparkSession, path: str, wanted: Sequence[str], max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The records of a file, folder or glob pattern, with those wanted columns that some header names.
-
-    All cells are text. ``_position`` sorts records by file name and then by their place in the file. A
-    repeated header name keeps its first column, and fields beyond the header are ignored.
-    """
-    if not SharedPath(spark, path).matches_anything():
-        raise MissingInputError(f"there is no CSV input at {path}")
-    layouts = _files_by_layout(spark, path, max_whole_file_bytes)
-    if len(layouts) <= 1:
-        layouts = {next(iter(layouts), _Layout("", False)): [path]}
-    return union_all(_read_layout(spark, files, layout, wanted) for layout, files in layouts.items())
 
+class _Survey(NamedTuple):
+    """What a block holds if it does or does not begin within quotes. A record counts where it ends."""
 
-def with_source_order(rows: DataFrame, name: str) -> DataFrame:
-    """Add each row's number in the order of its ``_position``, from 1.
+    block: int
+    begins_inside: bool
+    path: str
+    start: int
+    records: int
+    ends_inside: bool
+    first: bytes | None
+    unfinished: bytes | None
 
-    Row ids are consecutive within a block of a file, so shifting each block suffices and nothing is sorted.
-    Only one row per block is collected.
-    """
-    stored = materialize(rows).withColumn("_block", F.xxhash64("_position.block"))
-    blocks = stored.groupBy("_position.block", "_block").agg(F.min("_position.row_id"), F.count("*"))
-    shifts, next_number = {}, 1
-    for _, block, first_id, size in sorted(blocks.collect()):
-        shifts[block] = next_number - first_id
-        next_number += size
-
-    table = small_table(rows.sparkSession, shifts.items(), "_block bigint, _shift bigint")
-    shifted = lookup(stored, table, "_block", "inner", spread_by="_position")
-    return shifted.withColumn(name, F.col("_position.row_id") + F.col("_shift")).drop("_block", "_shift")
-
-
-def _files_by_layout(spark: SparkSession, path: str, max_whole_file_bytes: int) -> dict[_Layout, list[str]]:
-    """The non-empty files of each layout. This collects one path per file, as Spark's own file listing does."""
-    row_id = F.monotonically_increasing_id().alias("row_id")
-    lines = spark.read.text(path, lineSep="\n").select("value", row_id, "_metadata.*")
-    opening_lines = lines.where((F.col("file_block_start") == 0) & _has_content("value"))
-    files = opening_lines.groupBy("file_path", "file_size").agg(F.min_by("value", "row_id"))
-    layouts = defaultdict(list)
-    for url, size, header in sorted(files.collect()):
-        layout = _Layout(header.removeprefix(BYTE_ORDER_MARK), size > max_whole_file_bytes)
-        layouts[layout].append(glob_escaped(unquote(url)))
-    return layouts
-
-
-def _read_layout(spark: SparkSession, paths: list[str], layout: _Layout, wanted: Sequence[str]) -> DataFrame:
-    names = next(csv.reader([layout.header]))
-    if layout.is_large:
-        records = _read_in_blocks(spark, paths)
-    else:
-        records = _read_whole(spark, paths, names, "\r\n" if layout.header.endswith("\r") else "\n")
-    cells = [F.get("fields", names.index(name)).alias(name) for name in wanted if name in names]
-    return records.select("_position", *cells)
-
-
-def _read_whole(spark: SparkSession, paths: list[str], names: list[str], line_end: str) -> DataFrame:
-    """Read each file in one task. Naming the line end keeps Spark from rewriting line breaks inside quotes."""
-    suit_a_schema = names and all(map(str.isidentifier, names)) and len(set(map(str.lower, names))) == len(names)
-    columns = names if suit_a_schema else [f"_c{place}" for place in range(len(names) or 1)]
-    schema = struct_of(text_columns(*columns))
-    records = spark.read.csv(paths, schema, header=True, escape='"', multiLine=True, lineSep=line_end)
-    return records.select(_position(), F.array(columns).alias("fields"))
-
-
-def _read_in_blocks(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read the files as lines, which Spark can split anywhere, and put records of several lines together."""
-    lines = with_source_order(spark.read.text(paths, lineSep="\n").select(_position(), "value"), "line_no")
-    spans = _multi_line_spans(lines)
-    record = F.array_join(ordered_list("value", by="line_no"), "\n")
-    joined = (
-        lines.join(spans, "line_no")
-        .groupBy(F.col("first_line_no").alias("line_no"))
-        .agg(F.min("_position").alias("_position"), record.alias("value"))
-    )
-    filled = lines.where(_has_content("value"))
-    headers = filled.groupBy("_position.block.file_path").agg(F.min("line_no").alias("line_no"))
-    single = filled.join(materialize(union_all([spans, headers]).select("line_no")), "line_no", "left_anti")
-
-    row_id = F.row_number().over(Window.partitionBy("_position.block").orderBy("line_no")).cast("bigint")
-    return single.unionByName(joined).select(
-        F.struct("_position.block", row_id.alias("row_id")).alias("_position"),
-        split_record(F.regexp_replace("value", r"\r\z", "")).alias("fields"),
-    )
 
+class _Plan(NamedTuple):
+    """Where a block stands. The header is record 0, and ``earlier_rows`` are the records of all earlier files."""
 
-def _multi_line_spans(lines: DataFrame) -> DataFrame:
-    """Each ``line_no`` of a record that has several lines, with the record's ``first_line_no``.
+    file_id: int
+    file_name: str
+    header_no: int
+    earlier_rows: int
+    first_record_no: int
+    begun: bytes | None
+    is_last: bool
 
-    The first and last line of such a record, and no others, have an odd number of quotes.
-    """
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    odd = lines.where(quotes % 2 == 1).select("line_no", ends_inside_quotes(line).alias("opens"), "_position")
-    ends = number_rows(odd, ["line_no"], "place", start=0).groupBy(F.expr("place DIV 2"))
-    file = F.col("_position.block.file_path")
-    is_record = (F.count("*") == 2) & F.min_by("opens", "line_no") & (F.min(file) == F.max(file))
-    last = F.when(is_record, F.max("line_no")).otherwise(F.raise_error(F.concat(F.lit("stray quote in "), F.min(file))))
-    spans = ends.agg(F.min("line_no").alias("first_line_no"), last.alias("last_line_no"))
-    return spans.select("first_line_no", F.explode(F.sequence("first_line_no", "last_line_no")).alias("line_no"))
 
+def read_csv(spark: SparkSession, path: str) -> CsvFiles:
+    """Read a file, folder or glob pattern into rows with a file's ``header`` and a record's ``fields``.
 
-def _position() -> Column:
-    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return F.struct(block.alias("block"), F.monotonically_increasing_id().alias("row_id")).alias("_position")
-
-
-def _has_content(line: str) -> Column:
-    return F.col(line).rlike(f"[^\r{BYTE_ORDER_MARK}]")
+    If all files are named by different numbers, these are their ``file_id``; otherwise files count from 1 in name
+    order. ``record_no`` counts a file's records from 1, and ``src_ord`` all records in the order of those two.
+    """
+    if not SharedPath(spark, path).matches_anything():
+        raise MissingInputError(f"there is no CSV input at {path}")
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS block",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS start",
+        "binary(value) AS line",
+    )
+    plans, headers = _plan_blocks(_surveys_by_file(lines))
+    texts = small_table(spark, zip(headers), "header binary")
+    names = [fields for (fields,) in texts.select(split_record(F.expr("make_valid_utf8(string(header))"))).collect()]
+    file_counts = Counter()
+    for fields, files in zip(names, headers.values(), strict=True):
+        file_counts.update(dict.fromkeys(fields, files))
+
+    records = _numbered_records(lines, plans).select(
+        "src_ord",
+        "file_id",
+        "record_no",
+        "file_name",
+        F.from_json(F.lit(json.dumps(names)), "array<array<string>>")[F.col("header_no")].alias("header"),
+        split_record(F.expr("make_valid_utf8(string(record))")).alias("fields"),
+    )
+    return CsvFiles(records, file_counts)
+
+
+def _survey(lines: DataFrame, uncut: Collection[tuple[int, bool]] = ()) -> dict[tuple[int, bool], _Survey]:
+    """Survey every block for both cases, or the first of a file for the one that is possible."""
+    schema = StructType.fromDDL(_SURVEY)
+    arrow_schema = to_arrow_schema(schema)
+
+    def survey_block(block: int, parts: Iterator[pa.RecordBatch]) -> Iterator[_Survey]:
+        joiners, counts, firsts = {}, Counter(), {}
+        for part in parts:
+            path, start = part["path"][0].as_py(), part["start"][0].as_py()
+            for inside in (False, True) if start else (False,):
+                records = joiners.setdefault(inside, RecordJoiner(b"" if inside else None)).add(part["line"])
+                counts[inside] += len(records)
+                if len(records):
+                    firsts.setdefault(inside, records[0].as_py())
+        for inside, joiner in joiners.items():
+            unfinished, is_needed = joiner.unfinished, start == 0 or (block, inside) in uncut
+            first = firsts.get(inside) if is_needed else None
+            kept = unfinished if is_needed or len(unfinished or b"") <= _SPECULATIVE_BYTES else None
+            yield _Survey(block, inside, path, start, counts[inside], unfinished is not None, first, kept)
+
+    def survey_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        surveys = [survey._asdict() for block in blocks_of(batches) for survey in survey_block(*block)]
+        yield pa.RecordBatch.from_pylist(surveys, arrow_schema)
+
+    rows = lines.mapInArrow(survey_blocks, schema).toArrow().to_pylist()
+    return {(row["block"], row["begins_inside"]): _Survey(**row) for row in rows}
+
+
+def _surveys_by_file(lines: DataFrame) -> dict[str, list[_Survey]]:
+    """For each file, the survey of the true case of each block, with the header and every unfinished record."""
+    files, cut = defaultdict(list), set()
+    for survey in sorted(_survey(lines).values(), key=lambda survey: survey.start):
+        chain = files[survey.path]
+        if not chain or (chain[-1].start < survey.start and chain[-1].ends_inside == survey.begins_inside):
+            chain.append(survey)
+    for chain in files.values():
+        header = next((survey for survey in chain if survey.records), None)
+        cut.update(survey for survey in chain if survey.ends_inside and survey.unfinished is None)
+        cut.update([header] if header and header.first is None else [])
+    if not cut:
+        return files
+    whole = _survey(lines.where(F.col("path").isin({survey.path for survey in cut})), {survey[:2] for survey in cut})
+    return {path: [whole.get(survey[:2], survey) for survey in chain] for path, chain in files.items()}
+
+
+def _plan_blocks(files: Mapping[str, Sequence[_Survey]]) -> tuple[dict[int, _Plan], Counter[bytes]]:
+    """The plan of each block, and the distinct headers in the order of ``header_no``, with their numbers of files."""
+    plans, headers, header_numbers, earlier_rows = {}, Counter(), {}, 0
+    for file_id, path in _numbered(files):
+        header, begun, records, places = None, None, 0, []
+        for survey in files[path]:
+            places.append((survey.block, records, begun, survey is files[path][-1]))
+            if survey.records:
+                header, begun = header or (begun or b"") + survey.first, None
+            begun = (begun or b"") + survey.unfinished if survey.ends_inside else None
+            records += survey.records
+        if begun:
+            log.warning("%s ends within quotes, so its last field runs to the end of the file", path)
+            header, records = header or begun + b'"', records + 1
+        if header:
+            headers[header] += 1
+            file = file_id, _file_name(path), header_numbers.setdefault(header, len(header_numbers)), earlier_rows
+            plans |= {block: _Plan(*file, *place) for block, *place in places}
+            earlier_rows += records - 1
+    return plans, headers
+
+
+def _numbered(paths: Collection[str]) -> list[tuple[int, str]]:
+    stems = {path: _file_name(path).partition(".")[0] for path in paths}
+    by_number = {int(stem): path for path, stem in stems.items() if re.fullmatch(r"-?[0-9]+", stem)}
+    if len(by_number) == len(paths) and all(-(2**63) <= number < 2**63 for number in by_number):
+        return sorted(by_number.items())
+    return list(enumerate(sorted(paths, key=unquote), 1))
+
+
+def _file_name(path: str) -> str:
+    return unquote(PurePosixPath(path).name)
+
+
+def _numbered_records(lines: DataFrame, plans: Mapping[int, _Plan]) -> DataFrame:
+    shared = lines.sparkSession.sparkContext.broadcast(plans)
+
+    def records_of(plan: _Plan, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+        joiner = RecordJoiner(plan.begun)
+        yield from (joiner.add(part["line"]) for part in parts)
+        if plan.is_last and joiner.unfinished:
+            yield pa.array([joiner.unfinished + b'"'])
+
+    def number_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, parts in blocks_of(batches):
+            if plan := shared.value.get(block):
+                record_no = plan.first_record_no
+                for records in records_of(plan, parts):
+                    numbers = np.arange(record_no, record_no := record_no + len(records))
+                    file = {name: pa.repeat(getattr(plan, name), len(records)) for name in plan._fields[:3]}
+                    own = {"record_no": numbers, "src_ord": plan.earlier_rows + numbers, "record": records}
+                    yield pa.record_batch(file | own).filter(numbers > 0)
+
+    return lines.select("block", "line").mapInArrow(number_records, _RECORDS)

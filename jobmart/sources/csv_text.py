@@ -12,8 +12,8 @@ from jobmart.functions.text import empty_to_null
 BYTE_ORDER_MARK = "\ufeff"
 
 # A quote opens a field only at its start. A carriage return is ordinary unless a line feed follows.
-_OPEN_FIELD = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPEN_FIELD}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 
@@ -43,16 +43,18 @@ def split_record(record: Column) -> Column:
     return F.transform(written, _unquoted)
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether the first line of a record leaves a quoted field open."""
-    return line.rlike(rf"^(?:(?!{_OPEN_FIELD}\z){_FIELD},)*+{_OPEN_FIELD}\z")
-
-
 def without_byte_order_mark(text: str) -> Column:
     """A text without the mark that some programs put at the start of a file."""
     return F.when(F.col(text).startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(F.col(text))
 
 
 def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)
+    """Text after the closing quote belongs to the field, as it does for Python's and most other readers."""
+    quoted = f'(?s)^"({_QUOTED_TEXT})"?+(.*)'
+    inside, after = F.regexp_extract(field, quoted, 1), F.regexp_extract(field, quoted, 2)
+    closes_at_end = F.locate('"', field, 2) == F.length(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(closes_at_end, F.substr(field, F.lit(2), F.length(field) - 2))
+        .otherwise(F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after))
+    )

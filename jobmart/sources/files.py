@@ -49,15 +49,19 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> bool:
-        """Create a small file that appears whole or not at all. False if the name is already taken."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+    def write_text(self, text: str) -> None:
+        """Make this the content of a small file."""
+        stream = self._fs.create(self._path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists() and self._fs.rename(draft, self._path)
+
+    def create_text(self, text: str) -> bool:
+        """Create a small file that appears whole or not at all. False if the name is already taken."""
+        draft = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
+        draft.write_text(text)
+        return not self.exists() and self._fs.rename(draft._path, self._path)
 
     def temporary_folder(self) -> "SharedPath":
         """Create a uniquely named folder in this one, to be removed when the application ends."""

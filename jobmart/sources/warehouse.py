@@ -9,21 +9,23 @@ manifest that lists the current folders of every table::
 
 A job that stops before publishing has changed nothing that a reader can see. Nothing is ever deleted.
 A table that no manifest lists is looked for at ``root/<name>.parquet``, so a folder of plain Parquet files
-is a warehouse too.
+is a warehouse too. Only one application may write to a warehouse at a time; nothing here enforces that.
 """
 
 import dataclasses
 import json
 import logging
+import os.path
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmart.errors import ConcurrentWriteError, IntegrityError, MissingInputError
+from jobmart.errors import IntegrityError, MissingInputError
 from jobmart.schemas import TABLE_SCHEMAS
 from jobmart.session import run_each
 from jobmart.sources.files import SharedPath, glob_escaped, scratch_folder
@@ -32,6 +34,8 @@ log = logging.getLogger(__name__)
 
 # By default Spark's JSON drops null fields and cuts times down to milliseconds.
 _FORMAT_OPTIONS = {"json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}}
+# Streams of one application publish from several threads.
+_COMMITTING = Lock()
 
 
 @dataclasses.dataclass(frozen=True)
@@ -48,11 +52,17 @@ class Files:
         rows = None if self.rows is None else self.rows + more.rows
         return dataclasses.replace(self, folders=self.folders + more.folders, rows=rows) if more.rows else self
 
-    def without_column(self, name: str) -> "Files":
-        """The same files, read without one of their columns."""
-        kept = T.StructType([field for field in self.schema if field.name != name])
+    def without_columns(self, *names: str) -> "Files":
+        """The same files, read without some of their columns."""
+        kept = T.StructType([field for field in self.schema if field.name not in names])
         return dataclasses.replace(self, schema=kept)
 
+    def pattern(self) -> str:
+        """One glob pattern for all the folders, for readers that take a single path."""
+        parent = os.path.commonprefix(self.folders).rpartition("/")[0]
+        names = ",".join(glob_escaped(folder.removeprefix(f"{parent}/")) for folder in self.folders)
+        return f"{glob_escaped(parent)}/{{{names}}}"
+
 
 class Batch(NamedTuple):
     """One micro-batch of a stream. Publishing it along with its rows lets a replay be recognised."""
@@ -91,11 +101,17 @@ class Warehouse:
         return Files((f"{self.root}/{name}.parquet",), TABLE_SCHEMAS.get(name))
 
     def read(self, name: str) -> DataFrame:
-        """A table. Plain files are read with the table's declared schema, which saves a Spark job."""
-        return self.load(self.files(name))
+        """A table with its declared columns, whichever job stored it: others are left out, and absent ones null."""
+        files = self.files(name)
+        return self.load(dataclasses.replace(files, schema=TABLE_SCHEMAS.get(name, files.schema)))
+
+    def read_or_start_from(self, origin: "Warehouse", name: str) -> DataFrame:
+        """A table that a job is about to rewrite here. The first time it is that of ``origin``, or else empty."""
+        holder = next((warehouse for warehouse in (self, origin) if warehouse.has(name)), None)
+        return holder.read(name) if holder else self.load(Files((), TABLE_SCHEMAS[name]))
 
     def read_as_found(self, name: str) -> DataFrame:
-        """A table with the columns that its files really have, so that a missing one is noticed."""
+        """A table with the columns that it really has, so that a missing or further one is noticed."""
         files = self.files(name)
         return self.load(files if name in self._manifest["tables"] else dataclasses.replace(files, schema=None))
 
@@ -124,7 +140,7 @@ class Warehouse:
         self._commit(tables, batch)
         for name, files in tables.items():
             size = "" if files.rows is None else f" with {files.rows} rows"
-            log.info("published %s%s at %s", name, size, files.folders[-1])
+            log.info("published %s%s in %s", name, size, self.root)
 
     def replace(self, name: str, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Replace one table and return it as stored."""
@@ -132,7 +148,7 @@ class Warehouse:
         return self.read(name)
 
     def append(self, additions: Mapping[str, Files], batch: Batch | None = None) -> None:
-        """Add written files to their tables, all in one step. Tables that are absent are created."""
+        """Add written files to their tables, all in one step. They may bring new tables and new columns."""
         self._commit({name: self._extended(name, files) for name, files in additions.items()}, batch)
         for name, files in additions.items():
             log.info("inserted %d rows into %s", files.rows, name)
@@ -142,8 +158,9 @@ class Warehouse:
         self._commit({name: Files((), schema) for name, schema in schemas.items() if not self.has(name)}, None)
 
     def adopt(self, other: "Warehouse", names: Iterable[str]) -> None:
-        """Start the tables that only ``other`` has as copies that share its files, which stay untouched."""
-        self.publish({name: other.files(name) for name in names if other.has(name) and not self.has(name)})
+        """Copy the tables that only ``other`` has."""
+        missing = [name for name in names if other.has(name) and not self.has(name)]
+        self.publish(self.write_all({name: other.read(name) for name in missing}))
 
     def has_published(self, batch: Batch) -> bool:
         """Whether the rows of this micro-batch are already in the tables."""
@@ -154,24 +171,23 @@ class Warehouse:
             return added
         stored = self.files(name)
         schema = stored.schema or self.load(stored).schema
-        if _column_types(schema) != _column_types(added.schema):
+        if not _column_types(schema).items() <= _column_types(added.schema).items():
             raise IntegrityError(f"the rows to add to {name} do not have its columns")
-        return stored.followed_by(added)
+        return dataclasses.replace(stored, schema=added.schema).followed_by(added)
 
     def _commit(self, tables: Mapping[str, Files], batch: Batch | None) -> None:
-        """Add a manifest on top of the latest, unless another job has changed one of the same tables."""
+        """Add a manifest on top of the latest."""
         entries = {name: _manifest_entry(files) for name, files in tables.items()}
         batches = {batch.stream: batch.number} if batch else {}
         if not entries and not batches:
             return
-        latest = self._latest_manifest()
-        for name in entries:
-            if latest["tables"].get(name) != self._manifest["tables"].get(name):
-                raise ConcurrentWriteError(f"{name} in {self.root} was changed by another job")
-        version = latest["version"] + 1
-        manifest = {"version": version, "tables": latest["tables"] | entries, "batches": latest["batches"] | batches}
-        if not (self.root / f"_manifests/{version:010d}.json").create_text(json.dumps(manifest)):
-            raise ConcurrentWriteError(f"another job published to {self.root} at the same moment")
+        with _COMMITTING:
+            manifest = self._latest_manifest()
+            manifest["version"] += 1
+            manifest["tables"] |= entries
+            manifest["batches"] |= batches
+            if not (self.root / f"_manifests/{manifest['version']:010d}.json").create_text(json.dumps(manifest)):
+                raise IntegrityError(f"nothing was published, as another application is writing to {self.root}")
         self._manifest["tables"] |= entries
         self._manifest["batches"] |= batches
 

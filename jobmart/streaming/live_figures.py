@@ -15,23 +15,29 @@ from jobmart.functions.text import clean_items, is_blank
 from jobmart.operators.checks import FAIL, PASS
 from jobmart.operators.dedup import first_per_key
 from jobmart.sources.warehouse import Batch, Warehouse, read_table
-from jobmart.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
+from jobmart.streaming.runner import CATCH_UP, Arrivals, Pace, run_stream
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def stream_daily_postings(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``daily_postings``: scraped rows and distinct postings per posting day and country."""
-    rows = read_arrivals(spark, source, "staging_jobs", pace).withColumn("posted_day", day_of("job_posted_date"))
+    arrivals = Arrivals(spark, source, "staging_jobs", pace)
     tally = PostingTally(["posted_day", "job_country"], {"scraped_rows": F.count("*")})
-    return _keep_current(Warehouse(spark, target), "daily_postings", tally.changes(rows), tally.totals, pace)
+
+    def changes(rows: DataFrame) -> DataFrame:
+        return tally.changes(rows.withColumn("posted_day", day_of("job_posted_date")))
+
+    return _keep_current(arrivals, Warehouse(spark, target), "daily_postings", changes, tally.totals)
 
 
 def stream_quality_monitor(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``board_quality``: blank titles, undated rows and repeated postings per job board."""
-    rows = read_arrivals(spark, source, "staging_jobs", pace)
+    arrivals = Arrivals(spark, source, "staging_jobs", pace)
     counters = {
         "scraped_rows": F.count("*"),
         "blank_titles": F.count_if(is_blank("job_title")),
@@ -44,19 +50,22 @@ def stream_quality_monitor(
         status = F.when(duplicates > 0, FAIL).otherwise(PASS)
         return tally.totals(changes).withColumns({"duplicate_rows": duplicates, "status": status})
 
-    return _keep_current(Warehouse(spark, target), "board_quality", tally.changes(rows), judged, pace).drop("postings")
+    return _keep_current(arrivals, Warehouse(spark, target), "board_quality", tally.changes, judged).drop("postings")
 
 
 def stream_skill_demand(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``skill_demand``: rows and time span per skill, and whether ``skills`` has yet to learn of it."""
-    rows = read_arrivals(spark, source, "staging_jobs", pace).withColumn("skill", F.explode(clean_items("job_skills")))
-    figures = rows.groupBy("skill").agg(
-        F.count("*").alias("scraped_rows"),
-        F.min("job_posted_date").alias("first_posted"),
-        F.max("job_posted_date").alias("last_posted"),
-    )
+    arrivals = Arrivals(spark, source, "staging_jobs", pace)
+
+    def figures(rows: DataFrame) -> DataFrame:
+        listed = rows.withColumn("skill", F.explode(clean_items("job_skills")))
+        return listed.groupBy("skill").agg(
+            F.count("*").alias("scraped_rows"),
+            F.min("job_posted_date").alias("first_posted"),
+            F.max("job_posted_date").alias("last_posted"),
+        )
 
     def marked(changes: DataFrame) -> DataFrame:
         latest = first_per_key(changes, ["skill"], [F.desc("scraped_rows")])
@@ -64,7 +73,7 @@ def stream_skill_demand(
         known = read_table(spark, source, "skills").select("skill", F.lit(False).alias("is_new")).distinct()
         return latest.join(known, "skill", "left").fillna(True, "is_new")
 
-    return _keep_current(Warehouse(spark, target), "skill_demand", figures, marked, pace)
+    return _keep_current(arrivals, Warehouse(spark, target), "skill_demand", figures, marked)
 
 
 @dataclass(frozen=True)
@@ -95,12 +104,11 @@ class PostingTally:
         return changes.groupBy(*self.groups).agg(*latest, F.sum("postings").alias("postings"))
 
 
-def _keep_current(
-    warehouse: Warehouse, table: str, changes: DataFrame, fold: Callable[[DataFrame], DataFrame], pace: Pace
-) -> DataFrame:
-    """After each batch, replace a table by what ``fold`` makes of its rows together with the changed ones."""
+def _keep_current(arrivals: Arrivals, warehouse: Warehouse, table: str, changes: Step, fold: Step) -> DataFrame:
+    """After each batch, replace a table by what ``fold`` makes of its rows together with the stream's ``changes``."""
     if not warehouse.has(table):
-        warehouse.create_if_absent({table: fold(warehouse.spark.createDataFrame([], changes.schema)).schema})
+        no_changes = warehouse.spark.createDataFrame([], changes(arrivals.stream()).schema)
+        warehouse.create_if_absent({table: fold(no_changes).schema})
 
     def store(changed: DataFrame, batch: Batch) -> None:
         if warehouse.has_published(batch):
@@ -109,5 +117,5 @@ def _keep_current(
         else:
             warehouse.replace(table, fold(changed.unionByName(warehouse.read(table).select(*changed.columns))), batch)
 
-    run_stream(changes, warehouse, table, pace, store)
+    run_stream(arrivals, warehouse, table, store, changes)
     return warehouse.read(table)

@@ -1,42 +1,40 @@
 """Loading arrivals into staging and into the normalized tables, each row exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobmart.operators.combine import absent_rows
-from jobmart.operators.intermediate import spread
 from jobmart.plans import model
-from jobmart.plans.ingest import file_cells, overlong_records, type_postings
+from jobmart.plans.ingest import OVERLONG, POSITIONS_PER_FILE, STAGING, ordered_records, traced_staging, write_records
 from jobmart.plans.loads import insert_absent
-from jobmart.schemas import MODEL_TABLES, TABLE_SCHEMAS
-from jobmart.sources.csv_text import split_files
-from jobmart.sources.warehouse import Batch, Warehouse
-from jobmart.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
+from jobmart.schemas import MODEL_TABLES, TABLE_SCHEMAS, TRACED_STAGING
+from jobmart.sources.catalog import follow_staging
+from jobmart.sources.warehouse import Batch, Files, Warehouse
+from jobmart.streaming.runner import CATCH_UP, Arrivals, Pace, run_stream
 
-STAGED_RECORDS = "staged_records"
 _NEW_POSTINGS = "latest_new_postings"
 
 
 def stream_ingest_staging(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append the typed records of each arriving CSV file to the staging table ``staged_records``.
+    """Append the typed records of each arriving CSV file to ``staging_jobs``, and return them by file and record.
 
-    Records with too many fields go to ``overlong_records`` in the same step.
+    Source order follows the batches, and ``file_id`` and ``record_no`` within each. Records with too many fields go
+    to ``overlong_records`` in the same step.
     """
-    files, warehouse = read_arrivals(spark, source, "posting_files", pace), Warehouse(spark, target)
-    warehouse.create_if_absent({name: TABLE_SCHEMAS[name] for name in (STAGED_RECORDS, "overlong_records")})
+    files, warehouse = Arrivals(spark, source, "posting_files", pace), Warehouse(spark, target)
+    warehouse.create_if_absent({STAGING: TRACED_STAGING, OVERLONG: TABLE_SCHEMAS[OVERLONG]})
+    further = {name: name for name in warehouse.files(STAGING).schema.names if name not in TRACED_STAGING.names}
 
     def store(arrived: DataFrame, batch: Batch) -> None:
         if not warehouse.has_published(batch):
-            records = split_files(spread(arrived))
-            additions = {
-                STAGED_RECORDS: type_postings(file_cells(records)),
-                "overlong_records": overlong_records(records),
-            }
-            warehouse.append(warehouse.write_all(additions), batch)
+            records = ordered_records(arrived, _files_staged(warehouse))
+            warehouse.append(write_records(warehouse, records, further), batch)
+        follow_staging(warehouse)
 
-    run_stream(files, warehouse, STAGED_RECORDS, pace, store)
-    return warehouse.read(STAGED_RECORDS)
+    run_stream(files, warehouse, STAGING, store)
+    return traced_staging(warehouse).drop("src_ord")
 
 
 def stream_load_3nf(
@@ -46,7 +44,7 @@ def stream_load_3nf(
 
     The stored jobs are the memory of what has been seen, so a copy adds nothing however late it comes.
     """
-    staging, warehouse = read_arrivals(spark, source, "staging_jobs", pace), Warehouse(spark, target)
+    staging, warehouse = Arrivals(spark, source, STAGING, pace), Warehouse(spark, target)
     warehouse.create_if_absent({name: TABLE_SCHEMAS[name] for name in MODEL_TABLES})
 
     def store(arrived: DataFrame, batch: Batch) -> None:
@@ -57,7 +55,14 @@ def stream_load_3nf(
             warehouse.replace(_NEW_POSTINGS, absent_rows(postings, warehouse.read("jobs"), "job_id"), batch)
         insert_absent(warehouse, model.normalize(warehouse.read(_NEW_POSTINGS)))
 
-    run_stream(staging, warehouse, "normalized_tables", pace, store)
+    run_stream(staging, warehouse, "normalized_tables", store)
     return model.reassemble(warehouse.read).select(
         "job_id", "job_via", "job_posted_date", "company_name", "location_string", "skills"
     )
+
+
+def _files_staged(warehouse: Warehouse) -> int:
+    """How many files' worth of positions staging has used. Its latest load has the highest."""
+    latest = warehouse.files(STAGING).folders[-1:]
+    highest = warehouse.load(Files(latest, TRACED_STAGING)).agg(F.max("src_ord")).first()[0] if latest else None
+    return 0 if highest is None else highest // POSITIONS_PER_FILE + 1

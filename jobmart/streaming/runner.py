@@ -1,14 +1,24 @@
-"""Reading a landing folder as a stream, and running a stream into a warehouse."""
+"""Reading a table as a stream of its new files, and running a stream into a warehouse."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from jobmart.errors import MissingInputError
 from jobmart.schemas import TABLE_SCHEMAS
-from jobmart.sources.files import SharedPath, glob_escaped
-from jobmart.sources.warehouse import Batch, Warehouse
+from jobmart.sources.warehouse import Batch, Files, Warehouse
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# The streams remember every posting key, which would outgrow the default store on the heap.
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = Lock()
+_SECONDS_BETWEEN_LOOKS = 1
 
 
 @dataclass(frozen=True)
@@ -26,32 +36,71 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_arrivals(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
-    """The Parquet files that land in ``source/<table>.parquet``, oldest first, with the declared schema."""
-    if not (SharedPath(spark, source) / f"{table}.parquet").exists():
-        raise MissingInputError(f"there is no landing folder {table}.parquet in {source}")
-    limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
-    # Written as a glob pattern, the path may be a single file as well as a folder.
-    pattern = f"{glob_escaped(source)}/{{{table}.parquet}}"
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).options(**limit).parquet(pattern)
+class Arrivals:
+    """The rows that reach a table, with its declared schema.
+
+    They are the Parquet files that land in ``source/<table>.parquet``, oldest first, or else the loads that jobs
+    publish to the table. A load that replaces the table is one more delivery. The files of a load have no order
+    of their own, so ``files_per_batch`` never splits loads.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, table: str, pace: Pace):
+        if not Warehouse(spark, source).has(table):
+            raise MissingInputError(f"there is neither a table {table} nor a landing folder for it in {source}")
+        self.spark, self.source, self.table, self.pace = spark, source, table, pace
+
+    def files(self) -> Files:
+        """The table's files as of now."""
+        return Warehouse(self.spark, self.source).files(self.table)
+
+    def stream(self) -> DataFrame:
+        """A stream over the folders that the table has now. Those of an unfinished load are not among them."""
+        warehouse = Warehouse(self.spark, self.source)
+        may_split = self.pace.files_per_batch and self.table not in warehouse.published()
+        limit = {"maxFilesPerTrigger": self.pace.files_per_batch} if may_split else {}
+        files = Files(warehouse.files(self.table).folders or (warehouse.new_folder(self.table),))
+        return self.spark.readStream.schema(TABLE_SCHEMAS[self.table]).options(**limit).parquet(files.pattern())
 
 
 def run_stream(
-    rows: DataFrame, warehouse: Warehouse, name: str, pace: Pace, store: Callable[[DataFrame, Batch], None]
+    arrivals: Arrivals,
+    warehouse: Warehouse,
+    name: str,
+    store: Callable[[DataFrame, Batch], None],
+    transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Hand each batch of new or changed rows to ``store``, resuming from the checkpoint in the warehouse.
 
     After a stop, the last batch may come again; :meth:`Warehouse.has_published` tells whether it did.
     """
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-        .trigger(**trigger)
-        .foreachBatch(lambda batch, number: store(batch, Batch(name, number)))
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    every = arrivals.pace.every
+    while True:
+        files = arrivals.files()
+        writer = (
+            transform(arrivals.stream())
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .foreachBatch(lambda batch, number: store(batch, Batch(name, number)))
+        )
+        query = _start(warehouse.spark, writer)
+        try:
+            # A stream's folders are fixed when it starts, so a running one is started anew for each load.
+            while not (every and arrivals.files() != files and not query.status["isTriggerActive"]):
+                if query.awaitTermination(_SECONDS_BETWEEN_LOOKS):
+                    return
+        finally:
+            query.stop()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with its state in RocksDB, unless the session has chosen a store, and leave the session as is."""
+    with _STARTING:
+        added = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in added:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            return writer.start()
+        finally:
+            for name in added:
+                spark.conf.unset(name)

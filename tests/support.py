@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
@@ -21,6 +22,8 @@ INPUT_TABLES = ("raw_postings", "posting_files", "staging_jobs", *MODEL_TABLES)
 
 def sample_folder(name: str) -> str:
     """One of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -41,6 +44,23 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+class Landing:
+    """A source folder into which the rows of one table arrive as three files."""
+
+    def __init__(self, folder: Path, source: str, table: str):
+        self.source, self._folder, self._table = str(folder), folder / f"{table}.parquet", table
+        self._rows = sorted(table_rows(source, table), key=lambda row: next(iter(row.values())))
+        self._folder.mkdir(parents=True)
+        write_parquet(folder / "skills.parquet", "skills", table_rows(source, "skills"))
+
+    def deliver(self, *parts: int) -> None:
+        for part in parts:
+            path, size = self._folder.parent / f"{part}.parquet", len(self._rows)
+            write_parquet(path, self._table, self._rows[part * size // 3 : (part + 1) * size // 3])
+            os.utime(path, (path.stat().st_mtime + part,) * 2)
+            path.rename(self._folder / path.name)
+
+
 def write_csv(path: Path, rows: Iterable[Mapping], columns: Sequence[str]) -> str:
     """A headed CSV file with CRLF line ends."""
     with path.open("w", encoding="utf-8", newline="") as file:
@@ -54,10 +74,10 @@ def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def run_sql(folder: str, sql: str) -> pa.Table:
+def run_sql(folder: str, sql: str, tables: Iterable[str] = INPUT_TABLES) -> pa.Table:
     """Run a DuckDB query over the tables of a source folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in tables:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(sql))
 

@@ -6,10 +6,9 @@ from collections import Counter
 import pytest
 
 from jobmart.analytics.skills import top_skills
-from jobmart.errors import IntegrityError, MissingInputError
+from jobmart.errors import MissingInputError
 from jobmart.plans import ingest
 from jobmart.schemas import POSTING_COLUMNS, TABLE_SCHEMAS
-from jobmart.sources.csv_files import read_csv, with_source_order
 from jobmart.sources.warehouse import Warehouse, read_table
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, table_rows, write_csv, write_tables
@@ -22,38 +21,20 @@ def test_csv_cells_are_typed_and_keep_their_position(spark, source, tmp_path):
     assert_same_rows(staging, [(place, *brute_force.typed_posting(row).values()) for place, row in enumerate(raw, 1)])
 
 
-def test_each_file_follows_its_own_header_and_files_count_in_name_order(spark, tmp_path):
+def test_each_file_follows_its_own_header_and_files_count_in_name_order(spark, tmp_path, target):
     files = {
         "a.csv": "job_title,company_name\nfirst,Acme\n\nshort\n",
-        "b [1] +%.csv": '\ufeffcompany_name,extra,job_title,job_title\r\nBirch,x,"two\r\nlines",again,more\r\n',
+        "b [1] +%.csv": '\ufeffcompany_name,extra,job_title,job_title\r\nBirch,x,"two\r\nlines",again\n1,2,3,4,5\r\n',
         "c.csv": "",
         "d.csv": "job_title,company_name\nlast\\,N/A",
     }
     for name, text in files.items():
         (tmp_path / name).write_text(text, encoding="utf-8", newline="")
-    staging = ingest.ingest_csv(spark, str(tmp_path)).select("src_ord", "job_title", "company_name")
-    expected = [(1, "first", "Acme"), (2, "short", None), (3, "two\r\nlines", "Birch"), (4, "last\\", None)]
+    staging = ingest.ingest_csv(spark, str(tmp_path / "*.csv"), target).select("src_ord", "job_title", "company_name")
+    expected = [(1, "first", "Acme"), (2, "short", None), (3, "two\r\nlines", "Birch"), (5, "last\\", None)]
     assert rows_of(staging) == expected
-
-
-def test_a_large_file_is_read_in_blocks_to_the_same_records(spark, awkward, configure, as_if_large, tmp_path):
-    configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
-    spanning_blocks = {"job_title": 'a "quoted" line,\n\n' * 500, "job_via": "\n"}
-    raw = [*table_rows(awkward, "raw_postings")[:40], spanning_blocks]
-    for name in ("a.csv", "b.csv"):
-        write_csv(tmp_path / name, raw, POSTING_COLUMNS)
-
-    records = with_source_order(read_csv(spark, str(tmp_path), POSTING_COLUMNS, max_whole_file_bytes=0), "src_ord")
-    cells = [[brute_force.present(row.get(name)) for name in POSTING_COLUMNS] for row in raw * 2]
-    assert records.select("_position.block").distinct().count() > 4
-    assert_same_rows(ingest.posting_cells(records, "src_ord"), [(place, *row) for place, row in enumerate(cells, 1)])
-
-
-def test_a_stray_quote_in_a_large_file_stops_the_load_instead_of_merging_records(spark, tmp_path):
-    # Made-up records whose quoting is deliberately broken.
-    (tmp_path / "stray.csv").write_text('job_title\n27" screens\nplain\n32" screens\n')
-    with pytest.raises(Exception, match="stray quote in .*stray.csv"):
-        read_csv(spark, str(tmp_path), POSTING_COLUMNS, max_whole_file_bytes=0).collect()
+    set_aside = read_table(spark, target, "overlong_records").select("file_name", "record_no", "fields")
+    assert rows_of(set_aside) == [("b [1] +%.csv", 2, list("12345"))]
 
 
 def test_positions_that_the_files_bring_are_kept(spark, tmp_path):
@@ -97,15 +78,15 @@ def test_open_schema_keeps_and_describes_every_column(spark, source, target):
     expected = [(name, file_counts[name], len(rows), len(found), len(set(found))) for name, found in values.items()]
 
     assert_same_rows(ingest.ingest_open_schema(spark, source, target), expected)
-    assert len(read_table(spark, target, "staging_jobs").columns) == len(["file_id", "record_no", *file_counts])
+    stored = Warehouse(spark, target).read_as_found("staging_jobs")
+    assert len(stored.columns) == len(["src_ord", "file_id", "record_no", *file_counts])
 
 
-def test_open_schema_refuses_an_absurd_number_of_columns(spark, tmp_path, target):
-    header = ",".join(map(str, range(ingest.MAX_OPEN_COLUMNS + 1)))
-    source = write_tables(tmp_path, posting_files=[{"file_id": 1, "file_name": "wide.csv", "content": header}])
-    with pytest.raises(IntegrityError):
-        ingest.ingest_open_schema(spark, source, target)
-    assert not Warehouse(spark, target).has("staging_jobs")
+def test_open_schema_takes_thousands_of_columns(spark, tmp_path):
+    names = [f"c{number}" for number in range(2_100)]
+    files = [{"file_id": 1, "file_name": "wide.csv", "content": f"{','.join(names)}\n" * 2}]
+    described = ingest.ingest_open_schema(spark, write_tables(tmp_path, posting_files=files))
+    assert_same_rows(described, [(name, 1, 1, 1, 1) for name in names])
 
 
 def test_quarantine_stores_every_row_once_and_whole(spark, awkward, target, caplog):

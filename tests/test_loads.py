@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from jobmart.analytics.spellings import unify_skill_spellings
 from jobmart.cross_checks import cross_check_sql
@@ -33,6 +34,11 @@ def data_files(spark, root: str, table: str) -> list[Path]:
     return sorted(Path(folder.removeprefix("file:")).rglob("part-*"))
 
 
+def exported_files(root: str, name: str) -> list[Path]:
+    """The files of an export, found the way an outside application finds them."""
+    return sorted(Path(root, name, Path(root, name, "CURRENT").read_text().strip()).glob("part-*"))
+
+
 def test_normalizing_replaces_all_five_tables_or_none(spark, awkward, empty, target, stopped_before_commit):
     normalize.normalize_3nf(spark, awkward, target)
     with stopped_before_commit(1):
@@ -78,8 +84,16 @@ def test_a_load_stopped_between_tables_is_completed_once(spark, awkward, tmp_pat
     assert stored_rows(spark, awkward, MODEL_TABLES) == before
 
 
+@pytest.mark.parametrize("job", [loads.load_3nf_if_absent, repair_model])
+def test_a_target_needs_no_file_of_its_source(spark, awkward, target, job):
+    job(spark, awkward, target)
+    warehouse = Warehouse(spark, target)
+    assert all(target in folder for name in MODEL_TABLES for folder in warehouse.files(name).folders)
+
+
 def test_an_upsert_is_whole_or_absent_and_can_be_repeated(spark, awkward, target, stopped_before_commit):
-    with stopped_before_commit(2):
+    Warehouse(spark, target).adopt(Warehouse(spark, awkward), ["jobs"])
+    with stopped_before_commit(1):
         loads.upsert_jobs(spark, awkward, target)
     assert stored_rows(spark, target, ["jobs"]) == stored_rows(spark, awkward, ["jobs"])
 
@@ -137,7 +151,7 @@ def test_marts_are_readable_by_name_and_a_rerun_replaces_them(spark, sample, awk
 def test_export_files_follow_the_row_numbers_by_name(spark, sample, awkward, as_if_large, target):
     for source in (sample, awkward):
         exports.sorted_postings_export(spark, source, target)
-    parts = [pq.read_table(file) for file in data_files(spark, target, "sorted_postings")]
+    parts = [pq.read_table(file) for file in exported_files(target, "sorted_postings")]
     numbers = [number for part in parts for number in part["row_no"].to_pylist()]
     assert len(parts) > 1 and parts[0].column_names == ["src_ord", *POSTING_COLUMNS, "row_no"]
     assert numbers == list(range(1, len(table_rows(awkward, "staging_jobs")) + 1))
@@ -145,7 +159,7 @@ def test_export_files_follow_the_row_numbers_by_name(spark, sample, awkward, as_
 
 def test_each_exported_line_is_one_whole_document(spark, awkward, target):
     columns = exports.export_job_documents(spark, awkward, target).columns
-    lines = [line for file in data_files(spark, target, "job_documents") for line in file.read_bytes().splitlines()]
+    lines = [line for file in exported_files(target, "job_documents") for line in file.read_bytes().splitlines()]
     assert [list(json.loads(line)) for line in lines] == [columns] * len(table_rows(awkward, "jobs"))
 
 

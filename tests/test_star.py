@@ -1,9 +1,11 @@
 """The star schema's integer keys, whose values SQL does not state."""
 
+from datetime import datetime
+
 from jobmart.cross_checks import cross_check_sql
 from jobmart.plans import star
 from jobmart.sources.warehouse import read_table
-from tests.support import assert_matches_sql, rows_of, stored_rows, table_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, md5, rows_of, stored_rows, table_rows, write_tables
 
 SQL = cross_check_sql()
 STAR_TABLES = [star.FACT, star.BRIDGE, "dim_company", "dim_location", "dim_skill", "dim_date", "dim_job_flags"]
@@ -54,6 +56,47 @@ def test_a_stopped_rebuild_leaves_the_previous_star_whole(spark, awkward, sample
     assert stored_rows(spark, target, STAR_TABLES) == before
 
 
+def small_model(folder, names: str, **more) -> str:
+    """A job for each letter, whose company, location and skill all have that name."""
+    return write_tables(
+        folder,
+        companies=[{"company_id": md5(name), "company_name": name} for name in names],
+        locations=[{"location_id": md5(name), "location_string": name} for name in names],
+        skills=[{"skill_id": md5(name), "skill": name} for name in names],
+        jobs=[{"job_id": name, "company_id": md5(name), "location_id": md5(name)} for name in names],
+        job_skills=[{"id": name, "job_id": name, "skill_id": md5(name)} for name in names],
+        **more,
+    )
+
+
+def test_stored_keys_lead_to_their_own_names_after_any_job(spark, tmp_path, target):
+    delivered = [{"src_ord": 1, "company_name": "delivered"}]
+    first, grown, shrunk = (small_model(tmp_path / ids, ids, staging_jobs=delivered) for ids in ("mx", "amx", "bx"))
+    steps = [(star.build_star_schema, first), (star.dim_company, grown), (star.dim_location, shrunk)]
+    steps += [(star.dim_skill, shrunk), (star.extend_dim_company, first), (star.fact_job_postings, grown)]
+    for job, source in [*steps, (star.bridge_job_skills, grown)]:
+        job(spark, source, target)
+        stored = stored_rows(spark, target, STAR_TABLES[:5])
+        companies, skills = ({row[0]: row[2] for row in stored[name]} for name in ("dim_company", "dim_skill"))
+        places = {row[0]: row[1] for row in stored["dim_location"]}
+        assert all(job_id == companies[company] == places[place] for job_id, company, place, *_ in stored[star.FACT])
+        assert all(job_id == skills[skill] for job_id, skill in stored[star.BRIDGE])
+    assert "delivered" in companies.values() and len(stored[star.FACT]) == len(stored[star.BRIDGE]) == 3
+
+
+def test_a_refresh_adds_the_delivery_and_keeps_every_key(spark, tmp_path, target, stopped_before_commit):
+    posting = {"company_name": "a", "job_location": "m", "job_skills": ["x", "a"], "job_work_from_home": True}
+    posting |= {"src_ord": 1, "job_posted_date": datetime(2024, 2, 29)}
+    source = small_model(tmp_path, "mx", staging_jobs=[posting])
+    with stopped_before_commit(8):
+        star.refresh_star_schema(spark, source, target)
+    old = [(name, False, name, name, None, None, 0, [name], *[key] * 4) for key, name in enumerate("mx", 1)]
+    job_id, values = md5("||a||2024-02-29 00:00:00"), ("a", "m", None, 20240229, 4, ["a", "x"])
+    assert_same_rows(star.refresh_star_schema(spark, source, target), [*old, (job_id, True, *values, 3, None, 1, None)])
+    assert_same_rows(star.refresh_star_schema(spark, source, target), [*old, (job_id, False, *values, 3, 3, 1, 1)])
+    assert rows_of(read_table(spark, target, "dim_date")) == [(20240229, 2024, 2, 1, 4)]
+
+
 def test_extending_keeps_old_keys_and_numbers_new_names_once(spark, source, target, stopped_before_commit):
     old = {name: key for key, _, name in rows_of(star.dim_company(spark, source))}
     new = {row["company_name"] for row in table_rows(source, "staging_jobs")} - {None, *old}

@@ -1,6 +1,5 @@
 """Streams give the batch answer however they are cut, stopped and resumed."""
 
-import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,36 +8,20 @@ import pytest
 
 from jobmart.cross_checks import cross_check_sql
 from jobmart.errors import MissingInputError
+from jobmart.plans.ingest import ingest_csv
 from jobmart.plans.suites import suite_integrity, suite_model_keys
 from jobmart.sources.warehouse import Batch, Warehouse, read_table
 from jobmart.streaming.live_figures import stream_daily_postings, stream_quality_monitor, stream_skill_demand
 from jobmart.streaming.loading import stream_ingest_staging, stream_load_3nf
 from jobmart.streaming.runner import Pace
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, table_rows, write_parquet
+from tests.support import Landing, assert_matches_sql, assert_same_rows, rows_of, table_rows, write_csv
 
 SQL = cross_check_sql()
 ONE_BY_ONE = Pace(files_per_batch=1)
 LIVE_FIGURES = [stream_daily_postings, stream_quality_monitor, stream_skill_demand]
 
 
-class Landing:
-    """A source folder into which the rows of one table arrive as three files."""
-
-    def __init__(self, folder: Path, source: str, table: str):
-        self.source, self._folder, self._table = str(folder), folder / f"{table}.parquet", table
-        self._rows = sorted(table_rows(source, table), key=lambda row: next(iter(row.values())))
-        self._folder.mkdir(parents=True)
-        write_parquet(folder / "skills.parquet", "skills", table_rows(source, "skills"))
-
-    def deliver(self, *parts: int) -> None:
-        for part in parts:
-            path, size = self._folder.parent / f"{part}.parquet", len(self._rows)
-            write_parquet(path, self._table, self._rows[part * size // 3 : (part + 1) * size // 3])
-            os.utime(path, (path.stat().st_mtime + part,) * 2)
-            path.rename(self._folder / path.name)
-
-
 def forget_last_batch(target: str) -> None:
     """Leave the checkpoint as a stop just after the warehouse was updated would."""
     last = max(Path(target).glob("_checkpoints/*/commits/[0-9]"))
@@ -104,6 +87,26 @@ def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward, tmp_path
     assert_matches_sql(running.result(), awkward, SQL["stream_skill_demand"])
 
 
+def test_a_running_stream_picks_up_loads_and_keeps_its_state_off_the_heap(spark, tmp_path, target):
+    path = write_csv(tmp_path / "postings.csv", [{"job_title": "a"}], ["job_title"])
+    ingest_csv(spark, path, target)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_daily_postings, spark, target, target, Pace(every="200 milliseconds"))
+        try:
+            for number in range(2):
+                while not (Warehouse(spark, target).has_published(Batch("daily_postings", number)) or running.done()):
+                    time.sleep(0.1)
+                if number == 0:
+                    ingest_csv(spark, path, target)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [(None, None, 2, 1)]
+    assert list(Path(target).glob("_checkpoints/*/state/**/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_missing_landing_folder_is_reported(spark, tmp_path, target):
     with pytest.raises(MissingInputError):
         stream_load_3nf(spark, str(tmp_path), target)

@@ -5,8 +5,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from jobmart.errors import ConcurrentWriteError, ConfigurationError, IntegrityError, MissingInputError
-from jobmart.plans.upkeep import compact_table, list_tables
+from jobmart.errors import ConfigurationError, IntegrityError, MissingInputError
+from jobmart.plans.upkeep import list_tables
 from jobmart.sources.files import checkpoint_root, scratch_folder
 from jobmart.sources.warehouse import Batch, Warehouse, read_table
 from tests.support import rows_of
@@ -31,6 +31,7 @@ def test_a_folder_name_is_not_read_as_a_pattern(spark, tmp_path):
     root = str(tmp_path / "run [1] of {2}")
     Warehouse(spark, root).replace("numbers", spark.range(2))
     assert read_table(spark, root, "numbers").count() == 2
+    assert spark.read.parquet(Warehouse(spark, root).files("numbers").pattern()).count() == 2
 
 
 def test_appending_needs_the_same_columns(spark, target):
@@ -42,22 +43,17 @@ def test_appending_needs_the_same_columns(spark, target):
     assert rows_of(read_table(spark, target, "numbers")) == [(0,), (5,)]
 
 
-def test_compacting_keeps_the_rows_and_leaves_one_folder(spark, target):
+def test_the_listed_folders_hold_the_whole_table(spark, target):
     warehouse = Warehouse(spark, target)
     for number in range(3):
         warehouse.append({"numbers": warehouse.write("numbers", spark.range(number, number + 1))})
-    assert list_tables(spark, target).count() == 3
-    assert rows_of(compact_table(spark, target, "numbers")) == [(0,), (1,), (2,)]
-    (listed,) = list_tables(spark, target).collect()
-    assert spark.read.parquet(listed.folder).count() == 3
+    assert spark.read.parquet(*(row.folder for row in list_tables(spark, target).collect())).count() == 3
 
 
-def test_two_jobs_may_publish_different_tables_but_not_the_same_one(spark, target):
+def test_publishing_keeps_what_another_step_has_published_meanwhile(spark, target):
     first, second = Warehouse(spark, target), Warehouse(spark, target)
     first.replace("a", spark.range(1))
     second.replace("b", spark.range(2))
-    with pytest.raises(ConcurrentWriteError):
-        second.replace("a", spark.range(3))
     assert [read_table(spark, target, name).count() for name in "ab"] == [1, 2]
 
 
