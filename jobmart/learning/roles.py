@@ -4,7 +4,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +15,9 @@ from jobmart.sources.warehouse import Warehouse, read_table
 log = logging.getLogger(__name__)
 
 ROLE_MODEL = "role_model"
-_VOCABULARY_SIZE = 2**16
+# Terms are hashed to this many times as many features as there are terms, and share them beyond the greatest size.
+_FEATURES_PER_TERM = 16
+_MAX_FEATURES = 2**20
 _SMOOTHING = 0.1
 
 
@@ -46,14 +48,16 @@ def train_role_model(examples: DataFrame) -> PipelineModel:
     merged = examples.groupBy(title_words().alias("words"), "job_title_short").count()
     weighted = materialize(merged.select(_terms("words"), "job_title_short", "count"))
 
+    n_terms = 1 + weighted.select(F.explode("terms")).distinct().count()
+    n_features = min(_FEATURES_PER_TERM * n_terms, _MAX_FEATURES)
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=_VOCABULARY_SIZE),
+        HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=n_features),
         StringIndexer(inputCol="job_title_short", outputCol="label", stringOrderType="alphabetAsc"),
-        NaiveBayes(weightCol="count", smoothing=_SMOOTHING),
+        NaiveBayes(weightCol="count", smoothing=_SMOOTHING * n_terms / n_features),
     ]
-    vocabulary, roles, classifier = Pipeline(stages=stages).fit(weighted).stages
+    hashing, roles, classifier = Pipeline(stages=stages).fit(weighted).stages
     naming = IndexToString(inputCol="prediction", outputCol="predicted_role", labels=roles.labelsArray[0])
-    return PipelineModel([vocabulary, classifier.setRawPredictionCol("").setProbabilityCol(""), naming])
+    return PipelineModel([hashing, classifier.setRawPredictionCol("").setProbabilityCol(""), naming])
 
 
 def with_predicted_role(postings: DataFrame, model: PipelineModel) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 import math
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,10 @@ log = logging.getLogger(__name__)
 SALARY_MODEL = "salary_model"
 
 _CATEGORIES = ("job_title_short", "search_location", "job_schedule_type", *FLAG_COLUMNS)
-# With this few terms the regression is solved exactly from one pass over the jobs, without iterating.
-_VOCABULARY_SIZE = 1_000
+# Terms are hashed to so few features that the regression is solved exactly from one pass over the jobs. Each term
+# has several of them, so two terms that share one can still have different effects.
+_FEATURES = 1_024
+_FEATURES_PER_TERM = 3
 # Each term's effect is shrunk as if this many further jobs had shown it to have none.
 _PRIOR_JOBS = 4.0
 # Pay beyond these shares of the jobs is mostly mistyped, and is pulled in before learning.
@@ -59,19 +61,23 @@ def estimate_delivery(spark: SparkSession, source: str, models: str) -> DataFram
 
 
 def _with_terms(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
-    """Jobs with ``terms``: one text for each thing about them that may bear on pay."""
+    """Jobs with ``terms``: a few texts for each thing about them that may bear on pay."""
     categories = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in _CATEGORIES))
     skilled = jobs.join(item_sets(job_skills, "job_id", "skill_id"), "job_id", "left")
-    return skilled.withColumn("terms", F.concat(categories, title_words(), or_empty_list("items")))
+    terms = F.array_distinct(F.concat(categories, title_words(), or_empty_list("items")))
+    marks = [F.lit(f"#{number}") for number in range(_FEATURES_PER_TERM)]
+    marked = F.transform(terms, lambda term: F.array(*(F.concat(term, mark) for mark in marks)))
+    return skilled.withColumn("terms", F.flatten(marked))
 
 
 def _train(examples: DataFrame, size: int) -> PipelineModel:
     """Ridge regression on the logarithm of pay, so that every term acts as a factor."""
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=_VOCABULARY_SIZE)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES)
     spread_of_pay = examples.agg(F.stddev_pop("label")).first()[0]
     # Spark divides the penalty by the label's standard deviation, and the loss by the number of rows.
-    regression = LinearRegression(solver="normal", standardization=False, regParam=_PRIOR_JOBS * spread_of_pay / size)
-    return Pipeline(stages=[vocabulary, regression]).fit(examples)
+    penalty = _PRIOR_JOBS * _FEATURES_PER_TERM * spread_of_pay / size
+    regression = LinearRegression(solver="normal", standardization=False, regParam=penalty)
+    return Pipeline(stages=[hashing, regression]).fit(examples)
 
 
 def _with_estimate(jobs: DataFrame, model: PipelineModel) -> DataFrame:

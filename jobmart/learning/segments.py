@@ -29,7 +29,8 @@ def skill_profile_segments(spark: SparkSession, source: str, segments: int = 8)
     if profiles.isEmpty():
         return profiles.select("job_id", "skill_count", F.lit(0).alias("segment"))
 
-    coordinates = CountVectorizer(inputCol="items", outputCol="features", binary=True)
+    n_skills = job_skills.select("skill_id").distinct().count()
+    coordinates = CountVectorizer(inputCol="items", outputCol="features", binary=True, vocabSize=n_skills)
     # Plain k-means starts from single jobs, and so leaves segments empty or holding one very long list.
     clustering = BisectingKMeans(
         k=segments, weightCol="weight", predictionCol="segment", maxIter=_ITERATIONS_PER_SPLIT, seed=0

@@ -24,9 +24,11 @@ def suggest_missing_skills(spark: SparkSession, source: str, limit: int = 5) ->
     recommender = Recommender.learn(jobs.withColumn("weight", F.lit(1)))
     tested = jobs.where("hidden IS NOT NULL")
 
-    suggested = materialize(recommender.suggest(tested, "job_id", limit).drop("items"))
-    baseline = recommender.by_popularity_alone().suggest(tested, "job_id", limit)
-    log.info("hit rate: %s; suggesting the commonest skills: %s", _hit_rate(suggested), _hit_rate(baseline))
+    suggested = materialize(recommender.suggest(tested, "job_id", limit))
+    (largest_basket,) = suggested.agg(F.zeroifnull(F.max(F.size("items")))).first()
+    compared = suggested.withColumn("baseline", recommender.by_popularity_alone(limit, largest_basket))
+    hit_rates = (F.avg(F.array_contains(name, F.col("hidden")).cast("int")) for name in ("suggestions", "baseline"))
+    log.info("hit rate: %s; suggesting the commonest skills: %s", *compared.agg(*hit_rates).first())
     ranked = suggested.select("job_id", F.posexplode("suggestions").alias("place", "skill_id"))
     return ranked.select("job_id", (F.col("place") + 1).alias("suggestion_rank"), "skill_id")
 
@@ -41,7 +43,3 @@ def hide_one_link(job_skills: DataFrame) -> DataFrame:
     # A skill that is linked twice stays visible through its other link.
     visible = F.when(F.col("hidden.links") == 1, F.array_remove("items", F.col("hidden.skill_id")))
     return jobs.select("job_id", F.coalesce(visible, "items").alias("items"), F.col("hidden.skill_id").alias("hidden"))
-
-
-def _hit_rate(suggested: DataFrame) -> float | None:
-    return suggested.agg(F.avg(F.array_contains("suggestions", F.col("hidden")).cast("int"))).first()[0]

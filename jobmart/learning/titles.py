@@ -1,11 +1,11 @@
 """Reducing free-text titles to a vocabulary of occupations that is learned from the titles themselves.
 
-A phrase is an occupation if enough postings use it, after any rank, as their whole title. Every title is
-then given the longest occupation found anywhere in it, which sheds departments, listing numbers and slogans
-without a list of them.
+A phrase is known if postings use it, after any rank, as their whole title. Every title is given the longest known
+phrase found anywhere in it, unless another there is far commoner. That sheds departments, listing numbers and
+slogans without a list of them, and since only shares count, it does so alike for any number of postings.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import empty_to_null
@@ -36,8 +36,8 @@ RANKS = ("trainee", "junior", "associate", "senior", "lead", "staff", "principal
 # Linking words that give away a title in another language even when it has no accents.
 FOREIGN_LINKING_WORDS = ("da", "de", "del", "der", "des", "di", "du", "en", "et", "und", "van", "voor", "y")
 
-MIN_OCCUPATION_POSTINGS = 3
-MAX_OCCUPATION_WORDS = 5
+# A phrase is taken for a decorated variant if another in the same title is more than this many times as common.
+VARIANT_RARITY = 10
 
 # What sets a decoration off from the rest of a title: anything but letters, spaces and marks inside words.
 _SEPARATOR = r"(?:[^\p{L}\p{M}\p{Zs}.'&+/-]|\p{Zs}[/-]\p{Zs})++"
@@ -54,9 +54,11 @@ def unify_job_titles(spark: SparkSession, source: str, target: str | None = None
     """
     jobs = spread(read_table(spark, source, "jobs"))
     jobs = materialize(jobs.select("job_id", "job_title", "job_title_short", plain_title("job_title").alias("plain")))
-    vocabulary = Warehouse(spark, target).replace("title_vocabulary", learn_vocabulary(jobs))
+    phrases = materialize(known_phrases(jobs))
+    matches = materialize(_best_matches(jobs.select("plain").distinct(), phrases))
+    Warehouse(spark, target).replace("title_vocabulary", matches.select(phrases.columns).distinct())
 
-    named = lookup(jobs, _best_matches(jobs.select("plain").distinct(), vocabulary), "plain", spread_by="job_id")
+    named = lookup(jobs, matches, "plain", spread_by="job_id")
     occupation = F.coalesce("occupation", empty_to_null(_without_rank(F.substring_index("plain", f" {_BREAK} ", 1))))
     rank = empty_to_null(F.regexp_extract("plain", rf"(?:^|\{_BREAK} )({_RANK}) \p{{L}}", 1))
     return named.select(
@@ -75,8 +77,8 @@ def plain_title(title: str) -> Column:
     return F.btrim(text, F.lit(f" {_BREAK}"))
 
 
-def learn_vocabulary(jobs: DataFrame) -> DataFrame:
-    """Each ``phrase`` that is an occupation, with its ``postings`` and the ``occupation`` that it is filed as."""
+def known_phrases(jobs: DataFrame) -> DataFrame:
+    """Each ``phrase`` that is a whole title, with its ``postings`` and the ``occupation`` that it is filed as."""
     undecorated = jobs.where(~F.col("plain").contains(_BREAK) & (F.col("plain") != ""))
     per_role = undecorated.groupBy(
         _without_rank(F.col("plain")).alias("phrase"), _without_rank(F.lower("job_title_short")).alias("role")
@@ -85,22 +87,29 @@ def learn_vocabulary(jobs: DataFrame) -> DataFrame:
     labelled = F.when(F.isnotnull("role"), F.col("postings")).otherwise(0)
     is_translation = (F.sum("foreign_postings") * 2 > F.sum("postings")) & (F.max(labelled) * 2 > F.sum(labelled))
     occupation = F.when(is_translation, F.max_by("role", labelled)).otherwise(F.col("phrase"))
-    phrases = per_role.groupBy("phrase").agg(occupation.alias("occupation"), F.sum("postings").alias("postings"))
-    is_short = F.size(F.split("phrase", " ")) <= MAX_OCCUPATION_WORDS
-    return phrases.where(is_short & (F.col("postings") >= MIN_OCCUPATION_POSTINGS))
-
-
-def _best_matches(titles: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """For each ``plain`` title, the ``occupation`` of its longest known phrase, the earliest if there are two."""
-    phrases = (
-        titles.withColumn("words", F.split("plain", " "))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(MAX_OCCUPATION_WORDS))))
-        .where("start + length - 1 <= size(words)")
-        .select("plain", "start", "length", F.array_join(F.slice("words", "start", "length"), " ").alias("phrase"))
+    return per_role.groupBy("phrase").agg(occupation.alias("occupation"), F.sum("postings").alias("postings"))
+
+
+def _best_matches(titles: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Each ``plain`` title with its longest known phrase that is no mere variant, the earliest if there are two."""
+    # A title is cut only to the lengths that known phrases have from each word, so a long one stays affordable.
+    known_words = F.split("phrase", " ")
+    lengths = phrases.groupBy(known_words[0].alias("word")).agg(F.collect_set(F.size(known_words)).alias("lengths"))
+    words = materialize(titles.select("plain", F.explode(F.array_distinct(F.split("plain", " "))).alias("word")))
+    runs = materialize(
+        lookup(words, lengths, "word", "inner", spread_by="plain")
+        .withColumn("words", F.split("plain", " "))
+        .select("*", F.posexplode("words").alias("start", "first"))
+        .where("first = word")
+        .withColumn("length", F.explode("lengths"))
+        .where("start + length <= size(words)")
+        .selectExpr("plain", "start", "length", "array_join(slice(words, start + 1, length), ' ') AS phrase")
     )
-    known = lookup(phrases, vocabulary, "phrase", "inner", spread_by="plain")
-    return known.groupBy("plain").agg(F.min_by("occupation", F.struct(-F.col("length"), "start")).alias("occupation"))
+    found = lookup(runs, phrases, "phrase", "inner", spread_by="plain")
+    compared = found.withColumn("most_postings", F.max("postings").over(Window.partitionBy("plain")))
+    best = F.min_by(F.struct(*phrases.columns), F.struct(-F.col("length"), "start")).alias("best")
+    common = compared.where(F.col("postings") * VARIANT_RARITY >= F.col("most_postings"))
+    return common.groupBy("plain").agg(best).select("plain", "best.*")
 
 
 def _without_rank(text: Column) -> Column:

@@ -4,7 +4,7 @@ A candidate scores the logarithm of its overall share plus its affinity to each
 naive Bayes with the evidence damped, since the items of one basket are far from independent.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from jobmart.operators.numbering import number_rows
 
 # Up to this many items, all affinities fit a broadcast matrix of 32 MB. Beyond it they are joined instead.
 MAX_MATRIX_ITEMS = 2_000
-_SCORED_AT_ONCE = 1_000
+_SCORED_AT_ONCE = 200
 # Counts of pairs are smoothed towards the overall shares with the weight of this many observations.
 _PRIOR_PAIRS = 100
 _DAMPING = 0.5
@@ -52,9 +52,11 @@ class Recommender:
         affinity = _summable(_DAMPING * F.log1p(F.col("weight") / (_PRIOR_PAIRS * F.col("share"))))
         return cls(shares, pairs.join(shares, "candidate").select("item", "candidate", affinity.alias("affinity")))
 
-    def by_popularity_alone(self) -> "Recommender":
-        """The baseline, which suggests the commonest items whatever a basket holds."""
-        return replace(self, affinities=self.affinities.limit(0))
+    def by_popularity_alone(self, count: int, largest_basket: int) -> Column:
+        """The baseline for a basket: the commonest candidates that its ``items`` lack."""
+        commonest = self.shares.orderBy(F.desc("share"), "candidate").limit(count + largest_basket)
+        ranked = commonest.withColumn("rarity", -F.col("share")).agg(ordered_list("candidate", by="rarity"))
+        return F.slice(F.array_except(ranked.scalar(), "items"), 1, count)
 
     def suggest(self, baskets: DataFrame, key: str, count: int, max_matrix_items: int = MAX_MATRIX_ITEMS) -> DataFrame:
         """Add ``suggestions`` to baskets with a unique ``key``: the best candidates that their ``items`` lack."""
@@ -75,8 +77,8 @@ class Recommender:
             candidates, base_scores, affinities = model.value
             scores = np.tile(base_scores, (len(items), 1))
             rows = pc.index_in(items.flatten(), candidates).fill_null(len(candidates)).to_numpy()
-            for basket, row in zip(pc.list_parent_indices(items).to_numpy(), rows, strict=True):
-                scores[basket] += affinities[row]
+            sizes = items.value_lengths().fill_null(0).to_numpy()
+            scores[sizes > 0] += np.add.reduceat(affinities[rows], (sizes.cumsum() - sizes)[sizes > 0])
             best, each = np.empty((len(items), count), int), np.arange(len(items))
             for place in range(count):
                 top = scores.argmax(axis=1)
@@ -87,8 +89,11 @@ class Recommender:
 
         @F.arrow_udf("array<string>")
         def best_candidates(items: pa.Array) -> pa.Array:
-            starts = range(0, len(items), _SCORED_AT_ONCE)
-            return pa.concat_arrays([best_of(items.slice(start, _SCORED_AT_ONCE)) for start in starts])
+            # Equal baskets are scored once per batch, which unlike merging them beforehand takes no shuffle.
+            kinds = pc.binary_join(items, "\0").fill_null("").dictionary_encode().indices
+            distinct = items.take(np.unique(kinds, return_index=True)[1])
+            starts = range(0, len(distinct), _SCORED_AT_ONCE)
+            return pa.concat_arrays([best_of(distinct.slice(start, _SCORED_AT_ONCE)) for start in starts]).take(kinds)
 
         return baskets.withColumn("suggestions", best_candidates("items"))
 

@@ -145,6 +145,25 @@ def test_titles_shed_decorations_abbreviations_and_their_language(spark, tmp_pat
     assert {title: unified[title] for title in expected} == expected
 
 
+@pytest.mark.parametrize("times", [1, 100])
+def test_long_occupations_survive_and_variants_go_at_any_size(spark, tmp_path, times):
+    long_title = "Machine Learning Platform Site Reliability Engineer"
+    titles = ["Data Engineer"] * 20 + ["Engineer"] * 5 + [long_title] * 2 + ["Urgent Data Engineer", "Beekeeper"]
+    jobs = [{"job_id": str(number), "job_title": title} for number, title in enumerate(titles * times)]
+    found = unify_job_titles(spark, write_tables(tmp_path, jobs=jobs)).select("job_title", "unified_title").distinct()
+    assert dict(found.collect()) == {title: title.removeprefix("Urgent ") for title in titles}
+
+
+def test_a_rare_skill_bears_on_pay_however_many_commoner_terms_there_are(spark, tmp_path):
+    ids = [f"f{number}" for number in range(6_000)]
+    jobs = [{"job_id": job, "salary_year_avg": Decimal(200 if number < 60 else 100)} for number, job in enumerate(ids)]
+    skills = [(job, "rare") for job in ids[:60]]
+    skills += [(job, f"common {(number * 14 + step) % 1_200}") for number, job in enumerate(ids) for step in range(14)]
+    links = [{"id": job + skill, "job_id": job, "skill_id": skill} for job, skill in skills]
+    estimates = salary_estimates(spark, write_tables(tmp_path, jobs=jobs, job_skills=links))
+    assert rows_of(estimates.where("estimated_salary > 150").select("job_id")) == sorted(zip(ids[:60]))
+
+
 def test_unified_titles_are_few_yet_finer_than_the_roles(spark, sample):
     jobs = beside_jobs(unify_job_titles(spark, sample).drop("job_title"), sample)
     assert jobs.job_title_short.nunique() < jobs.unified_title.nunique() < jobs.job_title.nunique() / 20
