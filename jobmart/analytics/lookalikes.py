@@ -1,6 +1,6 @@
 """Postings that ask for nearly the same skills: at least four fifths of those that either asks for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.analytics.hiring import REPOST_GAP
@@ -9,25 +9,40 @@ from jobmart.operators.components import connected_components
 from jobmart.operators.intermediate import materialize
 from jobmart.operators.itemsets import item_sets
 from jobmart.operators.joins import lookup, rows_of_shared_keys, with_group_summary
-from jobmart.operators.similar_sets import HUB, costs_fit, hubs_of, jaccard
+from jobmart.operators.similar_sets import HUB, costs_fit, hubs_of, jaccard, long_set_bands, short_set_hubs
 from jobmart.sources.warehouse import read_tables
 
 # Shorter lists of skills agree too often by chance to say anything about two employers' postings.
 MIN_COMPARABLE_SKILLS = 5
+MIN_SIMILARITY = 0.8
+
+# Any crowd of postings is represented by two, from its least and its greatest company: if the crowd has a posting
+# of another company than some given one, then one of these two is such a posting.
+_CROWD = ("least_company", "of_least", "greatest_company", "of_greatest")
 
 
 def similar_postings(spark: SparkSession, source: str) -> DataFrame:
-    """For each posting, find one at another company that asks for nearly the same skills. None is missed."""
+    """For each posting, find one at another company that asks for nearly the same skills.
+
+    Every partner is exact, and the work is linear in the postings. A partner can be missed only where one of the two
+    lists has 15 skills or more.
+    """
     jobs, job_skills = read_tables(spark, source, "jobs", "job_skills")
     employed = jobs.where("company_id IS NOT NULL").select("job_id", F.xxhash64("company_id").alias("company"))
     comparable = employed.join(_skill_sets(job_skills), "job_id").where(F.size("items") >= MIN_COMPARABLE_SKILLS)
     # Numbers stand in for the text ids, so that aggregates are hashed rather than sorted. Storing fixes them.
     postings = materialize(comparable.withColumn("posting", F.monotonically_increasing_id()))
 
-    partners = _partners_elsewhere(hubs_of(postings, "posting", keep=["company"]))
-    matched = materialize(postings.join(partners, "posting"))
+    sets = materialize(postings.groupBy("items").agg(*_crowd("company", "posting", "company", "posting")))
+    by_hubs = _partners_at_hubs(short_set_hubs(sets, _CROWD))
+    by_bands = _confirmed(materialize(band_candidates(sets)), postings)
+    found = by_hubs.unionByName(by_bands).groupBy("of_least").agg(F.min("partner").alias("found"))
+
+    partners = materialize(sets.join(found, "of_least", "left"))
+    partner = F.coalesce(_from_another_company("company"), "found").alias("partner")
+    matched = lookup(postings, partners, "items", spread_by="posting").select("job_id", "items", partner).dropna()
     others = postings.selectExpr("posting AS partner", "job_id AS similar_job_id", "items AS their_items")
-    return lookup(matched, others, "partner", "inner", spread_by="posting").select(
+    return lookup(materialize(matched), others, "partner", "inner", spread_by="job_id").select(
         "job_id", "similar_job_id", jaccard("items", "their_items").alias("similarity")
     )
 
@@ -45,7 +60,8 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     reposted = rows_of_shared_keys(titled, ["vacancy"], "job_id")
     postings = materialize(reposted.join(_skill_sets(job_skills), "job_id"))
 
-    hubs = hubs_of(postings, "job_id", keep=["time"], within=["vacancy"])
+    slot = time_slot("time", REPOST_GAP)
+    hubs = hubs_of(postings, "job_id", keep=["time"], within=["vacancy"], periods=F.array(slot, slot + 1))
     links = _links_in_time(materialize(rows_of_shared_keys(hubs, HUB, "job_id")))
     components = connected_components(links).withColumnRenamed("node", "job_id")
 
@@ -57,28 +73,56 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def band_candidates(sets: DataFrame) -> DataFrame:
+    """For the long skill sets of a single company, each named by its posting ``of_least``, a ``partner`` per band.
+
+    Each band ranks the companies and postings afresh, so a set that shares many is tried against different ones.
+    """
+    bands = materialize(long_set_bands(sets).select("band", *_CROWD))
+    members = bands.selectExpr("band", f"stack(2, {', '.join(_CROWD)}) AS (company, posting)")
+    rank = F.struct(F.xxhash64("company", "band"), F.xxhash64("posting", "band"))
+    ends = (choose(column, rank) for choose in (F.min_by, F.max_by) for column in ("company", "posting"))
+    crowds = members.groupBy("band").agg(*(end.alias(name) for end, name in zip(ends, _CROWD, strict=True)))
+    mixed = crowds.where("least_company != greatest_company")
+    met = lookup(_seekers(bands, "band"), mixed, "band", "inner", spread_by="seeker")
+    return met.select(F.col("seeker").alias("of_least"), _from_another_company("company").alias("partner")).distinct()
+
+
 def _skill_sets(job_skills: DataFrame) -> DataFrame:
     """Each job's skills as 64-bit hashes, which take a fifth of the room of their ids."""
     return item_sets(job_skills.withColumn("skill", F.xxhash64("skill_id")), "job_id", "skill")
 
 
-def _partners_elsewhere(hubs: DataFrame) -> DataFrame:
-    """One similar ``partner`` at another company for each ``posting`` that has any.
+def _crowd(least_company: str, of_least: str, greatest_company: str, of_greatest: str) -> list[Column]:
+    """Aggregates that merge crowds, or single postings, into one crowd."""
+    ends = F.min(least_company), F.min_by(of_least, least_company)
+    ends += F.max(greatest_company), F.max_by(of_greatest, greatest_company)
+    return [end.alias(name) for end, name in zip(ends, _CROWD, strict=True)]
 
-    Any crowd of postings at a hub is represented by two, from its least and its greatest company: if the
-    crowd has a posting of another company than some given one, then one of these two is such a posting.
-    """
-    crowds = hubs.groupBy(*HUB, F.col("cost").alias("their_cost")).agg(
-        F.min("company").alias("least_company"),
-        F.min_by("posting", "company").alias("of_least"),
-        F.max("company").alias("greatest_company"),
-        F.max_by("posting", "company").alias("of_greatest"),
-    )
-    partner = F.expr(
-        "CASE WHEN company != least_company THEN of_least WHEN company != greatest_company THEN of_greatest END"
-    )
-    met = lookup(hubs, crowds, HUB, "inner", spread_by="posting").where(costs_fit("their_cost"))
-    return met.where(partner.isNotNull()).groupBy("posting").agg(F.min(partner).alias("partner"))
+
+def _from_another_company(company: str) -> Column:
+    """A posting of the crowd that is not from the given company, or null."""
+    least, greatest = F.col(company) != F.col("least_company"), F.col(company) != F.col("greatest_company")
+    return F.when(least, F.col("of_least")).when(greatest, F.col("of_greatest"))
+
+
+def _seekers(sets: DataFrame, *keep: str) -> DataFrame:
+    """The sets of a single ``company``. Any other set holds partners for all its own postings."""
+    of_one_company = sets.where("least_company = greatest_company")
+    return of_one_company.selectExpr("of_least AS seeker", "least_company AS company", *keep)
+
+
+def _partners_at_hubs(hubs: DataFrame) -> DataFrame:
+    crowds = hubs.groupBy(*HUB, F.col("cost").alias("their_cost")).agg(*_crowd(*_CROWD))
+    met = lookup(_seekers(hubs, *HUB, "hub_size", "cost"), crowds, HUB, "inner", spread_by="seeker")
+    partner = _from_another_company("company").alias("partner")
+    return met.where(costs_fit("their_cost")).select(F.col("seeker").alias("of_least"), partner).dropna()
+
+
+def _confirmed(candidates: DataFrame, postings: DataFrame) -> DataFrame:
+    own, theirs = (postings.selectExpr(f"posting AS {end}", f"items AS {end}_items") for end in candidates.columns)
+    compared = lookup(candidates, theirs, "partner", "inner", spread_by="of_least").join(own, "of_least")
+    return compared.where(jaccard("of_least_items", "partner_items") >= MIN_SIMILARITY).select(candidates.columns)
 
 
 def _links_in_time(hubs: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ It remains to send every two similar sets to some hub at which they fit:
   it, and goes to its intersection with each similar one.
 - A signature is crowded when some set has a great many near copies. Those are not compared: one is picked as
   a pivot, and the others go to all hubs between themselves and the pivot.
+
+Signatures fill up when many long sets draw on a fixed vocabulary, so the exact index suits searches within narrow
+groups. A search across all sets uses :func:`short_set_hubs` and, for the long ones, :func:`long_set_bands`.
 """
 
 from collections.abc import Sequence
@@ -41,23 +44,39 @@ _RANKED_ITEMS = 1_000
 _CROWDED_SIGNATURE_SETS = 200
 # A near copy differs from its pivot in at most this many items, and so has at most 256 hubs on the way to it.
 _MAX_COPY_CHANGES = 8
+# Bands of few items seldom miss a similar set, and bands of many stay uncrowded among very many sets.
+_BAND_ITEMS = (5, 6, 7, 8)
+BANDS = 64
 
 
-def hubs_of(rows: DataFrame, key: str, keep: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+def hubs_of(
+    rows: DataFrame, key: str, keep: Sequence[str], within: Sequence[str] = (), periods: Column | None = None
+) -> DataFrame:
     """One row for every hub of each row's ``items``, a sorted, distinct, non-empty list of bigints.
 
     It has ``key``, the ``keep`` and ``HUB`` columns, ``hub_size`` and ``cost``. Two rows are similar exactly
-    when they meet at some hub where :func:`costs_fit`. Rows that differ in a ``within`` column never meet.
-    ``rows`` is read several times and should be materialized.
+    when they meet at some hub where :func:`costs_fit`. Rows that differ in a ``within`` column never meet, and
+    those that share no item of the list ``periods`` need not. ``rows`` should be materialized.
     """
-    visits = [
-        rows.withColumn("hub", F.col("items")),
-        *(_subset_hubs(rows, spare) for spare in range(1, _MAX_SHORT_SPARE + 1)),
-    ]
-    subsets = union_all(visits).withColumn("cost", _EXTRA_COST * (F.size("items") - F.size("hub")))
-    hashes = [F.xxhash64(F.lit(name), *within, "hub").alias(name) for name in HUB]
-    hubs = union_all([subsets, _long_set_hubs(rows, key, within)])
-    return materialize(hubs.select(key, *keep, *hashes, F.size("hub").alias("hub_size"), "cost"))
+    dated = rows.withColumn("period", F.lit(0) if periods is None else F.explode(periods))
+    return _stored_hubs([*_own_subsets(rows), _long_set_hubs(dated, key, [*within, "period"])], [key, *keep], within)
+
+
+def short_set_hubs(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The part of :func:`hubs_of` that needs no comparing. It is complete for sets of fewer than 15 items."""
+    return _stored_hubs(_own_subsets(rows), keep, ())
+
+
+def long_set_bands(rows: DataFrame) -> DataFrame:
+    """Each row that is or may resemble a long set, once for every ``band`` of its MinHash sketch.
+
+    A band is the few items that come first under one of 64 hash functions. Two similar sets have no band in common
+    less than once in 100,000 times.
+    """
+    hashed = F.sort_array(F.transform("items", lambda item: F.xxhash64("band", item)))
+    width = F.lit(list(_BAND_ITEMS))[F.col("band") % len(_BAND_ITEMS)]
+    numbered = rows.where(_may_resemble(_LONG_SET)).withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+    return numbered.withColumn("band", F.xxhash64(F.slice(hashed, 1, width)))
 
 
 def costs_fit(other_cost: str) -> Column:
@@ -80,6 +99,17 @@ def _may_resemble(size: int) -> Column:
     return F.size("items") * _MISSING_COST >= size * _EXTRA_COST
 
 
+def _stored_hubs(visits: Sequence[DataFrame], keep: Sequence[str], within: Sequence[str]) -> DataFrame:
+    hashes = [F.xxhash64(F.lit(name), *within, "hub").alias(name) for name in HUB]
+    return materialize(union_all(visits).select(*keep, *hashes, F.size("hub").alias("hub_size"), "cost"))
+
+
+def _own_subsets(rows: DataFrame) -> list[DataFrame]:
+    subsets = [_subset_hubs(rows, spare) for spare in range(1, _MAX_SHORT_SPARE + 1)]
+    cost = _EXTRA_COST * (F.size("items") - F.size("hub"))
+    return [visits.withColumn("cost", cost) for visits in (rows.withColumn("hub", F.col("items")), *subsets)]
+
+
 def _subset_hubs(rows: DataFrame, spare: int) -> DataFrame:
     """Each short set that can spare so many items, less every choice of them."""
     able = rows.where(_most_spare().between(spare, _MAX_SHORT_SPARE))
@@ -138,12 +168,16 @@ def _signatures(sets: DataFrame, length: int) -> DataFrame:
 
 def _hubs_of_compared_sets(members: DataFrame, within: Sequence[str]) -> DataFrame:
     """The intersection of a long set and each similar set under its signature, unless both are near copies."""
-    long_sets = members.where(F.size("items") >= _LONG_SET)
+    size = F.size("items")
+    long_sets = members.where(size >= _LONG_SET).withColumn("size_class", _size_class(size))
     # A near copy is offered only to the sets that are not; any other set is offered to both kinds.
-    offered_to = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("is_copy")))).alias("is_copy")
-    others = members.select(*within, "signature", offered_to, F.col("items").alias("other"))
+    offered_to = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("is_copy"))))
+    larger = F.explode(F.sequence(_size_class(size), _size_class(size * _MISSING_COST / _EXTRA_COST)))
+    bucket = [*within, "signature", "is_copy", "size_class"]
+    offers = members.withColumn("is_copy", offered_to).withColumn("size_class", larger)
     # A set that repeats under each signature compresses so well that Spark would misjudge it fit to broadcast.
-    pairs = lookup(long_sets, others.hint("merge"), [*within, "signature", "is_copy"], "inner", spread_by="items")
+    others = offers.select(*bucket, F.col("items").alias("other")).hint("merge")
+    pairs = lookup(long_sets, others, bucket, "inner", spread_by="items")
 
     hub = F.array_intersect("items", "other")
     is_larger = F.expr("(size(items), items) > (size(other), other)")
@@ -152,6 +186,11 @@ def _hubs_of_compared_sets(members: DataFrame, within: Sequence[str]) -> DataFra
     return pairs.where(is_larger & is_similar).select(*within, both, hub.alias("hub"))
 
 
+def _size_class(size: Column) -> Column:
+    """Classes are about as wide as the sizes of two similar sets can differ."""
+    return F.floor(3 * F.log2(size))
+
+
 def _hubs_towards_pivots(members: DataFrame, within: Sequence[str]) -> DataFrame:
     """Each near copy with any of its changes undone. Two similar ones fit where only their shared changes stay."""
     copies = members.where("is_copy").select(*within, "items", "changes").distinct()

@@ -9,9 +9,9 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from jobmart.analytics.lookalikes import near_duplicate_groups, similar_postings
+from jobmart.analytics.lookalikes import band_candidates, near_duplicate_groups, similar_postings
 from jobmart.analytics.spellings import company_name_groups
-from jobmart.operators.similar_sets import HUB, costs_fit, hubs_of
+from jobmart.operators.similar_sets import BANDS, HUB, costs_fit, hubs_of
 from tests.brute_force import are_similar, linked_groups, skill_sets
 from tests.support import assert_same_rows, md5, rows_of, table_rows, write_tables
 
@@ -116,6 +116,17 @@ def test_similar_postings_with_long_skill_lists(spark, crowded):
     assert_every_partner_found(spark, crowded)
 
 
+def test_candidates_among_varied_long_lists_grow_linearly_where_pairs_would_not(spark):
+    """The lists draw on so few skills that every band is crowded."""
+    chance, crowd = random.Random(2), "least_company long, of_least long, greatest_company long, of_greatest long"
+    lists = [(sorted(chance.sample(range(28), 20)), *[number] * 4) for number in range(4_000)]
+    few, many = (
+        band_candidates(spark.createDataFrame(lists[:size], f"items array<long>, {crowd}")).count()
+        for size in (1_000, 4_000)
+    )
+    assert many <= 5 * few and many <= BANDS * len(lists)
+
+
 def test_near_duplicate_groups(spark, source):
     assert_duplicates_grouped(spark, source)
 
