@@ -16,30 +16,31 @@ _dump = json.JSONEncoder(ensure_ascii=False, allow_nan=False).encode
 
 def as_json(text: str) -> str:
     """The cell's value as uniform JSON, or the text itself if it holds no value."""
-    value = _value_of(text)
-    return text if value is _UNREADABLE else _dump(value)
+    return _json_of(_value_of(text)) or text
 
 
 def as_list(text: str) -> list[str]:
-    """The cell's items: those of a list, of a dictionary's lists, or of comma-separated text."""
+    """The cell's items: those of a list, of a dictionary's lists, or of comma-separated text.
+
+    The last applies too if JSON cannot hold one of the items. Values that are ignored may be anything.
+    """
     match _value_of(text):
         case list(items) | tuple(items):
             pass
         case dict(groups):
             items = [item for group in _lists_in(groups).values() for item in group]
-        case value if value is _UNREADABLE:
-            items = [piece for piece in text.split(",") if piece.strip(WHITE_SPACE)]
         case value:
             items = [value]
-    return [_item_text(item) for item in items if item is not None]
+    texts = [_item_text(item) for item in items if item is not None]
+    return [piece for piece in text.split(",") if piece.strip(WHITE_SPACE)] if None in texts else texts
 
 
 def as_groups(text: str) -> dict[str, list[str | None]]:
-    """The lists that a dictionary cell holds under text keys."""
+    """The lists that a dictionary cell holds under text keys. An item that JSON cannot hold becomes null."""
     return {
         key: [_item_text(item) for item in group]
         for key, group in _lists_in(_value_of(text)).items()
-        if isinstance(key, str)
+        if isinstance(key, str) and _is_unicode(key)
     }
 
 
@@ -58,15 +59,21 @@ def as_json_document(text: str) -> str:
 
 
 def _value_of(text: str) -> Any:
-    """The value that the text spells as JSON or as a Python literal, provided JSON can hold it."""
-    for parse in (json.loads, ast.literal_eval):
-        try:
-            value = parse(text)
-            if _is_unicode(_dump(value)):
-                return value
-        except _PARSE_ERRORS:
-            continue
-    return _UNREADABLE
+    """The value that the text spells as JSON or else as a Python literal."""
+    value = _strict_json(text)
+    try:
+        return ast.literal_eval(text) if value is _UNREADABLE else value
+    except _PARSE_ERRORS:
+        return _UNREADABLE
+
+
+def _json_of(value: Any) -> str | None:
+    """A value as JSON, or ``None`` for a set, an infinite number or anything else that JSON cannot hold."""
+    try:
+        text = _dump(value)
+    except _PARSE_ERRORS:
+        return None
+    return text if _is_unicode(text) else None
 
 
 def _strict_json(text: str) -> Any:
@@ -83,7 +90,7 @@ def _lists_in(value: Any) -> dict:
 
 
 def _item_text(item: Any) -> str | None:
-    return item if item is None or isinstance(item, str) else _dump(item)
+    return item if item is None or isinstance(item, str) and _is_unicode(item) else _json_of(item)
 
 
 def _is_unicode(text: str) -> bool:

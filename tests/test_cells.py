@@ -53,10 +53,22 @@ def test_lists(spark):
         "42": ["42"],
         "{'x': ['a'], 'n': 3, 'y': ['b']}": ["a", "b"],
         "['a', 'b": ["['a'", "'b"],
+        '{"a": ["x"], "b": 1e999}': ["x"],
+        "{'a': ['x'], 'b': {1, 2}}": ["x"],
+        "{1, 2}": ["{1", "2}"],
     }
     assert_reads(spark, parse_list, expected)
 
 
+def test_a_value_that_json_cannot_hold_spoils_no_other_group(spark):
+    expected = {
+        '{"a": ["x"], "b": 1e999}': {"a": ["x"]},
+        "{'a': ('x', {1}, 1e999, None, 12), 'b': {1, 2}, 3: ['y']}": {"a": ["x", None, None, None, "12"]},
+        '{"a": [NaN]}': {},
+    }
+    assert_reads(spark, parse_groups, expected)
+
+
 def test_strict_json_groups_ignore_what_is_not_json_or_not_text(spark):
     expected = {
         '{"x": ["a", 1, null], "n": 3}': {"x": ["a"]},
