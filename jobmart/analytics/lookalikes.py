@@ -60,8 +60,10 @@ def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     reposted = rows_of_shared_keys(titled, ["vacancy"], "job_id")
     postings = materialize(reposted.join(_skill_sets(job_skills), "job_id"))
 
+    # Periods overlap by one slot, so any two postings that are close enough in time have one in common.
     slot = time_slot("time", REPOST_GAP)
-    hubs = hubs_of(postings, "job_id", keep=["time"], within=["vacancy"], periods=F.array(slot, slot + 1))
+    periods = F.sequence(F.floor(slot / 2), F.ceil(slot / 2))
+    hubs = hubs_of(postings, "job_id", keep=["time"], within=["vacancy"], periods=periods)
     links = _links_in_time(materialize(rows_of_shared_keys(hubs, HUB, "job_id")))
     components = connected_components(links).withColumnRenamed("node", "job_id")
 

@@ -78,8 +78,13 @@ def plain_title(title: str) -> Column:
 
 
 def known_phrases(jobs: DataFrame) -> DataFrame:
-    """Each ``phrase`` that is a whole title, with its ``postings`` and the ``occupation`` that it is filed as."""
-    undecorated = jobs.where(~F.col("plain").contains(_BREAK) & (F.col("plain") != ""))
+    """Each ``phrase`` that is a whole title, with its ``postings`` and the ``occupation`` that it is filed as.
+
+    A title of several parts, or one that mostly repeats its own words, is decorated and so is no phrase.
+    """
+    words = F.split("plain", " ")
+    is_stuffed = 2 * F.size(F.array_distinct(words)) < F.size(words)
+    undecorated = jobs.where(~F.col("plain").contains(_BREAK) & (F.col("plain") != "") & ~is_stuffed)
     per_role = undecorated.groupBy(
         _without_rank(F.col("plain")).alias("phrase"), _without_rank(F.lower("job_title_short")).alias("role")
     ).agg(F.count("*").alias("postings"), F.count_if(F.lower("job_title").rlike(_FOREIGN)).alias("foreign_postings"))

@@ -90,7 +90,7 @@ class Recommender:
         @F.arrow_udf("array<string>")
         def best_candidates(items: pa.Array) -> pa.Array:
             # Equal baskets are scored once per batch, which unlike merging them beforehand takes no shuffle.
-            kinds = pc.binary_join(items, "\0").fill_null("").dictionary_encode().indices
+            kinds = pc.binary_join(items.cast(pa.list_(pa.string())), "\0").fill_null("").dictionary_encode().indices
             distinct = items.take(np.unique(kinds, return_index=True)[1])
             starts = range(0, len(distinct), _SCORED_AT_ONCE)
             return pa.concat_arrays([best_of(distinct.slice(start, _SCORED_AT_ONCE)) for start in starts]).take(kinds)
