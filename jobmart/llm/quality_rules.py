@@ -5,13 +5,12 @@ over these (Xie, Santurkar, Ma and Liang, 2023). A document's log-likelihood rat
 little more if it reads like the trusted texts, and negative if it is made of what only the raw corpus has.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmart.functions.aggregates import count_of
 from jobmart.llm.corpus import text_of
-from jobmart.session import run_each
+from jobmart.operators.combine import union_labelled
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -36,9 +35,10 @@ def apply_quality_rules(
     ``kept``            not failed, and ``log_ratio`` is at least ``min_log_ratio``
     ``log_ratio``       nats per n-gram; zero for a text without words, and for all if no trusted text has any
 
-    The raw distribution counts every n-gram of every document. Only bucket counts are shuffled and collected.
+    The raw distribution counts every n-gram of every document. Only bucket counts are shuffled.
     """
-    weighted, weights = _hashed(docs).withColumn("weights", _bucket_weights(docs, trusted, buckets)), F.col("weights")
+    weighted = _hashed(docs, "doc_id").withColumn("weights", _bucket_weights(docs, trusted, buckets))
+    weights = F.col("weights")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_SPACES}]"))
     units = F.aggregate(_ngrams(), F.lit(0).cast("long"), lambda total, gram: total + weights[_bucket(gram, buckets)])
     triples = _hashed_with_later("pairs", 2)
@@ -70,10 +70,10 @@ def apply_quality_rules(
     return counted.select(*counted.columns[:-1], failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
 
 
-def _hashed(docs: DataFrame) -> DataFrame:
-    """Documents with the hashes of their ``words`` and of their ``pairs`` of neighbouring words."""
-    texts = docs.select(*(["doc_id"] if "doc_id" in docs.columns else []), text_of().alias("text"))
+def _hashed(docs: DataFrame, *keep: str) -> DataFrame:
+    """Each ``text`` with the hashes of its ``words`` and of its ``pairs`` of neighbouring words."""
     words = F.transform(F.regexp_extract_all("text", F.lit(f"[^{_SPACES}]+"), 0), lambda word: F.xxhash64(word))
+    texts = docs.select(*keep, text_of().alias("text"))
     return texts.withColumn("words", words).withColumn("pairs", _hashed_with_later("words", 1))
 
 
@@ -102,18 +102,21 @@ def _bucket_weights(raw: DataFrame, trusted: DataFrame, buckets: int) -> Column:
     The n-gram being judged is itself part of the raw corpus. It is left out of the raw count, since otherwise every
     rare word would be held against the one document that has it.
     """
-
-    def count(texts: DataFrame) -> dict[int, int]:
-        grams = _hashed(texts).select(F.explode(_ngrams()).alias("gram"))
-        return dict(grams.groupBy(_bucket(F.col("gram"), buckets)).count().collect())
-
-    counts = run_each(raw.sparkSession, count, [raw, trusted])
-    scale = sum(counts[trusted].values()) / max(sum(counts[raw].values()), 1)
-
-    def weight(bucket: int) -> int:
-        expected = scale * (counts[raw].get(bucket, 1) - 1)
-        ratio = (counts[trusted].get(bucket, 0) + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT)
-        return round(_UNITS_PER_NAT * math.log(ratio))
+    sides = {
+        side: _hashed(texts).select(F.explode(_ngrams()).alias("gram"))
+        for side, texts in {"raw": raw, "trusted": trusted}.items()
+    }
+    # A further row for each bucket, which belongs to neither side, leaves the array without gaps.
+    grams = union_labelled({**sides, "neither": raw.sparkSession.range(buckets).toDF("gram")}, "side")
+    counts = grams.groupBy(_bucket(F.col("gram"), buckets)).agg(*(count_of("side", side).alias(side) for side in sides))
+    scale = F.sum("trusted") / F.greatest(F.sum("raw"), F.lit(1))
+    table = counts.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("buckets"), scale.alias("scale"))
+
+    def weight(bucket: Column) -> Column:
+        expected = F.col("scale") * F.greatest(bucket["raw"] - 1, F.lit(0))
+        ratio = (bucket["trusted"] + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT)
+        return F.rint(_UNITS_PER_NAT * F.log(ratio)).cast("int")
 
     # Spark folds this into one literal, whereas an array of as many literals takes minutes to plan.
-    return F.split(F.lit(",".join(str(weight(bucket)) for bucket in range(buckets))), ",").cast("array<int>")
+    (weights,) = table.select(F.to_json(F.transform("buckets", weight))).first()
+    return F.from_json(F.lit(weights), "array<int>")
