@@ -12,6 +12,7 @@ _BLOCKS = _HEADINGS | frozenset(
     footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead
     tr ul""".split()
 )
+_CONTAINERS = frozenset("article center div main section td".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
@@ -49,15 +50,22 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Place(NamedTuple):
-    """Where text stands. ``article`` and ``main`` number the outermost region of that kind around it, or are 0."""
+    """Where text stands.
+
+    ``heading`` is its level, or 0. ``article`` and ``main`` number the outermost region of that kind around it, or
+    are 0. ``path`` numbers the chain of containers, by tag and class, that its paragraph lies in, and ``inner_path``
+    that of a paragraph within it.
+    """
 
     unread: bool = False
     furniture: bool = False
     form: bool = False
     link: bool = False
-    heading: bool = False
+    heading: int = 0
     article: int = 0
     main: int = 0
+    path: int = 0
+    inner_path: int = 0
 
 
 class Block(NamedTuple):
@@ -68,19 +76,35 @@ class Block(NamedTuple):
     place: Place
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The blocks that have visible text, in page order. Markup may be unclosed, misnested or cut off."""
+class Page(NamedTuple):
+    """The blocks that have visible text, in page order, and for each path the one that it extends."""
+
+    blocks: list[Block]
+    outer_paths: dict[int, int]
+
+    def paths_within(self, path: int) -> set[int]:
+        """A path and all that extend it."""
+        within = {path}
+        for inner, outer in self.outer_paths.items():
+            if outer in within:
+                within.add(inner)
+        return within
+
+
+def read_page(html: str) -> Page:
+    """Cut a page into blocks. Its markup may be unclosed, misnested or cut off."""
     reader = _BlockReader()
-    reader.feed(_HUGE_REFERENCE.sub("�", html.removeprefix("﻿")))
+    reader.feed(_HUGE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    return Page(reader.blocks, {path: outer for (outer, *_), path in reader.paths.items()})
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
+        self.paths: dict[tuple[int, str, str | None], int] = {}
         self._open = [("", Place())]
         self._open_counts = Counter()
         self._elements = 0
@@ -95,9 +119,7 @@ class _BlockReader(HTMLParser):
         if tag in _IMPLIED_ENDS:
             self._end_implied(*_IMPLIED_ENDS[tag])
         if tag not in _VOID:
-            self._elements += 1
-            self._open.append((tag, _enter(self._open[-1][1], tag, dict(attrs), self._elements)))
-            self._open_counts[tag] += 1
+            self._enter(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -130,6 +152,16 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, self._link_length / len(text), self._first_place))
         self._pieces, self._link_length, self._first_place = [], 0, None
 
+    def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
+        outer = self._open[-1][1]
+        inner_path = outer.inner_path
+        if tag in _CONTAINERS:
+            kind = attributes.get("class") or (attributes.get("id") if tag == "div" else None)
+            inner_path = self.paths.setdefault((inner_path, tag, kind), len(self.paths) + 1)
+        self._elements += 1
+        self._open.append((tag, _place_inside(outer, tag, attributes, self._elements, inner_path)))
+        self._open_counts[tag] += 1
+
     def _end_implied(self, ended: set[str], barriers: set[str]) -> None:
         if any(self._open_counts[tag] for tag in ended):
             nearest = next(tag for tag, _ in reversed(self._open) if tag in ended or tag in barriers)
@@ -137,8 +169,7 @@ class _BlockReader(HTMLParser):
                 self.handle_endtag(nearest)
 
 
-def _enter(outer: Place, tag: str, attributes: dict[str, str | None], number: int) -> Place:
-    """The place inside an element."""
+def _place_inside(outer: Place, tag: str, attributes: dict[str, str | None], number: int, inner_path: int) -> Place:
     role = (attributes.get("role") or "").lower()
     words = _role_words(attributes) if attributes and tag not in ("html", "body") else frozenset()
     is_article = tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody"
@@ -153,9 +184,11 @@ def _enter(outer: Place, tag: str, attributes: dict[str, str | None], number: in
         furniture=(outer.furniture or is_furniture) and not is_main,
         form=(outer.form or tag == "form") and not (is_main or is_article),
         link=outer.link and tag not in ("p", "td") or tag == "a" and "href" in attributes,
-        heading=outer.heading or tag in _HEADINGS,
+        heading=int(tag[1]) if tag in _HEADINGS else outer.heading,
         article=outer.article or number * (is_article or tag in _BLOCKS and bool(words & _ARTICLE_WORDS)),
         main=outer.main or number * (is_main or tag in _BLOCKS and bool(words & _MAIN_WORDS)),
+        path=outer.inner_path if tag in _BLOCKS else outer.path,
+        inner_path=inner_path,
     )
 
 

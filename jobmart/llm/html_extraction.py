@@ -1,8 +1,9 @@
 """The main text of web pages, by rules over their blocks in two passes (after Pomikálek, 2011).
 
-The first pass decides the blocks that speak for themselves, by length, stop-word density and link density, and
-by whether the markup puts them in page furniture or outside the article. Short and middling blocks say too little.
-In the second pass they inherit the label of their nearest decided neighbours.
+The first pass decides the blocks that speak for themselves, by length, stop-word density and link density. Notices
+and comments read like any prose, so blocks also go if they lie in page furniture, or outside the container that
+the markup or the first pass shows to be the article. Short and middling blocks say too little. In the second pass
+they inherit the label of their nearest decided neighbours.
 """
 
 from collections import Counter
@@ -14,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from jobmart.llm.corpus import map_texts, text_of
-from jobmart.llm.html_blocks import Block, page_blocks
+from jobmart.llm.html_blocks import Block, Page, read_page
 from jobmart.llm.stop_words import STOP_WORDS
 
 _SHORT_CHARS, _LONG_CHARS = 70, 200
 _FEW_STOP_WORDS, _MANY_STOP_WORDS = 0.08, 0.16
 # An article may cite many sources, so there a block must be little but links to count as a menu.
 _MAX_LINK_DENSITY, _MAX_LINK_DENSITY_IN_ARTICLE = 0.35, 0.8
+# Comments may outweigh their article, but it is the article that follows the headline.
+_OPENING_WEIGHT = 5
 
 
 class Label(Enum):
@@ -48,13 +51,16 @@ def extract_main_text(pages: DataFrame, stop_words: frozenset[str] = STOP_WORDS)
 
 def main_text(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
     """The main text of one page."""
-    blocks = page_blocks(html)
-    labels = [_own_label(block, stop_words) for block in blocks]
-    marked = _marked_article(blocks, labels)
-    if marked:
-        # The edges of an article that the markup names are as good as neighbours that are known to belong to it.
-        blocks, edge = [blocks[index] for index in marked], Label.GOOD
-        labels = [_label_in_article(block, labels[index]) for block, index in zip(blocks, marked, strict=True)]
+    page = read_page(html)
+    labels = [_own_label(block, stop_words) for block in page.blocks]
+    region = _marked(page.blocks, labels, "article")
+    main = region or _marked(page.blocks, labels, "main")
+    region = region or _prose_container(page, labels, main or range(len(labels)))
+
+    blocks, labels = [page.blocks[index] for index in region], [labels[index] for index in region]
+    if main or len(blocks) < len(page.blocks):
+        # The edges of an article are as good as neighbours that are known to belong to it.
+        labels, edge = list(map(_label_in_article, blocks, labels)), Label.GOOD
     else:
         labels, edge = _with_a_good_block(blocks, labels), Label.BAD
     return " ".join(block.text for block, stays in zip(blocks, _inherit(blocks, labels, edge), strict=True) if stays)
@@ -75,20 +81,40 @@ def _own_label(block: Block, stop_words: frozenset[str]) -> Label:
     return Label.LIKELY if density >= _FEW_STOP_WORDS else Label.SHORT
 
 
-def _marked_article(blocks: Sequence[Block], labels: Sequence[Label]) -> list[int]:
-    """The blocks of the article, or else of the main region, if the markup names one that holds much of the prose."""
+def _marked(blocks: Sequence[Block], labels: Sequence[Label], kind: str) -> list[int]:
+    """The blocks of the ``article`` or ``main`` regions, if the markup names some that hold much of the prose."""
+    regions, sizes = [getattr(block.place, kind) for block in blocks], Counter()
+    for region, block, label in zip(regions, blocks, labels, strict=True):
+        if region and _label_in_article(block, label) is not Label.FURNITURE:
+            sizes[region] += len(block.text)
     prose = sum(len(block.text) for block, label in zip(blocks, labels, strict=True) if label is Label.GOOD)
-    for kind in ("article", "main"):
-        regions, sizes = [getattr(block.place, kind) for block in blocks], Counter()
-        for region, block, label in zip(regions, blocks, labels, strict=True):
-            if region and _label_in_article(block, label) is not Label.FURNITURE:
-                sizes[region] += len(block.text)
-        # Regions much smaller than the largest are teasers for other pages.
-        largest = max(sizes.values(), default=0)
-        chosen = {region for region, size in sizes.items() if 4 * size >= largest}
-        if chosen and 4 * sizes.total() >= prose:
-            return [index for index, region in enumerate(regions) if region in chosen]
-    return []
+    headed = {region for region, block in zip(regions, blocks, strict=True) if block.place.heading == 1} & sizes.keys()
+    if 4 * sizes.total() < prose and not headed:
+        return []
+    # Regions much smaller than the largest are teasers for other pages.
+    largest = max(sizes.values(), default=0)
+    chosen = headed | {region for region, size in sizes.items() if 4 * size >= largest}
+    return [index for index, region in enumerate(regions) if region in chosen]
+
+
+def _prose_container(page: Page, labels: Sequence[Label], region: Sequence[int]) -> Sequence[int]:
+    """Narrow a region to the kind of container that holds most of its prose, with the headline that leads to it."""
+    blocks, weights = page.blocks, Counter()
+    paragraphs = (index for index in region if not blocks[index].place.heading)
+    prose = [index for index in paragraphs if labels[index] in (Label.GOOD, Label.LIKELY)]
+    for index in prose:
+        weights[blocks[index].place.path] += len(blocks[index].text)
+    undropped = (index for index in reversed(region) if labels[index] not in (Label.BAD, Label.FURNITURE))
+    headline = next((index for index in undropped if blocks[index].place.heading == 1), len(blocks))
+    if opening := next((blocks[index] for index in prose if index > headline), None):
+        weights[opening.place.path] *= _OPENING_WEIGHT
+    if not weights or 2 * max(weights.values()) < weights.total():
+        return region
+
+    paths = page.paths_within(max(weights, key=weights.get))
+    members = [index for index in region if blocks[index].place.path in paths]
+    lead = range(headline, members[0])
+    return members if any(labels[index] is Label.BAD for index in lead) else [*lead, *members]
 
 
 def _label_in_article(block: Block, label: Label) -> Label:

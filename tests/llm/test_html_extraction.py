@@ -29,6 +29,8 @@ TEXT = f"Title {FIRST} Short. {SECOND}"
         f"<body class='comments-open'><form><div class='has-sidebar'><main>{BODY}<form>Name <input></form></main>",
         f"<article><header><h1>Title</h1></header><p>{FIRST}<div class=ad>Buy</div>Short.{LINKS}{SECOND}</article>",
         f"<article>{BODY}</article><article><h2>Teaser</h2>Read on</article><p hidden>{OTHER}",
+        f"<div class=a><p>{OTHER}</div><div class=b>{BODY}</div><div>" + f"<div class=d>Ann<p>{OTHER}</div>" * 4,
+        f"<main><h1>Title</h1><div class=x><p>{FIRST}<p>Short.</div><div class=x><p>{SECOND}</div><div><p>{OTHER}",
         f"<title>T</title><style>p{{}}</style><script>'<p>{OTHER}</p>'</script><!-- <p>{OTHER} -->{BODY}",
     ],
 )
@@ -39,11 +41,11 @@ def test_the_article_is_found_under_any_layout(page):
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<article>a&amp;b &lt;p&gt; &#233;&#x1F600;\n\t un<b>broken</b><br>line</article>", "a&b <p> é😀 unbroken line"),
+        ("<article>a&amp;b &lt;p&gt; &#233;&#x1F600;\n\t un<b>broken</b><br>line", "a&b <p> é😀 unbroken line"),
         ("<nav>Menu</nav><article><p>###<p>see <a href=x>this source</a></article>", "### see this source"),
         (f"<nav>Menu</nav><article></article><footer>{OTHER}</footer>", ""),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
-        ("<article><![odd]>text &#" + "9" * 5000 + ";", "text �"),
+        ("<article><![odd]>text &#" + "9" * 5000 + ";", "text \ufffd"),
         ("<div><b>" * 20_000 + "deep", "deep"),
     ],
     ids=range(6),
