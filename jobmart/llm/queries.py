@@ -65,7 +65,8 @@ def secret_report(spark: SparkSession, source: str) -> DataFrame:
 
     def spans(wanted) -> Column:
         chosen = F.filter("findings", wanted)
-        return F.array_join(F.transform(chosen, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        written = F.transform(chosen, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+        return F.array_join(written, ",")
 
     def of_kind(*names: str):
         return lambda finding: finding["kind"].isin(*names)

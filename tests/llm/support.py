@@ -39,7 +39,8 @@ def prose(seed: int, n_words: int = 80) -> str:
     """Invented words with a stop word now and then. Different seeds share hardly any pair of words."""
     draw = random.Random(seed)
     invented = ("".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4))) for _ in range(n_words))
-    return " ".join(draw.choice(["the", "of", "and"]) if place % 4 == 3 else word for place, word in enumerate(invented))
+    stop_words = ["the", "of", "and"]
+    return " ".join(draw.choice(stop_words) if place % 4 == 3 else word for place, word in enumerate(invented))
 
 
 def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
@@ -72,7 +73,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "",
         " \t\r\n\x0b\x0c",
         "one",
-        "ÀB İ ß K ſ \x1c\x85\xa0  \x00 😀 中文 á",
+        "ÀB İ ß K ſ \x1c\x85\xa0\u2003 \x00 😀 中文 a\u0301",
         "x" * 70_000,
         prose(1, 30_000) + " " + notice,
         "a b c\na b c\n\n\n \n \nA b c d\na b c\r\n# $ | <b> & %*",

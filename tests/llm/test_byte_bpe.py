@@ -19,6 +19,7 @@ from tests.llm.support import documents_in, frame
 from tests.support import assert_same_rows
 
 BYTES = [bytes([value]) for value in range(256)]
+ASSIGNED_CHARACTERS = st.characters(exclude_categories=["Cn", "Cs"])
 
 
 @cache
@@ -31,7 +32,7 @@ def both_codecs(name: str = "byte_bpe_50k.tiktoken") -> tuple[ByteBpe, tiktoken.
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 @settings(deadline=None)
-@given(st.lists(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text(" \n\t'sla1.▁\x1c\x85"), max_size=5))
+@given(st.lists(st.text(ASSIGNED_CHARACTERS) | st.text(" \n\t'sla1.▁\x1c\x85"), max_size=5))
 def test_any_text_gets_the_ids_of_tiktoken_and_comes_back(name, texts):
     codec, library = both_codecs(name)
     ids = codec.encode(pa.array(texts, pa.string()))

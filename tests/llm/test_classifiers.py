@@ -81,7 +81,8 @@ def test_without_examples_the_trees_are_undecided():
 
 
 def test_statistics_of_a_short_text():
-    empty, text = (dict(zip(STATISTICS, row, strict=True)) for row in text_statistics(pa.array(["", "Go go #\nthe\nthe"])))
+    rows = text_statistics(pa.array(["", "Go go #\nthe\nthe"]))
+    empty, text = (dict(zip(STATISTICS, row, strict=True)) for row in rows)
     assert set(empty.values()) == {0}
     assert {name: text[name] for name in ("bytes", "words", "lines", "longest_word", "mean_word_length")} == {
         "bytes": 15,

@@ -36,7 +36,7 @@ def all_pairs_groups(documents, min_percent):
             merged = groups[one] | groups[other]
             groups = [merged if index in merged else group for index, group in enumerate(groups)]
     ids = [{documents[index][0] for index in group} - {None} for group in groups]
-    return [(doc[0], len(held), min(found, default=None)) for doc, held, found in zip(documents, sets, ids, strict=True)]
+    return [(doc_id, len(sets[index]), min(ids[index], default=None)) for index, (doc_id, _) in enumerate(documents)]
 
 
 def edited(text, seed, edits):
