@@ -22,7 +22,7 @@ FILES = {
     "lf_header.csv": "title,company\na,N/A\r\nb,\r\n\r\n",
     "stray.csv": 'title\n27" screens\nplain\n32" screens\n"closed" early"\n',
     "spanning.csv": 'title,company\n"' + 'a ""quoted"" line,\r\n\n' * 400 + '",A\nlast,"B"',
-    "late_header.csv": "﻿" + "\n" * 700 + '"a title\n' + "of many lines\n" * 60 + '",company\n1,2,3\n4',
+    "late_header.csv": "\ufeff" + "\n" * 700 + '"a title\n' + "of many lines\n" * 60 + '",company\n1,2,3\n4',
     "unclosed.csv": 'title\nfine\n"never closed\n' + "swallowed\n" * 40 + "end",
     "only_header.csv": "title\n",
     "empty.csv": "",

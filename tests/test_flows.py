@@ -131,7 +131,8 @@ def test_marts_keep_the_old_delivery_until_they_are_rebuilt(spark, sample, awkwa
     phases = {"published": old, "reloaded": old | {"stg_jobs": new["stg_jobs"]}, "rebuilt": new}
 
     found = rows_of(marts.reload_under_marts(spark, before, write_csv(tmp_path / "new.csv", raw, POSTING_COLUMNS)))
-    assert {row[:2]: row[2:4] for row in found} == {(phase, name): phases[phase][name] for phase in phases for name in old}
+    sizes = {(phase, name): phases[phase][name] for phase in phases for name in old}
+    assert {row[:2]: row[2:4] for row in found} == sizes
     n_new = len(winners_of(typed).keys() - winners_of(table_rows(before, "staging_jobs")).keys())
     new_keys = [row[4] for row in found if row[1] in ("jobs", "stg_jobs")]
     assert new_keys == [0, 0, n_new, n_new, 0, n_new]

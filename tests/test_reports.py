@@ -99,7 +99,8 @@ def test_a_run_of_reposts_survives_30_days_and_not_a_moment_more(spark, model):
 
 def test_a_job_counts_once_for_its_company_however_many_skills_it_has(spark, model):
     companies = [{"company_id": name, "company_name": name} for name in ("busy", "idle")]
-    jobs = job("cb?", 10, company_id="busy", time=NEW_YEAR, remote=True), job("?", 30, company_id="busy", location_id="l")
+    jobs = [job("cb?", 10, company_id="busy", time=NEW_YEAR, remote=True)]
+    jobs.append(job("?", 30, company_id="busy", location_id="l"))
     expected = [("busy", "busy", 2, 1, 1, NEW_YEAR, NEW_YEAR, 20.0, "b"), ("idle", "idle", 0, 0, 0, *[None] * 4)]
     assert_same_rows(hiring.company_hiring_profile(spark, model(*jobs, companies=companies)), expected)
 
