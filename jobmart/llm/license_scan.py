@@ -52,32 +52,25 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, ma
         return words.lengths, _grams(words).to_arrow()
 
     rolled = map_texts(keyed_texts(docs), rolling_grams, "n_words long, grams array<long>")
-    # A document's first gram is kept even without a hit, so that one pass also lists all documents.
-    is_first = F.zeroifnull("position") == 0
+    # One row for a document's first gram is kept even without a hit, so that the same pass lists all documents.
+    lists_document = (F.zeroifnull("position") == 0) & F.coalesce("is_first_place", F.lit(True))
     hits = materialize(
         rolled.select("row", "n_words", F.posexplode_outer("grams").alias("position", "gram"))
-        .join(_template_places(docs.sparkSession, grams), "gram", "left")
-        .where(is_first | F.col("template").isNotNull())
+        .join(_template_places(docs.sparkSession, templates, grams), "gram", "left")
+        .where(lists_document | F.isnotnull("template"))
         .drop("gram")
     )
-    candidates = _merged_diagonals(hits.where(F.col("template").isNotNull()), max_shift)
     sizes = (grams.lengths + GRAM_WORDS - 1).tolist()
-    least_words = F.lit([size * template.min_score for size, template in zip(sizes, templates, strict=True)])
-    promising = candidates.where(F.size("hits") * GRAM_WORDS >= least_words.cast("array<double>")[F.col("template")])
 
     @F.udf(_MATCHES, useArrow=True)
     def verify(spans: list) -> list[Match]:
         aligned = [_align(hits, template, templates[template].label, sizes[template]) for template, hits in spans]
         return _best_matches([match for match in aligned if match.score >= templates[match.template].min_score])
 
-    matches = promising.groupBy("row").agg(verify(F.collect_list(F.struct("template", "hits"))).alias("matches"))
-    return (
-        hits.where(is_first)
-        .select("row", "n_words", "is_first_place")
-        .where(F.coalesce("is_first_place", F.lit(True)))
-        .join(matches, "row", "left")
-        .select("row.doc_id", "n_words", F.coalesce("matches", F.array().cast(_MATCHES)).alias("matches"))
-    )
+    spans = _merged_diagonals(hits.where(F.isnotnull("template")), max_shift)
+    matches = spans.groupBy("row").agg(verify(F.collect_list(F.struct("template", "hits"))).alias("matches"))
+    listed = hits.where(lists_document).select("row", "n_words").join(matches, "row", "left")
+    return listed.select("row.doc_id", "n_words", F.coalesce("matches", F.array().cast(_MATCHES)).alias("matches"))
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -88,24 +81,25 @@ def _grams(words: Ragged) -> Ragged:
     return words.windows(GRAM_WORDS)
 
 
-def _template_places(spark: SparkSession, grams: Ragged) -> DataFrame:
+def _template_places(spark: SparkSession, templates: Sequence[Template], grams: Ragged) -> DataFrame:
     """Every place of every gram in the templates. ``is_first_place`` marks one row per distinct gram."""
-    template = grams.owners()
-    is_first_place = np.zeros(len(template), bool)
-    is_first_place[np.unique(grams.values, return_index=True)[1]] = True
-    place = np.arange(len(template)) - grams.offsets[template]
-    columns = (grams.values.view(np.int64), template, place, grams.lengths[template], is_first_place)
-    places = small_table(
-        spark,
-        zip(*(column.tolist() for column in columns), strict=True),
-        "gram long, template int, place int, n_grams int, is_first_place boolean",
-    )
-    return F.broadcast(places) if len(template) <= _MAX_BROADCAST_GRAMS else places
+    rows, seen = [], set()
+    for number, (template, held) in enumerate(zip(templates, grams.to_arrow().to_pylist(), strict=True)):
+        # A vote aligns at most a gram's words, so fewer votes than this cannot reach the template's score.
+        least_words = template.min_score * (len(held) + GRAM_WORDS - 1)
+        min_votes = len(held) if template.min_score == 1 else int(least_words / GRAM_WORDS)
+        for place, gram in enumerate(held):
+            rows.append((gram, number, place, len(held), min_votes, gram not in seen))
+            seen.add(gram)
+    columns = "gram long, template int, place int, n_grams int, min_votes int, is_first_place boolean"
+    places = small_table(spark, rows, columns)
+    return F.broadcast(places) if len(rows) <= _MAX_BROADCAST_GRAMS else places
 
 
 def _merged_diagonals(hits: DataFrame, max_shift: int) -> DataFrame:
-    """``(row, template, hits)`` for each diagonal with all votes, and for each run of neighbouring others."""
-    diagonals = hits.groupBy("row", "template", "n_grams", (F.col("position") - F.col("place")).alias("diagonal")).agg(
+    """``(row, template, hits)`` for each diagonal with all votes, and each run of neighbours with enough."""
+    diagonal = (F.col("position") - F.col("place")).alias("diagonal")
+    diagonals = hits.groupBy("row", "template", "n_grams", "min_votes", diagonal).agg(
         F.collect_set(F.struct("position", "place")).alias("hits")
     )
     in_order = Window.partitionBy("row").orderBy("template", "is_whole", "diagonal")
@@ -116,10 +110,12 @@ def _merged_diagonals(hits: DataFrame, max_shift: int) -> DataFrame:
     )
     return (
         diagonals.withColumn("is_whole", F.size("hits") == F.col("n_grams"))
+        .where(F.col("is_whole") | (F.col("min_votes") < F.col("n_grams")))
         .withColumn("begins_run", ~F.coalesce(continues, F.lit(False)))
         .withColumn("run", F.count_if("begins_run").over(in_order))
-        .groupBy("row", "template", "run")
+        .groupBy("row", "template", "min_votes", "run")
         .agg(F.flatten(F.collect_list("hits")).alias("hits"))
+        .where(F.size("hits") >= F.col("min_votes"))
     )
 
 
@@ -127,13 +123,14 @@ def _align(hits: Sequence[tuple[int, int]], template: int, label: str, template_
     """The best chain of hits that advances both in the document and in the template."""
     positions, places = np.array(sorted(map(tuple, hits))).T
     words, firsts = np.full(len(positions), GRAM_WORDS), positions.copy()
-    for hit in range(1, len(positions)):
-        advance = np.minimum(positions[hit] - positions[:hit], places[hit] - places[:hit])
-        extended = np.where(advance > 0, words[:hit] + np.minimum(advance, GRAM_WORDS), 0)
+    for hit, earliest in enumerate(np.searchsorted(positions, positions - template_words)):
+        near = slice(earliest, hit + 1)
+        advance = np.minimum(positions[hit] - positions[near], places[hit] - places[near])
+        extended = np.where(advance > 0, words[near] + np.minimum(advance, GRAM_WORDS), 0)
         # Among equally long chains, the one that begins last has the shortest span.
-        before = np.lexsort((firsts[:hit], extended))[-1]
+        before = np.lexsort((firsts[near], extended))[-1]
         if extended[before]:
-            words[hit], firsts[hit] = extended[before], firsts[before]
+            words[hit], firsts[hit] = extended[before], firsts[near][before]
     scores = words / np.maximum(template_words, positions + GRAM_WORDS - firsts)
     last = scores.argmax()
     return Match(int(firsts[last]), int(positions[last]) + GRAM_WORDS - 1, template, label, float(scores[last]))

@@ -61,6 +61,10 @@ def test_only_neighbouring_diagonals_in_the_right_order_make_one_match(spark):
     assert spans == [[(0, 11, 10 / 12)], [], [], [(0, 9, 1.0), (10, 19, 1.0)]]
 
 
+def test_a_fragment_repeated_thousands_of_times_is_no_match(spark):
+    assert matches_in(spark, ["under the MIT free of charge " * 20_000]) == [[]]
+
+
 def test_a_template_shorter_than_a_gram_is_refused(spark):
     with pytest.raises(ValueError, match="at least 3 words"):
         scan_licenses(frame(spark, []), [Template("mit", "MIT License")])
