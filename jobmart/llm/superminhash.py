@@ -32,30 +32,21 @@ def signatures(sets: Ragged, size: int) -> np.ndarray:
     their next rank together, and a set stops once all its places are taken, as no later rank can win.
     """
     lowest = np.full((len(sets), size), _EMPTY)
-    elements, owners = sets.values, sets.owners()
-    for rank in range(size):
-        fractions, swaps = random_draws(elements, rank, size)
-        if rank == 0:
-            places = swaps
-        else:
-            places = shuffles[origins + swaps]
-            shuffles[origins + swaps] = shuffles[origins + rank]
-        np.minimum.at(lowest.ravel(), owners * size + places, fractions | np.uint64(rank << _FRACTION_BITS))
-
-        bidding = np.flatnonzero(np.bincount(owners))
-        has_room = np.zeros(len(sets), bool)
-        has_room[bidding] = lowest[bidding].max(axis=1) == _EMPTY
-        going_on = np.flatnonzero(has_room[owners])
-        if not len(going_on):
+    owners, (fractions, places) = sets.owners(), random_draws(sets.values, 0, size)
+    going_on = _bid(lowest, owners, places, fractions)
+
+    # Large sets are done after the first rank, so only the elements of small ones need their shuffle written out.
+    elements, owners, origins = sets.values[going_on], owners[going_on], size * np.arange(len(going_on))
+    shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size - 1)), len(elements))
+    shuffles[origins + places[going_on]] = 0
+    for rank in range(1, size):
+        if not len(elements):
             break
-        elements, owners = elements[going_on], owners[going_on]
-        if rank == 0:
-            # Large sets are done by now, so only the elements of small ones ever need their shuffle written out.
-            origins = size * np.arange(len(elements))
-            shuffles = np.tile(np.arange(size, dtype=np.min_scalar_type(size - 1)), len(elements))
-            shuffles[origins + swaps[going_on]] = 0
-        else:
-            origins = origins[going_on]
+        fractions, swaps = random_draws(elements, rank, size)
+        places = shuffles[origins + swaps]
+        shuffles[origins + swaps] = shuffles[origins + rank]
+        going_on = _bid(lowest, owners, places, fractions | np.uint64(rank << _FRACTION_BITS))
+        elements, owners, origins = elements[going_on], owners[going_on], origins[going_on]
     return lowest
 
 
@@ -70,3 +61,11 @@ def band_hashes(signature_rows: np.ndarray, bands: int) -> np.ndarray:
     """A hash of each band of each signature. Different bands have unrelated hashes."""
     salted = mix(signature_rows + GOLDEN * np.arange(signature_rows.shape[1], dtype=np.uint64))
     return salted.reshape(len(signature_rows), bands, -1).sum(axis=2).view(np.int64)
+
+
+def _bid(lowest: np.ndarray, owners: np.ndarray, places: np.ndarray, bids: np.ndarray) -> np.ndarray:
+    """Record some elements' bids, and list the elements whose set still has a place that nobody has bid for."""
+    np.minimum.at(lowest.ravel(), owners * lowest.shape[1] + places, bids)
+    bidding, has_room = np.flatnonzero(np.bincount(owners)), np.zeros(len(lowest), bool)
+    has_room[bidding] = lowest[bidding].max(axis=1) == _EMPTY
+    return np.flatnonzero(has_room[owners])
