@@ -40,8 +40,8 @@ class Arrivals:
     """The rows that reach a table, with its declared schema.
 
     They are the Parquet files that land in ``source/<table>.parquet``, oldest first, or else the loads that jobs
-    publish to the table. A load that replaces the table is one more delivery. The files of a load have no order
-    of their own, so ``files_per_batch`` never splits loads.
+    publish to the table. A load that replaces the table is one more delivery, if the stream runs before it is
+    replaced in turn. The files of a load have no order of their own, so ``files_per_batch`` never splits loads.
     """
 
     def __init__(self, spark: SparkSession, source: str, table: str, pace: Pace):
