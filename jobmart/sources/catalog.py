@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from jobmart.functions.text import quoted_name
 from jobmart.schemas import TABLE_SCHEMAS
+from jobmart.sources.files import glob_escaped
 from jobmart.sources.warehouse import Warehouse
 
 STAGING_NAMESPACE = "staging"
@@ -44,7 +45,8 @@ def register_staging(warehouse: Warehouse) -> None:
         f"CAST({field.name if files.folders else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
         for field in schema
     )
-    rows = f"FROM parquet.{quoted_name(files.pattern())}" if files.folders else "WHERE false"
+    path = glob_escaped(files.folders[0]) if len(files.folders) == 1 else files.pattern()
+    rows = f"FROM parquet.{quoted_name(path)}" if files.folders else "WHERE false"
     register_view(warehouse.spark, STAGING_TABLE, f"SELECT {', '.join(values)} {rows}", _origin(warehouse))
 
 
