@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 # Working arrays are many times the size of their texts. At this size they stay within the processor's caches.
 _CHUNK_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_of(column: str = "text") -> Column:
@@ -55,6 +56,17 @@ def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("text", text_of())
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session of these rows send Python 4 MB at a time, unless it has chosen a size itself.
+
+    Each task holds a batch several times over outside the JVM's heap. At Spark's default of 64 MB that is more than
+    the usual memory overhead of an executor.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, 4 * _CHUNK_BYTES)
+    return rows
+
+
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Cut texts into runs of about a megabyte. No text is ever split."""
     chunk = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _CHUNK_BYTES
@@ -83,7 +95,7 @@ def map_texts(
                 arrays = [*batch[chunk].select(carried.names).columns, *compute(batch["text"][chunk])]
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return rows.mapInArrow(map_batches, schema)
+    return in_small_batches(rows).mapInArrow(map_batches, schema)
 
 
 def text_score(score: Callable[[pa.Array], np.ndarray], column: str = "text") -> Column:
@@ -122,7 +134,7 @@ def map_groups(
         if held:
             yield result(held)
 
-    return rows.repartition(key).sortWithinPartitions(key, then_by).mapInArrow(map_batches, schema)
+    return in_small_batches(rows).repartition(key).sortWithinPartitions(key, then_by).mapInArrow(map_batches, schema)
 
 
 def without_wide_punctuation(texts: pa.Array) -> pa.Array:

@@ -80,7 +80,8 @@ def redact_secrets(docs: DataFrame, scanned: DataFrame, length_column: str | Non
     if length_column:
         redacted = redacted.withField(length_column, F.length(text).cast(docs.schema[length_column].dataType))
     document = F.when(F.col("spans").isNull(), F.col("document")).otherwise(redacted)
-    return rework_rows(docs, affected, lambda suspects: suspects.select(document.alias("document")))
+    # Rebalancing gives the redaction a stage of its own, so that no task needs two Python workers at once.
+    return rework_rows(docs, affected, lambda suspects: suspects.hint("rebalance").select(document.alias("document")))
 
 
 def _redacted(text: str, spans: Sequence[Sequence[int]] | None) -> str:
