@@ -56,8 +56,7 @@ def apply_quality_rules(
     )
     repeats = measured.withColumn("starts", F.filter("triples", _equals_a_neighbour)["start"])
     covered = F.array_distinct(F.flatten(F.transform("starts", lambda start: F.array(start, start + 1, start + 2))))
-    counted = repeats.select(
-        "doc_id",
+    figures = F.struct(
         "n_words",
         "word_chars",
         "n_symbols",
@@ -65,6 +64,8 @@ def apply_quality_rules(
         F.size(covered).cast("long").alias("n_repeat_words"),
         "log_ratio",
     )
+    # A caller's filter stops at a generator. Pushed further down, it would work out each array anew for every word.
+    counted = repeats.select("doc_id", F.inline(F.array(figures)))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     kept = ~failed & (F.col("log_ratio") >= min_log_ratio)
     return counted.select(*counted.columns[:-1], failed.alias("base_failed"), kept.alias("kept"), "log_ratio")

@@ -31,6 +31,10 @@ def test_the_counts_are_exact_and_no_python_runs(spark, corpus):
     assert not any(node in plan for node in ("Python", "Pandas", "Arrow"))
 
 
+def test_filtering_on_the_verdict_stays_cheap_for_a_long_text(spark, odd_corpus):
+    assert quality_rule_report(spark, odd_corpus).where("kept AND n_words > 30000").count() == 1
+
+
 def test_the_ratio_is_that_of_the_two_multinomials(spark):
     trusted, raw, buckets = ["a b " * 60_000], ["a b " * 20_000, "c d " * 20_000, "a b c", ""], 4096
 
