@@ -47,8 +47,11 @@ def settled_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def sample_by_id(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` of some rows with unique ids. The choice depends on the ids alone."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    """At most ``max_rows`` distinct rows, chosen by the hash of their ``doc_id``."""
+    # Every task would otherwise send its own ``max_rows`` to the one that merges them.
+    share = (2 * max_rows + 100) / max(rows.count(), 1)
+    likely = rows.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
+    return likely.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
 
 
 def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
