@@ -18,6 +18,8 @@ from jobmart.operators.intermediate import materialize
 _STEM_BYTES = 5
 # A term becomes a feature if the log-likelihood ratio for its being commoner in positives reaches this.
 _MIN_EVIDENCE = 4.0
+# In a large sample even the common words of a topic differ significantly, so a term must be this much commoner too.
+_MIN_LIFT = 3.0
 # A feature's ridge penalty is this divided by its evidence, so that coincidences stay light.
 _RIDGE = 0.1
 _LEAST_SHARE = 1e-4
@@ -58,8 +60,8 @@ def fit_toxicity(
     than another. With no positive document, every text gets the prior.
     """
     prior = min(max(prior, _LEAST_SHARE), 1 - _LEAST_SHARE)
-    positives = sample_by_id(confirmed.select("doc_id").distinct(), max_positives).withColumn("positive", F.lit(1))
-    others = sample_by_id(docs.select("doc_id").distinct(), max_unlabelled).withColumn("unlabelled", F.lit(1))
+    positives = sample_by_id(confirmed.select("doc_id"), max_positives).withColumn("positive", F.lit(1))
+    others = sample_by_id(docs.select("doc_id"), max_unlabelled).withColumn("unlabelled", F.lit(1))
     membership, counts = ([F.zeroifnull(merge(name)).alias(name) for name in _SAMPLES] for merge in (F.max, F.sum))
 
     ids = positives.unionByName(others, allowMissingColumns=True).groupBy("doc_id").agg(*membership)
@@ -70,7 +72,10 @@ def fit_toxicity(
 
     held = map_texts(sample, lambda texts: [_terms(texts).to_arrow()], "terms array<long>")
     frequencies = held.withColumn("term", F.explode("terms")).groupBy("term").agg(*counts)
-    telling = frequencies.withColumn("evidence", _evidence(*sizes)).where(F.col("evidence") >= _MIN_EVIDENCE)
+    # No term can have a lift beyond 1 / prior.
+    min_ratio = min(_MIN_LIFT, (1 + 1 / prior) / 2) * sizes.positive / sizes.unlabelled
+    lifted = frequencies.where(F.col("positive") >= min_ratio * F.col("unlabelled"))
+    telling = lifted.withColumn("evidence", _evidence(*sizes)).where(F.col("evidence") >= _MIN_EVIDENCE)
     chosen = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
     terms = pd.Index(chosen["term"].to_numpy())
 
@@ -96,11 +101,10 @@ def _features(texts: pa.Array, terms: pd.Index) -> Ragged:
 
 
 def _evidence(n_positive: int, n_unlabelled: int) -> Column:
-    """The log-likelihood ratio of a term's counts against an even spread; null unless positives have it more."""
+    """The log-likelihood ratio of a term's counts against an even spread over both samples."""
 
     def part(count: Column, size: int) -> Column:
         expected = (F.col("positive") + F.col("unlabelled")) * size / (n_positive + n_unlabelled)
         return count * F.log(F.greatest(count, F.lit(1)) / expected)
 
-    is_commoner = F.col("positive") * n_unlabelled > F.col("unlabelled") * n_positive
-    return F.when(is_commoner, part(F.col("positive"), n_positive) + part(F.col("unlabelled"), n_unlabelled))
+    return part(F.col("positive"), n_positive) + part(F.col("unlabelled"), n_unlabelled)
