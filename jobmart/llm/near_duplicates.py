@@ -54,8 +54,10 @@ def near_duplicate_groups(
 
     texts = keyed_texts(docs)
     sketches = materialize(map_texts(texts, sketch, "node binary, size long, buckets array<long>"))
-    members = _shared_buckets(sketches.where("size > 0"), block_sets)
-    sets = _sets_of(texts, sketches.join(members.select("node").distinct(), "node", "left_semi"), shingle_words)
+    one_copy = F.first("buckets").alias("buckets"), F.min(F.xxhash64("row")).alias("row_hash")
+    nodes = materialize(sketches.where("size > 0").groupBy("node", "size").agg(*one_copy))
+    members = _shared_buckets(nodes, block_sets)
+    sets = _sets_of(texts, nodes.join(members, "node", "left_semi").select("row_hash"), shingle_words)
 
     links = _confirm(members.select("node", _block(_part("blocks"))), sets, min_percent)
     groups = connected_components(links)
@@ -81,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """
     groups = materialize(groups.where(F.col("group").isNotNull()).select("row", "group"))
     copies = groups.groupBy("group", "row").count()
-    keepers = copies.groupBy("group").agg(F.min_by("row", F.struct(F.col("row.doc_id").isNull(), "row")).alias("keeper"))
+    keepers = copies.groupBy("group").agg(F.min_by("row", F.struct(F.isnull("row.doc_id"), "row")).alias("keeper"))
     judged = lookup(copies, keepers, "group", spread_by="row").withColumn("stays", F.col("row") == F.col("keeper"))
     surplus = materialize(judged.where("NOT stays OR count > 1").select("row", "stays"))
 
@@ -93,10 +95,9 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return rework_rows(docs, surplus, thin_out)
 
 
-def _shared_buckets(sketches: DataFrame, block_sets: int) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, block_sets: int) -> DataFrame:
     """``(bucket, node, size, blocks)`` for buckets of several nodes. Of buckets with the same nodes, one stays."""
-    nodes = sketches.groupBy("node", "size").agg(F.first("buckets").alias("buckets"))
-    members = materialize(nodes).select("node", "size", F.explode("buckets").alias("bucket"))
+    members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     buckets = materialize(
         members.groupBy("bucket")
         .agg(F.count("*").alias("nodes"), F.sum(_weight()).alias("weight"), F.bit_xor(F.xxhash64("node")).alias("cast"))
@@ -109,10 +110,9 @@ def _shared_buckets(sketches: DataFrame, block_sets: int) -> DataFrame:
     return materialize(lookup(likely, buckets, "bucket", "inner", spread_by="node"))
 
 
-def _sets_of(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """``(node, shingles)`` for some sketched rows. Reading their texts again is cheaper than storing all sets."""
-    chosen = materialize(wanted.groupBy("node").agg(F.min(F.xxhash64("row")).alias("row_hash")).select("row_hash"))
-    is_chosen = KeyFilter(chosen)
+def _sets_of(texts: DataFrame, row_hashes: DataFrame, shingle_words: int) -> DataFrame:
+    """``(node, shingles)`` for at least some rows. Reading their texts again is cheaper than storing all sets."""
+    is_chosen = KeyFilter(materialize(row_hashes))
 
     def shingle(batch: pa.Array) -> Sequence:
         sets = shingle_sets(batch, shingle_words)
