@@ -1,10 +1,10 @@
 """Groups of near-duplicate documents: SuperMinHash bands propose, full shingle sets confirm, union-find groups.
 
 1. Documents with equal sets become one ``node``, so exact copies cost nothing further.
-2. Nodes that agree in a band share a ``bucket``. Buckets are dealt into ``blocks`` of bounded size, and a task
-   confirms the links within a block and returns a spanning forest, never the pairs.
-3. Each band deals a large family of near copies differently, so its blocks already tie it together. What is then
-   outside a split bucket's largest group is compared with all the bucket's blocks, unless it provably has too many
+2. Nodes that agree in a band share a ``bucket``. Buckets are dealt into blocks of bounded size, and a task confirms
+   the links within a block and returns a spanning forest, never the pairs.
+3. The blocks of a crowded bucket overlap a little, which already ties a large family of near copies together. What
+   is then outside the bucket's largest group is compared with all its blocks, unless it provably has too many
    shingles of its own. So no link within a bucket is lost, and a family's members are not compared again.
 """
 
@@ -27,6 +27,8 @@ from jobmart.operators.joins import lookup
 
 # A set counts as at least this large, so that a block is bounded in its number of sets as well as in shingles.
 _LEAST_WEIGHT = 2_000
+# One in this many members of a crowded bucket sits in a second of its blocks.
+_OVERLAP = 8
 
 
 def near_duplicate_groups(
@@ -53,14 +55,15 @@ def near_duplicate_groups(
         return set_fingerprints(sets), sets.lengths, pa.FixedSizeListArray.from_arrays(hashes.ravel(), bands)
 
     texts = keyed_texts(docs)
-    sketches = materialize(map_texts(texts, sketch, "node binary, size long, buckets array<long>"))
-    one_copy = F.first("buckets").alias("buckets"), F.min(F.xxhash64("row")).alias("row_hash")
+    sketches = materialize(map_texts(texts, sketch, "node binary, size long, bands array<long>"))
+    one_copy = F.first("bands").alias("bands"), F.min(F.xxhash64("row")).alias("row_hash")
     nodes = materialize(sketches.where("size > 0").groupBy("node", "size").agg(*one_copy))
-    members = _shared_buckets(nodes, block_sets)
-    sets = _sets_of(texts, nodes.join(members, "node", "left_semi").select("row_hash"), shingle_words)
+    members = _shared_buckets(nodes)
+    sets = _sets_of(texts, KeyFilter(members.select("row_hash")), shingle_words)
+    crowded = members.groupBy("bucket").agg(_blocks(F.sum(_weight()), block_sets).alias("blocks")).where("blocks > 1")
+    members = lookup(members, materialize(crowded), "bucket", spread_by="node").fillna(1, "blocks")
 
-    links = _confirm(members.select("node", _block(_part("blocks"))), sets, min_percent)
-    groups = connected_components(links)
+    groups = connected_components(_confirm(_within_blocks(members), sets, min_percent))
     unsettled = _unsettled(members.where("blocks > 1"), groups)
     if not unsettled.isEmpty():
         more = _confirm(_across_blocks(_may_link(unsettled, sets, min_percent), block_sets), sets, min_percent)
@@ -95,37 +98,41 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return rework_rows(docs, surplus, thin_out)
 
 
-def _shared_buckets(nodes: DataFrame, block_sets: int) -> DataFrame:
-    """``(bucket, node, size, blocks)`` for buckets of several nodes. Of buckets with the same nodes, one stays."""
-    members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    buckets = materialize(
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("nodes"), F.sum(_weight()).alias("weight"), F.bit_xor(F.xxhash64("node")).alias("cast"))
-        .where("nodes > 1")
-        .groupBy("cast", "nodes", "weight")
-        .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", _blocks(F.col("weight"), block_sets).alias("blocks"))
-    )
-    likely = materialize(members.where(KeyFilter(buckets.select("bucket")).condition(F.col("bucket"))))
-    return materialize(lookup(likely, buckets, "bucket", "inner", spread_by="node"))
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``(bucket, node, size, row_hash)`` for the buckets of several nodes.
+
+    Near copies agree in most bands. Bands whose least node is the same are therefore merged into one bucket, so that
+    a set is sent to two or three tasks rather than to one per band.
+    """
+    banded = nodes.select("node", "size", "row_hash", F.explode("bands").alias("band"))
+    least = banded.groupBy("band").agg(F.count("*").alias("nodes"), F.min(F.xxhash64("node")).alias("bucket"))
+    shared = materialize(least.where("nodes > 1").drop("nodes"))
+    likely = materialize(banded.where(KeyFilter(shared.select("band")).condition(F.col("band"))))
+    return materialize(lookup(likely, shared, "band", "inner", spread_by="node").drop("band").distinct())
 
 
-def _sets_of(texts: DataFrame, row_hashes: DataFrame, shingle_words: int) -> DataFrame:
+def _sets_of(texts: DataFrame, row_hashes: KeyFilter, shingle_words: int) -> DataFrame:
     """``(node, shingles)`` for at least some rows. Reading their texts again is cheaper than storing all sets."""
-    is_chosen = KeyFilter(materialize(row_hashes))
 
     def shingle(batch: pa.Array) -> Sequence:
         sets = shingle_sets(batch, shingle_words)
         return set_fingerprints(sets), sets.to_arrow()
 
     def wanted_rows(batch: pa.RecordBatch) -> np.ndarray:
-        return is_chosen.admits(batch["row_hash"].to_numpy())
+        return row_hashes.admits(batch["row_hash"].to_numpy())
 
     hashed = texts.select(F.xxhash64("row").alias("row_hash"), "text")
     sets = map_texts(hashed, shingle, "node binary, shingles array<long>", only=wanted_rows)
     return materialize(sets.drop("row_hash").dropDuplicates(["node"]))
 
 
+def _within_blocks(members: DataFrame) -> DataFrame:
+    """Seats ``(node, block)`` that divide each bucket among its blocks."""
+    second = F.pmod(F.xxhash64("bucket", "node"), _OVERLAP * F.col("blocks")).cast("int")
+    parts = F.array(_part("blocks"), F.when(second < F.col("blocks"), second).otherwise(_part("blocks")))
+    return members.withColumn("part", F.explode(F.array_distinct(parts))).select("node", _block(F.col("part")))
+
+
 def _confirm(seats: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Edges ``(a, b)`` that connect exactly the nodes which links within each ``block`` connect."""
 
