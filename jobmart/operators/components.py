@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.intermediate import materialize
 from jobmart.operators.joins import lookup
+from jobmart.session import share_package
 
 # Arrow batches hold 10,000 rows by default, so a task contracts at most 400,000 edges at a time.
 _BATCHES_PER_CHUNK = 40
@@ -24,6 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     several chunks have seen ties their roots together, and those ties are the next pass's smaller graph.
     Passes go on until no tie is left, however long the chains are.
     """
+    share_package(edges.sparkSession)
     passes = []
     edges = materialize(edges.select("a", "b"))
     while (n_edges := edges.count()) or not passes:

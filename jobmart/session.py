@@ -1,8 +1,10 @@
 """Starting a Spark session and running independent actions on it side by side."""
 
+import os
 import re
 from collections.abc import Callable, Hashable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,7 +25,17 @@ _SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing is left to ``spark-submit`` or to ``settings``."""
     builder = SparkSession.builder.appName("jobmart").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    share_package(spark)
+    return spark
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a single-process session import this package. A cluster gets it by ``--py-files``."""
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if is_single_process(spark) and root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from jobmart.errors import MissingInputError
 from jobmart.operators.intermediate import small_table
+from jobmart.session import share_package
 from jobmart.sources.csv_blocks import RecordJoiner, blocks_of
 from jobmart.sources.csv_text import split_record
 from jobmart.sources.files import SharedPath
@@ -78,6 +79,7 @@ def read_csv(spark: SparkSession, path: str) -> CsvFiles:
     """
     if not SharedPath(spark, path).matches_anything():
         raise MissingInputError(f"there is no CSV input at {path}")
+    share_package(spark)
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "xxhash64(_metadata.file_path, _metadata.file_block_start) AS block",
         "_metadata.file_path AS path",
