@@ -6,11 +6,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from jobmart.session import share_package
+
 # Working arrays are many times the size of their texts. At this size they stay within the processor's caches.
 _CHUNK_BYTES = 1 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -59,15 +61,15 @@ def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("text", text_of())
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """Have the session of these rows send Python 4 MB at a time, unless it has chosen a size itself.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and send them 4 MB at a time unless the session has chosen a size.
 
     Each task holds a batch several times over outside the JVM's heap. At Spark's default of 64 MB that is more than
     the usual memory overhead of an executor.
     """
-    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, 4 * _CHUNK_BYTES)
-    return rows
+    share_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _CHUNK_BYTES)
 
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
@@ -98,7 +100,8 @@ def map_texts(
                 arrays = [*batch[chunk].select(carried.names).columns, *compute(batch["text"][chunk])]
                 yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return in_small_batches(rows).mapInArrow(map_batches, schema)
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(map_batches, schema)
 
 
 def text_score(score: Callable[[pa.Array], np.ndarray], column: str = "text") -> Column:
@@ -108,6 +111,7 @@ def text_score(score: Callable[[pa.Array], np.ndarray], column: str = "text") ->
     def score_texts(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([np.empty(0), *(score(texts[chunk]) for chunk in chunks(texts))]))
 
+    prepare_workers(SparkSession.active())
     return score_texts(text_of(column))
 
 
@@ -137,7 +141,8 @@ def map_groups(
         if held:
             yield result(held)
 
-    return in_small_batches(rows).repartition(key).sortWithinPartitions(key, then_by).mapInArrow(map_batches, schema)
+    prepare_workers(rows.sparkSession)
+    return rows.repartition(key).sortWithinPartitions(key, then_by).mapInArrow(map_batches, schema)
 
 
 def without_wide_punctuation(texts: pa.Array) -> pa.Array:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.llm.arrays import Ragged
-from jobmart.llm.corpus import chunks, in_small_batches, map_texts
+from jobmart.llm.corpus import chunks, map_texts, prepare_workers
 from jobmart.operators.intermediate import materialize
 
 Extractors = Mapping[str, Callable[[pa.Array], Ragged]]
@@ -40,8 +40,8 @@ def count_features(texts: DataFrame, extractors: Extractors) -> DataFrame:
                     yield from tally.add(features.values[~counts], 0)
         yield from (tally.drain() for tally in tallies)
 
-    batched = in_small_batches(texts.select("text", "counted"))
-    partial = batched.mapInArrow(count_batches, "kind string, key long, count long")
+    prepare_workers(texts.sparkSession)
+    partial = texts.select("text", "counted").mapInArrow(count_batches, "kind string, key long, count long")
     return partial.groupBy("kind", "key").agg(F.sum("count").alias("count"))
 
 

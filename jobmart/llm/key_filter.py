@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.llm.corpus import row_key
+from jobmart.llm.corpus import prepare_workers, row_key
 from jobmart.operators.intermediate import materialize
 
 _BITS_PER_KEY = 256
@@ -22,6 +22,7 @@ class KeyFilter:
     """
 
     def __init__(self, keys: DataFrame):
+        prepare_workers(keys.sparkSession)
         words = np.zeros(min(1 << (keys.count() * _BITS_PER_KEY // 64).bit_length(), _MAX_WORDS), np.int64)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12))
         word = F.shiftright("key", 18).bitwiseAND(len(words) - 1).alias("word")
