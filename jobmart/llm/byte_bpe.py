@@ -3,17 +3,18 @@
 The ranks of a tiktoken vocabulary are written out as a SentencePiece BPE model: each byte becomes a letter of its
 own, each token a piece whose score is its negative rank, and nothing is normalised. Merging the best-scored pair
 first is then merging the lowest rank first, and a piece's id is its rank. No tokenizer is trained.
+
+Most pre-tokens recur. Each distinct one of a batch is looked up or merged once, and Arrow puts the ids together.
 """
 
 import base64
 import os
 import struct
 from collections.abc import Sequence
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -21,25 +22,24 @@ from sentencepiece import SentencePieceProcessor
 from jobmart.errors import ConfigurationError
 from jobmart.llm.arrays import Ragged
 from jobmart.llm.corpus import map_texts, text_of
-
-# What the published vocabularies split a text into before any merge.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from jobmart.llm.pre_tokens import character_classes, split_texts
 
 # U+0100 to U+01FF are all letters, so SentencePiece gives none of them a special meaning.
 _LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 _BYTE_OF_LETTER = {letter: byte for byte, letter in _LETTER_OF_BYTE.items()}
-_CACHED_PRE_TOKENS = 1 << 18
-_LONGEST_CACHED = 64
+# A worker forgets the pre-tokens that it has merged once they add up to this.
+_REMEMBERED_BYTES = 3 << 20
 
 
 class ByteBpe:
     """A codec for one vocabulary. ``tokens`` are in order of rank and must include every single byte."""
 
-    def __init__(self, tokens: Sequence[bytes], split_pattern: str = SPLIT_PATTERN):
+    def __init__(self, tokens: Sequence[bytes]):
         if len(set(tokens)) < len(tokens) or sum(len(token) == 1 for token in tokens) < 256:
             raise ValueError("a vocabulary needs a token for every byte, and no token twice")
         self.model = _sentencepiece_model(tokens)
-        self.split_pattern = split_pattern
+        self._classes = character_classes()
+        self._merged_bytes = 0
 
     @classmethod
     def from_rank_file(cls, name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> "ByteBpe":
@@ -54,33 +54,36 @@ class ByteBpe:
         return cls([by_rank[rank] for rank in range(len(by_rank))])
 
     def __getstate__(self) -> dict:
-        return {"model": self.model, "split_pattern": self.split_pattern}
+        return {"model": self.model, "_classes": self._classes, "_merged_bytes": 0}
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
-        split, cached, merge = regex.compile(self.split_pattern).findall, self._cached_merge, self._merge
-        packed = [
-            b"".join([cached(part) if len(part) <= _LONGEST_CACHED else merge(part) for part in split(text)])
-            for text in texts.to_pylist()
-        ]
-        joined = Ragged.of_bytes(pa.array(packed, pa.large_binary()))
-        return Ragged(joined.values.view("<i4"), joined.offsets // 4)
+        pre_tokens, offsets = split_texts(texts, self._classes)
+        encoded = pre_tokens.dictionary_encode()
+        packed = self._packed_ids(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        joined = Ragged.of_bytes(packed.take(encoded.indices))
+        return Ragged(joined.values.view("<i4"), joined.offsets[offsets] // 4)
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The bytes that each row of ids stands for. An id outside the vocabulary is an error."""
         tokens = Ragged.of_bytes(self._token_bytes.take(ids.values))
         return _as_binary(Ragged(tokens.values, tokens.offsets[ids.offsets]))
 
-    def _merge(self, pre_token: str) -> bytes:
-        """The ids of one pre-token, packed. One that is a token itself is never taken apart."""
-        piece = _piece(pre_token.encode())
-        whole = self._processor.piece_to_id(piece)
-        ids = [whole] if whole < len(self._token_bytes) else self._processor.encode(piece)
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _packed_ids(self, pre_tokens: Sequence[bytes]) -> pa.Array:
+        """The ids of each of some distinct pre-tokens. Those not yet known go to SentencePiece in one call."""
+        if self._merged_bytes > _REMEMBERED_BYTES:
+            del self._known
+            self._merged_bytes = 0
+        known = self._known
+        if new := [pre_token for pre_token in pre_tokens if pre_token not in known]:
+            known.update(zip(new, map(_pack, self._processor.encode(list(map(_piece, new)))), strict=True))
+            self._merged_bytes += sum(map(len, new))
+        return pa.array([known[pre_token] for pre_token in pre_tokens], pa.large_binary())
 
     @cached_property
-    def _cached_merge(self):
-        return lru_cache(_CACHED_PRE_TOKENS)(self._merge)
+    def _known(self) -> dict[bytes, bytes]:
+        """Packed ids by pre-token. It starts with the vocabulary, so a whole token is never taken apart."""
+        return {token: _pack([rank]) for rank, token in enumerate(self._token_bytes.to_pylist())}
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -132,6 +135,10 @@ def _as_binary(rows: Ragged) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(rows), buffers).cast(pa.binary())
 
 
+def _pack(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _piece(token: bytes) -> str:
     return token.decode("latin-1").translate(_LETTER_OF_BYTE)
 

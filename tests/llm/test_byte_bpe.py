@@ -4,22 +4,27 @@ import base64
 import hashlib
 import os
 import struct
+import sys
 from functools import cache
+from itertools import pairwise, product
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from jobmart.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents
+from jobmart.llm import byte_bpe
+from jobmart.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
+from jobmart.llm.pre_tokens import SPLIT_PATTERN, character_classes, split_texts
 from jobmart.llm.queries import token_digests
-from tests.llm.support import documents_in, frame
+from tests.llm.support import documents_in, frame, prose
 from tests.support import assert_same_rows
 
 BYTES = [bytes([value]) for value in range(256)]
-ASSIGNED_CHARACTERS = st.characters(exclude_categories=["Cn", "Cs"])
+CHARACTERS = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF]
 
 
 @cache
@@ -32,7 +37,7 @@ def both_codecs(name: str = "byte_bpe_50k.tiktoken") -> tuple[ByteBpe, tiktoken.
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 @settings(deadline=None)
-@given(st.lists(st.text(ASSIGNED_CHARACTERS) | st.text(" \n\t'sla1.▁\x1c\x85"), max_size=5))
+@given(st.lists(st.text() | st.text(" \n\t'sla1.▁\x1c\x85"), max_size=5))
 def test_any_text_gets_the_ids_of_tiktoken_and_comes_back(name, texts):
     codec, library = both_codecs(name)
     ids = codec.encode(pa.array(texts, pa.string()))
@@ -40,6 +45,29 @@ def test_any_text_gets_the_ids_of_tiktoken_and_comes_back(name, texts):
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_new_and_unassigned_characters_are_split_as_by_tiktoken():
+    # These tokens exist only where a character shares its pre-token with the letter or digit before it.
+    tokens = [*BYTES, *(bytes(pair) for pair in product(b"a1", range(256)))]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    library = tiktoken.Encoding("pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    text = "".join(f"a{character}\n1{character}\n" for character in CHARACTERS)
+    assert ByteBpe(tokens).encode(pa.array([text])).values.tolist() == library.encode_ordinary(text)
+
+
+def test_every_short_text_is_split_as_by_the_pattern():
+    texts = ["".join(characters) for length in range(6) for characters in product("'slre1. \n\u2003", repeat=length)]
+    pre_tokens, offsets = split_texts(pa.array(texts), character_classes())
+    parts, matches = pre_tokens.cast(pa.large_string()).to_pylist(), regex.compile(SPLIT_PATTERN).findall
+    assert [parts[start:end] for start, end in pairwise(offsets)] == list(map(matches, texts))
+
+
+def test_forgetting_merged_pre_tokens_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_REMEMBERED_BYTES", 10)
+    codec, library = both_codecs()
+    for text in (prose(1), "we've they'd I'm don't", prose(1)):
+        assert codec.encode(pa.array([text])).values.tolist() == library.encode_ordinary(text)
+
+
 def test_the_report_digests_ids_and_decoded_bytes(spark, corpus):
     def row(doc_id, text):
         ids = both_codecs()[1].encode_ordinary(text or "")
