@@ -3,6 +3,10 @@
 Both sides become templates, and the hashes of their windows are joined. Windows at the same offset form an
 alignment. It counts if its slots are filled consistently: what the item calls Tom twice is one name in the document
 too, and two people do not become one. That tells a re-parameterised question from text that merely has its shape.
+
+Thousands of items may share a stock phrase, such as "which of the following is the most likely". Where an item's
+stock phrases are too short to make a leak by themselves, they are looked for only in the documents that have another
+of its windows. That loses no leak, and does not pair every document that has the phrase with every item that has it.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -26,7 +30,12 @@ _WINDOWS = """windows array<struct<hash: long, form: int, start: int, width: int
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_coverage: float = 0.5, enough_tokens: int = 13
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 8,
+    min_coverage: float = 0.5,
+    enough_tokens: int = 13,
+    stock_places: int = 8,
 ) -> DataFrame:
     """``(doc_id, row, leaks)``, where ``leaks`` lists the items ``(item_id, text)`` that a document holds.
 
@@ -36,7 +45,10 @@ def find_contamination(
 
     The documents are read once. A filter of bounded size stops almost all windows that no item has before they
     leave the task, so the join is about as large as the contamination, whatever the size of the benchmark.
+    A window with at least ``stock_places`` places in the benchmark is a stock phrase; that never changes the result.
     """
+    covered = F.col("covered")
+    is_enough = (covered / F.col("n_tokens") >= min_coverage) | (covered >= enough_tokens)
     item = F.struct("item_id", F.xxhash64(text_of()).alias("text_hash"))
     items = benchmark.select(item.alias("item"), text_of().alias("text")).distinct()
     index = materialize(
@@ -52,15 +64,14 @@ def find_contamination(
     suspects = scanned.select("row", F.inline("windows")).select(
         "row", "hash", F.col("start").alias("position"), F.col("slots.value").alias("fillers")
     )
-    alignments = _consistent_alignments(lookup(suspects, index, "hash", "inner", spread_by="row"))
+    alignments = _consistent_alignments(_hits(suspects, index, _stock_windows(index, stock_places, is_enough)))
 
-    covered = F.count_distinct("token")
     by_form = (
         alignments.select("*", F.explode("tokens").alias("token"))
         .groupBy("row", "item", "form", "n_tokens")
-        .agg(covered.alias("covered"), F.bool_or("is_altered").alias("reparameterised"))
-        .withColumn("coverage", F.col("covered") / F.col("n_tokens"))
-        .where((F.col("coverage") >= min_coverage) | (F.col("covered") >= enough_tokens))
+        .agg(F.count_distinct("token").alias("covered"), F.bool_or("is_altered").alias("reparameterised"))
+        .where(is_enough)
+        .withColumn("coverage", covered / F.col("n_tokens"))
     )
     leak = F.struct(F.col("item.item_id").alias("item_id"), "coverage", "reparameterised")
     best = F.max_by(leak, F.struct("coverage", ~F.col("reparameterised")))
@@ -75,22 +86,48 @@ def find_contamination(
     return listed.select("row.doc_id", "row", F.coalesce("leaks", F.array()).alias("leaks"))
 
 
+def _stock_windows(index: DataFrame, stock_places: int, is_enough: Column) -> DataFrame:
+    """The entries of ``index`` that are stock phrases, of the items for which these together are not enough."""
+    common = index.groupBy("hash").count().where(F.col("count") >= stock_places)
+    entries = lookup(index, common, "hash", "left_semi", spread_by="item")
+    by_item = entries.groupBy("item", "form", "n_tokens").agg(
+        F.size(_union(_tokens())).alias("covered"), F.collect_list(F.struct(*index.columns)).alias("entries")
+    )
+    return materialize(by_item.where(~is_enough).select(F.inline("entries")))
+
+
+def _hits(suspects: DataFrame, index: DataFrame, stock: DataFrame) -> DataFrame:
+    """Windows of documents beside the equal ones of items, except where the two share nothing but ``stock``."""
+    if stock.isEmpty():
+        return lookup(suspects, index, "hash", "inner", spread_by="row")
+    telling = materialize(index.join(stock, ["item", "hash"], "left_anti"))
+    hits = materialize(lookup(suspects, telling, "hash", "inner", spread_by="row"))
+    pairs = hits.select("row", "item", "form").distinct()
+    wanted = lookup(pairs, stock, ["item", "form"], "inner", spread_by="row")
+    return hits.unionByName(wanted.join(suspects, ["row", "hash"]))
+
+
+def _tokens() -> Column:
+    return F.sequence("start", F.col("start") + F.col("width") - 1)
+
+
+def _union(lists: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(lists)))
+
+
 def _consistent_alignments(hits: DataFrame) -> DataFrame:
     """For each alignment with consistent slots, the item's ``tokens`` that it covers and whether it ``is_altered``."""
 
     def substitution(slot: Column, filler: Column) -> Column:
         return F.struct(slot["type"].alias("type"), slot["value"].alias("old"), filler.alias("new"))
 
-    def union(lists: Column) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(lists)))
-
     def all_differ(values: Column) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
     offset = (F.col("position") - F.col("start")).alias("offset")
     alignments = hits.groupBy("row", "item", "form", "n_tokens", offset).agg(
-        union(F.sequence("start", F.col("start") + F.col("width") - 1)).alias("tokens"),
-        union(F.zip_with("slots", "fillers", substitution)).alias("substitutions"),
+        _union(_tokens()).alias("tokens"),
+        _union(F.zip_with("slots", "fillers", substitution)).alias("substitutions"),
     )
     originals = F.transform("substitutions", lambda pair: F.xxhash64(pair["type"], pair["old"]))
     new_names = F.filter("substitutions", lambda pair: pair["type"] == NAME)["new"]

@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 
+from jobmart.llm import decontamination
 from jobmart.llm.decontamination import find_contamination
 from jobmart.llm.queries import contamination_report
 from tests.llm.support import documents_in, frame, prose, words_of
@@ -10,8 +11,8 @@ from tests.support import assert_same_rows
 QUESTION = "{} gives {} {} {} of flour, and then {} asks {} how much flour is left over."
 
 
-def leaks_in(spark, texts, items):
-    found = find_contamination(frame(spark, texts), frame(spark, items, "item_id"))
+def leaks_in(spark, texts, items, **options):
+    found = find_contamination(frame(spark, texts), frame(spark, items, "item_id"), **options)
     return [[tuple(leak) for leak in row.leaks] for row in found.sort("doc_id").collect()]
 
 
@@ -45,6 +46,26 @@ def test_excerpts_and_edits_count_but_a_few_shared_words_do_not(spark):
     assert leaks_in(spark, texts, [" ".join(words)]) == [[(0, 13 / 60, False)], [], [(0, 1.0, False)]]
 
 
+def test_a_stock_phrase_pairs_few_documents_with_items_and_loses_no_leak(spark, as_if_large, monkeypatch):
+    opening = "which of the following is the most likely cause of"
+    items = [*(f"{opening} {prose(seed, 20)}" for seed in range(100)), f"{opening} rust"]
+    barely_enough = " ".join(items[1].split()[:13])
+    texts = [items[0], barely_enough, *(f"{opening} {prose(seed)}" for seed in range(200, 300))]
+    n_hits, align = [], decontamination._consistent_alignments
+
+    def count_and_align(hits):
+        n_hits.append(hits.count())
+        return align(hits)
+
+    monkeypatch.setattr(decontamination, "_consistent_alignments", count_and_align)
+    # The phrase alone is most of the last item, so every text leaks that one.
+    short = (100, 10 / 11, False)
+    expected = [[(0, 1.0, False), short], [(1, 13 / 30, False), short], *[[short]] * 100]
+    assert leaks_in(spark, texts, items) == expected
+    assert leaks_in(spark, texts, items, stock_places=1_000) == expected
+    assert 50 * n_hits[0] < n_hits[1]
+
+
 def test_short_items_must_match_whole_and_mere_placeholders_match_nothing(spark):
     items = ["which river crosses the old town", "1 Ann 2 Bob 3 Eve 4 Joe 5 Sam"]
     texts = ["so which river crosses the old town today", "which river crosses the old", "6 Tim 7 Kim 8 Jim 9 Al 10 Ed"]
