@@ -1,15 +1,15 @@
 """The main text of web pages, by rules over their blocks in two passes (after Pomikálek, 2011).
 
 The first pass decides the blocks that speak for themselves, by length, stop-word density and link density. Notices
-and comments read like any prose, so blocks also go if they lie in page furniture, or outside the container that
-the markup or the first pass shows to be the article. Short and middling blocks say too little. In the second pass
-they inherit the label of their nearest decided neighbours.
+and comments read like any prose, so it also weighs where a block lies: in page furniture, inside the container that
+seems to be the article, or outside it. Boilerplate is bad in any place. Short and middling blocks say too little. In
+the second pass, which covers the whole page, they inherit the label of their nearest decided neighbours.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from enum import Enum, auto
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +24,7 @@ _FEW_STOP_WORDS, _MANY_STOP_WORDS = 0.08, 0.16
 _MAX_LINK_DENSITY, _MAX_LINK_DENSITY_IN_ARTICLE = 0.35, 0.8
 # Comments may outweigh their article, but it is the article that follows the headline.
 _OPENING_WEIGHT = 5
+_ADVERT_CAPTIONS = frozenset("ad advert advertisement anzeige publicidad publicité sponsored werbung".split())
 
 
 class Label(Enum):
@@ -52,46 +53,60 @@ def extract_main_text(pages: DataFrame, stop_words: frozenset[str] = STOP_WORDS)
 def main_text(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
     """The main text of one page."""
     page = read_page(html)
-    labels = [_own_label(block, stop_words) for block in page.blocks]
-    region = _marked(page.blocks, labels, "article")
-    main = region or _marked(page.blocks, labels, "main")
-    region = region or _prose_container(page, labels, main or range(len(labels)))
-
-    blocks, labels = [page.blocks[index] for index in region], [labels[index] for index in region]
-    if main or len(blocks) < len(page.blocks):
-        # The edges of an article are as good as neighbours that are known to belong to it.
-        labels, edge = list(map(_label_in_article, blocks, labels)), Label.GOOD
-    else:
-        labels, edge = _with_a_good_block(blocks, labels), Label.BAD
-    return " ".join(block.text for block, stays in zip(blocks, _inherit(blocks, labels, edge), strict=True) if stays)
+    blocks, labels = page.blocks, [_own_label(block, stop_words) for block in page.blocks]
+    if container := _container(page, labels):
+        placed = _labels_outside(blocks, labels, container) | _labels_inside(blocks, labels, container, stop_words)
+        labels = [placed[index] for index in range(len(blocks))]
+    labels = _with_a_good_block(blocks, labels, container)
+    return " ".join(block.text for block, stays in zip(blocks, _inherit(blocks, labels), strict=True) if stays)
 
 
 def _own_label(block: Block, stop_words: frozenset[str]) -> Label:
-    """The first pass."""
-    if block.place.furniture or block.place.form:
+    """What a block says for itself, before the article's container is known."""
+    is_caption = block.text.strip(" -–—:").lower() in _ADVERT_CAPTIONS and not block.place.heading
+    if block.place.furniture or block.place.form or is_caption:
         return Label.FURNITURE
-    if block.link_density > _MAX_LINK_DENSITY or block.text.startswith("©"):
+    if block.link_density > _MAX_LINK_DENSITY or _is_boilerplate(block):
         return Label.BAD
     if len(block.text) < _SHORT_CHARS:
         return Label.SHORT
-    words = block.text.lower().split()
-    density = sum(map(stop_words.__contains__, words)) / len(words)
+    density = _stop_word_density(block, stop_words)
     if len(block.text) > _LONG_CHARS:
         return Label.GOOD if density >= _MANY_STOP_WORDS else Label.LIKELY
     return Label.LIKELY if density >= _FEW_STOP_WORDS else Label.SHORT
 
 
+def _stop_word_density(block: Block, stop_words: frozenset[str]) -> float:
+    words = block.text.lower().split()
+    return sum(map(stop_words.__contains__, words)) / len(words)
+
+
+def _is_boilerplate(block: Block) -> bool:
+    """Whether a block is a menu entry or a copyright line, which no surroundings make text."""
+    is_menu = block.link_density > _MAX_LINK_DENSITY_IN_ARTICLE and not block.place.heading
+    return is_menu or block.text.startswith("©")
+
+
+def _container(page: Page, labels: Sequence[Label]) -> Sequence[int]:
+    """The blocks of what seems to be the article, or none if neither the markup nor the prose sets any apart."""
+    if article := _marked(page.blocks, labels, "article"):
+        return article
+    main = _marked(page.blocks, labels, "main")
+    region = _prose_container(page, labels, main or range(len(labels)))
+    return region if main or len(region) < len(labels) else []
+
+
 def _marked(blocks: Sequence[Block], labels: Sequence[Label], kind: str) -> list[int]:
     """The blocks of the ``article`` or ``main`` regions, if the markup names some that hold much of the prose."""
     regions, sizes = [getattr(block.place, kind) for block in blocks], Counter()
     for region, block, label in zip(regions, blocks, labels, strict=True):
-        if region and _label_in_article(block, label) is not Label.FURNITURE:
+        if region and label is not Label.FURNITURE and not _is_boilerplate(block):
             sizes[region] += len(block.text)
     prose = sum(len(block.text) for block, label in zip(blocks, labels, strict=True) if label is Label.GOOD)
     headed = {region for region, block in zip(regions, blocks, strict=True) if block.place.heading == 1} & sizes.keys()
     if 4 * sizes.total() < prose and not headed:
         return []
-    # Regions much smaller than the largest are teasers for other pages.
+    # Regions much smaller than the largest may be teasers for other pages, so they are left to the second pass.
     largest = max(sizes.values(), default=0)
     chosen = headed | {region for region, size in sizes.items() if 4 * size >= largest}
     return [index for index, region in enumerate(regions) if region in chosen]
@@ -117,41 +132,88 @@ def _prose_container(page: Page, labels: Sequence[Label], region: Sequence[int])
     return members if any(labels[index] is Label.BAD for index in lead) else [*lead, *members]
 
 
-def _label_in_article(block: Block, label: Label) -> Label:
-    if label is not Label.BAD:
-        return label
-    is_menu = block.link_density > _MAX_LINK_DENSITY_IN_ARTICLE and not block.place.heading
-    return Label.FURNITURE if is_menu else Label.SHORT
+def _labels_inside(
+    blocks: Sequence[Block], labels: Sequence[Label], container: Sequence[int], stop_words: frozenset[str]
+) -> dict[int, Label]:
+    """The container speaks for its blocks: middling prose is good, and other text needs only one good neighbour."""
+    # Without any clear prose the language may be an unknown one, and a lack of stop words says nothing.
+    least_density = _FEW_STOP_WORDS if any(labels[index] is Label.GOOD for index in container) else 0
+
+    def weigh(block: Block, label: Label) -> Label:
+        if label in (Label.GOOD, Label.FURNITURE) or _is_boilerplate(block):
+            return label
+        if block.place.heading:
+            return Label.GOOD if block.place.heading == 1 else Label.SHORT
+        if label is Label.BAD:
+            # Unlike a pointer to another page, a paragraph that cites sources has a sentence of its own.
+            return Label.LIKELY if len(block.text) * (1 - block.link_density) >= _SHORT_CHARS else label
+        is_prose = len(block.text) >= _SHORT_CHARS and _stop_word_density(block, stop_words) >= least_density
+        return Label.GOOD if is_prose else Label.LIKELY
+
+    weighed = {index: weigh(blocks[index], labels[index]) for index in container}
+    # Short blocks that are long together are a list, a table or verse.
+    for label, run in groupby((index for index in container if not blocks[index].place.heading), labels.__getitem__):
+        lines = list(run)
+        if label is Label.SHORT and sum(len(blocks[index].text) for index in lines) > _LONG_CHARS:
+            weighed |= dict.fromkeys(lines, Label.GOOD)
+    return weighed
+
+
+def _labels_outside(blocks: Sequence[Block], labels: Sequence[Label], container: Sequence[int]) -> dict[int, Label]:
+    """Outside the container, no prose is good by itself.
+
+    It needs one good neighbour in a small article region that does not point elsewhere as a teaser does, and two
+    between parts of the container. Anywhere else it is a notice or a comment.
+    """
+    teasers = {block.place.article for block, label in zip(blocks, labels, strict=True) if label is Label.BAD}
+
+    def weigh(index: int) -> Label:
+        if labels[index] not in (Label.GOOD, Label.LIKELY):
+            return labels[index]
+        if (region := blocks[index].place.article) and region not in teasers:
+            return Label.LIKELY
+        return Label.SHORT if container[0] < index < container[-1] else Label.BAD
+
+    return {index: weigh(index) for index in set(range(len(blocks))).difference(container)}
 
 
-def _with_a_good_block(blocks: Sequence[Block], labels: Sequence[Label]) -> list[Label]:
+def _with_a_good_block(blocks: Sequence[Block], labels: Sequence[Label], container: Collection[int]) -> list[Label]:
     """On a page without clear prose, the longest undecided block is what the others can inherit from."""
     labels = list(labels)
-    undecided = [index for index, label in enumerate(labels) if label in (Label.LIKELY, Label.SHORT)]
-    if undecided and Label.GOOD not in labels:
-        labels[max(undecided, key=lambda index: len(blocks[index].text))] = Label.GOOD
+    if any(label is Label.GOOD and not block.place.heading for block, label in zip(blocks, labels, strict=True)):
+        return labels
+    candidates = [index for index in container or range(len(labels)) if labels[index] in (Label.LIKELY, Label.SHORT)]
+    if Label.GOOD not in labels:
+        # Where there is not even a headline, a line with a link may be all that the article has to say.
+        candidates += [i for i in container if labels[i] is Label.BAD and not _is_boilerplate(blocks[i])]
+    if candidates:
+        labels[max(candidates, key=lambda index: len(blocks[index].text))] = Label.GOOD
     return labels
 
 
-def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> list[bool]:
+def _inherit(blocks: Sequence[Block], labels: Sequence[Label]) -> list[bool]:
     """The second pass. A likely block needs a good neighbour, a heading one after it, and a short block two."""
     labels = list(labels)
-    for index, (before, after) in enumerate(_decided_neighbours(labels, edge)):
+    # Headings that come before the article's headline belong to the site.
+    first = labels.index(Label.GOOD) if Label.GOOD in labels else 0
+    begins = first if first and blocks[first].place.heading == 1 else 0
+    for index, (before, after) in enumerate(_decided_neighbours(labels)):
         if labels[index] is Label.LIKELY:
             labels[index] = Label.GOOD if Label.GOOD in (before, after) else Label.BAD
         elif labels[index] is Label.SHORT and blocks[index].place.heading and after is Label.GOOD:
-            labels[index] = Label.GOOD
+            if index >= begins or blocks[index].place.article == blocks[begins].place.article != 0:
+                labels[index] = Label.GOOD
     return [
         label is Label.GOOD or label is Label.SHORT and neighbours == (Label.GOOD, Label.GOOD)
-        for label, neighbours in zip(labels, _decided_neighbours(labels, edge), strict=True)
+        for label, neighbours in zip(labels, _decided_neighbours(labels), strict=True)
     ]
 
 
-def _decided_neighbours(labels: Sequence[Label], edge: Label) -> list[tuple[Label, Label]]:
-    """For each block, the nearest good or bad label before it and after it."""
+def _decided_neighbours(labels: Sequence[Label]) -> list[tuple[Label, Label]]:
+    """For each block, the nearest good or bad label before it and after it. The edges of the page are bad."""
 
     def last_decided(ordered: Iterable[Label]) -> list[Label]:
-        decided = (Label.GOOD, Label.BAD)
+        decided, edge = (Label.GOOD, Label.BAD), Label.BAD
         return list(accumulate(ordered, lambda last, label: label if label in decided else last, initial=edge))[:-1]
 
     return list(zip(last_decided(labels), reversed(last_decided(reversed(labels))), strict=True))

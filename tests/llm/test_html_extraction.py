@@ -15,6 +15,7 @@ from tests.support import assert_same_rows
 
 FIRST, SECOND, OTHER = prose(1), prose(2), prose(3)
 LINKS = "<ul>" + "<li><a href='/'>Some section</a>" * 4 + "</ul>"
+READ_ALSO = "<p>Read also: <a href=x>Some other long story</a>"
 BODY = f"<h1>Title</h1><p>{FIRST}<p>Short.<p>{SECOND}</p>"
 TEXT = f"Title {FIRST} Short. {SECOND}"
 
@@ -38,6 +39,40 @@ def test_the_article_is_found_under_any_layout(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "boilerplate",
+    [
+        READ_ALSO,
+        "<p>© Some Site",
+        "<p>Advertisement",
+        f"<h2>More stories</h2>{LINKS}<p>Back to top",
+        f"{READ_ALSO}<p>{'cheap flights hotels ' * 12}{LINKS}",
+    ],
+    ids=["pointer", "copyright", "advert", "short", "keywords"],
+)
+def test_boilerplate_inside_the_container_is_dropped(tag, boilerplate):
+    assert main_text(f"<nav>Menu</nav><{tag}>{BODY}{boilerplate}</{tag}>") == TEXT
+
+
+def test_small_regions_beside_the_article_are_decided_by_their_neighbours():
+    small = prose(4, 20)
+    assert main_text(f"<div class=article-lead>{small}</div><article>{BODY}</article>") == f"{small} {TEXT}"
+    assert main_text(f"<article>{BODY}</article>{LINKS}<article>{small}</article>") == TEXT
+    assert main_text(f"<h2>Site</h2><article>{BODY}</article><article>{small}{READ_ALSO}</article>") == TEXT
+    assert main_text(f"<article><h1>Title</h1>{FIRST}</article>Short.<article>{SECOND}</article>") == TEXT
+
+
+@pytest.mark.parametrize(
+    "lines",
+    [["One line."], ["200 g flour"] * 20, ["文" * 90], [f"{prose(5, 20)} <a href=x>{prose(6, 20)}</a>"]],
+    ids=["line", "list", "unknown language", "citations"],
+)
+def test_an_article_without_plain_prose_survives_the_links_around_it(lines):
+    page = f"<article><h1>Title</h1>{READ_ALSO}<p>{'<p>'.join(lines)}{READ_ALSO}</article>"
+    assert main_text(page) == re.sub("<[^>]*>", "", " ".join(["Title", *lines]))
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
