@@ -3,13 +3,15 @@
 Both sides become templates, and the hashes of their windows are joined. Windows at the same offset form an
 alignment. It counts if its slots are filled consistently: what the item calls Tom twice is one name in the document
 too, and two people do not become one. That tells a re-parameterised question from text that merely has its shape.
+An item that is little but numbers, in whole or in part, has no telling shape there. It is also indexed by its literal
+tokens, which find its copies and no other table of numbers.
 
 Thousands of items may share a stock phrase, such as "which of the following is the most likely". Where an item's
 stock phrases are too short to make a leak by themselves, they are looked for only in the documents that have another
 of its windows. That loses no leak, and does not pair every document that has the phrase with every item that has it.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +21,14 @@ from pyspark.sql import functions as F
 from jobmart.llm.arrays import mix, offsets_of
 from jobmart.llm.corpus import keyed_texts, map_texts, text_of
 from jobmart.llm.key_filter import KeyFilter
-from jobmart.llm.templates import NAME, WORD, Templates, canonical_forms
+from jobmart.llm.templates import NAME, WORD, Templates, canonical_forms, literal_form
 from jobmart.operators.intermediate import materialize
 from jobmart.operators.joins import lookup
 
 # A window of placeholders with hardly any words between them would match every table and list of names.
 MIN_WINDOW_WORDS = 4
+# The number of the literal form, which follows the two templates.
+_LITERAL = 2
 _WINDOWS = """windows array<struct<hash: long, form: int, start: int, width: int, n_tokens: int,
     slots: array<struct<step: int, type: int, value: long>>>>"""
 
@@ -41,7 +45,8 @@ def find_contamination(
 
     An item has leaked if consistent alignments cover ``min_coverage`` of its tokens, or ``enough_tokens`` of them.
     A leak has its ``item_id``, that ``coverage``, and whether it is ``reparameterised``. An item shorter than
-    ``window`` must match whole, and one with fewer than four ordinary words, or no text, matches nothing.
+    ``window`` must match whole. Where a window has fewer than four ordinary words, its numbers must match too. An
+    item with fewer than four words, numbers and arithmetic signs in all, or no text, matches nothing.
 
     The documents are read once. A filter of bounded size stops almost all windows that no item has before they
     leave the task, so the join is about as large as the contamination, whatever the size of the benchmark.
@@ -55,10 +60,11 @@ def find_contamination(
         map_texts(items, lambda texts: [_item_windows(texts, window)], _WINDOWS).select("item", F.inline("windows"))
     )
     known = KeyFilter(index.select("hash"))
-    widths = sorted(width for (width,) in index.select("width").distinct().collect())
+    widths = dict(index.groupBy("form").agg(F.sort_array(F.collect_set("width"))).collect())
 
     def suspect_windows(texts: pa.Array) -> list[pa.Array]:
-        return [_windows(texts, widths, lambda form, starts, hashes, width: known.admits(hashes))]
+        forms = [*canonical_forms(texts), *([literal_form(texts)] if _LITERAL in widths else [])]
+        return [_windows(forms, widths, lambda number, starts, hashes, width: known.admits(hashes))]
 
     scanned = materialize(map_texts(keyed_texts(docs), suspect_windows, _WINDOWS))
     suspects = scanned.select("row", F.inline("windows")).select(
@@ -136,29 +142,48 @@ def _consistent_alignments(hits: DataFrame) -> DataFrame:
 
 
 def _item_windows(texts: pa.Array, window: int) -> pa.Array:
-    def is_telling(form: Templates, starts: np.ndarray, hashes: np.ndarray, width: int) -> np.ndarray:
-        words_before = offsets_of(form.types == WORD)
-        fits = np.minimum(form.tokens.lengths, window)[form.tokens.owners()[starts]] == width
-        return fits & (words_before[starts + width] - words_before[starts] >= MIN_WINDOW_WORDS)
+    forms = [*canonical_forms(texts), literal_form(texts)]
+    needs_literal = _lacks_words(forms[0], window)
 
-    return _windows(texts, range(MIN_WINDOW_WORDS, window + 1), is_telling)
+    def is_telling(number: int, starts: np.ndarray, hashes: np.ndarray, width: int) -> np.ndarray:
+        form = forms[number]
+        owners = form.tokens.owners()[starts]
+        fits = np.minimum(form.tokens.lengths, window)[owners] == width
+        return fits & (needs_literal[owners] if number == _LITERAL else _has_words(form, starts, starts + width))
 
+    return _windows(forms, dict.fromkeys(range(len(forms)), range(MIN_WINDOW_WORDS, window + 1)), is_telling)
 
-def _windows(texts: pa.Array, widths: Sequence[int], wanted: Callable[..., np.ndarray]) -> pa.Array:
-    """For each text, a list of the ``wanted`` ones among all windows of these widths in both of its forms."""
+
+def _has_words(form: Templates, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    words_before = offsets_of(form.types == WORD)
+    return words_before[ends] - words_before[starts] >= MIN_WINDOW_WORDS
+
+
+def _lacks_words(form: Templates, window: int) -> np.ndarray:
+    """Marks the texts that have too few ordinary words, in all or in any one window."""
+    lacking = ~_has_words(form, form.tokens.offsets[:-1], form.tokens.offsets[1:])
+    starts = np.flatnonzero(form.tokens.window_starts(window))
+    lacking[form.tokens.owners()[starts[~_has_words(form, starts, starts + window)]]] = True
+    return lacking
+
+
+def _windows(
+    forms: Sequence[Templates], widths: Mapping[int, Sequence[int]], wanted: Callable[..., np.ndarray]
+) -> pa.Array:
+    """For each text, a list of the ``wanted`` ones among all windows of the widths that are given for each form."""
 
     def parts() -> Iterator[tuple[np.ndarray, pa.Array]]:
-        for number, form in enumerate(canonical_forms(texts)):
-            for width in widths or [MIN_WINDOW_WORDS]:
+        for number, form in enumerate(forms):
+            for width in widths.get(number) or [MIN_WINDOW_WORDS]:
                 starts = np.flatnonzero(form.tokens.window_starts(width))
                 hashes = form.tokens.windows(width).values ^ mix(np.array([number], np.uint64))
-                chosen = wanted(form, starts, hashes, width)
+                chosen = wanted(number, starts, hashes, width)
                 yield _describe(form, number, width, starts[chosen], hashes[chosen])
 
     owners, windows = zip(*parts(), strict=True)
     owners = np.concatenate(owners)
     by_text = pa.concat_arrays(windows).take(np.argsort(owners, kind="stable"))
-    return _lists(np.bincount(owners, minlength=len(texts)), by_text)
+    return _lists(np.bincount(owners, minlength=len(forms[0].tokens)), by_text)
 
 
 def _describe(

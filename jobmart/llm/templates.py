@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from jobmart.llm.arrays import ALPHANUMERIC, Ragged, find_words, hash_strings, mix
+from jobmart.llm.arrays import ALPHANUMERIC, Ragged, byte_class, find_words, hash_strings, mix
 from jobmart.llm.corpus import without_wide_punctuation
 from jobmart.llm.stop_words import STOP_WORDS
 
@@ -21,6 +21,9 @@ _UNITS = """mm cm m km millimeter centimeter meter kilometer millimetre centimet
 ft yard mile mg g kg milligram gram kilogram ton tonne ounce oz pound lb ml l milliliter millilitre liter litre cup
 pint quart gallon second sec minute min hour hr h day week month year mph kph cent dollar euro rupee yen usd eur
 percent degree""".split()
+_SIGNS = r"+\-*/=^<>%"
+_WIDE_SIGNS = {"−": "-", "×": "*", "÷": "/"}
+_ALPHANUMERIC_OR_SIGN = byte_class(rf"[0-9A-Za-z\x80-\xFF{_SIGNS}]".encode())
 
 
 class Templates(NamedTuple):
@@ -58,6 +61,15 @@ def canonical_forms(texts: pa.Array) -> tuple[Templates, Templates]:
     return _with_slots(values, np.where(types == NAME, WORD, types)), _with_slots(values, types)
 
 
+def literal_form(texts: pa.Array) -> Templates:
+    """Each text without case or placeholders. Every word, number and run of arithmetic signs is a token of its own."""
+    for wide, sign in _WIDE_SIGNS.items():
+        texts = pc.replace_substring(texts, wide, sign)
+    spaced = pc.replace_substring_regex(without_wide_punctuation(texts), f"[{_SIGNS}]+", r" \0 ")
+    tokens = find_words(pc.utf8_lower(spaced), _ALPHANUMERIC_OR_SIGN).hashes()
+    return Templates(tokens, np.full(len(tokens.values), WORD, np.int8), tokens.values)
+
+
 def _with_slots(words: Ragged, types: np.ndarray) -> Templates:
     begins = np.flatnonzero((types == WORD) | words.with_values(types).run_starts())
     types, values = types[begins], np.add.reduceat(words.values, begins)

@@ -71,3 +71,16 @@ def test_short_items_must_match_whole_and_mere_placeholders_match_nothing(spark)
     texts = ["so which river crosses the old town today", "which river crosses the old", "6 Tim 7 Kim 8 Jim 9 Al 10 Ed"]
     assert leaks_in(spark, texts, items) == [[(0, 1.0, False)], [], []]
     assert leaks_in(spark, texts, []) == [[], [], []]
+
+
+def test_items_that_are_little_but_numbers_are_found_by_their_literal_tokens(spark):
+    items = [
+        "What is 48 + 76 - 12?",
+        "Convert 3 hours 20 minutes 15 seconds to seconds",
+        "17 × 23 = ?",
+        "add up these weights: " + ", ".join(f"{number} kg" for number in range(30, 50)),
+    ]
+    copies = [*items, "WHAT IS 48+76−12", "17*23="]
+    others = ["What is 11 + 22 - 33?", "What is 48 - 76 + 12?", "48 76 12 3 20 15 17 23", "5 kg, " * 20]
+    texts = [f"{prose(seed)} 7. {text} 9 {prose(seed + 50)}" for seed, text in enumerate(copies + others)]
+    assert leaks_in(spark, texts, items) == [*([(item, 1.0, False)] for item in (0, 1, 2, 3, 0, 2)), [], [], [], []]
