@@ -3,15 +3,17 @@
 Spark's CSV reader applies one header and one line end to everything, knows no record numbers, and gives a whole
 file to one task if its fields may hold line breaks. So files are read as lines, which Spark splits into blocks.
 A task cannot tell whether its block begins within quotes. A first pass therefore counts each block's records for
-both cases, and chaining these counts tells the second pass where each block stands. Nothing is stored or shuffled,
-and what is collected is a row or two per block, which is the size of Spark's own list of tasks.
+both cases, and chaining these counts tells the second pass where each block stands. Only the parts of records
+that cross a block's end are shuffled, to be joined. What is collected is the headers and a row or two of counts per
+block, which is the size of Spark's own list of tasks.
 """
 
 import json
 import logging
 import re
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from itertools import accumulate
 from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -32,11 +34,8 @@ from jobmart.sources.files import SharedPath
 
 log = logging.getLogger(__name__)
 
-# A text that may turn out not to be needed is collected up to this size. A longer one is fetched if it is.
-_SPECULATIVE_BYTES = 2_048
-_SURVEY = """block long, begins_inside boolean, path string, start long, records long, ends_inside boolean,
-    first binary, unfinished binary"""
-_RECORDS = "file_id long, file_name string, header_no long, record_no long, src_ord long, record binary"
+_SURVEY = "block long, begins_inside boolean, path string, start long, records long, ends_inside boolean, header binary"
+_RECORDS = "file_id long, file_name string, header_no long, start long, record_no long, src_ord long, record binary"
 
 
 class CsvFiles(NamedTuple):
@@ -55,8 +54,7 @@ class _Survey(NamedTuple):
     start: int
     records: int
     ends_inside: bool
-    first: bytes | None
-    unfinished: bytes | None
+    header: bytes | None
 
 
 class _Plan(NamedTuple):
@@ -67,7 +65,7 @@ class _Plan(NamedTuple):
     header_no: int
     earlier_rows: int
     first_record_no: int
-    begun: bytes | None
+    survey: _Survey
     is_last: bool
 
 
@@ -86,14 +84,16 @@ def read_csv(spark: SparkSession, path: str) -> CsvFiles:
         "_metadata.file_block_start AS start",
         "binary(value) AS line",
     )
-    plans, headers = _plan_blocks(_surveys_by_file(lines))
+    surveys = _surveys_by_file(lines)
+    plans, headers = _plan_blocks(surveys, _headers_by_file(lines, surveys))
     texts = small_table(spark, zip(headers), "header binary")
     names = [fields for (fields,) in texts.select(split_record(F.expr("make_valid_utf8(string(header))"))).collect()]
     file_counts = Counter()
     for fields, files in zip(names, headers.values(), strict=True):
         file_counts.update(dict.fromkeys(fields, files))
 
-    records = _numbered_records(lines, plans).select(
+    body = _records(lines, plans).where("record_no > 0")
+    records = body.select(
         "src_ord",
         "file_id",
         "record_no",
@@ -104,73 +104,77 @@ def read_csv(spark: SparkSession, path: str) -> CsvFiles:
     return CsvFiles(records, file_counts)
 
 
-def _survey(lines: DataFrame, uncut: Collection[tuple[int, bool]] = ()) -> dict[tuple[int, bool], _Survey]:
+def _survey(lines: DataFrame) -> list[_Survey]:
     """Survey every block for both cases, or the first of a file for the one that is possible."""
     schema = StructType.fromDDL(_SURVEY)
     arrow_schema = to_arrow_schema(schema)
 
     def survey_block(block: int, parts: Iterator[pa.RecordBatch]) -> Iterator[_Survey]:
-        joiners, counts, firsts = {}, Counter(), {}
+        joiners, counts, header = {}, Counter(), None
         for part in parts:
             path, start = part["path"][0].as_py(), part["start"][0].as_py()
             for inside in (False, True) if start else (False,):
                 records = joiners.setdefault(inside, RecordJoiner(b"" if inside else None)).add(part["line"])
                 counts[inside] += len(records)
-                if len(records):
-                    firsts.setdefault(inside, records[0].as_py())
+                if start == 0 and header is None and len(records):
+                    header = records[0].as_py()
         for inside, joiner in joiners.items():
-            unfinished, is_needed = joiner.unfinished, start == 0 or (block, inside) in uncut
-            first = firsts.get(inside) if is_needed else None
-            kept = unfinished if is_needed or len(unfinished or b"") <= _SPECULATIVE_BYTES else None
-            yield _Survey(block, inside, path, start, counts[inside], unfinished is not None, first, kept)
+            yield _Survey(block, inside, path, start, counts[inside], joiner.unfinished is not None, header)
 
     def survey_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         surveys = [survey._asdict() for block in blocks_of(batches) for survey in survey_block(*block)]
         yield pa.RecordBatch.from_pylist(surveys, arrow_schema)
 
-    rows = lines.mapInArrow(survey_blocks, schema).toArrow().to_pylist()
-    return {(row["block"], row["begins_inside"]): _Survey(**row) for row in rows}
+    return [_Survey(**row) for row in lines.mapInArrow(survey_blocks, schema).toArrow().to_pylist()]
 
 
 def _surveys_by_file(lines: DataFrame) -> dict[str, list[_Survey]]:
-    """For each file, the survey of the true case of each block, with the header and every unfinished record."""
-    files, cut = defaultdict(list), set()
-    for survey in sorted(_survey(lines).values(), key=lambda survey: survey.start):
+    """For each file, the survey of the true case of each block."""
+    files = defaultdict(list)
+    for survey in sorted(_survey(lines), key=lambda survey: survey.start):
         chain = files[survey.path]
         if not chain or (chain[-1].start < survey.start and chain[-1].ends_inside == survey.begins_inside):
             chain.append(survey)
-    for chain in files.values():
-        header = next((survey for survey in chain if survey.records), None)
-        cut.update(survey for survey in chain if survey.ends_inside and survey.unfinished is None)
-        cut.update([header] if header and header.first is None else [])
-    if not cut:
-        return files
-    whole = _survey(lines.where(F.col("path").isin({survey.path for survey in cut})), {survey[:2] for survey in cut})
-    return {path: [whole.get(survey[:2], survey) for survey in chain] for path, chain in files.items()}
+    return files
 
 
-def _plan_blocks(files: Mapping[str, Sequence[_Survey]]) -> tuple[dict[int, _Plan], Counter[bytes]]:
+def _headers_by_file(lines: DataFrame, files: Mapping[str, Sequence[_Survey]]) -> dict[str, bytes | None]:
+    """Each file's header. One that does not end in the file's first block is fetched from the blocks that hold it."""
+    paths, headers, plans = list(files), {path: chain[0].header for path, chain in files.items()}, {}
+    for number, path in enumerate(paths):
+        if headers[path] is None:
+            blocks = _plan_file(files[path], number, path, 0, 0)
+            plans |= {block: plan for block, plan in blocks.items() if plan.first_record_no == 0}
+    if plans:
+        late = _records(_planned_lines(lines, plans), plans).where("record_no = 0")
+        headers |= {paths[row.file_id]: bytes(row.record) for row in late.collect()}
+    return headers
+
+
+def _plan_blocks(
+    files: Mapping[str, Sequence[_Survey]], file_headers: Mapping[str, bytes | None]
+) -> tuple[dict[int, _Plan], Counter[bytes]]:
     """The plan of each block, and the distinct headers in the order of ``header_no``, with their numbers of files."""
     plans, headers, header_numbers, earlier_rows = {}, Counter(), {}, 0
     for file_id, path in _numbered(files):
-        header, begun, records, places = None, None, 0, []
-        for survey in files[path]:
-            places.append((survey.block, records, begun, survey is files[path][-1]))
-            if survey.records:
-                header, begun = header or (begun or b"") + survey.first, None
-            begun = (begun or b"") + survey.unfinished if survey.ends_inside else None
-            records += survey.records
-        if begun:
+        if is_unclosed := files[path][-1].ends_inside:
             log.warning("%s ends within quotes, so its last field runs to the end of the file", path)
-            header, records = header or begun + b'"', records + 1
-        if header:
+        if header := file_headers[path]:
             headers[header] += 1
-            file = file_id, _file_name(path), header_numbers.setdefault(header, len(header_numbers)), earlier_rows
-            plans |= {block: _Plan(*file, *place) for block, *place in places}
-            earlier_rows += records - 1
+            header_no = header_numbers.setdefault(header, len(header_numbers))
+            plans |= _plan_file(files[path], file_id, _file_name(path), header_no, earlier_rows)
+            earlier_rows += sum(survey.records for survey in files[path]) + is_unclosed - 1
     return plans, headers
 
 
+def _plan_file(chain: Sequence[_Survey], *file: int | str) -> dict[int, _Plan]:
+    firsts = accumulate((survey.records for survey in chain[:-1]), initial=0)
+    return {
+        survey.block: _Plan(*file, first, survey, survey is chain[-1])
+        for survey, first in zip(chain, firsts, strict=True)
+    }
+
+
 def _numbered(paths: Collection[str]) -> list[tuple[int, str]]:
     stems = {path: _file_name(path).partition(".")[0] for path in paths}
     by_number = {int(stem): path for path, stem in stems.items() if re.fullmatch(r"-?[0-9]+", stem)}
@@ -183,23 +187,58 @@ def _file_name(path: str) -> str:
     return unquote(PurePosixPath(path).name)
 
 
-def _numbered_records(lines: DataFrame, plans: Mapping[int, _Plan]) -> DataFrame:
+def _planned_lines(lines: DataFrame, plans: Mapping[int, _Plan]) -> DataFrame:
+    paths = {plan.survey.path for plan in plans.values()}
+    return lines.where(F.col("path").isin(paths) & F.col("block").isin(list(plans)))
+
+
+def _records(lines: DataFrame, plans: Mapping[int, _Plan]) -> DataFrame:
+    """The numbered records of the planned blocks, headers included."""
+    whole = _numbered_texts(lines, plans, _whole_records).drop("start")
+    crossed = {block: plan for block, plan in plans.items() if plan.survey.begins_inside or plan.survey.ends_inside}
+    if not crossed:
+        return whole
+    fragments = _numbered_texts(_planned_lines(lines, crossed), crossed, _fragments)
+    in_order = F.sort_array(F.collect_list(F.struct("start", F.col("record").cast("string").alias("text"))))
+    joined = F.array_join(in_order["text"], "").cast("binary").alias("record")
+    return whole.unionByName(fragments.groupBy(whole.drop("record").columns).agg(joined))
+
+
+def _whole_records(plan: _Plan, batches: Iterator[pa.Array]) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of the records that begin and end in a block, each run with the number of its first."""
+    is_continued = plan.survey.begins_inside
+    joiner, record_no = RecordJoiner(b"" if is_continued else None), plan.first_record_no
+    for records in map(joiner.add, batches):
+        skipped = int(is_continued and record_no == plan.first_record_no)
+        yield record_no + skipped, records[skipped:]
+        record_no += len(records)
+
+
+def _fragments(plan: _Plan, batches: Iterator[pa.Array]) -> Iterator[tuple[int, pa.Array]]:
+    """A block's parts of the records that began before it or end after it, each with its record's number."""
+    is_continued = plan.survey.begins_inside
+    joiner = RecordJoiner(b"" if is_continued else None)
+    for records in map(joiner.add, batches):
+        if is_continued and len(records):
+            yield plan.first_record_no, records[:1]
+            is_continued = False
+    if unfinished := joiner.unfinished:
+        yield plan.first_record_no + plan.survey.records, pa.array([unfinished + b'"' if plan.is_last else unfinished])
+
+
+def _numbered_texts(
+    lines: DataFrame, plans: Mapping[int, _Plan], texts_of: Callable[..., Iterator[tuple[int, pa.Array]]]
+) -> DataFrame:
     shared = lines.sparkSession.sparkContext.broadcast(plans)
 
-    def records_of(plan: _Plan, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
-        joiner = RecordJoiner(plan.begun)
-        yield from (joiner.add(part["line"]) for part in parts)
-        if plan.is_last and joiner.unfinished:
-            yield pa.array([joiner.unfinished + b'"'])
-
-    def number_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, parts in blocks_of(batches):
             if plan := shared.value.get(block):
-                record_no = plan.first_record_no
-                for records in records_of(plan, parts):
-                    numbers = np.arange(record_no, record_no := record_no + len(records))
-                    file = {name: pa.repeat(getattr(plan, name), len(records)) for name in plan._fields[:3]}
-                    own = {"record_no": numbers, "src_ord": plan.earlier_rows + numbers, "record": records}
-                    yield pa.record_batch(file | own).filter(numbers > 0)
-
-    return lines.select("block", "line").mapInArrow(number_records, _RECORDS)
+                place = {name: getattr(plan, name) for name in plan._fields[:3]} | {"start": plan.survey.start}
+                for record_no, texts in texts_of(plan, (part["line"] for part in parts)):
+                    numbers = np.arange(record_no, record_no + len(texts))
+                    common = {name: pa.repeat(value, len(texts)) for name, value in place.items()}
+                    own = {"record_no": numbers, "src_ord": plan.earlier_rows + numbers, "record": texts}
+                    yield pa.record_batch(common | own)
+
+    return lines.select("block", "line").mapInArrow(number_texts, _RECORDS)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import pickle
 import random
 from collections import Counter
 
@@ -46,6 +47,25 @@ def test_any_block_size_gives_the_records_of_pythons_reader(spark, configure, tm
     assert records.rdd.getNumPartitions() >= sum(map(len, FILES.values())) // block_bytes
 
 
+def test_the_text_after_an_unclosed_quote_is_neither_collected_nor_broadcast(spark, configure, tmp_path, monkeypatch):
+    # The file is made up for the test, and its quoting is deliberately broken.
+    tail = "".join(f"swallowed line {number}\n" for number in range(20_000)) + "end"
+    (tmp_path / "unclosed.csv").write_text(f'title\nfine\n"{tail}')
+    configure({"spark.sql.files.maxPartitionBytes": "50000"})
+    frame_type, sizes = type(spark.range(0)), []
+    collect, broadcast = frame_type.toArrow, spark.sparkContext.broadcast
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return value
+
+    monkeypatch.setattr(frame_type, "toArrow", lambda rows: measured(collect(rows)))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: broadcast(measured(value)))
+    records = read_csv(spark, str(tmp_path)).records
+    assert sum(sizes) < 10_000
+    assert [row.fields for row in records.sort("src_ord").collect()] == [["fine"], [tail]]
+
+
 def test_files_that_are_named_by_numbers_are_taken_in_their_order(spark, tmp_path):
     for name in ("10.csv", "9.csv", "-3"):
         (tmp_path / name).write_text("title\na\n")
