@@ -12,6 +12,9 @@ import numpy as np
 
 from jobmart.llm.arrays import Ragged, sigmoid
 
+# The gradient is summed over so many examples at a time, which keeps its working arrays small.
+_EXAMPLES_AT_ONCE = 1_000
+
 
 class LinearModel(NamedTuple):
     """A weight for each feature that an example may have, and the margin of an example with none."""
@@ -47,14 +50,19 @@ def fit_positive_unlabelled(
     penalty, on the scale of the loss on a single unlabelled example.
     """
     decay = np.append(penalties / unlabelled.sum(), 0)
-    positive, unlabelled, owners = positive / positive.sum(), unlabelled / unlabelled.sum(), examples.owners()
+    positive, unlabelled = positive / positive.sum(), unlabelled / unlabelled.sum()
+    starts = range(0, len(examples), _EXAMPLES_AT_ONCE)
+    bounds = (examples.offsets[start : start + _EXAMPLES_AT_ONCE + 1] for start in starts)
+    parts = [Ragged(examples.values[ends[0] : ends[-1]], ends - ends[0]) for ends in bounds]
     parameters = np.append(np.zeros(len(penalties)), np.log(prior / (1 - prior)))
     mean, square = np.zeros((2, len(parameters)))
     for step in range(1, steps + 1):
-        scores = LinearModel(parameters[:-1], parameters[-1]).predict(examples)
+        scores = np.concatenate([LinearModel(parameters[:-1], parameters[-1]).predict(part) for part in parts])
         slopes = risk_slopes(scores, positive, unlabelled, prior)
-        gradient = np.append(np.bincount(examples.values, slopes[owners], len(penalties)), slopes.sum())
-        gradient += decay * parameters
+        gradient = decay * parameters
+        gradient[-1] = slopes.sum()
+        for start, part in zip(starts, parts, strict=True):
+            np.add.at(gradient, part.values, np.repeat(slopes[start : start + len(part)], part.lengths))
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)

@@ -9,25 +9,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.llm.arrays import ALPHANUMERIC, Ragged, find_words, hash_spans, mix
+from jobmart.llm.arrays import ALPHANUMERIC, Ragged, find_words, hash_spans, mix, offsets_of
 from jobmart.llm.corpus import map_texts, sample_by_id, text_score, with_texts, without_wide_punctuation
 from jobmart.llm.pu_learning import LinearModel, fit_positive_unlabelled
 from jobmart.operators.intermediate import materialize
 
 # The beginning of a word stands for its inflected and misspelt forms, most of which no sample has.
 _STEM_BYTES = 5
-# A term becomes a feature if the log-likelihood ratio for its being commoner in positives reaches this.
+# A term is a feature of its own if the log-likelihood ratio for its being commoner in positives reaches this.
 _MIN_EVIDENCE = 4.0
 # In a large sample even the common words of a topic differ significantly, so a term must be this much commoner too.
 _MIN_LIFT = 3.0
 # A feature's ridge penalty is this divided by its evidence, so that coincidences stay light.
 _RIDGE = 0.1
+# All other terms are hashed into buckets. A long text has thousands, so only a stiffer ridge keeps their sum light.
+_BUCKETS, _BUCKET_RIDGE = 1 << 20, 10.0
 _LEAST_SHARE = 1e-4
 _SAMPLES = ("positive", "unlabelled")
 
 
 class ToxicityModel(NamedTuple):
-    """Weights of the words and stems whose hashes are in ``terms``.
+    """Weights of the words and stems whose hashes are in ``terms``, and then of the buckets for all others.
 
     A term counts once, whatever the length of the text, so that harmless text around an insult does not hide it.
     """
@@ -55,8 +57,9 @@ def fit_toxicity(
     """Learn from the documents whose ``doc_id`` is ``confirmed`` as toxic, and from all of them taken unlabelled.
 
     ``prior`` is the share of toxic documents in ``docs``. The two samples hold at most ``max_positives`` and
-    ``max_unlabelled`` ids. Spark tests all their terms, and the ``max_terms`` that are most clearly commoner in the
-    positives become the model's features. Equal texts count once, so that one much-copied text teaches no more
+    ``max_unlabelled`` ids. Spark tests all their terms. Up to ``max_terms`` that are clearly commoner in the
+    positives are features of their own, and all others are hashed into a vector of fixed width. The weaker the evidence
+    for a feature, the more its weight is shrunk. Equal texts count once, so that one much-copied text teaches no more
     than another. With no positive document, every text gets the prior.
     """
     prior = min(max(prior, _LEAST_SHARE), 1 - _LEAST_SHARE)
@@ -68,24 +71,47 @@ def fit_toxicity(
     sample = materialize(with_texts(ids, docs).groupBy("text").agg(*membership))
     sizes = sample.agg(*counts).first()
     if not all(sizes):
-        return ToxicityModel(pd.Index([], np.int64), LinearModel(np.empty(0), np.log(prior / (1 - prior))))
+        return ToxicityModel(pd.Index([], np.int64), LinearModel(np.zeros(_BUCKETS), np.log(prior / (1 - prior))))
 
     held = map_texts(sample, lambda texts: [_terms(texts).to_arrow()], "terms array<long>")
-    frequencies = held.withColumn("term", F.explode("terms")).groupBy("term").agg(*counts)
+    frequencies = materialize(held.withColumn("term", F.explode("terms")).groupBy("term").agg(*counts))
     # No term can have a lift beyond 1 / prior.
-    min_ratio = min(_MIN_LIFT, (1 + 1 / prior) / 2) * sizes.positive / sizes.unlabelled
-    lifted = frequencies.where(F.col("positive") >= min_ratio * F.col("unlabelled"))
-    telling = lifted.withColumn("evidence", _evidence(*sizes)).where(F.col("evidence") >= _MIN_EVIDENCE)
-    chosen = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+    min_lift = min(_MIN_LIFT, (1 + 1 / prior) / 2)
+    lift = F.try_divide(F.col("positive") * sizes.unlabelled, F.col("unlabelled") * sizes.positive)
+    measures = {"evidence": _evidence(*sizes), "lift": F.least(lift, F.lit(min_lift))}
+    telling = frequencies.withColumns(measures).where(F.col("lift") >= min_lift).where(f"evidence >= {_MIN_EVIDENCE}")
+    own = telling.orderBy(F.desc("evidence"), "term").limit(max_terms)
+    rest = frequencies.join(F.broadcast(own), "term", "left_anti")
+    buckets = rest.groupBy(F.pmod("term", F.lit(_BUCKETS)).alias("bucket")).agg(*counts).withColumns(measures)
+    # A bucket's evidence counts in full at ``min_lift``, and fades as its lift falls to 1.
+    faded = F.col("evidence") * ((F.col("lift") - 1) / (min_lift - 1)) ** 2
+    chosen, hashed = own.toArrow(), buckets.where("lift > 1").select("bucket", faded.alias("evidence")).toArrow()
     terms = pd.Index(chosen["term"].to_numpy())
+    freedom = np.append(chosen["evidence"].to_numpy() / _RIDGE, np.zeros(_BUCKETS))
+    freedom[len(terms) + hashed["bucket"].to_numpy()] = hashed["evidence"].to_numpy() / _BUCKET_RIDGE
+    return ToxicityModel(terms, _fit_weights(sample, terms, freedom, prior))
 
-    # Most texts have no feature or the same few, so examples are collected by pattern.
-    described = map_texts(sample, lambda texts: [_features(texts, terms).to_arrow()], "features array<int>")
-    patterns = described.groupBy("features").agg(*counts).withColumn("order", F.xxhash64("features"))
-    table = patterns.toArrow().sort_by("order")
-    examples = Ragged.of_lists(table["features"].combine_chunks())
-    times, penalties = (table[name].to_numpy() for name in _SAMPLES), _RIDGE / chosen["evidence"].to_numpy()
-    return ToxicityModel(terms, fit_positive_unlabelled(examples, *times, prior, penalties))
+
+def _fit_weights(sample: DataFrame, terms: pd.Index, freedom: np.ndarray, prior: float) -> LinearModel:
+    """Fit with a ridge of 1 / ``freedom``. It is infinite, and the weight 0, for what is no commoner in positives."""
+    free = pd.Index(np.flatnonzero(freedom > 0))
+
+    def free_features(texts: pa.Array) -> list[pa.Array]:
+        features = _features(texts, terms)
+        places = free.get_indexer(features.values)
+        return [features.with_values(places).where(places >= 0).to_arrow()]
+
+    described = map_texts(sample, free_features, "features array<int>")
+    table = described.withColumn("order", F.xxhash64(*described.columns)).toArrow()
+    order = np.argsort(table["order"].to_numpy())
+    # The rows are views, so the features are copied only once: into their order, and the type that indexes fastest.
+    rows = [row.values.to_numpy() for row in table["features"]]
+    rows = [rows[place] for place in order]
+    examples = Ragged(np.concatenate(rows, dtype=np.intp), offsets_of([len(row) for row in rows]))
+    times = (table[name].to_numpy()[order] for name in _SAMPLES)
+    fitted, weights = fit_positive_unlabelled(examples, *times, prior, 1 / freedom[free]), np.zeros(len(freedom))
+    weights[free] = fitted.weights
+    return LinearModel(weights, fitted.bias)
 
 
 def _terms(texts: pa.Array) -> Ragged:
@@ -96,8 +122,9 @@ def _terms(texts: pa.Array) -> Ragged:
 
 def _features(texts: pa.Array, terms: pd.Index) -> Ragged:
     held = _terms(texts)
-    features = terms.get_indexer(held.values.view(np.int64))
-    return held.with_values(features).where(features >= 0)
+    hashes = held.values.view(np.int64)
+    own = terms.get_indexer(hashes)
+    return held.with_values(np.where(own >= 0, own, len(terms) + hashes % _BUCKETS))
 
 
 def _evidence(n_positive: int, n_unlabelled: int) -> Column:

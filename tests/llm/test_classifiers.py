@@ -53,6 +53,16 @@ def test_unconfirmed_toxic_documents_are_not_learnt_as_harmless(spark):
     assert (model.predict(pa.array(unseen)) >= 0.5).tolist() == [False, False, True]
 
 
+def test_an_insult_with_little_evidence_still_raises_the_score(spark):
+    # The insults are made up for the test. The rare one is in only two of the twenty confirmed documents.
+    insults = [" Grolpwitz!"] * 2 + [" Snarfblat!"] * 18 + [""] * 380
+    texts = [prose(seed) + insult for seed, insult in enumerate(insults)]
+    model = fit_toxicity(frame(spark, texts), spark.range(20).toDF("doc_id"), prior=0.05)
+    empty, confirmed, harmless, insulting = model.predict(pa.array(["", texts[0], prose(500), prose(500) + insults[0]]))
+    assert confirmed > empty and insulting > harmless
+    assert model.predict(pa.array([prose(501, 20_000)]))[0] < 0.5
+
+
 def test_a_negative_risk_is_raised_instead_of_lowered():
     positive, unlabelled = np.array([1.0, 0.0]), np.array([0.0, 1.0])
     assert np.sign(risk_slopes(np.array([0.5, 0.5]), positive, unlabelled, 0.3)).tolist() == [-1, 1]
