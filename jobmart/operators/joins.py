@@ -21,7 +21,13 @@ _MIN_SAMPLE_FRACTION = 1e-5
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left", *, spread_by: str
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: str,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension that has few rows per key, without sending a hot key to a single task.
 
@@ -30,17 +36,24 @@ def lookup(
     that tells those rows apart, and only their dimension rows are repeated for every salt. Which keys are
     taken as hot never changes the result, and a retried task salts its rows the same way.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Where the facts are costly to compute twice,
+    ``skewed_like`` names the table that they come from, and the hot keys are looked for there.
     """
-    return lookup_each(facts, {on if isinstance(on, str) else tuple(on): dimension}, how, spread_by=spread_by)
+    dimensions = {on if isinstance(on, str) else tuple(on): dimension}
+    return lookup_each(facts, dimensions, how, spread_by=spread_by, skewed_like=skewed_like)
 
 
 def lookup_each(
-    facts: DataFrame, dimensions: Mapping[Keys, DataFrame], how: str = "left", *, spread_by: str
+    facts: DataFrame,
+    dimensions: Mapping[Keys, DataFrame],
+    how: str = "left",
+    *,
+    spread_by: str,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`lookup` in several dimensions, each under its key. One scan of the facts finds all their hot keys."""
     shuffled = [] if reads_little(facts) else [on for on, rows in dimensions.items() if not will_be_broadcast(rows)]
-    salts = _salts_of_hot_keys(facts, shuffled) if shuffled else {}
+    salts = _salts_of_hot_keys(facts if skewed_like is None else skewed_like, shuffled) if shuffled else {}
     for on, dimension in dimensions.items():
         if on in salts:
             scattered = facts.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts[on]).cast("int"))

@@ -9,6 +9,7 @@ from jobmart.operators.combine import union_labelled
 from jobmart.operators.dedup import key_counts, orphans
 from jobmart.operators.joins import lookup
 from jobmart.operators.numbering import top_rows
+from jobmart.plans.model import pack_keys, unpack_keys
 from jobmart.schemas import FOREIGN_KEYS, PRIMARY_KEYS
 from jobmart.sources.warehouse import Warehouse, read_tables
 
@@ -76,7 +77,7 @@ def verify_job_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def wrong_job_keys(jobs: DataFrame, companies: DataFrame) -> DataFrame:
     """The jobs whose key is not their ``expected_job_id``, which is null if their company is unknown."""
-    named = lookup(jobs, companies, "company_id", spread_by="job_id")
+    named = unpack_keys(lookup(pack_keys(jobs), pack_keys(companies), "company_id", spread_by="job_id"))
     has_no_company = F.isnull("company_id") | (F.col("company_id") == F.md5(F.lit("")))
     named = named.withColumn("company_name", F.when(has_no_company, "").otherwise(F.col("company_name")))
 

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.aggregates import count_of
+from jobmart.functions.keys import composite_key, unpacked_key_sql
 from jobmart.functions.periods import month_label
-from jobmart.operators.combine import absent_rows, union_labelled, upsert
+from jobmart.operators.combine import absent_rows, mark_absent, union_labelled, upsert
 from jobmart.operators.intermediate import materialize
 from jobmart.plans import model
 from jobmart.schemas import MODEL_TABLES, PRIMARY_KEYS, TABLE_SCHEMAS
@@ -37,8 +38,7 @@ def load_absent(origin: Warehouse, warehouse: Warehouse) -> dict[str, Files]:
     """Insert the absent keys of the staging of ``origin``. Tables to be copied from there are written meanwhile."""
 
     def write_absent() -> dict[str, Files]:
-        postings = materialize(model.clean_postings(staging).drop("job_type_skills"))
-        return warehouse.write_all(_absent(model.normalize(postings), stored.get))
+        return warehouse.write_all(_absent_staged(staging, stored))
 
     staging = origin.read("staging_jobs")
     stored = {name: warehouse.read_or_start_from(origin, name) for name in MODEL_TABLES}
@@ -123,7 +123,26 @@ def _open_load(spark: SparkSession, source: str, target: str | None) -> tuple[Da
 
 
 def _absent(delivered: Mapping[str, DataFrame], stored: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-    return {name: absent_rows(delivered[name], stored(name), key) for name, key in PRIMARY_KEYS.items()}
+    return {
+        name: model.unpack_keys(absent_rows(model.pack_keys(rows), model.pack_keys(stored(name)), PRIMARY_KEYS[name]))
+        for name, rows in delivered.items()
+    }
+
+
+def _absent_staged(staging: DataFrame, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows that staging adds to each of the five tables.
+
+    Postings meet the stored jobs in the shuffle that removes their copies, and a link travels as just its job and
+    skill. Links are compared by their own key, so a stored job can gain some and a new job can find its own stored.
+    """
+    cleaned = model.clean_postings(staging).drop("job_type_skills")
+    packed = materialize(model.pack_keys(mark_absent(cleaned, stored["jobs"], "job_id", "is_new")))
+    postings = model.unpack_keys(packed)
+    link_id = F.unhex(composite_key(unpacked_key_sql("job_id"), "skill"))
+    listed = absent_rows(model.listed_skills(packed), model.pack_keys(stored["job_skills"]), "id", link_id)
+    new = {"jobs": model.jobs_of(postings.where("is_new")), "job_skills": model.keyed_links(model.unpack_keys(listed))}
+    parents = {name: rows for name, rows in model.normalize(postings).items() if name not in new}
+    return _absent(parents, stored.get) | new
 
 
 def _append_in_order(warehouse: Warehouse, inserted: dict[str, Files]) -> dict[str, Files]:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.functions.aggregates import count_of
-from jobmart.functions.keys import composite_key
+from jobmart.functions.keys import composite_key, unpacked_key_sql
 from jobmart.functions.text import or_empty_list
-from jobmart.operators.combine import union_labelled
+from jobmart.operators.combine import union_all, union_labelled
 from jobmart.operators.dedup import first_per_key
 from jobmart.operators.intermediate import materialize
 from jobmart.operators.joins import lookup, lookup_each
 from jobmart.plans.audits import wrong_job_keys
-from jobmart.plans.model import named_links, places_by_id, with_jobs
+from jobmart.plans.model import named_links, pack_keys, places_by_id, unpack_keys, with_jobs
 from jobmart.plans.suites import publish_if_keys_hold
 from jobmart.schemas import FOREIGN_KEYS, MODEL_TABLES, PRIMARY_KEYS
 from jobmart.sources.warehouse import Warehouse
@@ -67,15 +67,11 @@ def rekey_jobs(spark: SparkSession, source: str, target: str | None = None) -> D
     wrong = materialize(wrong_job_keys(jobs, companies).observe(problems, *counters))
     changes = wrong.dropna().selectExpr("job_id AS old_job_id", "expected_job_id AS new_job_id")
 
-    rekeyed = _with_new_keys(jobs, changes)
-    survivors = first_per_key(rekeyed, ["job_id"], ["is_moved", "old_job_id"]).select(*jobs.columns, "old_job_id")
-    links = _with_new_keys(lookup(job_skills, skills, "skill_id", spread_by="id"), changes)
-    link_id = F.when(F.col("is_moved") & F.isnotnull("skill"), composite_key("job_id", "skill")).otherwise(F.col("id"))
-    links = first_per_key(links.withColumn("id", link_id), ["job_id", "skill_id"], ["is_moved", "id"])
+    survivors, links = _rekeyed_jobs(jobs, changes), _rekeyed_links(job_skills, skills, changes)
     history = changes.union(warehouse.read(KEY_CHANGES)).distinct() if warehouse.has(KEY_CHANGES) else changes
 
     warehouse.adopt(origin, ("companies", "locations", "skills"))
-    tables = {"jobs": survivors, "job_skills": links.select(job_skills.columns), KEY_CHANGES: history}
+    tables = {"jobs": survivors, "job_skills": links, KEY_CHANGES: history}
     written = warehouse.write_all(tables)
     warehouse.publish(written | {"jobs": written["jobs"].without_columns("old_job_id")})
     figures = problems.get | {"merged": jobs.count() - written["jobs"].rows}
@@ -89,16 +85,48 @@ def _without_dangling(jobs: DataFrame, parents: dict[str, DataFrame]) -> DataFra
     return matched.withColumns({key: F.col(f"known_{key}") for key in parents}).select(*jobs.columns)
 
 
+def _rekeyed_jobs(jobs: DataFrame, changes: DataFrame) -> DataFrame:
+    """The job that survives under each key. Its ``old_job_id`` is null if no change involves that key."""
+    involved, others = _split_by_involvement(jobs, changes)
+    merged = first_per_key(_with_new_keys(involved, changes), ["job_id"], ["is_moved", "old_job_id"])
+    staying = first_per_key(others, ["job_id"], ["job_id"])
+    return union_all([merged.select(*jobs.columns, "old_job_id"), unpack_keys(staying)])
+
+
+def _rekeyed_links(job_skills: DataFrame, skills: DataFrame, changes: DataFrame) -> DataFrame:
+    """One link for each job and skill, after all have followed their jobs."""
+    involved, others = _split_by_involvement(job_skills, changes)
+    links = _with_new_keys(lookup(involved, skills, "skill_id", spread_by="id", skewed_like=job_skills), changes)
+    link_id = F.when(F.col("is_moved") & F.isnotnull("skill"), composite_key("job_id", "skill")).otherwise(F.col("id"))
+    merged = first_per_key(links.withColumn("id", link_id), ["job_id", "skill_id"], ["is_moved", "id"])
+    staying = first_per_key(others, ["job_id", "skill_id"], [F.expr(unpacked_key_sql("id"))])
+    return union_all([merged.select(job_skills.columns), unpack_keys(staying)])
+
+
+def _split_by_involvement(rows: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``job_id`` is null or an old or new key of a change, and the others, with their keys packed.
+
+    Both parts read the same shuffle. It leaves the others together by job, so that they need no further one.
+    """
+    keys = pack_keys(changes.select(F.explode(F.array("old_job_id", "new_job_id")).alias("job_id"))).distinct()
+    by_job = pack_keys(rows).where("job_id IS NOT NULL").repartition("job_id")
+    marked = by_job.join(keys.withColumn("is_involved", F.lit(True)), "job_id", "left")
+    involved, others = (marked.where(side).select(rows.columns) for side in ("is_involved", "is_involved IS NULL"))
+    return unpack_keys(involved).union(rows.where("job_id IS NULL")), others
+
+
 def _with_new_keys(rows: DataFrame, changes: DataFrame) -> DataFrame:
     matched = rows.withColumnRenamed("job_id", "old_job_id").join(changes, "old_job_id", "left")
     return matched.selectExpr("*", "ifnull(new_job_id, old_job_id) AS job_id", "isnotnull(new_job_id) AS is_moved")
 
 
 def _describe_rekeyed(jobs: DataFrame, job_skills: DataFrame, changes: DataFrame) -> DataFrame:
-    arrivals = changes.groupBy(F.col("new_job_id").alias("job_id")).agg(F.count("*").alias("arrivals"))
-    link_ids = job_skills.groupBy("job_id").agg(F.sort_array(F.collect_list("id")).alias("link_ids"))
+    arrived = pack_keys(changes.selectExpr("new_job_id AS job_id"))
+    arrivals = arrived.groupBy("job_id").agg(F.count("*").alias("arrivals"))
+    ids = F.expr(f"transform(collect_list(id), link -> {unpacked_key_sql('link')})")
+    link_ids = pack_keys(job_skills).groupBy("job_id").agg(F.sort_array(ids).alias("link_ids"))
     source_jobs = F.zeroifnull("arrivals") + (F.col("job_id") == F.col("old_job_id")).cast("bigint")
-    described = jobs.join(arrivals, "job_id", "left").join(link_ids, "job_id", "left")
-    return described.select(
+    described = unpack_keys(pack_keys(jobs).join(arrivals, "job_id", "left").join(link_ids, "job_id", "left"))
+    return described.withColumn("old_job_id", F.coalesce("old_job_id", "job_id")).select(
         "job_id", "old_job_id", "job_via", source_jobs.alias("source_jobs"), or_empty_list("link_ids").alias("link_ids")
     )
