@@ -15,6 +15,7 @@ from jobmart.errors import IntegrityError
 from jobmart.functions.periods import date_key, day_of
 from jobmart.operators.checks import TableReader
 from jobmart.operators.combine import absent_rows, union_all
+from jobmart.operators.intermediate import materialize
 from jobmart.operators.joins import lookup, lookup_each
 from jobmart.operators.numbering import with_surrogate_key
 from jobmart.plans import model
@@ -124,20 +125,20 @@ def flag_dimension(spark: SparkSession) -> DataFrame:
 def posting_facts(jobs: DataFrame, locations: DataFrame, dim_company: DataFrame, dim_location: DataFrame) -> DataFrame:
     """One fact per job. A dimension key is null where the job's value is missing or unknown."""
     places = model.places_by_id(locations).join(dim_location, "location_string")
-    keys = {"location_id": places.select("location_id", "location_key"), "company_id": COMPANY.keys(dim_company)}
-    return lookup_each(jobs, keys, spread_by="job_id").select(
-        "job_id",
-        "company_key",
-        "location_key",
-        date_key("job_posted_date").alias("date_key"),
-        flags_key().alias("flags_key"),
-        *SALARY_COLUMNS,
-    )
+    keys = {
+        # Once stored, the places have a known size, and the jobs are not shuffled for the sake of a few of them.
+        "location_id": materialize(model.pack_keys(places.select("location_id", "location_key"))),
+        "company_id": COMPANY.keys(model.pack_keys(dim_company)),
+    }
+    facts = model.pack_keys(jobs).withColumns({"date_key": date_key("job_posted_date"), "flags_key": flags_key()})
+    keyed = model.unpack_keys(lookup_each(facts, keys, spread_by="job_id"))
+    return keyed.select("job_id", "company_key", "location_key", "date_key", "flags_key", *SALARY_COLUMNS)
 
 
 def skill_bridge(job_skills: DataFrame, jobs: DataFrame, dim_skill: DataFrame) -> DataFrame:
     """The ``job_id`` and ``skill_key`` of every link whose job and skill both exist."""
-    return model.with_jobs(model.named_links(job_skills, dim_skill), jobs).select("job_id", "skill_key")
+    links = model.named_links(model.pack_keys(job_skills), model.pack_keys(dim_skill))
+    return model.unpack_keys(model.with_jobs(links, model.pack_keys(jobs)).select("job_id", "skill_key"))
 
 
 def build_star_schema(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -164,9 +165,9 @@ def refresh_star_schema(spark: SparkSession, source: str, target: str | None = N
     _store_star(warehouse.read, warehouse, extended)
 
     dimensions = {dimension.key: warehouse.read(dimension.name) for dimension in (COMPANY, LOCATION)}
-    named = lookup_each(warehouse.read(FACT), dimensions, spread_by="job_id")
-    facts = model.with_skill_lists(named, _named_bridge(warehouse)).join(before, "job_id", "left")
-    return facts.fillna(True, "is_new").select(
+    named = lookup_each(model.pack_keys(warehouse.read(FACT)), dimensions, spread_by="job_id")
+    facts = model.with_skill_lists(named, _named_bridge(warehouse)).join(model.pack_keys(before), "job_id", "left")
+    return model.unpack_keys(facts.fillna(True, "is_new")).select(
         "job_id",
         "is_new",
         "company_name",
@@ -225,7 +226,7 @@ def bridge_job_skills(spark: SparkSession, source: str, target: str | None = Non
     skills = warehouse.write(SKILL.name, SKILL.extended(read, warehouse))
     bridge = warehouse.write(BRIDGE, skill_bridge(read("job_skills"), read("jobs"), warehouse.load(skills)))
     warehouse.publish({SKILL.name: skills, BRIDGE: bridge})
-    return _named_bridge(warehouse).select("job_id", "skill_key", "skill")
+    return model.unpack_keys(_named_bridge(warehouse).select("job_id", "skill_key", "skill"))
 
 
 def extend_dim_company(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -280,7 +281,9 @@ def _renumber(dimension: Dimension, read: TableReader, warehouse: Warehouse) ->
 
 
 def _named_bridge(warehouse: Warehouse) -> DataFrame:
-    return lookup(warehouse.read(BRIDGE), warehouse.read(SKILL.name), SKILL.key, "inner", spread_by="job_id")
+    """The stored bridge with the columns of its skills, and with ``job_id`` packed."""
+    bridge = model.pack_keys(warehouse.read(BRIDGE))
+    return lookup(bridge, warehouse.read(SKILL.name), SKILL.key, "inner", spread_by="job_id")
 
 
 def _build_and_write(warehouse: Warehouse, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Files]:

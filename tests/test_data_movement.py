@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from jobmart.plans import loads, model
+from jobmart.plans import loads, model, star
 from jobmart.plans.repair import rekey_jobs
 from jobmart.sources.warehouse import Warehouse, read_table
 from tests.support import assert_same_rows, md5, write_tables
@@ -92,3 +92,9 @@ def test_rekeying_also_removes_repeats_where_no_key_changes(spark, tmp_path, tar
     )
     assert_same_rows(rekey_jobs(spark, source, target), [(key, key, None, 1, [min(links)])])
     assert_same_rows(read_table(spark, target, "job_skills"), [(min(links), job, "s") for job in (key, None)])
+
+
+def test_a_refresh_of_the_star_shuffles_little_for_each_link(spark, stored_model, shuffled_bytes):
+    facts = star.refresh_star_schema(spark, stored_model)
+    assert [fact.skills for fact in facts.collect()] == [sorted(SKILLS)] * 2 * JOBS
+    assert shuffled_bytes() / LINKS < 400
