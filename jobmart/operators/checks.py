@@ -3,7 +3,7 @@
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -110,12 +110,14 @@ def checks_from_json(text: str) -> list[Check]:
 def evaluate(spark: SparkSession, read: TableReader, checks: Sequence[Check]) -> list[Outcome]:
     """Run checks and return their outcomes in the order given.
 
-    Checks over the same rows share one scan, and the scans run side by side. If a shared scan fails, its
-    checks are repeated one by one, so that only the broken ones end as ``ERROR``.
+    Checks over the same rows share one scan, as do all :func:`orphan_rows` of a table, and the scans run side by
+    side. If a shared scan fails, its checks are repeated one by one, so that only the broken ones end as ``ERROR``.
     """
     scans = defaultdict(list)
     for check in checks:
-        scans[check.table, check.measure.per_key, check.measure.absent_from].append(check)
+        measure = check.measure
+        seen = "references" if _counts_orphan_rows(measure) else (measure.per_key, measure.absent_from)
+        scans[check.table, seen].append(check)
     results = run_each(spark, lambda scan: _observe_isolated(read, scans[scan]), scans)
     observed = {check: value for result in results.values() for check, value in result.items()}
 
@@ -150,14 +152,30 @@ def _observe_isolated(read: TableReader, checks: list[Check]) -> dict[Check, int
 
 def _observe(read: TableReader, checks: list[Check]) -> dict[Check, int | None]:
     rows, shared = read(checks[0].table), checks[0].measure
-    if shared.per_key:
+    aggregates = [check.measure.aggregate for check in checks]
+    if _counts_orphan_rows(shared):
+        references = {f"key_{number}": check.measure for number, check in enumerate(checks)}
+        rows = _orphans_of(rows, read, references)
+        aggregates = [f"ifnull(sum(occurrences) FILTER (WHERE {name} IS NOT NULL), 0)" for name in references]
+    elif shared.absent_from:
+        rows = _orphans_of(rows, read, {"key_value": shared})
+    elif shared.per_key:
         rows = key_counts(rows, F.expr(shared.per_key))
-    if shared.absent_from:
-        rows = orphans(rows, read(shared.absent_from), shared.per_key)
-    (values,) = rows.agg(*(F.expr(check.measure.aggregate).cast("bigint") for check in checks)).collect()
+    (values,) = rows.agg(*(F.expr(aggregate).cast("bigint") for aggregate in aggregates)).collect()
     return dict(zip(checks, values, strict=True))
 
 
+def _counts_orphan_rows(measure: Measure) -> bool:
+    return bool(measure.absent_from) and measure == orphan_rows(measure.per_key, measure.absent_from)
+
+
+def _orphans_of(rows: DataFrame, read: TableReader, references: Mapping[str, Measure]) -> DataFrame:
+    """The orphaned values of each measure's key, in a column of the given name."""
+    values = rows.select(*(F.expr(measure.per_key).alias(name) for name, measure in references.items()))
+    parents = {name: read(each.absent_from).select(each.per_key).toDF(name) for name, each in references.items()}
+    return orphans(values, parents)
+
+
 def _summary(error: Exception) -> str:
     message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return message.strip().partition("\n")[0]

@@ -1,10 +1,12 @@
 """Choosing one row per key, and counting the keys that repeat."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmart.operators.combine import union_all
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -23,16 +25,25 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
-def key_counts(rows: DataFrame, key: Column | str) -> DataFrame:
-    """One row per value of a key, null included: ``key_value`` and its ``occurrences``."""
-    value = F.col(key) if isinstance(key, str) else key
-    return rows.groupBy(value.alias("key_value")).agg(F.count("*").alias("occurrences"))
+def key_counts(rows: DataFrame, key: Column | str | list[str], *figures: Column) -> DataFrame:
+    """One row per value of a key, null included: ``key_value``, its ``occurrences`` and any further ``figures``.
+
+    The columns of a list are each counted by themselves, in one scan. They keep their names, and a row fills one.
+    """
+    if isinstance(key, list):
+        groups = rows.groupingSets([[name] for name in key], *key)
+    else:
+        groups = rows.groupBy((F.col(key) if isinstance(key, str) else key).alias("key_value"))
+    return groups.agg(F.count("*").alias("occurrences"), *figures)
 
 
-def orphans(counts: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """Those non-null :func:`key_counts` whose value is not in the parent's column ``key``.
+def orphans(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The :func:`key_counts` of the non-null values that a column has and its parent's column of that name lacks.
 
-    Both sides are reduced to distinct keys first, so a much-used reference is one row in the join.
+    The parents' keys are counted along with the references. So any number of columns takes one scan of the rows and
+    one shuffle, to which a much-used key adds one row per task.
     """
-    known = parent.select(F.col(key).alias("key_value")).distinct()
-    return counts.where("key_value IS NOT NULL").join(known, "key_value", "left_anti")
+    keys = list(parents)
+    known = [parent.select(key, F.lit(True).alias("_known")) for key, parent in parents.items()]
+    counts = key_counts(union_all([rows.select(keys), *known]), keys, F.max("_known").alias("_known"))
+    return counts.where("_known IS NULL").drop("_known").dropna("all", subset=keys)

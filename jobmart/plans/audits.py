@@ -64,7 +64,7 @@ def orphan_keys(spark: SparkSession, source: str) -> DataFrame:
     """List the referenced keys that have no parent row, on all four relationships of the model."""
     warehouse = Warehouse(spark, source)
     missing = {
-        str(key): orphans(key_counts(warehouse.read(key.child), key.column), warehouse.read(key.parent), key.column)
+        str(key): orphans(warehouse.read(key.child), {key.column: warehouse.read(key.parent)}).toDF("key", "rows")
         for key in FOREIGN_KEYS
     }
     return union_labelled(missing, "relationship").toDF("relationship", "missing_key", "child_rows")

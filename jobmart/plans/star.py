@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.errors import IntegrityError
@@ -251,15 +251,17 @@ def extend_dim_company(spark: SparkSession, source: str, target: str | None = No
 
 def _store_star(read: TableReader, warehouse: Warehouse, number: Callable[[Dimension, TableReader], DataFrame]) -> None:
     """Publish all seven tables together, once their keys hold. ``number`` makes the dimensions that have members."""
-    jobs = read("jobs")
+    jobs, scanned = read("jobs"), Observation()
+    calendar = partial(date_dimension, jobs.select("job_posted_date").observe(scanned, F.count("*").alias("jobs")))
     builders = {dimension.name: partial(number, dimension, read) for dimension in (COMPANY, LOCATION, SKILL)}
-    builders |= {"dim_date": partial(date_dimension, jobs), "dim_job_flags": partial(flag_dimension, warehouse.spark)}
+    builders |= {"dim_date": calendar, "dim_job_flags": partial(flag_dimension, warehouse.spark)}
     written = _build_and_write(warehouse, builders)
     companies, locations, skills = (warehouse.load(written[dimension.name]) for dimension in (COMPANY, LOCATION, SKILL))
     facts = posting_facts(jobs, read("locations"), companies, locations)
     written |= warehouse.write_all({FACT: facts, BRIDGE: skill_bridge(read("job_skills"), jobs, skills)})
 
-    if written[FACT].rows != jobs.count():
+    # A task that is run again is observed twice, so a difference is confirmed by counting.
+    if written[FACT].rows != scanned.get["jobs"] and written[FACT].rows != jobs.count():
         raise IntegrityError("the fact table does not have one row per job")
     publish_if_keys_hold(warehouse, written, {FACT: "job_id"}, FACT_REFERENCES + BRIDGE_REFERENCES)
 

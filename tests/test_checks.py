@@ -54,6 +54,29 @@ def test_checks_on_one_table_share_a_scan(spark, tables):
     assert reads == ["child"]
 
 
+def test_all_references_of_a_table_share_a_scan_and_each_meets_only_its_own_parent(spark, as_if_large):
+    children = [("a", 1, 1), ("a", 1, 1), ("", 2, 2), ("1", None, 2), (None, 3, 2), (None, None, None)]
+    tables = {
+        "child": spark.createDataFrame(children, "name string, size int, day int"),
+        "names": spark.createDataFrame([("a", 2), ("a", 2), (None, 3)], "name string, size int"),
+        "sizes": spark.createDataFrame([(1,), (2,), (9,), (None,)], "size bigint"),
+        "days": spark.createDataFrame([], "day int"),
+    }
+    expected = {("name", "names"): 2, ("size", "sizes"): 1, ("size", "names"): 2, ("day", "days"): 5}
+    reads, checks = [], [Check("any", "child", orphan_rows(*reference)) for reference in expected]
+    outcomes = evaluate(spark, lambda name: reads.append(name) or tables[name], checks)
+    assert [outcome.observed for outcome in outcomes] == list(expected.values())
+    assert reads.count("child") == 1
+
+
+def test_a_broken_reference_spares_the_others_and_orphans_take_any_aggregate(spark, tables):
+    longest = Measure("max(length(key_value)) + count(*)", per_key="key", absent_from="parent")
+    expected = {orphan_rows("key", "parent"): 4, orphan_rows("nope", "parent"): None, longest: 4}
+    expected[Measure("count(*)", absent_from="parent")] = None
+    outcomes = evaluate(spark, tables.get, [Check("any", "child", measure) for measure in expected])
+    assert [outcome.observed for outcome in outcomes] == list(expected.values())
+
+
 def test_broken_checks_are_logged_and_spare_the_others_on_their_table(spark, tables, caplog):
     aggregates = ["count(*)", "count(", "count(nope)", "max(raise_error('boom'))"]
     outcomes = evaluate(spark, tables.get, [Check("any", "child", Measure(sql), at_least=1) for sql in aggregates])

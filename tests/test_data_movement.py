@@ -1,7 +1,8 @@
-"""How many bytes the jobs that rewrite the model shuffle and store. All postings here are made up for the tests."""
+"""How much the jobs that rewrite the model read, shuffle and store. All postings here are made up for the tests."""
 
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -30,8 +31,8 @@ def stored_model(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def shuffled_bytes(spark, configure, tmp_path_factory) -> Iterator[Callable[[], int]]:
-    """The bytes shuffled since the test began, by Spark's event log. Nothing is broadcast, as with large tables."""
+def task_total(spark, configure, tmp_path_factory) -> Iterator[Callable[[str], int]]:
+    """A counter's sum since the test began, by Spark's event log. Nothing is broadcast, as with large tables."""
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     jvm, context, folder = spark._jvm, spark._jsc.sc(), tmp_path_factory.mktemp("events")
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -40,16 +41,26 @@ def shuffled_bytes(spark, configure, tmp_path_factory) -> Iterator[Callable[[],
     listener.start()
     context.addSparkListener(listener)
 
-    def total() -> int:
+    def total(counter: str) -> int:
         context.listenerBus().waitUntilEmpty()
         (log,) = folder.glob("test*")
-        return sum(map(int, re.findall(r'"Shuffle Bytes Written":(\d+)', log.read_text())))
+        return sum(map(int, re.findall(rf'"{counter}":(\d+)', log.read_text())))
 
     yield total
     context.removeSparkListener(listener)
     listener.stop()
 
 
+@pytest.fixture
+def shuffled_bytes(task_total) -> Callable[[], int]:
+    return partial(task_total, "Shuffle Bytes Written")
+
+
+@pytest.fixture
+def rows_read(task_total) -> Callable[[], int]:
+    return partial(task_total, "Records Read")
+
+
 def test_packing_halves_a_digest_and_loses_no_key_of_another_form(spark):
     digest = md5("a")
     keys = [digest, digest.upper(), f"{digest}\n", digest[1:], "z" * 32, "\0" * 16, "61" * 16, "a" * 16, "é", "", None]
@@ -98,3 +109,8 @@ def test_a_refresh_of_the_star_shuffles_little_for_each_link(spark, stored_model
     facts = star.refresh_star_schema(spark, stored_model)
     assert [fact.skills for fact in facts.collect()] == [sorted(SKILLS)] * 2 * JOBS
     assert shuffled_bytes() / LINKS < 400
+
+
+def test_a_refresh_of_the_star_reads_few_rows_for_each_link(spark, stored_model, rows_read):
+    assert len(star.refresh_star_schema(spark, stored_model).collect()) == 2 * JOBS
+    assert rows_read() / LINKS < 25

@@ -2,9 +2,12 @@
 
 from datetime import datetime
 
+import pytest
+
 from jobmart.cross_checks import cross_check_sql
+from jobmart.errors import IntegrityError
 from jobmart.plans import star
-from jobmart.sources.warehouse import read_table
+from jobmart.sources.warehouse import Warehouse, read_table
 from tests.support import assert_matches_sql, assert_same_rows, md5, rows_of, stored_rows, table_rows, write_tables
 
 SQL = cross_check_sql()
@@ -97,6 +100,28 @@ def test_a_refresh_adds_the_delivery_and_keeps_every_key(spark, tmp_path, target
     assert rows_of(read_table(spark, target, "dim_date")) == [(20240229, 2024, 2, 1, 4)]
 
 
+def test_a_refresh_can_start_without_any_model(spark, tmp_path):
+    source = Warehouse(spark)
+    staged = Warehouse(spark, write_tables(tmp_path, staging_jobs=[{"src_ord": 1}, {"src_ord": 2}]))
+    source.publish({"staging_jobs": staged.files("staging_jobs")})
+    expected = (md5("||||"), True, None, None, None, None, 0, [], None, None, None, None)
+    assert_same_rows(star.refresh_star_schema(spark, str(source.root)), [expected])
+
+
+@pytest.mark.parametrize("job_ids", [["a", "a"], [None]])
+def test_a_star_with_a_repeated_or_missing_job_id_is_not_published(spark, tmp_path, target, job_ids):
+    with pytest.raises(IntegrityError, match="job_id_primary_key"):
+        star.refresh_star_schema(spark, write_tables(tmp_path, jobs=[{"job_id": key} for key in job_ids]), target)
+    assert not Warehouse(spark, target).published()
+
+
+def test_a_fact_that_has_lost_a_job_is_not_published(spark, tmp_path, monkeypatch):
+    posting_facts = star.posting_facts
+    monkeypatch.setattr(star, "posting_facts", lambda *tables: posting_facts(*tables).where("job_id != 'x'"))
+    with pytest.raises(IntegrityError, match="one row per job"):
+        star.build_star_schema(spark, small_model(tmp_path, "mx"))
+
+
 def test_extending_keeps_old_keys_and_numbers_new_names_once(spark, source, target, stopped_before_commit):
     old = {name: key for key, _, name in rows_of(star.dim_company(spark, source))}
     new = {row["company_name"] for row in table_rows(source, "staging_jobs")} - {None, *old}
