reload_under_marts: read each version of an object once

Symptom: Describing the three phases read the five unchanged marts twice, and deduplicated both deliveries again although publishing had just stored the view's rows.
Evidence: On 400,000 postings a delivery, the description took 17 scans, 6,957,451 of the 12,979,671 rows read and 275 of the 545 MB shuffled.
Fix: Names are still resolved in every phase, but an object that resolves to what an earlier phase had is counted once for both, and the view's keys come from the rows that publishing stored.
Effect: at 1 GB of input CPU 1587 -> 1259 s, shuffle 4.47 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 5.57 GB, longest task 44 -> 34 s, peak JVM execution memory of a task 235 -> 269 MB; at 6 GB of input CPU 7837 -> 5203 s, shuffle 26.44 -> 19.95 GB, spill 7.39 -> 5.88 GB, read 35.44 -> 33.73 GB, longest task 46 -> 34 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1391 -> 1190 s, shuffle 4.52 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 5.58 GB, longest task 33 -> 36 s, peak JVM execution memory of a task 235 -> 269 MB.

@@ -4,6 +4,8 @@ Unlike the normalized model they keep every country of a location, never have a
 padded and empty skills. Their keys are therefore not all valid; :func:`reconcile_flows` shows where.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,7 @@ def publish_postings_view(origin: Warehouse, target: Warehouse) -> None:
 def publish_marts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the view ``staging.stg_jobs`` and the five ``marts`` tables made from it; list what is there."""
     postings = _publish(Warehouse(spark, source), Warehouse(spark, target))
-    sizes = _published_keys(postings).groupBy("object_name").agg(
+    sizes = union_labelled(_published_keys(postings), "object_name").groupBy("object_name").agg(
         F.count("*").alias("row_count"), F.count_distinct("row_key").alias("distinct_keys")
     )
     objects = small_table(spark, _OBJECTS, "namespace string, object_name string, kind string")
@@ -72,24 +74,16 @@ def reload_under_marts(spark: SparkSession, source: str, csv_path: str, target:
     """
     warehouse = Warehouse(spark, target)
     publish_staging(warehouse, warehouse.write_all({STAGING: read_table(spark, source, STAGING)}))
-    _publish(warehouse, warehouse)
     # Names are resolved when a DataFrame is made and no file is ever replaced, so each phase stays as it was.
-    phases = {"published": _published_keys(spark.table(_POSTINGS_VIEW))}
+    published = _published_keys(_publish(warehouse, warehouse))
     ingest_csv(spark, csv_path, str(warehouse.root))
-    phases["reloaded"] = _published_keys(spark.table(_POSTINGS_VIEW))
-    _publish(Warehouse(spark, str(warehouse.root)), warehouse)
-    phases["rebuilt"] = _published_keys(spark.table(_POSTINGS_VIEW))
-
-    keys = union_labelled(phases, "phase").groupBy("object_name", "row_key")
-    rows = keys.agg(*(count_of("phase", phase).alias(phase) for phase in phases))
-    marked = rows.withColumn("is_new", F.col("published") == 0)
-    present = marked.unpivot(["object_name", "is_new"], list(phases), "phase", "n")
-    sizes = present.where("n > 0").groupBy("phase", "object_name").agg(
-        F.sum("n").alias("row_count"), F.count("*").alias("distinct_keys"), F.count_if("is_new").alias("new_keys")
-    )
-    listed = [(phase, name) for phase in phases for _, name, _ in _OBJECTS]
-    objects = small_table(spark, listed, "phase string, object_name string")
-    return objects.join(sizes, objects.columns, "left").fillna(0)
+    view = spark.table(_POSTINGS_VIEW)
+    reloaded = _published_keys(view)
+    rebuilt = _published_keys(_publish(Warehouse(spark, str(warehouse.root)), warehouse))
+    if view.sameSemantics(spark.table(_POSTINGS_VIEW)):
+        # Publishing has just stored the rows of this very view.
+        reloaded["stg_jobs"] = rebuilt["stg_jobs"]
+    return _describe_phases(spark, {"published": published, "reloaded": reloaded, "rebuilt": rebuilt})
 
 
 def location_country_pairs(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -153,10 +147,35 @@ def _publish(origin: Warehouse, target: Warehouse) -> DataFrame:
     return postings
 
 
-def _published_keys(postings: DataFrame) -> DataFrame:
-    """The ``object_name`` and ``row_key`` of the view's rows, and of every row of the marts as read by name."""
+def _published_keys(postings: DataFrame) -> dict[str, DataFrame]:
+    """By object, the ``row_key`` of the view's rows, and of every row of the marts as read by name."""
     keys = {
         name: postings.sparkSession.table(f"{MARTS_NAMESPACE}.{name}").selectExpr(f"{key} AS row_key")
         for name, key in PRIMARY_KEYS.items()
     }
-    return union_labelled({"stg_jobs": postings.selectExpr("job_id AS row_key"), **keys}, "object_name")
+    return {"stg_jobs": postings.selectExpr("job_id AS row_key"), **keys}
+
+
+def _describe_phases(spark: SparkSession, phases: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+    """Count the :func:`_published_keys` of each phase.
+
+    Each version of an object is read once, under the name of the first phase that had it.
+    """
+    listed, versions = [], {}
+    for phase, objects in phases.items():
+        for name, keys in objects.items():
+            version = next(other for other in phases if other == phase or phases[other][name].sameSemantics(keys))
+            listed.append((phase, name, version))
+            versions.setdefault(version, {})[name] = keys
+
+    labelled = {version: union_labelled(objects, "object_name") for version, objects in versions.items()}
+    by_key = union_labelled(labelled, "version").groupBy("object_name", "row_key")
+    rows = by_key.agg(*(count_of("version", version).alias(version) for version in versions))
+    marked = rows.withColumn("is_new", F.col("published") == 0)
+    present = marked.unpivot(["object_name", "is_new"], list(versions), "version", "n")
+    sizes = present.where("n > 0").groupBy("version", "object_name").agg(
+        F.sum("n").alias("row_count"), F.count("*").alias("distinct_keys"), F.count_if("is_new").alias("new_keys")
+    )
+    shown = small_table(spark, listed, "phase string, object_name string, version string")
+    described = shown.join(sizes, ["version", "object_name"], "left").fillna(0)
+    return described.select("phase", "object_name", "row_count", "distinct_keys", "new_keys")

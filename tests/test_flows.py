@@ -136,3 +136,26 @@ def test_marts_keep_the_old_delivery_until_they_are_rebuilt(spark, sample, awkwa
     n_new = len(winners_of(typed).keys() - winners_of(table_rows(before, "staging_jobs")).keys())
     new_keys = [row[4] for row in found if row[1] in ("jobs", "stg_jobs")]
     assert new_keys == [0, 0, n_new, n_new, 0, n_new]
+
+
+def test_a_reload_reads_each_version_of_an_object_once_and_counts_odd_rows(spark, tmp_path):
+    staged = [{"job_title": "a", "job_location": "x", "job_skills": ["s", " s", "", None]}] * 2
+    staged += [{"job_title": "b", "job_location": "x", "job_country": "y"}, {}]
+    source = write_tables(tmp_path / "before", staging_jobs=[{"src_ord": 1, **row} for row in staged])
+    path = write_csv(tmp_path / "new.csv", [{"job_title": title} for title in "acc"], ["job_title"])
+    result = marts.reload_under_marts(spark, source, path)
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+
+    old = {"stg_jobs": (3, 3, 0), "companies": (0, 0, 0), "locations": (2, 1, 0)}
+    old |= {"skills": (3, 3, 0), "jobs": (3, 3, 0), "job_skills": (2, 2, 0)}
+    new = dict.fromkeys(old, (0, 0, 0)) | {"stg_jobs": (2, 2, 1), "jobs": (2, 2, 1)}
+    phases = {"published": old, "reloaded": old | {"stg_jobs": new["stg_jobs"]}, "rebuilt": new}
+    assert rows_of(result) == sorted((phase, name, *phases[phase][name]) for phase in phases for name in old)
+    assert plan.count("FileScan") == 2 * len(old) and "Window" not in plan
+
+
+def test_a_reload_reports_a_view_that_has_not_followed_the_load(spark, empty, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "follow_staging", lambda warehouse: None)
+    path = write_csv(tmp_path / "new.csv", [{"job_title": "a"}], ["job_title"])
+    view = marts.reload_under_marts(spark, empty, path).where("object_name = 'stg_jobs'")
+    assert rows_of(view.select("phase", "row_count")) == [("published", 0), ("rebuilt", 1), ("reloaded", 0)]
