@@ -67,14 +67,18 @@ def rekey_jobs(spark: SparkSession, source: str, target: str | None = None) -> D
     wrong = materialize(wrong_job_keys(jobs, companies).observe(problems, *counters))
     changes = wrong.dropna().selectExpr("job_id AS old_job_id", "expected_job_id AS new_job_id")
 
-    survivors, links = _rekeyed_jobs(jobs, changes), _rekeyed_links(job_skills, skills, changes)
+    keyed, surviving = Observation(), Observation()
+    survivors = _rekeyed_jobs(jobs, changes, keyed).observe(surviving, F.every(F.isnotnull("job_id")).alias("keyed"))
+    links = _rekeyed_links(job_skills, skills, changes)
     history = changes.union(warehouse.read(KEY_CHANGES)).distinct() if warehouse.has(KEY_CHANGES) else changes
 
     warehouse.adopt(origin, ("companies", "locations", "skills"))
     tables = {"jobs": survivors, "job_skills": links, KEY_CHANGES: history}
     written = warehouse.write_all(tables)
     warehouse.publish(written | {"jobs": written["jobs"].without_columns("old_job_id")})
-    figures = problems.get | {"merged": jobs.count() - written["jobs"].rows}
+    # The rewrite has counted the jobs, unless there are none or some have no key at all.
+    n_jobs = keyed.get["rows"] if surviving.get["keyed"] else jobs.count()
+    figures = problems.get | {"merged": n_jobs - written["jobs"].rows}
     log.info("rekeyed %(mismatch)d jobs, merged %(merged)d, and left %(unknown_company)d of unknown companies", figures)
     return _describe_rekeyed(warehouse.load(written["jobs"]), warehouse.read("job_skills"), changes)
 
@@ -85,9 +89,9 @@ def _without_dangling(jobs: DataFrame, parents: dict[str, DataFrame]) -> DataFra
     return matched.withColumns({key: F.col(f"known_{key}") for key in parents}).select(*jobs.columns)
 
 
-def _rekeyed_jobs(jobs: DataFrame, changes: DataFrame) -> DataFrame:
+def _rekeyed_jobs(jobs: DataFrame, changes: DataFrame, keyed: Observation) -> DataFrame:
     """The job that survives under each key. Its ``old_job_id`` is null if no change involves that key."""
-    involved, others = _split_by_involvement(jobs, changes)
+    involved, others = _split_by_involvement(jobs, changes, keyed)
     merged = first_per_key(_with_new_keys(involved, changes), ["job_id"], ["is_moved", "old_job_id"])
     staying = first_per_key(others, ["job_id"], ["job_id"])
     return union_all([merged.select(*jobs.columns, "old_job_id"), unpack_keys(staying)])
@@ -103,15 +107,20 @@ def _rekeyed_links(job_skills: DataFrame, skills: DataFrame, changes: DataFrame)
     return union_all([merged.select(job_skills.columns), unpack_keys(staying)])
 
 
-def _split_by_involvement(rows: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_by_involvement(
+    rows: DataFrame, changes: DataFrame, keyed: Observation | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``job_id`` is null or an old or new key of a change, and the others, with their keys packed.
 
     Both parts read the same shuffle. It leaves the others together by job, so that they need no further one.
+    ``keyed`` counts all rows with a ``job_id``. It does so after the shuffle, where a repeated task counts once.
     """
     keys = pack_keys(changes.select(F.explode(F.array("old_job_id", "new_job_id")).alias("job_id"))).distinct()
     by_job = pack_keys(rows).where("job_id IS NOT NULL").repartition("job_id")
     marked = by_job.join(keys.withColumn("is_involved", F.lit(True)), "job_id", "left")
-    involved, others = (marked.where(side).select(rows.columns) for side in ("is_involved", "is_involved IS NULL"))
+    counted = marked.observe(keyed, F.count("*").alias("rows")) if keyed else marked
+    involved = marked.where("is_involved").select(rows.columns)
+    others = counted.where("is_involved IS NULL").select(rows.columns)
     return unpack_keys(involved).union(rows.where("job_id IS NULL")), others
 
 

@@ -94,6 +94,12 @@ def test_rekeying_shuffles_and_stores_little_for_each_link(spark, stored_model,
     assert sum(path.stat().st_size for path in Path(target).glob("job_skills/*/*.parquet")) / LINKS < 30
 
 
+def test_rekeying_does_not_read_the_jobs_just_to_count_them(spark, stored_model, rows_read):
+    """Both tables are searched for hot keys and rewritten, and the jobs are verified too."""
+    rekey_jobs(spark, stored_model)
+    assert rows_read() < 2 * LINKS + 3.5 * JOBS
+
+
 def test_rekeying_also_removes_repeats_where_no_key_changes(spark, tmp_path, target, as_if_large):
     key, links = md5("a||||"), [md5("link"), "z"]
     source = write_tables(

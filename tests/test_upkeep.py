@@ -45,6 +45,18 @@ def test_jobs_take_their_right_keys_all_at_once_and_links_follow(spark, tmp_path
     assert stored_rows(spark, root, stored) == stored
 
 
+@pytest.mark.parametrize(
+    ("job_ids", "rekeyed", "merged"),
+    [([md5("a||||")] * 2 + ["1"], 1, 2), ([md5("a||||")], 0, 0), (["1", None, None], 3, 1), ([], 0, 0)],
+)
+def test_merges_are_reported_also_of_repeated_and_missing_keys(
+    spark, tmp_path, as_if_large, caplog, job_ids, rekeyed, merged
+):
+    caplog.set_level("INFO", "jobmart.plans.repair")
+    rekey_jobs(spark, write_tables(tmp_path, jobs=[{"job_id": key, "job_title": "a"} for key in job_ids]))
+    assert f"rekeyed {rekeyed} jobs, merged {merged}, and left 0" in caplog.text
+
+
 def test_old_jobs_move_with_what_they_refer_to_and_no_row_is_lost(spark, tmp_path, target, stopped_before_commit):
     jobs = [
         ("old", datetime(2023, 6, 30, 23, 59, 59, 999_999), "shared", "place"),
